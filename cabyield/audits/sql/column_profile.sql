@@ -1,5 +1,5 @@
 WITH cells AS (
-    SELECT source_month, column_name, cell, nullif(cell, 'NaN'::DOUBLE) + 0 AS value
+    SELECT source_month, column_name, cell, if(isnan(cell), NULL, cell + 0) AS value
     FROM trips
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (passenger_count, trip_distance, pulocationid, dolocationid,
                                                     payment_type, fare_amount, tip_amount, tolls_amount, total_amount))

@@ -1,0 +1,167 @@
+"""The command line: one subcommand for each job, and a non-zero exit status if it fails."""
+
+from __future__ import annotations
+
+import argparse
+import logging
+import os
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
+
+from cabyield.functions.months import InvalidMonth, month_range, require_month, target_month, today
+from cabyield.marts import publishing, reports
+from cabyield.marts.definitions import MART_NAMES
+from cabyield.operators.quality import QualityError
+from cabyield.plans import building, loading, reissues, resumable, runs, zones
+from cabyield.session import build_session
+from cabyield.sources import zone_lookup
+from cabyield.sources.trip_files import read_months
+from cabyield.sources.warehouse import Warehouse
+
+log = logging.getLogger("cabyield")
+
+SHOWN_ROWS = 50
+
+# Each report, with the marts that it is read from.
+REPORTS = {
+    "top-zone-hours": (reports.top_zone_hours, "earnings_by_zone_hour"),
+    "best-hours": (reports.best_hours, "earnings_by_zone_hour"),
+    "tipping": (reports.tipping_report, "tipping_by_payment"),
+    "airports": (reports.airport_report, "airport_runs"),
+    "trip-lengths": (reports.trip_length_report, "trip_efficiency"),
+    "advice": (reports.advice, "tipping_by_payment", "airport_runs", "trip_efficiency"),
+}
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    try:
+        args.run(Warehouse(build_session(), args.warehouse, args.landing), args)
+    except (InvalidMonth, QualityError, AnalysisException) as failure:
+        log.error("%s", failure)
+        return 1
+    return 0
+
+
+def _load_zones(warehouse: Warehouse, args: Namespace) -> None:
+    """Replace the zone dimension from a CSV lookup."""
+    zones.land_and_load_lookup(warehouse, zone_lookup.read_lines(warehouse.spark, args.zones))
+
+
+def _setup(warehouse: Warehouse, args: Namespace) -> None:
+    """Load the zones and one month, and build everything."""
+    files = read_months(warehouse.spark, args.trips, [require_month(args.month)])
+    _load_zones(warehouse, args)
+    runs.load_and_build(warehouse, files, args.month)
+
+
+def _ingest(warehouse: Warehouse, args: Namespace) -> None:
+    """Land one month's file and load it into the raw table."""
+    months = [require_month(args.month)]
+    loading.ingest_months(warehouse, read_months(warehouse.spark, args.trips, months), months)
+
+
+def _build(warehouse: Warehouse, args: Namespace) -> None:
+    """Extend the clean table, test it and refresh the marts."""
+    build = building.full_build if args.full else building.incremental_build
+    build(warehouse, warehouse.raw_trips.read())
+
+
+def _daily(warehouse: Warehouse, args: Namespace) -> None:
+    """Ingest the month that is due and build on it."""
+    files = read_months(warehouse.spark, args.trips, [target_month(args.run_date, args.month)])
+    runs.run_scheduled(warehouse, files, args.run_date, args.month)
+
+
+def _backfill(warehouse: Warehouse, args: Namespace) -> None:
+    """Load a range of months, then build once."""
+    months = month_range(args.first, args.last)
+    files = read_months(warehouse.spark, args.trips, months)
+    if args.resumable:
+        resumable.resume_backfill(warehouse, files, months)
+        building.build_marts(warehouse)
+    else:
+        runs.backfill(warehouse, files, args.first, args.last)
+
+
+def _apply(warehouse: Warehouse, args: Namespace) -> None:
+    """Carry a new or re-issued file of any age through to the marts."""
+    reissues.apply_files(warehouse, read_months(warehouse.spark, args.trips, [require_month(args.month)]))
+
+
+def _test(warehouse: Warehouse, _args: Namespace) -> None:
+    """Run the data tests on all stored history."""
+    building.require_clean(warehouse.clean_trips.read())
+    publishing.require_sound_mart(warehouse.mart(publishing.TESTED_MART))
+
+
+def _report(warehouse: Warehouse, args: Namespace) -> None:
+    """Print a report from the stored marts."""
+    report, *marts = REPORTS[args.name]
+    _show(report(*map(warehouse.mart, marts)))
+
+
+def _sql(warehouse: Warehouse, args: Namespace) -> None:
+    """Run Spark SQL over the warehouse's tables, its marts and the enriched_trips view."""
+    layers = {"raw_trips": warehouse.raw_trips, "clean_trips": warehouse.clean_trips, "zones": warehouse.zones}
+    for name, table in layers.items():
+        table.read().createOrReplaceTempView(name)
+    for name in MART_NAMES:
+        warehouse.mart(name).createOrReplaceTempView(name)
+    building.offer_enriched_view(warehouse)
+    _show(warehouse.spark.sql(args.statement))
+
+
+def _show(result: DataFrame) -> None:
+    result.show(SHOWN_ROWS, truncate=False)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="cabyield", description="Trip-earnings analytics on Spark.")
+    commands = parser.add_subparsers(title="commands", required=True)
+
+    def command(run: Callable[[Warehouse, Namespace], None], reads_trips: bool = False) -> argparse.ArgumentParser:
+        options = commands.add_parser(run.__name__[1:].replace("_", "-"), help=run.__doc__, description=run.__doc__)
+        options.set_defaults(run=run)
+        _add_location(options, "warehouse", "folder of the stored tables")
+        _add_location(options, "landing", "folder of landed files, if not in the warehouse", required=False)
+        if reads_trips:
+            _add_location(options, "trips", "path of a monthly Parquet file, with {month} for its YYYY-MM")
+        return options
+
+    _add_location(command(_load_zones), "zones", "path of the CSV lookup")
+
+    setup = command(_setup, reads_trips=True)
+    _add_location(setup, "zones", "path of the CSV lookup")
+    setup.add_argument("--month", default=runs.FIRST_MONTH, help="YYYY-MM (default: %(default)s)")
+
+    command(_ingest, reads_trips=True).add_argument("--month", required=True, help="YYYY-MM")
+    command(_build).add_argument("--full", action="store_true", help="rebuild everything from the raw table")
+
+    daily = command(_daily, reads_trips=True)
+    daily.add_argument("--run-date", type=date.fromisoformat, default=today(), help="default: today in UTC")
+    daily.add_argument("--month", help="load this month instead of the one that is due")
+
+    backfill = command(_backfill, reads_trips=True)
+    backfill.add_argument("first", help="YYYY-MM")
+    backfill.add_argument("last", help="YYYY-MM")
+    backfill.add_argument("--resumable", action="store_true", help="record each month and skip finished ones")
+
+    command(_apply, reads_trips=True).add_argument("--month", required=True, help="YYYY-MM")
+    command(_test)
+    command(_report).add_argument("name", choices=REPORTS)
+    command(_sql).add_argument("statement")
+    return parser
+
+
+def _add_location(options: argparse.ArgumentParser, name: str, meaning: str, required: bool = True) -> None:
+    variable = f"CABYIELD_{name.upper()}"
+    default = os.environ.get(variable)
+    options.add_argument(f"--{name}", default=default, required=required and not default, help=f"{meaning} (${variable})")

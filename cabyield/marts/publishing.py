@@ -32,6 +32,13 @@ def mart_checks() -> list[Check]:
     return [not_null("earnings_per_hour")]
 
 
+def require_sound_mart(zone_hours: DataFrame) -> list[CheckResult]:
+    """Run the zone-hour mart's tests and stop the job if one fails."""
+    results = run_checks(TESTED_MART, zone_hours, mart_checks())
+    require(results)
+    return results
+
+
 def totals_table(warehouse: Warehouse) -> Table:
     """The stored totals. Their number depends on zones and months, not on the number of trips."""
     schema = columns(GRAIN, **dict.fromkeys(TOTALS, BIGINT), source_month=STRING, pickup_month=DATE)
@@ -74,9 +81,7 @@ def publish_marts(warehouse: Warehouse) -> list[CheckResult]:
     marts = all_marts(totals_table(warehouse).read(), zones)
     writes = (partial(store, mart, warehouse.mart_path(name)) for name, mart in marts.items())
     stored = dict(zip(marts, run_together(warehouse.spark, *writes)))
-    results = run_checks(TESTED_MART, stored[TESTED_MART], mart_checks())
-    require(results)
-    return results
+    return require_sound_mart(stored[TESTED_MART])
 
 
 def refresh_marts(warehouse: Warehouse, files: DataFrame) -> list[CheckResult]:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from cabyield.marts import definitions, publishing, reports
 from cabyield.marts.totals import total_by
 from cabyield.operators.cleaning import clean
-from cabyield.operators.quality import require, run_checks
 from cabyield.operators.queries import measured_trips
 from cabyield.session import checkpoint, run_together
 from cabyield.sources.extracts import read_table
@@ -21,7 +20,7 @@ def earnings_by_zone_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earnings per hour on trips, for each pickup zone and hour of the day."""
     name = "earnings_by_zone_hour"
     mart = store(_zone_hours(spark, data_dir), Warehouse.scratch(spark).mart_path(name))
-    require(run_checks(name, mart, publishing.mart_checks()))
+    publishing.require_sound_mart(mart)
     return definitions.in_reading_order(name, mart)
 
 

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from cabyield.functions.exact import hourly_rate, sums
 from cabyield.operators.enrichment import earnings_by
-from cabyield.operators.joins import broadcast_within
 from cabyield.session import checkpoint
 from cabyield.sources.schemas import ROUTE
 
 FOLLOW_PROBABILITY = 0.85
 FARES_IN_CHAIN = 10
 
-_STEPS_PER_CHECKPOINT = 5
+_STEPS_PER_CHECKPOINT = 6
 _MAX_CHECKPOINTS = 200
 
 
@@ -22,46 +21,39 @@ def transitions(trips: DataFrame) -> DataFrame:
     """The totals of every route, with all ``pickups`` of its origin and its ``chance`` among them."""
     routes = earnings_by(trips.dropna(subset=list(ROUTE)), *ROUTE)
     pickups = F.sum("trip_count").over(Window.partitionBy("pu_location_id"))
-    return checkpoint(routes.withColumn("pickups", pickups).withColumn("chance", F.expr("trip_count / pickups")))
+    return routes.withColumn("pickups", pickups).withColumn("chance", F.expr("trip_count / pickups"))
 
 
-def long_run_share(trips: DataFrame, follow: float = FOLLOW_PROBABILITY, tolerance: float = 1e-5) -> DataFrame:
+def long_run_share(trips: DataFrame, follow: float = FOLLOW_PROBABILITY, tolerance: float = 1e-4) -> DataFrame:
     """The share of its stops that a cab makes at each location in the long run.
 
     With probability ``follow`` the cab takes a fare from where it is. Otherwise, or if no fare
-    starts there, it starts again where a random trip did. The shares are iterated until none of
-    them moves by more than ``tolerance`` of its value from one checkpoint to the next.
+    starts there, it starts again where a random trip did. The shares are iterated until they move
+    by less than ``tolerance`` of their values between checkpoints; the error left is smaller still.
     """
-    routes = transitions(trips)
-    locations = checkpoint(
-        routes.selectExpr("stack(2, pu_location_id, trip_count, do_location_id, 0L) AS (location_id, pickups)")
-        .groupBy("location_id")
-        .agg(*sums("pickups"))
-    )
-    ((location_count, all_pickups),) = locations.selectExpr("count(*)", "sum(pickups)").collect()
-    start = F.col("pickups") / F.lit(all_pickups or 1)
-    shares = locations.withColumn("share", start)
-    restart_probability = 1 - follow
-
+    links = checkpoint(_links(transitions(trips)))
+    visits = links.where("pickups IS NOT NULL").selectExpr("location_id", "pickups", "double(pickups) AS visits")
+    restart_rate = 1 - follow
     for _ in range(_MAX_CHECKPOINTS):
-        restarts = shares.withColumns({"previous": F.col("share"), "share": start * restart_probability})
+        previous = visits.selectExpr("location_id", "visits AS previous")
+        inflow = [*sums("pickups"), F.expr(f"{follow}D * sum(chance * visits) + {restart_rate}D * sum(pickups) AS visits")]
+        arrival = F.expr("destination AS location_id")
         for _ in range(_STEPS_PER_CHECKPOINT):
-            origins = broadcast_within(shares.selectExpr("location_id AS pu_location_id", "share"), location_count)
-            arrivals = routes.join(origins, "pu_location_id").selectExpr(
-                "do_location_id AS location_id", f"{follow}D * chance * share AS share"
+            visits = links.join(visits.drop("pickups"), "location_id").groupBy(arrival).agg(*inflow)
+        visits = checkpoint(visits)
+        # Any restart rate gives the answer up to a factor, so only uneven growth counts as movement.
+        # The rate that keeps the total steady spares the iteration its slowest drift.
+        ((total, movement, restart_rate),) = (
+            visits.join(previous, "location_id")
+            .selectExpr(
+                "sum(visits)",
+                "max(previous / visits) - min(previous / visits)",
+                f"sum(IF(pickups = 0, 1, {1 - follow}D) * visits) / sum(pickups)",
             )
-            inflow = restarts.unionByName(arrivals, allowMissingColumns=True)
-            shares = inflow.groupBy("location_id").agg(*sums("pickups", "share", "previous"))
-        shares = checkpoint(shares)
-        # Any restart probability gives the answer up to a factor, so only relative growth counts.
-        ((total, in_dead_ends, uneven_growth),) = shares.selectExpr(
-            "sum(share)",
-            "sum(IF(pickups = 0, share, 0))",
-            "max(previous / share) - min(previous / share)",
-        ).collect()
-        if not location_count or uneven_growth <= tolerance:
-            return shares.select("location_id", "pickups", (F.col("share") / (total or 1.0)).alias("long_run_share"))
-        restart_probability = (1 - follow) * total + follow * in_dead_ends
+            .collect()
+        )
+        if total is None or movement <= tolerance:
+            return visits.select("location_id", "pickups", (F.col("visits") / (total or 1)).alias("long_run_share"))
     raise RuntimeError("the long-run shares did not settle; lower `follow` or raise `tolerance`")
 
 
@@ -70,8 +62,7 @@ def chain_value(trips: DataFrame, fares: int = FARES_IN_CHAIN) -> DataFrame:
 
     A chain's value is its first fare plus the value of a chain one shorter from where that ends.
     """
-    routes = transitions(trips)
-    route_count = routes.count()
+    routes = checkpoint(transitions(trips))
     onward = routes.withColumns({"later_cents": F.lit(0.0), "later_seconds": F.lit(0.0)})
     for length in range(1, fares):
         shorter = _chain_totals(onward).selectExpr(
@@ -79,7 +70,7 @@ def chain_value(trips: DataFrame, fares: int = FARES_IN_CHAIN) -> DataFrame:
         )
         if length % _STEPS_PER_CHECKPOINT == 0:
             shorter = checkpoint(shorter)
-        onward = routes.join(broadcast_within(shorter, route_count), "do_location_id", "left")
+        onward = routes.join(shorter, "do_location_id", "left")
     return _chain_totals(onward).select(
         F.expr("pu_location_id AS location_id"),
         "pickups",
@@ -90,6 +81,15 @@ def chain_value(trips: DataFrame, fares: int = FARES_IN_CHAIN) -> DataFrame:
     )
 
 
+def _links(routes: DataFrame) -> DataFrame:
+    """The chance of each route. Every location also has a link to itself, which holds its ``pickups``."""
+    links = """stack(3, pu_location_id, do_location_id, chance, NULL,
+                        pu_location_id, pu_location_id, 0D, pickups,
+                        do_location_id, do_location_id, 0D, 0L) AS (location_id, destination, chance, pickups)"""
+    pairs = routes.selectExpr(links).groupBy("location_id", "destination")
+    return pairs.agg(*sums("chance"), F.expr("max(pickups) AS pickups"))
+
+
 def _chain_totals(onward: DataFrame) -> DataFrame:
     return onward.groupBy("pu_location_id", "pickups").agg(
         F.expr("sum(total_cents) / 100 / pickups AS first_fare"),

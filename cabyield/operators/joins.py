@@ -10,17 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabyield.session import checkpoint
+from cabyield.session import checkpoint, estimated_bytes
 
 MAX_BROADCAST_BYTES = 16 * 2**20
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def estimated_bytes(frame: DataFrame) -> int:
-    """Spark's size estimate, which comes from file sizes and is huge when nothing is known."""
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if its files are small. Runs no job."""
     return F.broadcast(stored) if estimated_bytes(stored) <= MAX_BROADCAST_BYTES else stored

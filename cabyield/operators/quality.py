@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 
 class Check(NamedTuple):
     """A test of one column; ``violation`` is true for the rows that fail it."""
@@ -59,6 +62,7 @@ def accepted_values(column: str, values: Iterable[object]) -> Check:
 def run_checks(table_name: str, rows: DataFrame, checks: Sequence[Check]) -> list[CheckResult]:
     """Count the rows that fail each test."""
     (counts,) = rows.agg(*(F.count_if(check.violation) for check in checks)).collect()
+    log.info("%s passed %d of %d tests", table_name, counts.count(0), len(checks))
     return [CheckResult(table_name, check.column_name, check.test, count) for check, count in zip(checks, counts)]
 
 

@@ -14,11 +14,11 @@ all_raw AS NOT MATERIALIZED (
            strftime(pickup_at, '%Y-%m') AS pickup_month,
            hour(pickup_at) AS pickup_hour,
            date_sub('second', pickup_at, dropoff_at) AS secs,
-           nullif(total_amount, 'NaN'::DOUBLE)::DECIMAL(18, 2) AS total,
+           try_cast(total_amount AS DECIMAL(18, 2)) AS total,
            (total * 100)::BIGINT AS cents,
-           (nullif(fare_amount, 'NaN'::DOUBLE)::DECIMAL(18, 2) * 100)::BIGINT AS fare_cents,
-           (nullif(tip_amount, 'NaN'::DOUBLE)::DECIMAL(18, 2) * 100)::BIGINT AS tip_cents,
-           (nullif(trip_distance, 'NaN'::DOUBLE)::DECIMAL(18, 2) * 100)::BIGINT AS centimiles,
+           (try_cast(fare_amount AS DECIMAL(18, 2)) * 100)::BIGINT AS fare_cents,
+           (try_cast(tip_amount AS DECIMAL(18, 2)) * 100)::BIGINT AS tip_cents,
+           (try_cast(trip_distance AS DECIMAL(18, 2)) * 100)::BIGINT AS centimiles,
            list_concat(
                if(dropoff_at > pickup_at, [], ['ends_after_start']),
                if(secs // 60 BETWEEN 1 AND 720, [], ['duration']),

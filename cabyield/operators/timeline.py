@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cabyield.functions.wall_clock import DAY, HOUR, MINUTE, floor_micros
-from cabyield.operators.joins import estimated_bytes
+from cabyield.session import estimated_bytes
 
 # The block width for inputs up to a size in bytes. Larger inputs get blocks of a minute.
 _WIDTH_UP_TO_BYTES = {64 * 2**20: DAY, 64 * 2**30: HOUR}

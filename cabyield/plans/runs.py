@@ -22,8 +22,7 @@ def set_up(warehouse: Warehouse, files: DataFrame, zones: DataFrame, month: str
     """Store the zones, ingest one month and build everything on it. Folders are made as needed."""
     require_month(month)
     warehouse.zones.overwrite(zones)
-    ingest_months(warehouse, files, [month])
-    return incremental_build(warehouse, warehouse.raw_trips.read())
+    return load_and_build(warehouse, files, month)
 
 
 def run_scheduled(
@@ -32,6 +31,13 @@ def run_scheduled(
     """Ingest the month that is due on ``run_date``, add its new days and refresh the marts."""
     month = target_month(run_date, month_override)
     log.info("the run of %s loads %s", run_date, month)
+    return load_and_build(warehouse, files, month, run_date)
+
+
+def load_and_build(
+    warehouse: Warehouse, files: DataFrame, month: str, run_date: date | None = None
+) -> list[CheckResult]:
+    """Ingest one month, extend the clean table, test it and refresh the marts."""
     ingest_months(warehouse, files, [month], run_date)
     return incremental_build(warehouse, warehouse.raw_trips.read())
 

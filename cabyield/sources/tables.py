@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cabyield.session import run_together
+from cabyield.session import estimated_bytes, run_together
 
 # The values of a table's first partition columns, as they are spelled in folder names.
 Partition = tuple[str, ...]
 
+SMALL_WRITE_BYTES = 32 * 2**20
+
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -111,11 +113,17 @@ class Table:
 
     def _writer(self, rows: DataFrame, partition_by: tuple[str, ...]) -> DataFrameWriter:
         if self.spread_by:
-            rows = rows.hint("rebalance", *self.spread_by)
+            rows = self._spread(rows)
         if self.cluster_by:
             rows = rows.sortWithinPartitions(*partition_by, *self.cluster_by)
         return rows.write.partitionBy(*partition_by).option(_MARK_SUCCESS, "true")
 
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        # A small write spends its time creating files, and rebalancing would leave all of them to one task.
+        if estimated_bytes(rows) <= SMALL_WRITE_BYTES:
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.spread_by)
+        return rows.hint("rebalance", *self.spread_by)
+
     def _data_files(self, partition: Partition):
         open_levels = ("*",) * (len(self.partition_by) - len(partition))
         return self._glob(f"{self.folder(partition + open_levels)}/part-*")

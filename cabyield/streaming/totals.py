@@ -67,9 +67,7 @@ def start_payment_totals(
         current = newest.where("reissued = newest AND payment_method IS NOT NULL").drop("newest")
         live_payment_totals(warehouse).overwrite(current)
 
-    # Not literals: in a batch fed by one stream only, Spark would take that one for true of all state.
-    always = F.col("source_month").isNotNull()
-    both = first_issues.withColumn("reissued", ~always).unionByName(reissues.withColumn("reissued", always))
+    both = _flagged(first_issues, reissued=False).unionByName(_flagged(reissues, reissued=True))
     method = F.when(is_valid(), payment_method()).alias("payment_method")
     running = both.groupBy("source_month", method, "reissued").agg(
         F.expr("count(*) AS trip_count"),
@@ -77,3 +75,11 @@ def start_payment_totals(
         F.count_if(hundredths("tip_amount") > 0).alias("tipped_trips"),
     )
     return start(for_each_batch(running, publish, "complete"), warehouse, "payment_totals", interval)
+
+
+def _flagged(stream: DataFrame, reissued: bool) -> DataFrame:
+    """Add the flag by way of a generator, which hides from Spark that it is constant.
+
+    In a batch that only one stream feeds, Spark would otherwise assume its value of all state rows.
+    """
+    return stream.withColumn("reissued", F.explode(F.lit([reissued])))
