@@ -15,6 +15,10 @@ from cabyield.sources.warehouse import Warehouse
 # Raw columns that, with the fare and tolls, make up the bill that a rider tips on.
 SURCHARGES = ("extra", "mta_tax", "improvement_surcharge", "congestion_surcharge", "airport_fee")
 
+# A fare above this base plus this price per mile is a meter's error, which no rider tips on.
+BELIEVABLE_BASE_FARE = 80
+BELIEVABLE_FARE_PER_MILE = 5
+
 DURATION = AdditiveModel(
     "trip_duration",
     (
@@ -113,7 +117,8 @@ def _with_features(trips: DataFrame) -> DataFrame:
 
 
 def _with_bill(trips: DataFrame) -> DataFrame:
-    charges = (f"coalesce(nanvl({charge}, 0), 0)" for charge in ("fare_amount", "tolls_amount", *SURCHARGES))
+    fare = f"least(fare_amount, {BELIEVABLE_BASE_FARE} + {BELIEVABLE_FARE_PER_MILE} * trip_distance_miles)"
+    charges = (f"coalesce(nanvl({charge}, 0), 0)" for charge in (fare, "tolls_amount", *SURCHARGES))
     return trips.withColumn("bill", F.expr(" + ".join(charges)))
 
 

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with that of its SQL twin."""
+"""Comparing Spark results with each other and with those of plain SQL."""
 
 from __future__ import annotations
 
@@ -6,11 +6,13 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cabyield.sources.extracts import EXTRACT_TABLES
+from cabyield.sql_twins import with_shared_views
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -23,6 +25,23 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def select(statement: str, data_dir: str) -> pd.DataFrame:
+    """The input of a brute-force check. The statement may use the twins' shared views."""
+    return run_sql(with_shared_views(statement), data_dir).to_pandas()
+
+
+def rows(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or some expressions of them, as plain tuples in ascending order with nulls first."""
+    chosen = frame.selectExpr(*columns) if columns else frame
+    records = zip(*(column.to_pylist() for column in chosen.toArrow().columns))
+    return sorted(records, key=lambda record: [(value is not None, value) for value in record])
+
+
+def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
+    """Same column names, types and rows, in any row order."""
+    assert_same_table(actual.toArrow(), expected.toArrow())
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     """Same column names, types and rows, in any row order."""
     assert_same_table(result.toArrow(), run_sql(statement, data_dir))
