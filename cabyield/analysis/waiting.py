@@ -13,7 +13,7 @@ from cabyield.functions.exact import hourly_rate, sums
 from cabyield.functions.wall_clock import DAY, HOUR, MINUTE, SECOND, date_of, floor_micros, from_micros, to_micros
 from cabyield.marts.definitions import MIN_TRIPS
 from cabyield.operators.enrichment import EARNINGS_TOTALS, earnings_by, trip_ends
-from cabyield.operators.timeline import before, block_width, next_marker, so_far
+from cabyield.operators.timeline import before, block_of, block_width, so_far, with_next_marker
 
 # A cab that has seen no pickup for this long is taken to have left.
 PATIENCE_SECONDS = 3600
@@ -21,9 +21,9 @@ PATIENCE_SECONDS = 3600
 
 def next_pickup_wait(trips: DataFrame, width: int | None = None) -> DataFrame:
     """By dropoff location and hour: how long it takes until anyone is picked up there again."""
-    waits = _dropoff_waits(trips, width).withColumn("wait", F.expr(f"IF(wait <= {PATIENCE_SECONDS}, wait, NULL)"))
     return (
-        waits.where("location_id IS NOT NULL")
+        _dropoff_waits(trips, width)
+        .where("location_id IS NOT NULL")
         .groupBy(F.expr("location_id AS do_location_id"), F.expr(f"pmod(at, {DAY}) DIV {HOUR} AS dropoff_hour"))
         .agg(
             F.expr("sum(trip_count) AS dropoffs"),
@@ -40,7 +40,7 @@ def wait_adjusted_earnings(trips: DataFrame, min_trips: int = MIN_TRIPS, width:
         _dropoff_waits(trips, width, "pu_location_id", "pickup_hour")
         .where("pu_location_id IS NOT NULL")
         .groupBy("pu_location_id", "pickup_hour")
-        .agg(*sums(*EARNINGS_TOTALS), F.expr(f"sum(least(wait, {PATIENCE_SECONDS}) * trip_count) AS waited"))
+        .agg(*sums(*EARNINGS_TOTALS), F.expr(f"sum(coalesce(wait, {PATIENCE_SECONDS}) * trip_count) AS waited"))
     )
     return groups.where(F.col("trip_count") >= min_trips).select(
         "pu_location_id",
@@ -65,7 +65,7 @@ def zone_queue_wait(trips: DataFrame, width: int | None = None) -> DataFrame:
         .where("location_id IS NOT NULL")
         .groupBy("location_id", date_of("at").alias("queue_date"), F.pmod(to_micros("at"), F.lit(DAY)).alias("at"))
         .agg(F.expr("count_if(NOT is_pickup) AS dropoffs"), F.expr("count_if(is_pickup) AS pickups"))
-        .withColumn("block", floor_micros("at", width or block_width(trips)))
+        .select("*", block_of(width or block_width(trips)))
     )
     in_block = Window.partitionBy(*day, "block").orderBy("at")
     balanced = instants.withColumns(
@@ -84,12 +84,12 @@ def zone_queue_wait(trips: DataFrame, width: int | None = None) -> DataFrame:
             "greatest(0, least(dropoffs, left_to_serve - (arrived - dropoffs))) AS will_be_served",
         )
     )
-    waited = "sum(CAST(at AS DECIMAL(11, 0)) * (leaving - will_be_served))"
+    waited = "sum(double(at) * (leaving - will_be_served))"
     return events.groupBy(*day).agg(
         *sums("dropoffs", "pickups"),
         F.expr("sum(leaving) AS served"),
         F.expr("max(waiting) AS longest_queue"),
-        F.expr(f"CAST({waited} AS DOUBLE) / {MINUTE} / nullif(sum(leaving), 0) AS avg_wait_min"),
+        F.expr(f"{waited} / {MINUTE} / nullif(sum(leaving), 0) AS avg_wait_min"),
     )
 
 
@@ -110,7 +110,7 @@ def trips_in_progress(trips: DataFrame, width: int | None = None) -> DataFrame:
             F.expr("count_if(step > 0 AND is_first_hour) AS trips_started"),
             F.expr("count_if(step > 0) AS trips_active"),
         )
-        .withColumn("block", floor_micros("at", width or block_width(trips)))
+        .select("*", block_of(width or block_width(trips)))
     )
     blocks = (
         instants.withColumn("level", F.sum("change").over(so_far(Window.partitionBy("hour", "block").orderBy("at"))))
@@ -118,7 +118,7 @@ def trips_in_progress(trips: DataFrame, width: int | None = None) -> DataFrame:
         .agg(
             *sums("change", "trips_started", "trips_active"),
             F.expr("max(level) AS highest"),
-            F.expr("sum(CAST(at AS DECIMAL(10, 0)) * -change) AS busy"),
+            F.expr("sum(double(at) * -change) AS busy"),
         )
     )
     level_at_end = F.sum("change").over(so_far(Window.partitionBy("hour").orderBy("block")))
@@ -128,19 +128,22 @@ def trips_in_progress(trips: DataFrame, width: int | None = None) -> DataFrame:
         .agg(
             *sums("trips_started", "trips_active"),
             F.expr("max(peak) AS peak_trips"),
-            F.expr(f"CAST(sum(busy) AS DOUBLE) / {HOUR} AS busy_hours"),
+            F.expr(f"sum(busy) / {HOUR} AS busy_hours"),
         )
         .select(from_micros("hour").alias("hour_start"), "trips_started", "trips_active", "peak_trips", "busy_hours")
     )
 
 
 def _dropoff_waits(trips: DataFrame, width: int | None, *keys: str) -> DataFrame:
-    """Earnings totals by dropoff location, instant and ``keys``, with the seconds to the next pickup there."""
-    ends = trip_ends(trips, "total_cents", "seconds", *keys)
-    dropoff_keys = (F.expr(f"IF(is_pickup, NULL, {key}) AS {key}") for key in keys)
-    events = earnings_by(ends, "location_id", to_micros("at").alias("at"), "is_pickup", *dropoff_keys)
-    dropoffs = next_marker(events, "location_id", "is_pickup", width or block_width(trips))
-    return dropoffs.withColumn("wait", F.expr(f"(next_at - at) DIV {SECOND}"))
+    """Earnings totals by dropoff location, instant and ``keys``, with the ``wait`` for the next pickup there.
+
+    The wait is in completed seconds, and null if the cab's patience runs out first.
+    """
+    dropoffs = earnings_by(trips, F.expr("do_location_id AS location_id"), to_micros("dropoff_at").alias("at"), *keys)
+    pickups = trips.select(F.expr("pu_location_id AS location_id"), to_micros("pickup_at").alias("at"))
+    horizon = (PATIENCE_SECONDS + 1) * SECOND
+    waiting = with_next_marker(dropoffs, pickups, "location_id", horizon, width or block_width(trips))
+    return waiting.withColumn("wait", F.expr(f"(next_at - at) DIV {SECOND}"))
 
 
 def _queue_at_block_start(events: DataFrame, day: list[str]) -> DataFrame:

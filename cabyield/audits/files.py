@@ -10,8 +10,7 @@ from cabyield.functions.exact import dollars, hundredths
 from cabyield.functions.months import falls_in_month, month_label, month_number
 from cabyield.functions.validity import is_valid
 from cabyield.functions.wall_clock import SECOND, date_of, elapsed_seconds, floor_time
-from cabyield.operators.cleaning import with_pickup_date
-from cabyield.plans.building import EMPTY_WATERMARK
+from cabyield.operators.cleaning import EMPTY_WATERMARK, with_pickup_date
 from cabyield.sources.trip_files import files_of, months_in
 
 MAX_QUIET_SECONDS = 3600

@@ -71,7 +71,7 @@ def _ingest(warehouse: Warehouse, args: Namespace) -> None:
 def _build(warehouse: Warehouse, args: Namespace) -> None:
     """Extend the clean table, test it and refresh the marts."""
     build = building.full_build if args.full else building.incremental_build
-    build(warehouse, warehouse.raw_trips.read())
+    build(warehouse)
 
 
 def _daily(warehouse: Warehouse, args: Namespace) -> None:

@@ -19,6 +19,7 @@ from cabyield.session import checkpoint
 RESAMPLES = 1000
 
 _GROUP = ["pu_location_id", "pickup_hour"]
+_GROUPS_PER_SLICE = 500
 _Batches = Iterator[pa.RecordBatch]
 
 
@@ -56,15 +57,19 @@ def top_rank_confidence(
 def _local_leaders(calendar: Sequence[int], resamples: int, seed: int) -> Callable[[_Batches], _Batches]:
     """A task that rates its groups in every resample and passes on those that lead among them.
 
-    Every task derives the same draws from the seed. A group that does not lead within its batch
-    cannot lead overall, so nothing is lost by leaving it behind.
+    Every task derives the same draws from the seed, and takes its groups in slices that bound its
+    memory. A group that does not lead within its slice cannot lead overall, so nothing is lost by
+    leaving it behind.
     """
 
     def rate_groups(batches: _Batches) -> _Batches:
-        for batch in batches:
-            chances = np.full(len(calendar), 1 / len(calendar))
-            draws = np.random.default_rng(seed).multinomial(len(calendar), chances, resamples).T.astype(float)
-            owner = batch["days"].value_parent_indices().to_numpy()
+        if not calendar:
+            return
+        chances = np.full(len(calendar), 1 / len(calendar))
+        draws = np.random.default_rng(seed).multinomial(len(calendar), chances, resamples).T.astype(float)
+        size = _GROUPS_PER_SLICE
+        for batch in (whole.slice(start, size) for whole in batches for start in range(0, len(whole), size)):
+            owner = np.repeat(np.arange(len(batch)), batch["days"].value_lengths())
             day, cents, seconds = (field.to_numpy() for field in batch["days"].flatten().flatten())
             totals = np.zeros((2, len(batch), len(calendar)))
             totals[:, owner, np.searchsorted(calendar, day)] = cents, seconds

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cabyield.operators.joins import broadcast_if_few, join_null_safe
 from cabyield.operators.quantiles import spans, with_ranks
-from cabyield.session import checkpoint
+from cabyield.session import checkpoint, core_count
 
 SAMPLED_COLUMNS = ("pickup_at", "dropoff_at", "do_location_id", "trip_distance_miles", "total_amount")
 COPIES_PER_CHUNK = 100_000
@@ -58,6 +58,6 @@ def _numbered_copies(rows: DataFrame) -> DataFrame:
     chunks = counts.where(F.col("count") > COPIES_PER_CHUNK).withColumn(
         "first", F.expr(f"explode(sequence(1, count, {COPIES_PER_CHUNK}))")
     )
-    spread = chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism, *chunks.columns)
+    spread = chunks.repartition(core_count(rows.sparkSession), *chunks.columns)
     numbers = f"explode(sequence(first, least(count, first + {COPIES_PER_CHUNK - 1}))) AS copy"
     return few.union(spread).selectExpr(*rows.columns, numbers)

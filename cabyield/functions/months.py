@@ -26,17 +26,27 @@ def month_of(day: date) -> str:
     return f"{day.year:04d}-{day.month:02d}"
 
 
+def first_day(month: str) -> date:
+    """The day on which a month begins."""
+    return date.fromisoformat(f"{month}-01")
+
+
 def add_months(month: str, count: int) -> str:
     """The month ``count`` months later, or earlier for a negative count."""
     year, index = divmod(_ordinal(month) + count, 12)
     return f"{year:04d}-{index + 1:02d}"
 
 
+def require_well_formed(month: str | None) -> str:
+    """Return ``month`` if it is a month and nothing else, which makes it safe in a folder name."""
+    if month is None or not re.fullmatch(MONTH_PATTERN, month):
+        raise InvalidMonth(f"{month!r} is not a month of the form YYYY-MM")
+    return month
+
+
 def require_month(month: str, run_date: date | None = None) -> str:
     """Return ``month`` if it is well-formed and has begun by ``run_date`` (default: today)."""
-    if not re.fullmatch(MONTH_PATTERN, month):
-        raise InvalidMonth(f"{month!r} is not a month of the form YYYY-MM")
-    if month > month_of(run_date or today()):
+    if require_well_formed(month) > month_of(run_date or today()):
         raise InvalidMonth(f"{month} has not begun yet")
     return month
 

@@ -7,25 +7,27 @@ changed days replace those of their months, and the marts are then added up from
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabyield.functions.months import first_day
 from cabyield.marts.definitions import all_marts
 from cabyield.marts.totals import GRAIN, TOTALS, total_by
 from cabyield.operators.cleaning import clean
 from cabyield.operators.enrichment import measure
 from cabyield.operators.quality import Check, CheckResult, check_unique, not_null, require, run_checks
-from cabyield.session import run_together
+from cabyield.session import core_count, run_together
 from cabyield.sources.schemas import BIGINT, DATE, STRING, columns
-from cabyield.sources.tables import Table, store
+from cabyield.sources.tables import Table
 from cabyield.sources.trip_files import conform, months_in
 from cabyield.sources.warehouse import Warehouse
 
 TESTED_MART = "earnings_by_zone_hour"
 
+_LEVELS = ("source_month", "pickup_month")
+
 
 def mart_checks() -> list[Check]:
     """The tests of the zone-hour mart."""
@@ -42,8 +44,7 @@ def require_sound_mart(zone_hours: DataFrame) -> list[CheckResult]:
 def totals_table(warehouse: Warehouse) -> Table:
     """The stored totals. Their number depends on zones and months, not on the number of trips."""
     schema = columns(GRAIN, **dict.fromkeys(TOTALS, BIGINT), source_month=STRING, pickup_month=DATE)
-    levels = ("source_month", "pickup_month")
-    return Table(warehouse.spark, warehouse.path("mart_totals"), schema, levels, spread_by=levels)
+    return warehouse.table("mart_totals", schema, *_LEVELS)
 
 
 def has_totals(warehouse: Warehouse) -> bool:
@@ -57,10 +58,10 @@ def replace_all_totals(warehouse: Warehouse, clean_trips: DataFrame) -> None:
     totals_table(warehouse).overwrite(_stored_totals(clean_trips))
 
 
-def replace_month_totals(warehouse: Warehouse, clean_trips: DataFrame, months: Collection[date]) -> None:
+def replace_month_totals(warehouse: Warehouse, clean_trips: DataFrame, months: Collection[str]) -> None:
     """Total some pickup months again; ``clean_trips`` holds all of their trips."""
     table = totals_table(warehouse)
-    outdated = [part for part in table.partitions("*", "*") if date.fromisoformat(part[1]) in months]
+    outdated = [part for month in months for part in table.partitions("*", str(first_day(month)))]
     table.overwrite_partitions(_stored_totals(clean_trips), covering=outdated)
 
 
@@ -77,9 +78,13 @@ def publish_marts(warehouse: Warehouse) -> list[CheckResult]:
     A location id that is listed twice would count its trips twice, so it stops the job beforehand.
     """
     zones = warehouse.zones.read()
-    require([check_unique("zones", zones, "locationid")])
-    marts = all_marts(totals_table(warehouse).read(), zones)
-    writes = (partial(store, mart, warehouse.mart_path(name)) for name, mart in marts.items())
+    unique_ids, marts = run_together(
+        warehouse.spark,
+        partial(check_unique, "zones", zones, "locationid"),
+        lambda: all_marts(totals_table(warehouse).read(), zones),
+    )
+    require([unique_ids])
+    writes = (partial(warehouse.store_mart, name, mart) for name, mart in marts.items())
     stored = dict(zip(marts, run_together(warehouse.spark, *writes)))
     return require_sound_mart(stored[TESTED_MART])
 
@@ -92,4 +97,5 @@ def refresh_marts(warehouse: Warehouse, files: DataFrame) -> list[CheckResult]:
 
 def _stored_totals(clean_trips: DataFrame) -> DataFrame:
     pickup_month = F.expr("trunc(pickup_date, 'MM') AS pickup_month")
-    return total_by(measure(clean_trips), "source_month", pickup_month, *GRAIN.names)
+    totals = total_by(measure(clean_trips), "source_month", pickup_month, *GRAIN.names)
+    return totals.repartition(core_count(clean_trips.sparkSession), *_LEVELS)

@@ -12,14 +12,13 @@ from cabyield.operators.cleaning import clean
 from cabyield.operators.queries import measured_trips
 from cabyield.session import checkpoint, run_together
 from cabyield.sources.extracts import read_table
-from cabyield.sources.tables import store
 from cabyield.sources.warehouse import Warehouse
 
 
 def earnings_by_zone_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earnings per hour on trips, for each pickup zone and hour of the day."""
     name = "earnings_by_zone_hour"
-    mart = store(_zone_hours(spark, data_dir), Warehouse.scratch(spark).mart_path(name))
+    mart = Warehouse.scratch(spark).store_mart(name, _zone_hours(spark, data_dir))
     publishing.require_sound_mart(mart)
     return definitions.in_reading_order(name, mart)
 
@@ -70,7 +69,7 @@ def advice_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "airport_runs": definitions.airport_runs(totals),
         "trip_efficiency": definitions.trip_efficiency(totals),
     }
-    writes = (partial(store, mart, warehouse.mart_path(name)) for name, mart in marts.items())
+    writes = (partial(warehouse.store_mart, name, mart) for name, mart in marts.items())
     return reports.advice(*run_together(spark, *writes))
 
 
@@ -103,4 +102,4 @@ def _trip_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _published(name: str, mart: DataFrame) -> DataFrame:
-    return definitions.in_reading_order(name, store(mart, Warehouse.scratch(mart.sparkSession).mart_path(name)))
+    return definitions.in_reading_order(name, Warehouse.scratch(mart.sparkSession).store_mart(name, mart))

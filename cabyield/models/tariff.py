@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -15,23 +13,37 @@ STANDARD_RATE_CODE = 1
 MAX_FITTED_SECONDS = 3 * 3600
 MAX_FITTED_MILES = 100
 
-_VARIABLES = ("1L", "centimiles", "seconds", "fare_cents")
+# Sums over the trips of one fare, and from them the sums of products of 1, distance, time and fare.
+_MOMENTS = {
+    "n": "1",
+    "d": "centimiles",
+    "t": "seconds",
+    "dd": "centimiles * centimiles",
+    "dt": "centimiles * seconds",
+    "tt": "seconds * seconds",
+}
+_UPPER_TRIANGLE = (("n", "d", "t", "fare * n"), ("dd", "dt", "fare * d"), ("tt", "fare * t"), ("fare * fare * n",))
 _FITTED = ("base_fare", "per_mile", "per_minute", "rmse")
 
 
 def fit_tariff(trips: DataFrame) -> DataFrame:
     """Each file's base fare, price per mile, price per minute and error; null without a unique fit.
 
-    ``trips`` must carry ``ratecodeid``. Spark reduces each file to ten exact sums of products.
+    ``trips`` must carry ``ratecodeid``. Spark reduces each file to ten exact sums of products. Those
+    outgrow 64 bits and decimals are slow, so each task first sums its own trips of each fare in integers.
     """
     metered = trips.where(
         f"ratecodeid = {STANDARD_RATE_CODE} AND seconds <= {MAX_FITTED_SECONDS}"
         f" AND trip_distance_miles <= {MAX_FITTED_MILES}"
     )
-    products = (f"sum(CAST({a} AS DECIMAL(18, 0)) * {b})" for a, b in combinations_with_replacement(_VARIABLES, 2))
-    files = metered.groupBy("source_month").agg(
-        F.expr("count(*) AS trip_count"), F.expr(f"array({', '.join(products)}) AS products")
+    fares = (
+        metered.withColumn("task", F.spark_partition_id())
+        .groupBy("source_month", "task", "fare_cents")
+        .agg(*(F.expr(f"sum({product}) AS {name}") for name, product in _MOMENTS.items()))
+        .withColumn("fare", F.expr("CAST(fare_cents AS DECIMAL(19, 0))"))
     )
+    products = ", ".join(f"sum(CAST({product} AS DECIMAL(38, 0)))" for row in _UPPER_TRIANGLE for product in row)
+    files = fares.groupBy("source_month").agg(F.expr("sum(n) AS trip_count"), F.expr(f"array({products}) AS products"))
     return files.withColumn("fit", _solve("products")).select("source_month", "trip_count", "fit.*")
 
 

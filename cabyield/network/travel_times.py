@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cabyield.analysis.places import route_totals
 from cabyield.operators.joins import broadcast_within
-from cabyield.session import checkpoint
+from cabyield.session import checkpoint, core_count
 
 MIN_LEG_TRIPS = 3
 
@@ -47,7 +47,7 @@ def travel_times(trips: DataFrame, min_trips: int = MIN_LEG_TRIPS) -> DataFrame:
 def _extend(paths: DataFrame, next_legs: DataFrame) -> DataFrame:
     # The join multiplies its input, so it is spread over all cores however small that input is.
     # With one origin's paths in one task, their extensions collapse before they are shuffled.
-    frontier = paths.where("improved").repartition(paths.sparkSession.sparkContext.defaultParallelism, _PAIR[0])
+    frontier = paths.where("improved").repartition(core_count(paths.sparkSession), _PAIR[0])
     extended = (
         frontier.withColumnRenamed("to_location_id", "via")
         .join(next_legs, "via")

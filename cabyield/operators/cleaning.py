@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabyield.functions.validity import failed_rules, is_rejected, is_valid
@@ -21,15 +21,19 @@ CLEAN_NAMES = {
     "dolocationid": "do_location_id",
 }
 
+# The latest pickup date that is assumed of a clean table without trips.
+EMPTY_WATERMARK = date(1900, 1, 1)
+
 
 def clean(raw: DataFrame, keep: Sequence[str] = (), skip_rules: Collection[str] = ()) -> DataFrame:
     """The valid rows of ``raw`` in the clean columns, followed by the raw columns in ``keep``.
 
-    A row-by-row filter and projection, so it serves batches and streams alike.
+    A row-by-row filter and projection, so it serves batches and streams alike. Passengers are
+    rounded half up by two floors, since Spark's ``round`` builds a decimal for every row.
     """
     derived = {
         "pickup_date": date_of("pickup_at"),
-        "passenger_count": F.expr("floor(passenger_count) + IF(passenger_count % 1 >= 0.5D, 1, 0)"),
+        "passenger_count": F.expr("floor(2 * passenger_count) - floor(passenger_count)"),
         "trip_duration_min": elapsed_seconds("pickup_at", "dropoff_at") / 60,
     }
     valid = with_clean_names(raw.where(is_valid(skip_rules)))
@@ -51,6 +55,12 @@ def with_pickup_date(raw: DataFrame) -> DataFrame:
     return raw if "pickup_date" in raw.columns else raw.withColumn("pickup_date", date_of("tpep_pickup_datetime"))
 
 
+def is_one_of(days: Collection[date]) -> Column:
+    """Whether ``pickup_date`` is among ``days``, as literals that prune partitions."""
+    literals = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    return F.expr(f"pickup_date IN ({literals})") if days else F.lit(False)
+
+
 def pickup_days(rows: DataFrame) -> set[date]:
     """The days on which ``rows`` were picked up. The calendar bounds the set."""
     return {row.pickup_date for row in rows.select("pickup_date").distinct().collect()} - {None}

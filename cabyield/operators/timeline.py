@@ -1,20 +1,20 @@
 """Order-dependent work on events, cut into blocks of time so that a busy key is never one task.
 
-Events carry their instant in microseconds as ``at``. Each block is scanned on its own, and a much
-smaller scan over one summary per block supplies what a block needs to know of the others. Callers
-merge events of one instant first, so repeated rows cannot swell a block.
+Events carry their instant in microseconds as ``at``. Each block is scanned on its own, and one
+summary row per block supplies what a block needs to know of the others. Callers merge events of one
+instant first, so repeated rows cannot swell a block.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cabyield.functions.wall_clock import DAY, HOUR, MINUTE, floor_micros
 from cabyield.session import estimated_bytes
 
 # The block width for inputs up to a size in bytes. Larger inputs get blocks of a minute.
-_WIDTH_UP_TO_BYTES = {64 * 2**20: DAY, 64 * 2**30: HOUR}
+_WIDTH_UP_TO_BYTES = {32 * 2**20: DAY, 32 * 2**30: HOUR}
 
 
 def block_width(trips: DataFrame) -> int:
@@ -23,6 +23,15 @@ def block_width(trips: DataFrame) -> int:
     return next((width for limit, width in _WIDTH_UP_TO_BYTES.items() if size <= limit), MINUTE)
 
 
+def block_of(width: int) -> Column:
+    """The start of the block that holds ``at``.
+
+    It is declared never null, or a join on it would add a filter to one side only, and the two sides
+    could no longer share the shuffles that lead up to them.
+    """
+    return F.coalesce(floor_micros("at", width), F.lit(0)).alias("block")
+
+
 def so_far(window: WindowSpec) -> WindowSpec:
     """The rows of an ordered window up to and including the current one."""
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -33,27 +42,25 @@ def before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def next_marker(events: DataFrame, key: str, is_marker: str, width: int) -> DataFrame:
-    """A forward as-of join within one DataFrame.
+def with_next_marker(events: DataFrame, markers: DataFrame, key: str, horizon: int, width: int) -> DataFrame:
+    """A forward as-of join: add ``next_at``, the instant of the first strictly later marker of the same key.
 
-    Returns the events that are not markers, each with ``next_at``: the instant of the first strictly
-    later marker with the same key, or null.
+    It is null unless such a marker comes less than ``horizon`` microseconds after the event. Events
+    and markers are sorted together and never paired up. To let an event see past the end of its
+    block, each block's first marker is copied into the blocks from which it is within the horizon.
     """
-    blocked = events.withColumn("block", floor_micros("at", width))
-    first_marker = F.expr(f"min(IF({is_marker} AND {key} IS NOT NULL, at, NULL))")
-    blocks_backwards = Window.partitionBy(key).orderBy(F.desc("block"))
-    later_blocks = (
-        blocked.where(F.col(key).isNotNull())
-        .groupBy(key, "block")
-        .agg(first_marker.alias("first_at"))
-        .select(key, "block", F.min("first_at").over(before(blocks_backwards)).alias("after_block"))
+    markers = markers.where(F.col(key).isNotNull()).select(key, "at")
+    in_reach = F.sequence(floor_micros(f"block - {horizon}", width), F.col("block") - width, F.lit(width))
+    previews = markers.groupBy(key, block_of(width)).agg(F.min("at").alias("at"))
+    previews = previews.select(key, "at", F.explode(in_reach).alias("block")).where(f"at - block < {width + horizon}")
+    timeline = events.select("*", block_of(width), F.lit(False).alias("is_marker")).unionByName(
+        markers.distinct().select("*", block_of(width)).union(previews).withColumn("is_marker", F.lit(True)),
+        allowMissingColumns=True,
     )
     # Going backwards, an event is met before a marker of its own instant and so does not see it.
-    backwards = Window.partitionBy(key, "block").orderBy(F.desc("at"), is_marker)
+    backwards = Window.partitionBy(key, "block").orderBy(F.desc("at"), "is_marker")
     return (
-        blocked.withColumn("in_block", first_marker.over(so_far(backwards)))
-        .where(~F.col(is_marker))
-        .join(later_blocks, [key, "block"], "left")
-        .withColumn("next_at", F.coalesce("in_block", "after_block"))
-        .drop("block", "in_block", "after_block")
+        timeline.withColumn("next_at", F.expr("min(IF(is_marker, at, NULL))").over(so_far(backwards)))
+        .where("NOT is_marker")
+        .selectExpr(*events.columns, f"IF(next_at - at < {horizon}, next_at, NULL) AS next_at")
     )

@@ -1,5 +1,8 @@
 """Building the clean table and, once its tests pass, the marts.
 
+Builds read the warehouse's raw table, unless they are handed ``raw`` rows that are kept elsewhere.
+The raw table already lies by pickup day, so cleaning it takes no shuffle.
+
 Before days are rewritten they are noted as pending, and they stay so until the marts show them.
 A run that stops half-way therefore leaves the next one a list of what to do again. The watermark
 alone could not do that, because a partly written set of days already moves it.
@@ -11,21 +14,22 @@ import logging
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from cabyield.functions.labels import ACCEPTED_PAYMENT_CODES
+from cabyield.functions.months import month_of
 from cabyield.marts import publishing
-from cabyield.operators.cleaning import clean, pickup_days, with_pickup_date
+from cabyield.operators.cleaning import EMPTY_WATERMARK, clean, is_one_of, with_pickup_date
 from cabyield.operators.enrichment import enrich
 from cabyield.operators.quality import Check, CheckResult, accepted_values, not_null, require, run_checks, skip_checks
+from cabyield.operators.spreading import rows_per_day, spread_days
+from cabyield.plans.loading import read_raw_days, stored_pickup_days
 from cabyield.sources.schemas import CLEAN_TRIPS, DATE, columns
 from cabyield.sources.tables import Table
 from cabyield.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-EMPTY_WATERMARK = date(1900, 1, 1)
 ENRICHED_VIEW = "enriched_trips"
 
 
@@ -35,45 +39,49 @@ def clean_checks() -> list[Check]:
     return [*map(not_null, required), accepted_values("payment_type", ACCEPTED_PAYMENT_CODES)]
 
 
-def full_build(warehouse: Warehouse, raw: DataFrame, skip_rules: Collection[str] = ()) -> list[CheckResult]:
-    """Rebuild the clean table and the marts from ``raw``, keeping nothing of an earlier build."""
+def full_build(
+    warehouse: Warehouse, raw: DataFrame | None = None, skip_rules: Collection[str] = ()
+) -> list[CheckResult]:
+    """Rebuild the clean table and the marts, keeping nothing of an earlier build."""
     replace_clean(warehouse, raw, skip_rules)
     return build_marts(warehouse)
 
 
-def incremental_build(warehouse: Warehouse, raw: DataFrame) -> list[CheckResult]:
+def incremental_build(warehouse: Warehouse, raw: DataFrame | None = None) -> list[CheckResult]:
     """Add the days after the watermark to the clean table and refresh the marts."""
     extend_clean(warehouse, raw)
     return build_marts(warehouse)
 
 
-def replace_clean(warehouse: Warehouse, raw: DataFrame, skip_rules: Collection[str] = ()) -> None:
-    """Make the valid trips of ``raw`` the clean table. Totals of its old content become void."""
+def replace_clean(warehouse: Warehouse, raw: DataFrame | None = None, skip_rules: Collection[str] = ()) -> None:
+    """Make all valid raw rows the clean table. Totals of its old content become void."""
     totals = publishing.totals_table(warehouse)
     if totals.exists():
         totals.truncate()
-    warehouse.clean_trips.overwrite(clean(raw, ["source_month"], skip_rules))
+    warehouse.clean_trips.overwrite(_trips_by_day(warehouse, raw, skip_rules=skip_rules))
 
 
-def extend_clean(warehouse: Warehouse, raw: DataFrame) -> None:
+def extend_clean(warehouse: Warehouse, raw: DataFrame | None = None) -> None:
     """Write the days after the watermark, or everything if there is no complete clean table.
 
-    Rows that arrive for earlier days are not seen; ``plans.reissues`` carries those forward.
+    Rows that arrive for earlier days are not seen; ``plans.reissues`` and ``plans.repair`` carry those forward.
     """
     if not warehouse.clean_trips.is_committed():
         replace_clean(warehouse, raw)
         return
-    mark_pending(warehouse, pickup_days(with_pickup_date(raw).where(F.col("pickup_date") > watermark(warehouse))))
+    latest = watermark(warehouse)
+    days = stored_pickup_days(warehouse) if raw is None else rows_per_day(with_pickup_date(raw))
+    mark_pending(warehouse, [day for day in days if day and day > latest])
     rebuild_pending_days(warehouse, raw)
 
 
-def rebuild_pending_days(warehouse: Warehouse, raw: DataFrame) -> None:
+def rebuild_pending_days(warehouse: Warehouse, raw: DataFrame | None = None) -> None:
     """Replace the pending days of the clean table. A day without valid trips ends up empty."""
-    days = pending_days(warehouse)
-    log.info("rebuilding %d days of the clean table", len(days))
-    if days:
-        trips = clean(with_pickup_date(raw).where(is_one_of(days)), ["source_month"])
-        warehouse.clean_trips.overwrite_partitions(trips, covering=[(day.isoformat(),) for day in days])
+    if not warehouse.clean_trips.is_committed():
+        replace_clean(warehouse, raw)
+    elif days := pending_days(warehouse):
+        log.info("rebuilding %d days of the clean table", len(days))
+        warehouse.clean_trips.overwrite_partitions(_trips_by_day(warehouse, raw, days), [(str(day),) for day in days])
 
 
 def build_marts(warehouse: Warehouse) -> list[CheckResult]:
@@ -82,8 +90,8 @@ def build_marts(warehouse: Warehouse) -> list[CheckResult]:
     Raises ``QualityError`` before any mart or total is touched if those trips fail a test.
     """
     if publishing.has_totals(warehouse):
-        months = {day.replace(day=1) for day in pending_days(warehouse)}
-        trips = warehouse.clean_trips.read_partitions((f"{month.isoformat()[:7]}-*",) for month in months)
+        months = {month_of(day) for day in pending_days(warehouse)}
+        trips = warehouse.clean_trips.read_partitions((f"{month}-*",) for month in months)
         results = require_clean(trips)
         publishing.replace_month_totals(warehouse, trips, months)
     else:
@@ -109,17 +117,20 @@ def offer_enriched_view(warehouse: Warehouse, name: str = ENRICHED_VIEW) -> Data
     return enriched
 
 
+def read_clean_days(warehouse: Warehouse, days: Collection[date]) -> DataFrame:
+    """The stored clean trips of some pickup days. Only those days' folders are listed."""
+    return warehouse.clean_trips.read_partitions((str(day),) for day in days)
+
+
 def watermark(warehouse: Warehouse) -> date:
-    """The latest pickup date of the clean table, from folder names alone."""
-    table = warehouse.clean_trips
-    filled = (part for part in reversed(table.partitions("[0-9]*")) if table.file_count(part))
-    return next((date.fromisoformat(day) for (day,) in filled), EMPTY_WATERMARK)
+    """The latest pickup date of the clean table: that of its last folder that holds a row."""
+    days = (date.fromisoformat(day) for (day,) in reversed(warehouse.clean_trips.partitions("[0-9]*")))
+    return next((day for day in days if not read_clean_days(warehouse, [day]).isEmpty()), EMPTY_WATERMARK)
 
 
 def pending_days(warehouse: Warehouse) -> set[date]:
     """The days whose change has not reached the marts."""
-    table = _pending_table(warehouse)
-    return {row.pickup_date for row in table.read().collect()} if table.file_count() else set()
+    return {row.pickup_date for row in _pending_table(warehouse).read().collect()}
 
 
 def mark_pending(warehouse: Warehouse, days: Collection[date]) -> None:
@@ -131,14 +142,20 @@ def mark_pending(warehouse: Warehouse, days: Collection[date]) -> None:
 def clear_pending(warehouse: Warehouse) -> None:
     """Note that the marts show every change."""
     table = _pending_table(warehouse)
-    if table.file_count():
+    if table.exists():
         table.truncate()
 
 
-def is_one_of(days: Collection[date]) -> Column:
-    """Whether ``pickup_date`` is among ``days``, as literals that prune partitions."""
-    return F.col("pickup_date").isin(sorted(days))
-
-
 def _pending_table(warehouse: Warehouse) -> Table:
     return warehouse.table("pending_days", columns(pickup_date=DATE))
+
+
+def _trips_by_day(
+    warehouse: Warehouse, raw: DataFrame | None, days: Collection[date] = (), skip_rules: Collection[str] = ()
+) -> DataFrame:
+    """The clean trips of ``days``, by default of all days, laid out for writing."""
+    if raw is None:
+        stored = read_raw_days(warehouse, days) if days else warehouse.raw_trips.read()
+        return clean(stored, ["source_month"], skip_rules)
+    dated = with_pickup_date(raw).where(is_one_of(days)) if days else with_pickup_date(raw)
+    return spread_days(clean(dated, ["source_month"], skip_rules), rows_per_day(dated), "pickup_at")

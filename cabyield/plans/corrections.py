@@ -1,5 +1,8 @@
 """A table of one row per trip, into which corrected trips are merged and from which none is deleted.
 
+Each row remembers in ``previous_total`` what its total was before it last changed: its own total if
+it never did, and null if a correction brought the trip. A repeated merge therefore changes nothing.
+
 The table cannot be rebuilt from the newest files, so merged days are written in full to a staging
 table before any stored day is replaced. A merge that stopped while replacing is finished from there.
 """
@@ -9,14 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabyield.operators.cleaning import clean, pickup_days
-from cabyield.operators.joins import join_null_safe
-from cabyield.sources.schemas import CLEAN_TRIPS, DOUBLE, STRING, TRIP_KEY, columns
+from cabyield.operators.cleaning import clean, with_pickup_date
+from cabyield.operators.spreading import rows_per_day, spread_days
+from cabyield.sources.schemas import CLEAN_TRIPS, DOUBLE, TRIP_KEY, columns
 from cabyield.sources.tables import Table
 from cabyield.sources.warehouse import Warehouse
 
-_DETAILS = [name for name in CLEAN_TRIPS.names if name not in TRIP_KEY.names]
-_KEYED_TRIPS = columns(TRIP_KEY, **{name: CLEAN_TRIPS[name].dataType for name in _DETAILS})
+# Columns that follow from a trip's key, and those in which two reports of one trip can differ.
+_IDENTITY = [*TRIP_KEY.names, "pickup_date", "trip_duration_min"]
+_DETAILS = [name for name in CLEAN_TRIPS.names if name not in (*_IDENTITY, "total_amount")]
+_KEYED_TRIPS = columns(CLEAN_TRIPS, vendorid=TRIP_KEY["vendorid"].dataType, previous_total=DOUBLE)
 
 
 def keyed_trips(warehouse: Warehouse) -> Table:
@@ -25,64 +30,61 @@ def keyed_trips(warehouse: Warehouse) -> Table:
 
 
 def load_keyed_trips(warehouse: Warehouse, raw: DataFrame) -> None:
-    """Start the table afresh from the valid trips of ``raw``."""
+    """Start the table afresh from the valid trips of ``raw``. Of a trip's reports, the dearest is kept."""
     if _staged_days(warehouse).exists():
         _staged_days(warehouse).truncate()
-    trips = _one_per_key(_versions(clean(raw, ["vendorid"]), is_correction=False))
-    keyed_trips(warehouse).overwrite(trips.drop("previous_total"))
+    reports = clean(raw, ["vendorid"]).groupBy(*_IDENTITY)
+    trips = reports.agg(F.expr(f"max({_report()}) AS best")).selectExpr(
+        *_IDENTITY, "best.*", "best.total_amount AS previous_total"
+    )
+    keyed_trips(warehouse).overwrite(spread_days(trips, rows_per_day(with_pickup_date(raw)), "pickup_at"))
 
 
 def merge_corrections(warehouse: Warehouse, raw_corrections: DataFrame) -> None:
     """Update or insert the valid trips of ``raw_corrections``. Only their days are read or written."""
     _apply_staged_days(warehouse)
     corrections = clean(raw_corrections, ["vendorid"])
-    stored = keyed_trips(warehouse).read_partitions((day.isoformat(),) for day in pickup_days(corrections))
-    versions = _versions(stored, is_correction=False).union(_versions(corrections, is_correction=True))
-    _staged_days(warehouse).overwrite(_one_per_key(versions))
+    stored = keyed_trips(warehouse).read_partitions((str(day),) for day in rows_per_day(corrections))
+    _staged_days(warehouse).overwrite(_merged(stored, corrections))
     _apply_staged_days(warehouse)
 
 
 def merge_outcome(warehouse: Warehouse) -> DataFrame:
-    """Every stored trip with its total before the last merge and what that merge did to it."""
-    trips = join_null_safe(keyed_trips(warehouse).read(), _last_changes(warehouse).read(), TRIP_KEY.names, "left")
-    return trips.selectExpr(
-        *TRIP_KEY.names,
-        "total_amount",
-        "IF(action IS NULL, total_amount, previous_total) AS previous_total",
-        "coalesce(action, 'kept') AS action",
-    )
+    """Every stored trip with its previous total, and whether corrections inserted, updated or kept it."""
+    action = """CASE WHEN previous_total IS NULL THEN 'inserted'
+                     WHEN previous_total != total_amount THEN 'updated'
+                     ELSE 'kept' END AS action"""
+    return keyed_trips(warehouse).read().selectExpr(*TRIP_KEY.names, "total_amount", "previous_total", action)
 
 
-def _versions(trips: DataFrame, is_correction: bool) -> DataFrame:
-    return trips.selectExpr(*_KEYED_TRIPS.names, f"{is_correction} AS is_correction")
+def _merged(stored: DataFrame, corrections: DataFrame) -> DataFrame:
+    """One row per trip, in one aggregation: a correction beats the stored row, then the dearest wins."""
+    reports = stored.selectExpr("*", "false AS is_correction").unionByName(
+        corrections.selectExpr("*", "true AS is_correction"), allowMissingColumns=True
+    )
+    trips = reports.groupBy(*_IDENTITY).agg(
+        F.expr(f"max({_report('is_correction')}) AS best"),
+        F.expr("max(IF(is_correction, NULL, total_amount)) AS stored_total"),
+        F.expr("max(previous_total) AS previous_total"),
+    )
+    previous_total = "IF(best.total_amount = stored_total, previous_total, stored_total) AS previous_total"
+    return trips.selectExpr(*_IDENTITY, "best.*", previous_total).drop("is_correction")
 
 
-def _one_per_key(versions: DataFrame) -> DataFrame:
-    """A correction beats a stored row, then the higher total wins; the other details settle ties."""
-    merit = ", ".join(["is_correction", "total_amount AS highest", *_DETAILS])
-    chosen = versions.groupBy(*TRIP_KEY.names).agg(
-        F.expr(f"max(struct({merit})) AS best"),
-        F.expr("max(IF(is_correction, NULL, total_amount)) AS previous_total"),
-    )
-    return chosen.selectExpr(*TRIP_KEY.names, *(f"best.{name}" for name in _DETAILS), "previous_total")
+def _report(*first: str) -> str:
+    """A report as a struct that sorts by its total. The other details settle ties, so every run agrees."""
+    return f"struct({', '.join([*first, 'total_amount', *_DETAILS])})"
 
 
 def _apply_staged_days(warehouse: Warehouse) -> None:
     staging = _staged_days(warehouse)
-    if not (staging.is_committed() and staging.file_count()):
+    if not staging.is_committed():
         return
     staged = staging.read()
-    keyed_trips(warehouse).overwrite_partitions(staged.drop("previous_total"))
-    changes = staged.where("NOT total_amount <=> previous_total").selectExpr(
-        *TRIP_KEY.names, "previous_total", "IF(previous_total IS NULL, 'inserted', 'updated') AS action"
-    )
-    _last_changes(warehouse).overwrite(changes)
-    staging.truncate()
+    if sizes := rows_per_day(staged):
+        keyed_trips(warehouse).overwrite_partitions(spread_days(staged, sizes, "pickup_at"))
+        staging.truncate()
 
 
 def _staged_days(warehouse: Warehouse) -> Table:
-    return warehouse.table("keyed_trips_staged", columns(_KEYED_TRIPS, previous_total=DOUBLE))
-
-
-def _last_changes(warehouse: Warehouse) -> Table:
-    return warehouse.table("keyed_trips_changes", columns(TRIP_KEY, previous_total=DOUBLE, action=STRING))
+    return warehouse.table("keyed_trips_staged", _KEYED_TRIPS)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cabyield.functions.exact import dollars, hundredths
 from cabyield.marts.definitions import MART_NAMES
+from cabyield.plans.building import read_clean_days
 from cabyield.sources.warehouse import Warehouse
 
 # How each mart fills pu_borough, label, pickup_hour and avg_amount of the common listing.
@@ -65,9 +66,8 @@ def mart_listing(warehouse: Warehouse) -> DataFrame:
 
 def trips_from(warehouse: Warehouse, location_id: int, first_day: date, last_day: date) -> DataFrame:
     """One location's clean trips over some days. Only those days' folders are listed and read."""
-    days = (first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1))
-    trips = warehouse.clean_trips.read_partitions((day.isoformat(),) for day in days)
-    return trips.where(F.col("pu_location_id") == location_id)
+    days = [first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1)]
+    return read_clean_days(warehouse, days).where(F.col("pu_location_id") == location_id)
 
 
 def _size(name: str, rows: DataFrame, trips: str) -> DataFrame:

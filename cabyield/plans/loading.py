@@ -1,4 +1,4 @@
-"""Loading monthly files into the raw table.
+"""Loading monthly files into the raw table, and reading parts of it back.
 
 The two ways to load differ only for strays, the rows picked up outside their file's month:
 
@@ -12,45 +12,44 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from cabyield.functions.months import require_month
-from cabyield.operators.cleaning import with_pickup_date
+from cabyield.functions.months import first_day, require_month, require_well_formed
+from cabyield.operators.cleaning import is_one_of, with_pickup_date
+from cabyield.operators.fingerprints import fingerprints
+from cabyield.operators.spreading import DaySizes, spread_days
+from cabyield.session import run_together
 from cabyield.sources.landing import land_files, read_landed
-from cabyield.sources.schemas import RAW_TRIPS
 from cabyield.sources.trip_files import conform, files_of
 from cabyield.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_ANY_DATE = "[0-9]*"
+
 
 class Manifest(NamedTuple):
     """What a file holds. ``issue`` is a digest of its rows that ignores their order."""
 
     issue: str
-    rows: int
-    pickup_days: frozenset[date]
+    rows_per_day: DaySizes
+
 
+Manifests = Mapping[str, Manifest]
 
-def read_manifests(files: DataFrame) -> dict[str, Manifest]:
+
+def read_manifests(files: DataFrame) -> Manifests:
     """The manifest of each file by month. One row for each file and day is collected."""
-    daily = (
-        with_pickup_date(conform(files))
-        .groupBy("source_month", "pickup_date")
-        .agg(
-            F.expr("count(*) AS rows"),
-            F.expr(f"sum(CAST(xxhash64({', '.join(RAW_TRIPS.names)}) AS DECIMAL(20, 0))) AS checksum"),
-        )
-    )
     days_of_file = defaultdict(list)
-    for day in daily.collect():
-        days_of_file[day.source_month].append(day)
+    for day in fingerprints(with_pickup_date(conform(files)), "source_month", "pickup_date").collect():
+        days_of_file[require_well_formed(day.source_month)].append(day)
     return {month: _manifest(days) for month, days in days_of_file.items()}
 
 
@@ -62,30 +61,31 @@ def ingest_months(warehouse: Warehouse, files: DataFrame, months: Sequence[str],
     Returns the rows of the raw table.
     """
     months = [require_month(month, run_date) for month in months]
-    land_files(warehouse, files_of(files, *months), months)
-    landed = read_landed(warehouse, months, like=files)
-    manifests = read_manifests(landed)
+    incoming = files_of(files, *months)
+    manifests, _ = run_together(
+        warehouse.spark, partial(read_manifests, incoming), partial(land_files, warehouse, incoming, months)
+    )
 
     raw = warehouse.raw_trips
-    in_months = {part for month in months for part in raw.partitions("*", "*", f"{month}-01")}
-    rewritten = {(month, manifest.issue, f"{month}-01") for month, manifest in manifests.items()}
-    raw.truncate(part for part in in_months - rewritten if raw.file_count(part))
+    in_months = {part for month in months for part in raw.partitions("*", "*", str(first_day(month)))}
+    own_rows = {(month, manifest.issue, str(first_day(month))) for month, manifest in manifests.items()}
+    raw.truncate(part for part in in_months - own_rows if raw.file_count(part))
 
-    first_days = [date.fromisoformat(f"{month}-01") for month in months]
-    cleared_later = F.col("pickup_month").isin(first_days) & F.expr("pickup_month > CAST(source_month AS DATE)")
-    raw.overwrite_partitions(_partitioned(landed, manifests).where(~cleared_later.eqNullSafe(True)))
+    _store_files(warehouse, read_landed(warehouse, months, like=files), manifests, cleared_months=months)
     return count_raw_rows(warehouse)
 
 
-def replace_files(
-    warehouse: Warehouse, files: DataFrame, manifests: Mapping[str, Manifest] | None = None
-) -> Mapping[str, Manifest]:
-    """Store each file in place of all earlier issues of it, and return the files' manifests."""
+def replace_files(warehouse: Warehouse, files: DataFrame, manifests: Manifests | None = None) -> None:
+    """Store each file in place of all earlier issues of it, which give way only once it is written.
+
+    ``manifests`` spares a scan if they are already known, and limits the load to their months.
+    """
     manifests = read_manifests(files) if manifests is None else manifests
+    _store_files(warehouse, files, manifests)
     raw = warehouse.raw_trips
-    raw.truncate(part for month in manifests for part in raw.partitions(month))
-    raw.overwrite_partitions(_partitioned(files, manifests))
-    return manifests
+    issues = (part for month in manifests for part in raw.partitions(month, "*"))
+    earlier = ((month, issue) for month, issue in issues if issue != manifests[month].issue)
+    raw.truncate(filter(raw.file_count, earlier))
 
 
 def reload_files(warehouse: Warehouse, files: DataFrame) -> int:
@@ -94,9 +94,17 @@ def reload_files(warehouse: Warehouse, files: DataFrame) -> int:
     return count_raw_rows(warehouse)
 
 
-def stored_pickup_days(warehouse: Warehouse, month: str) -> set[date]:
-    """The pickup days of a stored file, from its folder names."""
-    return {date.fromisoformat(part[-1]) for part in warehouse.raw_trips.partitions(month, "*", "*", "[0-9]*")}
+def stored_pickup_days(warehouse: Warehouse, source_month: str = "*") -> set[date]:
+    """The pickup days of the raw table, or of one file in it, from folder names."""
+    return {date.fromisoformat(part[-1]) for part in warehouse.raw_trips.partitions(source_month, "*", "*", _ANY_DATE)}
+
+
+def read_raw_days(warehouse: Warehouse, days: Collection[date]) -> DataFrame:
+    """The raw rows of all files for some pickup days. The files of other months are not even listed."""
+    raw = warehouse.raw_trips
+    months = {str(day.replace(day=1)) for day in days}
+    parts = (part for part in raw.partitions("*", "*", _ANY_DATE) if part[-1] in months)
+    return raw.read_partitions(parts).where(is_one_of(days))
 
 
 def count_raw_rows(warehouse: Warehouse) -> int:
@@ -106,17 +114,34 @@ def count_raw_rows(warehouse: Warehouse) -> int:
     return rows
 
 
-def _manifest(days: Sequence) -> Manifest:
-    lines = sorted(f"{day.pickup_date} {day.rows} {day.checksum}" for day in days)
-    return Manifest(
-        issue=hashlib.sha256("\n".join(lines).encode()).hexdigest()[:16],
-        rows=sum(day.rows for day in days),
-        pickup_days=frozenset(day.pickup_date for day in days if day.pickup_date),
-    )
+def _manifest(days: Sequence[Row]) -> Manifest:
+    lines = sorted(" ".join(map(str, day)) for day in days)
+    digest = hashlib.sha256("\n".join(lines).encode()).hexdigest()[:16]
+    return Manifest(digest, {day.pickup_date: day.row_count for day in days})
+
 
+def _store_files(
+    warehouse: Warehouse, files: DataFrame, manifests: Manifests, cleared_months: Sequence[str] = ()
+) -> None:
+    """Write the files that are not yet stored whole, less their strays into later ``cleared_months``.
 
-def _partitioned(files: DataFrame, manifests: Mapping[str, Manifest]) -> DataFrame:
-    issues = [F.when(F.col("source_month") == month, manifest.issue) for month, manifest in manifests.items()]
-    return with_pickup_date(conform(files)).withColumns(
-        {"issue": F.coalesce(*issues, F.lit("unknown")), "pickup_month": F.trunc("pickup_date", "MM")}
+    The scheduled run meets the same file on every day of a month, and so writes it only once.
+    """
+    missing = {month: manifest for month, manifest in manifests.items() if not _is_stored(warehouse, month, manifest)}
+    log.info("writing %d of %d files to the raw table", len(missing), len(manifests))
+    if not missing:
+        return
+    issues = ", ".join(f"'{month}', '{manifest.issue}'" for month, manifest in missing.items())
+    rows = with_pickup_date(conform(files_of(files, *missing))).selectExpr(
+        "*", f"decode(source_month, {issues}) AS issue", "trunc(pickup_date, 'MM') AS pickup_month"
     )
+    for month in cleared_months:
+        rows = rows.where(f"source_month >= '{month}' OR pickup_month IS DISTINCT FROM DATE '{first_day(month)}'")
+    sizes = sum((Counter(manifest.rows_per_day) for manifest in missing.values()), Counter())
+    warehouse.raw_trips.overwrite_partitions(spread_days(rows, sizes, "tpep_pickup_datetime"))
+
+
+def _is_stored(warehouse: Warehouse, month: str, manifest: Manifest) -> bool:
+    raw = warehouse.raw_trips
+    stored = raw.partitions(month, manifest.issue)
+    return bool(stored) and raw.read_partitions(stored).count() == sum(manifest.rows_per_day.values())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cabyield.functions.months import month_range, target_month
 from cabyield.marts.totals import ZONE_HOUR
+from cabyield.operators.cleaning import is_one_of
 from cabyield.operators.enrichment import trip_ends
 from cabyield.operators.quality import CheckResult, QualityError
 from cabyield.operators.queries import measured_trips
@@ -187,7 +188,7 @@ def changed_days_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     names = ("trips_after", "earnings_after")
     after = inventory.rows_and_dollars(warehouse.clean_trips.read(), "pickup_date", names=names)
     days = before.join(after, "pickup_date", "full").fillna(0)
-    return days.select("pickup_date", building.is_one_of(affected).alias("affected"), "trips_before", *names)
+    return days.select("pickup_date", is_one_of(affected).alias("affected"), "trips_before", *names)
 
 
 def rejected_trips_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,38 +6,58 @@ future clock blocks nothing.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from cabyield.marts import publishing
+from cabyield.operators.fingerprints import fingerprints
 from cabyield.operators.quality import CheckResult
 from cabyield.plans import building, loading
 from cabyield.sources.warehouse import Warehouse
 
 
-def rebuild_changed_days(warehouse: Warehouse, files: DataFrame) -> set[date]:
+def rebuild_changed_days(
+    warehouse: Warehouse, files: DataFrame, manifests: loading.Manifests | None = None
+) -> set[date]:
     """Replace files in the raw table, rebuild each clean day that either issue touches, and return those."""
-    manifests = loading.read_manifests(files)
-    days: set[date] = set()
-    for month, manifest in manifests.items():
-        days |= manifest.pickup_days | loading.stored_pickup_days(warehouse, month)
+    manifests = loading.read_manifests(files) if manifests is None else manifests
+    days = _affected_days(warehouse, manifests)
     building.mark_pending(warehouse, days)
     loading.replace_files(warehouse, files, manifests)
-    if warehouse.clean_trips.is_committed():
-        building.rebuild_pending_days(warehouse, warehouse.raw_trips.read())
-    else:
-        building.replace_clean(warehouse, warehouse.raw_trips.read())
+    building.rebuild_pending_days(warehouse)
     return days
 
 
 def apply_files(warehouse: Warehouse, files: DataFrame) -> list[CheckResult]:
-    """Bring the raw table, the clean table and the marts up to date with ``files``."""
-    earlier_run_unfinished = bool(building.pending_days(warehouse))
-    days = rebuild_changed_days(warehouse, files)
-    if earlier_run_unfinished or not publishing.has_totals(warehouse):
+    """Bring the raw table, the clean table and the marts up to date with ``files``.
+
+    As a rule only the files' own totals are replaced. But rebuilding a day also brings in the trips
+    of other files that a watermark had skipped, and then its whole month is totalled again.
+    """
+    if building.pending_days(warehouse) or not publishing.has_totals(warehouse):
+        rebuild_changed_days(warehouse, files)
+        return building.build_marts(warehouse)
+
+    manifests = loading.read_manifests(files)
+    others = _trips_of_other_files(warehouse, _affected_days(warehouse, manifests), manifests)
+    days = rebuild_changed_days(warehouse, files, manifests)
+    if _trips_of_other_files(warehouse, days, manifests) != others:
         return building.build_marts(warehouse)
-    results = building.require_clean(warehouse.clean_trips.read_partitions((day.isoformat(),) for day in days))
+
+    results = building.require_clean(building.read_clean_days(warehouse, days))
     results += publishing.refresh_marts(warehouse, files)
     building.clear_pending(warehouse)
     return results
+
+
+def _affected_days(warehouse: Warehouse, manifests: loading.Manifests) -> set[date]:
+    incoming = {day for manifest in manifests.values() for day in manifest.rows_per_day if day}
+    return incoming.union(*(loading.stored_pickup_days(warehouse, month) for month in manifests))
+
+
+def _trips_of_other_files(warehouse: Warehouse, days: Collection[date], months: Collection[str]) -> Row:
+    trips = building.read_clean_days(warehouse, days).where(~F.col("source_month").isin(list(months)))
+    return fingerprints(trips).first()

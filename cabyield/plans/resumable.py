@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cabyield.plans.building import replace_clean
 from cabyield.plans.inventory import with_clean_totals
-from cabyield.plans.loading import replace_files
+from cabyield.plans.loading import read_manifests, replace_files
 from cabyield.sources.schemas import BIGINT, STRING, columns
 from cabyield.sources.tables import Table
 from cabyield.sources.trip_files import files_of
@@ -30,8 +30,10 @@ def load_unfinished(warehouse: Warehouse, files: DataFrame, months: Sequence[str
     attempt = 1 + max((entry.attempt for entry in entries), default=0)
     unfinished = sorted(set(months) - {entry.source_month for entry in entries})
     journal.append_values([(attempt, None)])
+    manifests = read_manifests(files_of(files, *unfinished))
     for month in unfinished:
-        replace_files(warehouse, files_of(files, month))
+        if month in manifests:
+            replace_files(warehouse, files, {month: manifests[month]})
         journal.append_values([(attempt, month)])
         log.info("attempt %d finished %s", attempt, month)
     return unfinished
@@ -40,7 +42,7 @@ def load_unfinished(warehouse: Warehouse, files: DataFrame, months: Sequence[str
 def resume_backfill(warehouse: Warehouse, files: DataFrame, months: Sequence[str]) -> None:
     """Load what is left of ``months``, then write the clean table once."""
     load_unfinished(warehouse, files, months)
-    replace_clean(warehouse, warehouse.raw_trips.read())
+    replace_clean(warehouse)
 
 
 def backfill_progress(warehouse: Warehouse) -> DataFrame:

@@ -7,9 +7,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from cabyield.functions.months import month_range, require_month, target_month
+from cabyield.functions.months import add_months, month_of, month_range, require_month, target_month
 from cabyield.operators.quality import CheckResult
-from cabyield.plans.building import full_build, incremental_build
+from cabyield.plans.building import full_build, incremental_build, watermark
 from cabyield.plans.loading import ingest_months
 from cabyield.sources.warehouse import Warehouse
 
@@ -39,7 +39,13 @@ def load_and_build(
 ) -> list[CheckResult]:
     """Ingest one month, extend the clean table, test it and refresh the marts."""
     ingest_months(warehouse, files, [month], run_date)
-    return incremental_build(warehouse, warehouse.raw_trips.read())
+    results = incremental_build(warehouse)
+    latest = watermark(warehouse)
+    if month_of(latest) > add_months(month, 1):
+        log.warning(
+            "the clean table reaches to %s, well past %s; trips before that day need `apply` or `repair`", latest, month
+        )
+    return results
 
 
 def backfill(warehouse: Warehouse, files: DataFrame, first_month: str, last_month: str) -> list[CheckResult]:
@@ -48,4 +54,4 @@ def backfill(warehouse: Warehouse, files: DataFrame, first_month: str, last_mont
     The build is a full one, since history usually lies before the clean table's watermark.
     """
     ingest_months(warehouse, files, month_range(first_month, last_month))
-    return full_build(warehouse, warehouse.raw_trips.read())
+    return full_build(warehouse)

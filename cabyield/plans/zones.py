@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from cabyield.functions.months import today
 from cabyield.operators.quality import check_unique, require
 from cabyield.operators.zone_versions import zone_changes, zone_versions
 from cabyield.session import run_together
 from cabyield.sources import zone_lookup
 from cabyield.sources.schemas import TEXT_LINES, ZONE_EDITIONS
-from cabyield.sources.tables import Table, store
+from cabyield.sources.tables import Table
 from cabyield.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -37,8 +39,8 @@ def load_lookup_file(warehouse: Warehouse, csv_path: str) -> int:
 
 
 def land_and_load_lookup(warehouse: Warehouse, lines: DataFrame) -> int:
-    """Keep the numbered lines of a lookup in the landing area, and load it from there."""
-    landed = warehouse.landing_path("zone_lookup.csv")
+    """Keep the numbered lines of a lookup in the landing area, beside earlier ones, and load it from there."""
+    landed = warehouse.landing_path(f"zone_lookup/{today()}-{uuid.uuid4().hex[:8]}.csv")
     zone_lookup.write_lines(lines, landed)
     return load_lookup_file(warehouse, landed)
 
@@ -46,7 +48,7 @@ def land_and_load_lookup(warehouse: Warehouse, lines: DataFrame) -> int:
 def refresh_dimension(warehouse: Warehouse, edition: DataFrame) -> DataFrame:
     """Make ``edition`` the dimension, provided its ids are unique, and return what that changed."""
     require([check_unique("zones", edition, "locationid")])
-    changes = store(zone_changes(warehouse.zones.read(), edition), warehouse.path("zone_changes"))
+    changes = warehouse.store("zone_changes", zone_changes(warehouse.zones.read(), edition))
     warehouse.zones.overwrite(edition)
     return changes
 
@@ -58,4 +60,4 @@ def record_editions(warehouse: Warehouse, editions: DataFrame) -> DataFrame:
     """
     archive = warehouse.table("zone_editions", ZONE_EDITIONS, "published_on")
     archive.overwrite_partitions(editions)
-    return store(zone_versions(archive.read()), warehouse.path("zone_history"))
+    return warehouse.store("zone_history", zone_versions(archive.read()))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -14,16 +15,47 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every column operation doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Percentile sketches are kept for a few hundred groups. Beyond this many, Spark sorts their input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+}
 
-def build_session(app_name: str = "cabyield", settings: dict[str, str] | None = None) -> SparkSession:
+
+def build_session(app_name: str = "cabyield", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the command line. No result of the library depends on these settings."""
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    return SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def local_settings(cores: int) -> dict[str, str]:
+    """Settings for :func:`build_session` on a single machine, where Spark's defaults expect a cluster."""
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        # Opening and listing local files is cheap, so small files are split and no job is spent on listing.
+        "spark.sql.files.openCostInBytes": "1m",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+        # Every stream clones the session, and an isolated clone compiles all generated code anew.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
-    return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the length of a block."""
+    earlier = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,6 +85,11 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def core_count(spark: SparkSession) -> int:
+    """The number of tasks that the cluster runs at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """Spark's size estimate, which comes from file sizes and is huge when nothing is known."""
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

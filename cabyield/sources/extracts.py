@@ -19,9 +19,14 @@ EXTRACT_TABLES = {
 }
 
 
+def table_path(data_dir: str, table: str) -> str:
+    """The file or folder of one table."""
+    return f"{data_dir}/{table}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table of the extract in ``data_dir``."""
-    return spark.read.load(f"{data_dir}/{table}.parquet", format="parquet", schema=EXTRACT_TABLES[table])
+    return spark.read.load(table_path(data_dir, table), format="parquet", schema=EXTRACT_TABLES[table])
 
 
 def read_first_issues(spark: SparkSession, data_dir: str) -> DataFrame:

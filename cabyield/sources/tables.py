@@ -6,49 +6,48 @@ again leaves no extra rows. The file system is used directly only to list.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cabyield.session import estimated_bytes, run_together
+from cabyield.session import run_together
 
 # The values of a table's first partition columns, as they are spelled in folder names.
 Partition = tuple[str, ...]
 
-SMALL_WRITE_BYTES = 32 * 2**20
-
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_PLAIN_VALUE = re.compile(r"[A-Za-z0-9_-]+")
 
 
 @dataclass(frozen=True)
 class Table:
     """A folder of Parquet files with a declared schema.
 
-    With ``spread_by``, rows are shuffled on those columns before a write, so that a partition gets
-    few, well-sized files; Spark splits an oversized one over many tasks. ``cluster_by`` orders the
-    rows within each file, which lets scans skip row groups and pages.
+    A write does not shuffle: each task stores the rows that it holds (``operators.spreading`` lays
+    them out beforehand). ``cluster_by`` orders the rows within each file, which lets scans skip row
+    groups and pages.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: tuple[str, ...] = ()
-    spread_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
 
     def exists(self) -> bool:
         """Whether the table was ever written. A storage failure is raised, not taken for absence."""
-        return len(self._glob(self.path)) > 0
+        return bool(self._glob(self.path))
 
     def is_committed(self) -> bool:
         """Whether the last :meth:`overwrite` of the whole table ran to its end."""
-        return len(self._glob(f"{self.path}/_SUCCESS")) > 0
+        return bool(self._glob(f"{self.path}/_SUCCESS"))
 
     def partitions(self, *patterns: str) -> list[Partition]:
         """The stored partitions whose first values match the glob patterns, one for each level."""
@@ -73,11 +72,11 @@ class Table:
 
     def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
         """The rows of some partitions. No other folder is listed, so the cost ignores history."""
-        folders = [folder for folder in map(self.folder, partitions) if len(self._glob(folder)) > 0]
+        folders = [folder for folder in map(self.folder, partitions) if self._glob(folder)]
         if not folders:
             return self.empty()
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).selectExpr(*self.schema.names)
+        return reader.parquet(*folders).selectExpr(*(f"`{name}`" for name in self.schema.names))
 
     def append_values(self, rows: Sequence[tuple]) -> None:
         """Add a few rows of bookkeeping. They make up one file, so all of them appear or none."""
@@ -85,6 +84,8 @@ class Table:
 
     def overwrite(self, rows: DataFrame, partition: Partition = ()) -> None:
         """Make ``rows`` the whole content of the table, or of one partition."""
+        if len(partition) > len(self.partition_by) or not all(map(_PLAIN_VALUE.fullmatch, partition)):
+            raise ValueError(f"{partition!r} does not name one partition of {self.path}")
         fixed, free = self.partition_by[: len(partition)], self.partition_by[len(partition) :]
         writer = self._writer(rows.drop(*fixed), free).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self.folder(partition))
@@ -98,51 +99,28 @@ class Table:
         old_files = {partition: self._first_file(partition) for partition in covering}
         writer = self._writer(rows, self.partition_by).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
-        self.truncate(
-            partition for partition, file in old_files.items() if file and self._first_file(partition) == file
-        )
+        self.truncate(part for part, file in old_files.items() if file and self._first_file(part) == file)
 
     def truncate(self, partitions: Iterable[Partition] = ((),)) -> None:
-        """Overwrite partitions, by default the whole table, with no rows."""
-        run_together(self.spark, *(partial(self._write_nothing, partition) for partition in partitions))
-
-    def _write_nothing(self, partition: Partition) -> None:
-        # A partitioned write of no rows makes no data file, which could confuse partition discovery.
-        writer = self.spark.range(0).withColumn("none", F.lit(0)).write.partitionBy("none")
-        writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(self.folder(partition))
+        """Replace the rows of some partitions, by default those of the whole table, with none."""
+        run_together(self.spark, *(partial(self.overwrite, self.empty(), partition) for partition in partitions))
 
     def _writer(self, rows: DataFrame, partition_by: tuple[str, ...]) -> DataFrameWriter:
-        if self.spread_by:
-            rows = self._spread(rows)
         if self.cluster_by:
             rows = rows.sortWithinPartitions(*partition_by, *self.cluster_by)
         return rows.write.partitionBy(*partition_by).option(_MARK_SUCCESS, "true")
 
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        # A small write spends its time creating files, and rebalancing would leave all of them to one task.
-        if estimated_bytes(rows) <= SMALL_WRITE_BYTES:
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.spread_by)
-        return rows.hint("rebalance", *self.spread_by)
-
-    def _data_files(self, partition: Partition):
-        open_levels = ("*",) * (len(self.partition_by) - len(partition))
-        return self._glob(f"{self.folder(partition + open_levels)}/part-*")
-
     def _first_file(self, partition: Partition) -> str | None:
-        files = self._data_files(partition)
-        return files[0].getPath().toString() if len(files) > 0 else None
-
-    def _glob(self, pattern: str):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(pattern)
-        matches = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path)
-        return () if matches is None else matches
+        return next((status.getPath().toString() for status in self._data_files(partition)), None)
 
+    def _data_files(self, partition: Partition) -> Sequence[JavaObject]:
+        open_levels = ("*",) * (len(self.partition_by) - len(partition))
+        return self._glob(f"{self.folder(partition + open_levels)}/*.parquet")
 
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Make ``rows`` the content of an unpartitioned table and return them as read back from it."""
-    table = Table(rows.sparkSession, path, rows.schema)
-    table.overwrite(rows)
-    return table.read()
+    def _glob(self, pattern: str) -> Sequence[JavaObject]:
+        """Hadoop's status of each match. PySpark has no call that lists with the session's credentials."""
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path) or ()
 
 
 def values(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:

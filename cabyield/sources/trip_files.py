@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabyield.functions.months import require_well_formed
 from cabyield.sources.schemas import RAW_TRIPS
 
 
@@ -45,7 +46,7 @@ def union_layouts(*layouts: DataFrame) -> DataFrame:
 
 def months_in(files: DataFrame) -> list[str]:
     """The months that have a file, oldest first. The calendar bounds the list."""
-    return sorted(row.source_month for row in files.select("source_month").distinct().collect())
+    return sorted(require_well_formed(row.source_month) for row in files.select("source_month").distinct().collect())
 
 
 def files_of(files: DataFrame, *months: str) -> DataFrame:

@@ -15,7 +15,10 @@ from cabyield.sources.tables import Table
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Tables in named folders under ``root``. Landed files go to ``landing_root`` if one is given."""
+    """Tables in named folders under ``root``. Landed files go to ``landing_root`` if one is given.
+
+    Jobs write only inside those named folders, never to either root itself.
+    """
 
     spark: SparkSession
     root: str
@@ -34,14 +37,19 @@ class Warehouse:
         """The folder for landed files of one kind."""
         return f"{self.landing_root or self.path('landing')}/{name}"
 
-    def table(self, name: str, schema: StructType, *partition_by: str) -> Table:
-        """A table whose rows are written as they arrive, without a shuffle."""
-        return Table(self.spark, self.path(name), schema, partition_by)
+    def table(self, name: str, schema: StructType, *partition_by: str, cluster_by: tuple[str, ...] = ()) -> Table:
+        """A table of this warehouse."""
+        return Table(self.spark, self.path(name), schema, partition_by, cluster_by)
 
     def trip_table(self, name: str, schema: StructType) -> Table:
         """A table of clean trips: one folder for each pickup date, ordered by pickup location."""
-        day = ("pickup_date",)
-        return Table(self.spark, self.path(name), schema, day, spread_by=day, cluster_by=("pu_location_id",))
+        return self.table(name, schema, "pickup_date", cluster_by=("pu_location_id",))
+
+    def store(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the content of an unpartitioned table and return them as read back from it."""
+        table = self.table(name, rows.schema)
+        table.overwrite(rows)
+        return table.read()
 
     @property
     def landed_trips(self) -> Table:
@@ -58,8 +66,7 @@ class Warehouse:
         without reading or rewriting any other row.
         """
         schema = columns(schemas.RAW_TRIPS, issue=STRING, pickup_month=DATE, pickup_date=DATE)
-        levels = ("source_month", "issue", "pickup_month", "pickup_date")
-        return Table(self.spark, self.path("raw_trips"), schema, levels, spread_by=("pickup_date",))
+        return self.table("raw_trips", schema, "source_month", "issue", "pickup_month", "pickup_date")
 
     @property
     def clean_trips(self) -> Table:
@@ -69,18 +76,17 @@ class Warehouse:
     @property
     def quarantine(self) -> Table:
         """Rejected rows with the rules they broke."""
-        file = ("source_month",)
-        return Table(self.spark, self.path("quarantine"), schemas.REJECTED_TRIPS, file, spread_by=file)
+        return self.table("quarantine", schemas.REJECTED_TRIPS, "source_month")
 
     @property
     def zones(self) -> Table:
         """The current zone dimension."""
         return self.table("zones", schemas.ZONES)
 
-    def mart_path(self, name: str) -> str:
-        """The folder of a mart."""
-        return self.path(f"marts/{name}")
+    def store_mart(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a mart and return its stored rows."""
+        return self.store(f"marts/{name}", rows)
 
     def mart(self, name: str) -> DataFrame:
         """The rows of a published mart."""
-        return self.spark.read.parquet(self.mart_path(name))
+        return self.spark.read.parquet(self.path(f"marts/{name}"))

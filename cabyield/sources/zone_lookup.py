@@ -17,14 +17,15 @@ _RECORD = rf"\A{_ID},{_TEXT},{_TEXT},{_TEXT}\z"
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
-    """Write numbered lines as text; the parts in name order make up the file."""
-    lines.orderBy("line_no").selectExpr("coalesce(line, '')").write.mode("overwrite").text(path)
+    """Write numbered lines as text to a new folder; its parts in name order make up the file."""
+    lines.orderBy("line_no").selectExpr("coalesce(line, '')").write.text(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a lookup file, or of a folder of its parts, with a rising ``line_no``.
 
-    The first part is numbered from 1, as an editor would show it.
+    The first part is numbered from 1, as an editor would show it. A lookup has one line for each
+    zone on the map, however many trips there are, so each part is read in one piece.
     """
     parts = spark.read.text(path, wholetext=True)
     part_no = F.array_position(F.lit(sorted(_file_name(file) for file in parts.inputFiles())), F.col("part"))

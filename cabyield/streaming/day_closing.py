@@ -22,7 +22,7 @@ from cabyield.session import run_together
 from cabyield.sources.schemas import BIGINT, CLEAN_TRIPS, DATE, STRING, columns
 from cabyield.sources.tables import Table, values
 from cabyield.sources.warehouse import Warehouse
-from cabyield.streaming.runtime import BatchLog, for_each_batch, start
+from cabyield.streaming.runtime import BatchLog, start_batches
 
 ROUTES = ("on_time", "late", "future_clock")
 
@@ -64,7 +64,7 @@ def start_day_closing(
         journal.overwrite(entries, (str(batch_id),))
 
     stream = measure(clean(raw, keep=["source_month"]))
-    return start(for_each_batch(stream, route_batch), warehouse, "day_closing", interval)
+    return start_batches(stream, route_batch, warehouse, "day_closing", interval)
 
 
 def day_totals(warehouse: Warehouse) -> DataFrame:
@@ -91,9 +91,9 @@ def _journal(warehouse: Warehouse) -> Table:
 
 
 def _closed_before(journal: Table, batch_id: int) -> date | None:
-    earlier = ((str(batch),) for batch in reversed(range(batch_id)))
-    latest = next((partition for partition in earlier if journal.file_count(partition)), None)
-    return latest and journal.read_partitions([latest]).first().closed_through
+    """The last closed day according to the latest earlier batch that had any valid trip."""
+    entries = (journal.read_partitions([(str(batch),)]).first() for batch in reversed(range(batch_id)))
+    return next((entry.closed_through for entry in entries if entry is not None), None)
 
 
 def _route(closed_through: date | None, policy: ClosingPolicy) -> Column:

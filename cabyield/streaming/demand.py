@@ -1,112 +1,69 @@
-"""Demand over event time: sliding windows and busy spells, both corrected by trips of any lateness."""
+"""Each location's demand in sliding windows of pickup time, corrected by trips of any lateness."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cabyield.functions.exact import dollars, hourly_rate, sums
-from cabyield.functions.wall_clock import MINUTE, SECOND, date_of, floor_time, to_micros
+from cabyield.functions.exact import dollars, hourly_rate
+from cabyield.functions.wall_clock import MINUTE, date_of, floor_micros, from_micros, to_micros
 from cabyield.marts.totals import roll_up
 from cabyield.operators.cleaning import clean
 from cabyield.operators.enrichment import EARNINGS_TOTALS, earnings_by, measure
-from cabyield.operators.timeline import before, so_far
 from cabyield.sources.schemas import BIGINT, DATE, DOUBLE, WALL_TIME, columns
 from cabyield.sources.tables import Table
 from cabyield.sources.warehouse import Warehouse
-from cabyield.streaming.runtime import BatchLog, for_each_batch, start
+from cabyield.streaming.runtime import BatchLog, start_batches
 
-WINDOW_MINUTES = 60
-SLIDE_MINUTES = 15
-MAX_SPELL_GAP_SECONDS = 600
-MIN_SPELL_TRIPS = 3
+WINDOW = 60 * MINUTE
+SLIDE = 15 * MINUTE
 
-_WINDOW = columns(pu_location_id=BIGINT, window_start=WALL_TIME, window_end=WALL_TIME)
-_SPELL = columns(pu_location_id=BIGINT, first_pickup=WALL_TIME, last_pickup=WALL_TIME, trip_count=BIGINT)
+_PANES = columns(pu_location_id=BIGINT, pane=BIGINT, **dict.fromkeys(EARNINGS_TOTALS, BIGINT), pickup_date=DATE)
 
 
 def live_windows(warehouse: Warehouse) -> Table:
-    """Pickups and earnings of each location in each sliding window."""
-    schema = columns(_WINDOW, trip_count=BIGINT, total_earnings=DOUBLE, earnings_per_hour=DOUBLE, month=DATE)
+    """Pickups and earnings of each location in each sliding window, filed by the month of its start."""
+    window = columns(pu_location_id=BIGINT, window_start=WALL_TIME, window_end=WALL_TIME)
+    schema = columns(window, trip_count=BIGINT, total_earnings=DOUBLE, earnings_per_hour=DOUBLE, month=DATE)
     return warehouse.table("live/sliding_demand", schema, "month")
 
 
 def start_sliding_demand(warehouse: Warehouse, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keep the sliding windows current. A batch logs its share and rewrites only the months it touches.
+    """Keep the sliding windows current.
 
-    Trips are totalled by quarter of an hour before they are copied into their four windows.
+    A batch logs its totals by pane, the quarter of an hour that windows slide by. The windows of the
+    months that it touches are then added up from the panes, so no trip is ever copied four times.
     """
-    share_schema = columns(_WINDOW, **dict.fromkeys(EARNINGS_TOTALS, BIGINT), start_date=DATE)
-    shares = BatchLog(warehouse, "sliding_demand_shares", share_schema, day="start_date")
+    panes = BatchLog(warehouse, "demand_panes", _PANES)
 
     def correct_windows(trips: DataFrame, batch_id: int) -> None:
-        panes = earnings_by(trips, "pu_location_id", floor_time("pickup_at", SLIDE_MINUTES * MINUTE).alias("pane"))
-        spread = panes.select("*", F.window("pane", f"{WINDOW_MINUTES} minutes", f"{SLIDE_MINUTES} minutes"))
-        bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
-        shares.write(spread.withColumns(bounds).withColumn("start_date", date_of("window_start")), batch_id)
-        windows = roll_up(shares.read_months_of(batch_id), *_WINDOW.names).select(
-            *_WINDOW.names,
-            "trip_count",
-            dollars("total_cents").alias("total_earnings"),
-            hourly_rate().alias("earnings_per_hour"),
-            F.trunc(date_of("window_start"), "MM").alias("month"),
-        )
-        live_windows(warehouse).overwrite_partitions(windows)
+        panes.write(_panes(trips), batch_id)
+        live_windows(warehouse).overwrite_partitions(_windows(panes.read_months(panes.months_of(batch_id), batch_id)))
 
-    return start(for_each_batch(_located_trips(raw), correct_windows), warehouse, "sliding_demand", interval)
+    stream = measure(clean(raw)).where("pu_location_id IS NOT NULL")
+    return start_batches(stream, correct_windows, warehouse, "sliding_demand", interval)
 
 
-def live_spells(warehouse: Warehouse) -> Table:
-    """The runs of pickups in one location that no long gap interrupts."""
-    return warehouse.table("live/busy_spells", columns(_SPELL, total_earnings=DOUBLE))
-
-
-def start_busy_spells(warehouse: Warehouse, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keep the busy spells current. Short runs are remembered too, as a late trip may join them.
-
-    Odd and even batches keep their runs in separate folders, so a repeated batch still finds those
-    of the batch before it.
-    """
-    runs = warehouse.table("live/pickup_runs", columns(_SPELL, total_cents=BIGINT, parity=BIGINT), "parity")
-
-    def extend_spells(trips: DataFrame, batch_id: int) -> None:
-        previous, current = (str((batch_id + 1) % 2),), (str(batch_id % 2),)
-        known = runs.read_partitions([previous]).drop("parity")
-        runs.overwrite(_joined_runs(known.unionByName(_short_runs(trips))), current)
-        spells = runs.read_partitions([current]).where(F.col("trip_count") >= MIN_SPELL_TRIPS)
-        live_spells(warehouse).overwrite(spells.select(*_SPELL.names, dollars("total_cents").alias("total_earnings")))
-
-    return start(for_each_batch(_located_trips(raw), extend_spells), warehouse, "busy_spells", interval)
-
-
-def _located_trips(raw: DataFrame) -> DataFrame:
-    return measure(clean(raw)).where("pu_location_id IS NOT NULL")
-
-
-def _short_runs(trips: DataFrame) -> DataFrame:
-    """One run for each period too short to hold a gap: at most 144 a day, however busy the location."""
-    periods = trips.groupBy("pu_location_id", floor_time("pickup_at", MAX_SPELL_GAP_SECONDS * SECOND).alias("period"))
-    return periods.agg(
-        F.expr("min(pickup_at) AS first_pickup"),
-        F.expr("max(pickup_at) AS last_pickup"),
-        F.expr("count(*) AS trip_count"),
-        *sums("total_cents"),
-    ).drop("period")
-
-
-def _joined_runs(runs: DataFrame) -> DataFrame:
-    """Merge the runs of a location that overlap or follow each other closely."""
-    in_order = Window.partitionBy("pu_location_id").orderBy("first_pickup", "last_pickup")
-    gap = to_micros("first_pickup") - F.max(to_micros("last_pickup")).over(before(in_order))
-    return (
-        runs.withColumn("after_gap", gap > MAX_SPELL_GAP_SECONDS * SECOND)
-        .withColumn("spell", F.count_if("after_gap").over(so_far(in_order)))
-        .groupBy("pu_location_id", "spell")
-        .agg(
-            F.expr("min(first_pickup) AS first_pickup"),
-            F.expr("max(last_pickup) AS last_pickup"),
-            *sums("trip_count", "total_cents"),
-        )
-        .drop("spell")
+def _panes(trips: DataFrame) -> DataFrame:
+    """Pane totals, dated to each month in which one of their windows starts. Few have two such months."""
+    timed = trips.withColumn("at", to_micros("pickup_at"))
+    totals = earnings_by(timed, "pu_location_id", floor_micros("at", SLIDE).alias("pane")).withColumns(
+        {"first_start": from_micros(f"pane - {WINDOW - SLIDE}"), "last_start": from_micros("pane")}
+    )
+    months = F.array(*(F.trunc(date_of(start), "MM") for start in ("first_start", "last_start")))
+    return totals.withColumn("pickup_date", F.explode(F.array_distinct(months)))
+
+
+def _windows(panes: DataFrame) -> DataFrame:
+    starts = F.expr(f"explode(sequence(pane - {WINDOW - SLIDE}, pane, {SLIDE}))")
+    windows = roll_up(panes.withColumn("start", starts), "month", "pu_location_id", "start").select(
+        "pu_location_id",
+        from_micros("start").alias("window_start"),
+        from_micros(f"start + {WINDOW}").alias("window_end"),
+        "trip_count",
+        dollars("total_cents").alias("total_earnings"),
+        hourly_rate().alias("earnings_per_hour"),
+        "month",
     )
+    return windows.where(F.trunc(date_of("window_start"), "MM") == F.col("month"))

@@ -6,8 +6,6 @@ pickup days. The comparison is an aggregation, in which any number of copies col
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,10 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from cabyield.audits.money import ledger_entries
 from cabyield.functions.wall_clock import date_of
 from cabyield.operators.cleaning import clean, pickup_days
-from cabyield.session import run_together
 from cabyield.sources.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, TRIP_KEY, columns
 from cabyield.sources.warehouse import Warehouse
-from cabyield.streaming.runtime import BatchLog, for_each_batch, start
+from cabyield.streaming.runtime import BatchLog, start_batches
 
 
 def unique_reports(warehouse: Warehouse) -> BatchLog:
@@ -36,7 +33,7 @@ def start_deduplication(warehouse: Warehouse, raw: DataFrame, interval: str | No
         stored.write(sightings.agg(F.expr("bool_or(is_earlier) AS seen")).where("NOT seen"), batch_id)
 
     stream = clean(raw, keep=["vendorid"]).select(*stored.schema.names)
-    return start(for_each_batch(stream, add_new_reports), warehouse, stored.name, interval)
+    return start_batches(stream, add_new_reports, warehouse, stored.name, interval)
 
 
 def refund_alerts(warehouse: Warehouse) -> BatchLog:
@@ -45,28 +42,33 @@ def refund_alerts(warehouse: Warehouse) -> BatchLog:
 
 
 def start_refund_alerts(warehouse: Warehouse, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Raise an alert in the batch that completes a pair, whichever of its rows came first."""
+    """Raise an alert in the batch that completes a pair, whichever of its rows came first.
+
+    A ledger gets a row whenever a trip and amount is first charged or first refunded. Exactly one
+    of its rows can show both, and that one is the alert.
+    """
     alerts = refund_alerts(warehouse)
-    ledger = BatchLog(warehouse, "ledger", columns(alerts.schema, is_refund=BOOLEAN))
+    ledger = BatchLog(warehouse, "ledger", columns(alerts.schema, charged=BOOLEAN, refunded=BOOLEAN))
 
     def match(entries: DataFrame, batch_id: int) -> None:
-        pairs = (
+        states = (
             _with_earlier(entries, ledger, batch_id)
             .groupBy(*alerts.schema.names)
             .agg(
-                F.expr("bool_or(is_refund) AND bool_or(NOT is_refund) AS paired"),
-                F.expr("bool_or(is_earlier AND is_refund) AND bool_or(is_earlier AND NOT is_refund) AS alerted"),
+                F.expr("bool_or(charged) AS charged"),
+                F.expr("bool_or(refunded) AS refunded"),
+                F.expr("bool_or(is_earlier AND charged) AS was_charged"),
+                F.expr("bool_or(is_earlier AND refunded) AS was_refunded"),
             )
         )
-        completed = pairs.where("paired AND NOT alerted")
-        run_together(
-            warehouse.spark, partial(alerts.write, completed, batch_id), partial(ledger.write, entries, batch_id)
-        )
+        ledger.write(states.where("charged != was_charged OR refunded != was_refunded"), batch_id)
+        alerts.write(ledger.read_batch(batch_id).where("charged AND refunded"), batch_id)
 
-    stream = ledger_entries(raw).dropna(subset=TRIP_KEY.names).withColumn("pickup_date", date_of("pickup_at"))
-    return start(for_each_batch(stream, match), warehouse, alerts.name, interval)
+    entries = ledger_entries(raw).dropna(subset=TRIP_KEY.names).withColumn("pickup_date", date_of("pickup_at"))
+    stream = entries.selectExpr(*alerts.schema.names, "NOT is_refund AS charged", "is_refund AS refunded")
+    return start_batches(stream, match, warehouse, alerts.name, interval)
 
 
 def _with_earlier(batch: DataFrame, log: BatchLog, batch_id: int) -> DataFrame:
-    earlier = log.read_days_before(batch_id, pickup_days(batch)).withColumn("is_earlier", F.lit(True))
-    return earlier.unionByName(batch.withColumn("is_earlier", F.lit(False)))
+    earlier = log.read_days_before(batch_id, pickup_days(batch) if batch_id > 0 else ())
+    return earlier.withColumn("is_earlier", F.lit(True)).unionByName(batch.withColumn("is_earlier", F.lit(False)))

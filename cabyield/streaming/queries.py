@@ -1,4 +1,4 @@
-"""Replays: each lands an extract's files in a scratch warehouse and streams them through one job."""
+"""Replays: each streams an extract's files through one job, in batches, and reports what it stored."""
 
 from __future__ import annotations
 
@@ -6,91 +6,113 @@ from functools import partial
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from cabyield.session import run_together
-from cabyield.sources.extracts import read_table
+from cabyield.sources.extracts import read_table, table_path
 from cabyield.sources.landing import land_files
+from cabyield.sources.schemas import RAW_TRIPS
+from cabyield.sources.tables import Table
 from cabyield.sources.trip_files import files_of, months_in
 from cabyield.sources.warehouse import Warehouse
-from cabyield.streaming import cleaning, day_closing, demand, matching, totals
-from cabyield.streaming.runtime import landed_stream
+from cabyield.streaming import cleaning, day_closing, demand, matching, spells, totals
+from cabyield.streaming.runtime import file_stream, finish
 
 REPLAY_BATCHES = 3
 
 
 def stream_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and rejected rows by day, once all files have streamed through cleaning."""
-    warehouse, raw = _replay(spark, data_dir)
-    _finish(cleaning.start_cleaning(warehouse, raw), cleaning.start_quarantine(warehouse, raw))
+    """Clean files as they land, so that analysts need not wait for the nightly build.
+
+    Valid trips go to a live clean table and all other rows to a quarantine, each exactly once.
+    Returns the rows, earnings and minutes of both tables for each pickup date.
+    """
+    warehouse, raw = Warehouse.scratch(spark), _replay(spark, data_dir)
+    finish(cleaning.start_cleaning(warehouse, raw), cleaning.start_quarantine(warehouse, raw))
     return cleaning.cleaning_summary(warehouse)
 
 
 def stream_zone_hour_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The zone-hour mart as a stream leaves it."""
-    warehouse, raw = _replay(spark, data_dir)
-    warehouse.zones.overwrite(read_table(spark, data_dir, "zones"))
-    _finish(totals.start_zone_hours(warehouse, raw))
+    """Keep the zone-hour mart current after every batch.
+
+    Returns the stored mart, which equals one built from all trips at once.
+    """
+    warehouse = Warehouse.scratch(spark)
+    store_zones = partial(warehouse.zones.overwrite, read_table(spark, data_dir, "zones"))
+    raw, _ = run_together(spark, partial(_replay, spark, data_dir), store_zones)
+    finish(totals.start_zone_hours(warehouse, raw))
     return totals.live_zone_hours(warehouse).read().drop("avg_fare_per_trip", "avg_distance_miles")
 
 
 def stream_file_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payment totals by file, after first issues and re-issues have streamed in side by side."""
-    (warehouse, first_issues), (_, reissues) = run_together(
-        spark, partial(_replay, spark, data_dir), partial(_replay, spark, data_dir, "trip_reissues")
-    )
-    _finish(totals.start_payment_totals(warehouse, first_issues, reissues))
+    """Keep payment totals right while first issues and re-issues of files stream in side by side.
+
+    A re-issue withdraws its first issue, whichever came first. One row per file and payment method.
+    """
+    warehouse = Warehouse.scratch(spark)
+    streams = run_together(spark, *(partial(_replay, spark, data_dir, table) for table in ("trips", "trip_reissues")))
+    finish(totals.start_payment_totals(warehouse, *streams))
     return totals.live_payment_totals(warehouse).read()
 
 
 def stream_dedup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct report of a valid trip, once."""
-    warehouse, raw = _replay(spark, data_dir)
-    _finish(matching.start_deduplication(warehouse, raw))
+    """Pass each report of a valid trip on once, however long after the first a repeat arrives.
+
+    One row per distinct vendor, times, locations, payment code and total.
+    """
+    warehouse = Warehouse.scratch(spark)
+    finish(matching.start_deduplication(warehouse, _replay(spark, data_dir)))
     return matching.unique_reports(warehouse).read().drop("pickup_date")
 
 
 def stream_refund_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts raised for charges that were refunded."""
-    warehouse, raw = _replay(spark, data_dir)
-    _finish(matching.start_refund_alerts(warehouse, raw))
+    """Raise an alert as soon as both a charge and the refund that reverses it have arrived.
+
+    Cleaning drops the refund and keeps the charge, so these earnings are overstated. One row per trip and amount.
+    """
+    warehouse = Warehouse.scratch(spark)
+    finish(matching.start_refund_alerts(warehouse, _replay(spark, data_dir)))
     return matching.refund_alerts(warehouse).read().drop("pickup_date")
 
 
 def stream_sliding_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each location's pickups and earnings over an hour, every quarter of an hour."""
-    warehouse, raw = _replay(spark, data_dir)
-    _finish(demand.start_sliding_demand(warehouse, raw))
+    """Follow each location's pickups and earnings over the last hour, every quarter of an hour.
+
+    Late trips correct stored windows. One row per location and window that holds a trip.
+    """
+    warehouse = Warehouse.scratch(spark)
+    finish(demand.start_sliding_demand(warehouse, _replay(spark, data_dir)))
     return demand.live_windows(warehouse).read().drop("month")
 
 
 def stream_zone_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each location's spells of steady pickups."""
-    warehouse, raw = _replay(spark, data_dir)
-    _finish(demand.start_busy_spells(warehouse, raw))
-    return demand.live_spells(warehouse).read()
+    """Detect steady demand, such as a crowd leaving a venue.
+
+    One row per run of at least three pickups in a location that are at most ten minutes apart.
+    """
+    warehouse = Warehouse.scratch(spark)
+    finish(spells.start_busy_spells(warehouse, _replay(spark, data_dir)))
+    return spells.live_spells(warehouse)
 
 
 def stream_late_trip_routing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's on-time, late and misdated trips. Order matters here, so files land month by month."""
+    """Close each day's totals after a delay, and divert late and misdated trips to a correction table.
+
+    Order matters here, so files land month by month. One row per pickup date, with its on-time,
+    late and future-clock trips and whether it is closed.
+    """
     warehouse = Warehouse.scratch(spark)
     files = read_table(spark, data_dir, "trips")
     for month in months_in(files):
         land_files(warehouse, files_of(files, month))
-        _finish(day_closing.start_day_closing(warehouse, landed_stream(warehouse)))
+        finish(day_closing.start_day_closing(warehouse, file_stream(warehouse.landed_trips)))
     return day_closing.day_totals(warehouse)
 
 
-def _replay(spark: SparkSession, data_dir: str, table: str = "trips") -> tuple[Warehouse, DataFrame]:
-    warehouse = Warehouse.scratch(spark)
-    land_files(warehouse, read_table(spark, data_dir, table))
-    return warehouse, landed_stream(warehouse, ceil(warehouse.landed_trips.file_count() / REPLAY_BATCHES))
-
-
-def _finish(*jobs: StreamingQuery) -> None:
-    try:
-        for job in jobs:
-            job.awaitTermination()
-    finally:
-        for job in jobs:
-            job.stop()
+def _replay(spark: SparkSession, data_dir: str, name: str = "trips") -> DataFrame:
+    """A table as a stream. A batch is made of whole files, so a table of too few is first landed by month."""
+    source = Table(spark, table_path(data_dir, name), RAW_TRIPS)
+    if source.file_count() < REPLAY_BATCHES:
+        landing = Warehouse.scratch(spark)
+        land_files(landing, read_table(spark, data_dir, name))
+        source = landing.landed_trips
+    return file_stream(source, ceil(source.file_count() / REPLAY_BATCHES))

@@ -7,22 +7,30 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from cabyield.operators.cleaning import is_one_of
+from cabyield.session import changed_settings, core_count
 from cabyield.sources.schemas import BIGINT, DATE, columns
 from cabyield.sources.tables import Table
 from cabyield.sources.warehouse import Warehouse
 
+BatchHandler = Callable[[DataFrame, int], None]
 
-def landed_stream(warehouse: Warehouse, files_per_batch: int | None = None) -> DataFrame:
-    """The raw rows of the landing area, as its files appear."""
-    landed = warehouse.landed_trips
-    reader = warehouse.spark.readStream.schema(landed.schema)
+_POLL_SECONDS = 5
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def file_stream(table: Table, files_per_batch: int | None = None) -> DataFrame:
+    """The rows of a table, in its declared schema, as its files appear.
+
+    Every new file counts as new rows. Re-issues therefore belong in a landing area of their own.
+    """
+    reader = table.spark.readStream.schema(table.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landed.path).drop(*landed.partition_by)
+    return reader.parquet(table.path).drop(*table.partition_by)
 
 
 def start(writer: DataStreamWriter, warehouse: Warehouse, job: str, interval: str | None) -> StreamingQuery:
@@ -31,48 +39,77 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, job: str, interval: st
     return triggered.option("checkpointLocation", warehouse.path(f"live/checkpoints/{job}")).start()
 
 
-def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> DataStreamWriter:
-    """A writer that hands each batch and its number to ``handle``."""
-    return stream.writeStream.outputMode(mode).foreachBatch(handle)
+def start_batches(
+    stream: DataFrame, handle: BatchHandler, warehouse: Warehouse, job: str, interval: str | None
+) -> StreamingQuery:
+    """Start a job that hands each batch of new rows, with its number, to ``handle``."""
+    return start(stream.writeStream.foreachBatch(handle), warehouse, job, interval)
+
+
+def start_running_totals(
+    totals: DataFrame, publish: BatchHandler, warehouse: Warehouse, job: str, interval: str | None
+) -> StreamingQuery:
+    """Start a job that hands all groups of a small streaming aggregate to ``publish`` after each batch.
+
+    Spark gives the state one store for each shuffle partition, for good, and commits all of them in
+    every batch. A few thousand groups need no more than one for each core.
+    """
+    spark = totals.sparkSession
+    stores = min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), core_count(spark))
+    with changed_settings(spark, {_SHUFFLE_PARTITIONS: str(stores)}):
+        return start(totals.writeStream.outputMode("complete").foreachBatch(publish), warehouse, job, interval)
+
+
+def finish(*jobs: StreamingQuery) -> None:
+    """Wait until all jobs have ended. If one fails, the others are stopped and its error is raised."""
+    try:
+        while not all([job.awaitTermination(_POLL_SECONDS) for job in jobs]):
+            continue
+    finally:
+        for job in jobs:
+            job.stop()
 
 
 @dataclass(frozen=True)
 class BatchLog:
-    """A table to which each batch adds one folder. A repeated batch overwrites its own folder.
+    """A table to which each batch adds folders of its own. A repeated batch overwrites those.
 
-    Rows are filed by the month of their ``day`` column and ordered by that day.
+    Rows are filed by the month of their ``pickup_date`` and ordered by that day, so looking back
+    neither lists nor reads the months that a batch does not touch.
     """
 
     warehouse: Warehouse
     name: str
     schema: StructType
-    day: str = "pickup_date"
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the output of one batch."""
-        filed = rows.selectExpr(*self.schema.names, f"trunc({self.day}, 'MM') AS month")
-        self._table.overwrite(filed, (str(batch_id),))
+        filed = rows.selectExpr(*self.schema.names, "trunc(pickup_date, 'MM') AS month", f"{batch_id}L AS batch_id")
+        self._table.overwrite_partitions(filed)
+
+    def months_of(self, batch_id: int) -> list[str]:
+        """The first days of the months for which a batch stored rows."""
+        return [month for month, _ in self._table.partitions("*", str(batch_id))]
 
     def read(self) -> DataFrame:
         """The output of all batches."""
-        return self._table.read().drop(*self._table.partition_by)
+        return self._table.read().select(*self.schema.names)
 
-    def read_days_before(self, batch_id: int, days: Collection[date]) -> DataFrame:
-        """What earlier batches stored for some days."""
-        months = {day.replace(day=1).isoformat() for day in days}
-        return self._read_months(months, batch_id - 1).where(F.col(self.day).isin(sorted(days)))
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The output of one batch."""
+        return self._table.read_partitions(self._table.partitions("*", str(batch_id))).select(*self.schema.names)
 
-    def read_months_of(self, batch_id: int) -> DataFrame:
-        """What a batch stored, with all that earlier batches stored for the same months."""
-        return self._read_months({month for _, month in self._table.partitions(str(batch_id), "*")}, batch_id)
+    def read_months(self, months: Collection[str], last_batch: int) -> DataFrame:
+        """What the batches up to ``last_batch`` stored for some months, each row with its ``month``."""
+        stored = (part for month in months for part in self._table.partitions(month, "*"))
+        return self._table.read_partitions(part for part in stored if int(part[1]) <= last_batch).drop("batch_id")
 
-    def _read_months(self, months: Collection[str], last_batch: int) -> DataFrame:
-        stored = self._table.partitions("*", "*")
-        wanted = ((batch, month) for batch, month in stored if int(batch) <= last_batch and month in months)
-        return self._table.read_partitions(wanted).drop(*self._table.partition_by)
+    def read_days_before(self, batch_id: int, days: Collection[date]) -> DataFrame:
+        """What earlier batches stored for some days."""
+        months = {str(day.replace(day=1)) for day in days}
+        return self.read_months(months, batch_id - 1).where(is_one_of(days)).drop("month")
 
     @property
     def _table(self) -> Table:
-        schema = columns(self.schema, batch_id=BIGINT, month=DATE)
-        path = self.warehouse.path(f"live/{self.name}")
-        return Table(self.warehouse.spark, path, schema, ("batch_id", "month"), (self.day,), (self.day,))
+        schema = columns(self.schema, month=DATE, batch_id=BIGINT)
+        return self.warehouse.table(f"live/{self.name}", schema, "month", "batch_id", cluster_by=("pickup_date",))

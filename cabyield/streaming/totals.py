@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cabyield.functions.exact import hundredths
+from cabyield.functions.exact import hundredths, sums
 from cabyield.functions.labels import payment_method
 from cabyield.functions.validity import is_valid
 from cabyield.marts.definitions import MIN_TRIPS, earnings_by_zone_hour
-from cabyield.marts.totals import total_by
 from cabyield.operators.cleaning import clean
-from cabyield.operators.enrichment import measure
+from cabyield.operators.enrichment import earnings_totals, measure
 from cabyield.sources.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, columns
 from cabyield.sources.tables import Table
 from cabyield.sources.warehouse import Warehouse
-from cabyield.streaming.runtime import for_each_batch, start
+from cabyield.streaming.runtime import start_running_totals
 
 
 def live_zone_hours(warehouse: Warehouse) -> Table:
@@ -37,12 +36,11 @@ def start_zone_hours(
 
     def publish(totals: DataFrame, _batch_id: int) -> None:
         # Stored first: Spark requires a batch to read all of its state, which a join may cut short.
-        stored = warehouse.table("live/zone_hour_totals", totals.schema)
-        stored.overwrite(totals)
-        live_zone_hours(warehouse).overwrite(earnings_by_zone_hour(stored.read(), warehouse.zones.read(), min_trips))
+        stored = warehouse.store("live/zone_hour_totals", totals)
+        live_zone_hours(warehouse).overwrite(earnings_by_zone_hour(stored, warehouse.zones.read(), min_trips))
 
-    running = total_by(measure(clean(raw)), "pu_location_id", "pickup_hour")
-    return start(for_each_batch(running, publish, "complete"), warehouse, "zone_hours", interval)
+    running = measure(clean(raw)).groupBy("pu_location_id", "pickup_hour").agg(*earnings_totals(), *sums("centimiles"))
+    return start_running_totals(running, publish, warehouse, "zone_hours", interval)
 
 
 def live_payment_totals(warehouse: Warehouse) -> Table:
@@ -74,7 +72,7 @@ def start_payment_totals(
         (F.sum(hundredths("total_amount")) / 100).alias("total_earnings"),
         F.count_if(hundredths("tip_amount") > 0).alias("tipped_trips"),
     )
-    return start(for_each_batch(running, publish, "complete"), warehouse, "payment_totals", interval)
+    return start_running_totals(running, publish, warehouse, "payment_totals", interval)
 
 
 def _flagged(stream: DataFrame, reissued: bool) -> DataFrame:
