@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabyield.functions.exact import hourly_rate, sums
+from cabyield.functions.exact import hourly_rate, hundredths, rounded_hourly_rate, sums
 from cabyield.functions.labels import AIRPORT_IDS, CARD, CASH
-from cabyield.marts.totals import roll_up
+from cabyield.marts.definitions import MIN_TRIPS
+from cabyield.marts.totals import ZONE_HOUR, roll_up
 from cabyield.operators.enrichment import earnings_by, earnings_totals, with_rates, with_zone_names
 from cabyield.operators.quantiles import with_ranks
 
@@ -17,6 +18,9 @@ AIRPORT_QUEUE_MINUTES = 40
 TIP_BAND_PERCENT = 5
 LAST_TIP_BAND = 50
 
+# Raw columns for what a cab collects on behalf of others. Like tolls, they are part of the total.
+LEVIES = ("mta_tax", "improvement_surcharge", "congestion_surcharge", "airport_fee")
+
 
 def airport_break_even_wait(
     trips: DataFrame, airport_ids: Sequence[int] = AIRPORT_IDS, queue_minutes: int = AIRPORT_QUEUE_MINUTES
@@ -62,6 +66,34 @@ def distance_decile_efficiency(trips: DataFrame) -> DataFrame:
     )
 
 
+def take_home_by_zone_hour(trips: DataFrame, zones: DataFrame, min_trips: int = MIN_TRIPS) -> DataFrame:
+    """Each zone-hour's hourly rate with and without tolls and levies, and its rank in its hour by either.
+
+    ``trips`` must carry the levies. A trip whose charges exceed its total leaves nothing, not a debt.
+    """
+    passed_on = sum(F.coalesce(hundredths(charge), F.lit(0)) for charge in ("tolls_amount", *LEVIES))
+    kept_cents = F.sum(F.greatest(F.col("total_cents") - passed_on, F.lit(0))).alias("kept_cents")
+    cells = trips.groupBy("pu_location_id", "pickup_hour").agg(*earnings_totals(), kept_cents)
+    groups = (
+        with_zone_names(cells, zones)
+        .where("pu_zone IS NOT NULL")
+        .groupBy(*ZONE_HOUR)
+        .agg(
+            *sums("trip_count"),
+            rounded_hourly_rate("sum(total_cents)", "sum(seconds)").alias("earnings_per_hour"),
+            rounded_hourly_rate("sum(kept_cents)", "sum(seconds)").alias("take_home_per_hour"),
+        )
+        .where(F.col("trip_count") >= min_trips)
+    )
+    hour = Window.partitionBy("pickup_hour")
+    return groups.withColumns(
+        {
+            f"{measure}_rank": F.rank().over(hour.orderBy(F.desc(f"{measure}_per_hour"))).cast("long")
+            for measure in ("earnings", "take_home")
+        }
+    )
+
+
 def cash_tip_gap(trips: DataFrame) -> DataFrame:
     """Each location's unrecorded tips, supposing that cash riders tip the share that card riders do."""
     card_with_known_tip = f"payment_type = {CARD} AND tip_cents IS NOT NULL"

@@ -5,107 +5,179 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cabyield.analysis import fares, places, rankings, timing, waiting
-from cabyield.operators.queries import measured_trips, trips_and_zones
+from cabyield.operators.extract_inputs import measured_trips, trips_and_zones
 from cabyield.operators.zone_versions import zone_versions
 from cabyield.sources.extracts import read_table
 
 
 def top_zones_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three best pickup zones of each hour."""
+    """Name the three best pickup zones for each hour of the day.
+
+    Each comes with its hourly rate and how far that trails the hour's leader.
+    """
     return rankings.top_zones_per_hour(*trips_and_zones(spark, data_dir))
 
 
 def monthly_zone_hour_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The zone-hour ranking, month by month."""
+    """Show whether the leading zone-hours stay on top or owe their place to one month.
+
+    One row per file and zone-hour, with its rank, its rank the month before, and its months in the top
+    15.
+    """
     return rankings.monthly_zone_hour_ranks(*trips_and_zones(spark, data_dir))
 
 
 def min_trips_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The zone-hour ranking under other minimum group sizes."""
+    """Show how much the zone-hour ranking depends on the minimum number of trips.
+
+    One row per minimum tried, with the groups and trips it keeps and its overlap with the usual top 15.
+    """
     return rankings.min_trips_sensitivity(*trips_and_zones(spark, data_dir))
 
 
 def zone_hour_rate_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How dependable each zone-hour's pay is."""
+    """Show how dependable each zone-hour's pay is.
+
+    One row per zone-hour of the mart, with exact percentiles of pay per minute and its rate without its
+    biggest fare.
+    """
     return rankings.zone_hour_rate_spread(*trips_and_zones(spark, data_dir))
 
 
 def weekday_hour_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pay, speed and airport share in each hour of the week."""
+    """Compare pay, speed and airport share across the hours of the week.
+
+    One row per weekday and hour. Its rate index is 1 where it pays as the whole week does.
+    """
     return timing.weekday_hour_earnings(measured_trips(spark, data_dir))
 
 
 def best_shift_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three best eight-hour shifts in each borough."""
+    """Find each borough's three best-paying eight-hour shifts of the week.
+
+    A shift may start at any hour, run past Sunday midnight and overlap another.
+    """
     return timing.best_shift_windows(*trips_and_zones(spark, data_dir))
 
 
 def rolling_zone_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each location's hourly rate this week and the week before, day by day."""
+    """Track whether each location's hourly rate is rising or falling.
+
+    One row per location and day, with the rate of the last seven days and of the seven before them.
+    """
     return timing.rolling_zone_earnings(measured_trips(spark, data_dir))
 
 
 def event_surge_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a location was far busier than usual."""
+    """Find the days on which a location was far busier than usual, as around an event.
+
+    One row per location and day with at least three times its median pickups for that weekday.
+    """
     return timing.event_surge_days(measured_trips(spark, data_dir))
 
 
 def earnings_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A drill-down of earnings from the city to zone and hour."""
+    """Give one drill-down table of earnings for the city, its boroughs and their zones.
+
+    Every area has a row for each pickup hour and one, with a null hour, for the whole day.
+    """
     return places.earnings_rollup(*trips_and_zones(spark, data_dir))
 
 
 def earnings_by_zone_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Earnings under the zone names that were in force at the time."""
+    """Report earnings under the zone names that were in force on each trip's date.
+
+    One row per borough and zone name, so a renamed zone appears once for each name.
+    """
     versions = zone_versions(read_table(spark, data_dir, "zone_editions"))
     return places.earnings_by_zone_as_of(measured_trips(spark, data_dir), versions)
 
 
 def route_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pay, time and return traffic of every route."""
+    """Compare all routes on pay, time and the chance of a fare back.
+
+    One row per pickup and dropoff location, with its median duration and the trips of the reverse
+    route.
+    """
     return places.route_earnings(*trips_and_zones(spark, data_dir))
 
 
 def zone_flow_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where and when more trips end than start."""
+    """Find dead zones, where many more trips end than start.
+
+    One row per zone and hour of the day, including those without any trip.
+    """
     return places.zone_flow_balance(*trips_and_zones(spark, data_dir))
 
 
 def airport_break_even_wait(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much queueing each airport's premium pays for."""
+    """Work out how much unpaid queueing wipes out each airport's premium.
+
+    One row per airport and direction, with the wait at which it pays no better than city trips.
+    """
     return fares.airport_break_even_wait(measured_trips(spark, data_dir))
 
 
 def distance_decile_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pay per minute and mile by distance decile."""
+    """Retest short against long trips on ten equally filled distance bands.
+
+    Unlike hand-picked buckets, these cannot flatter a finding. One row per decile.
+    """
     return fares.distance_decile_efficiency(measured_trips(spark, data_dir))
 
 
+def take_home_by_zone_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank zone-hours by what the cab keeps once tolls, taxes and surcharges are passed on.
+
+    One row per zone-hour of the mart, with both rates and its rank within its hour by each.
+    """
+    return fares.take_home_by_zone_hour(*trips_and_zones(spark, data_dir, *fares.LEVIES))
+
+
 def cash_tip_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cash tips that each location's figures probably lack."""
+    """Size the cash tips that each location's meters never see.
+
+    Cash riders are taken to tip as card riders do there. Recorded figures stay beside the adjusted
+    ones.
+    """
     return fares.cash_tip_gap(measured_trips(spark, data_dir))
 
 
 def card_tip_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of card tip percentages in each borough."""
+    """Show how tips are spread in each borough, using card trips, where tips are recorded.
+
+    One row per borough and band of five percent, with its share and cumulative share.
+    """
     return fares.card_tip_distribution(*trips_and_zones(spark, data_dir))
 
 
 def next_pickup_wait(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The least wait after a dropoff, by location and hour."""
+    """Estimate the least unpaid time after a dropoff, from the next pickup in the same location.
+
+    One row per dropoff location and hour. A cab that sees no pickup within an hour counts as stranded.
+    """
     return waiting.next_pickup_wait(measured_trips(spark, data_dir))
 
 
 def wait_adjusted_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly rates that include the wait at each trip's end."""
+    """Restate hourly rates with each trip charged the wait where it ends, up to an hour.
+
+    One row per pickup location and hour with at least 50 trips, with the rate before and after.
+    """
     return waiting.wait_adjusted_earnings(measured_trips(spark, data_dir))
 
 
 def zone_queue_wait(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The length and the waits of each location's daily queue of cabs."""
+    """Estimate holding queues, by giving each pickup to the cab that dropped off there first.
+
+    One row per location and day, with the cabs served, the longest queue and the mean wait.
+    """
     return waiting.zone_queue_wait(measured_trips(spark, data_dir))
 
 
 def trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many cabs carry a rider at once, hour by hour."""
+    """Count the cabs that carry a rider at the same time, as a measure of competition.
+
+    One row per clock hour, with the trips begun and under way, their peak and their time.
+    """
     return waiting.trips_in_progress(measured_trips(spark, data_dir))

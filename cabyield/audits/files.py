@@ -1,4 +1,4 @@
-"""Monthly files as wholes: their strays, their re-issues, their drift and their blind spots."""
+"""Monthly files as wholes: their strays, their drift and their blind spots."""
 
 from __future__ import annotations
 
@@ -11,7 +11,6 @@ from cabyield.functions.months import falls_in_month, month_label, month_number
 from cabyield.functions.validity import is_valid
 from cabyield.functions.wall_clock import SECOND, date_of, elapsed_seconds, floor_time
 from cabyield.operators.cleaning import EMPTY_WATERMARK, with_pickup_date
-from cabyield.sources.trip_files import files_of, months_in
 
 MAX_QUIET_SECONDS = 3600
 
@@ -56,25 +55,6 @@ def watermark_missed_trips(raw: DataFrame) -> DataFrame:
     return files.withColumn("blocked", F.expr("valid_trips > 0 AND missed_trips = valid_trips"))
 
 
-def reissue_diff(first_issues: DataFrame, reissues: DataFrame) -> DataFrame:
-    """For each re-issued file and day: the rows that stayed, went and came, counting repeats."""
-    both = files_of(first_issues, *months_in(reissues)).withColumn("is_reissue", F.lit(False))
-    both = both.unionByName(reissues.withColumn("is_reissue", F.lit(True)))
-    copies = both.groupBy(*reissues.columns).agg(
-        F.expr("count_if(NOT is_reissue) AS before"), F.expr("count_if(is_reissue) AS after")
-    )
-    return (
-        with_pickup_date(copies)
-        .groupBy("source_month", "pickup_date")
-        .agg(
-            F.expr("sum(least(before, after)) AS unchanged_rows"),
-            F.expr("sum(greatest(before - after, 0)) AS removed_rows"),
-            F.expr("sum(greatest(after - before, 0)) AS added_rows"),
-            F.expr("bool_or(before != after) AS changed"),
-        )
-    )
-
-
 def mix_drift(trips: DataFrame) -> DataFrame:
     """The total variation distance between each file's mix of measured trips and the previous file's."""
     cube = trips.groupBy("source_month", *MIX_FEATURES.values()).count()

@@ -66,6 +66,32 @@ def refund_matching(raw: DataFrame) -> DataFrame:
     )
 
 
+def net_earnings(raw: DataFrame) -> DataFrame:
+    """Each pickup location's earnings if a trip counts once, at its highest total, less its largest refund."""
+    cents = hundredths("total_amount")
+    entries = raw.where(is_valid() | (cents < 0)).withColumn("cents", cents)
+    trips = (
+        with_clean_names(entries)
+        .groupBy(*TRIP_KEY.names)
+        .agg(
+            F.expr("count_if(cents >= 0) AS copies"),
+            F.expr("sum(greatest(cents, 0)) AS reported"),
+            F.expr("max(cents) AS charged"),
+            F.expr("least(max(cents), greatest(-min(cents), 0)) AS refunded"),
+        )
+        .where("copies > 0")
+    )
+    return trips.groupBy("pu_location_id").agg(
+        F.expr("sum(copies) AS reported_trips"),
+        F.expr("count(*) AS distinct_trips"),
+        F.expr("count_if(refunded > 0) AS refunded_trips"),
+        F.expr("sum(reported) / 100 AS reported_earnings"),
+        F.expr("sum(reported - charged) / 100 AS repeated_amount"),
+        F.expr("sum(refunded) / 100 AS refunded_amount"),
+        F.expr("sum(charged - refunded) / 100 AS net_earnings"),
+    )
+
+
 def charge_reconciliation(raw: DataFrame) -> DataFrame:
     """By file and vendor: how often and by how much valid trips' totals differ from their charges."""
     charged = (F.coalesce(hundredths(charge), F.lit(0)) for charge in CHARGES if charge in raw.columns)

@@ -4,76 +4,144 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabyield.audits import files, locations, money, rejects
-from cabyield.operators.queries import measured_trips
+from cabyield.audits import files, locations, money, reissues, rejects
+from cabyield.operators.extract_inputs import measured_trips
 from cabyield.sources.extracts import read_first_issues, read_table
 
 
 def reject_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows of each file each validity rule rejects."""
+    """Show which validity rules cost each file its rows.
+
+    One row per file and rule, with the rows that break it, break it first and break only it.
+    """
     return rejects.reject_profile(read_table(spark, data_dir, "trips"))
 
 
 def payment_code_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows by payment code, and whether those with unknown codes look like trips."""
+    """Show whether rows with unknown payment codes otherwise look like real trips.
+
+    One row per file and code, with its share of the file and the mean fare and duration of its
+    plausible rows.
+    """
     return rejects.payment_code_profile(read_table(spark, data_dir, "trips"))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fate of every raw row and dollar on the way to the zone-hour mart."""
+    """Account for every raw row and dollar on the way to the zone-hour mart.
+
+    One row per file and fate: rejected, without a zone, in too thin a group, or in the mart.
+    """
     return rejects.layer_reconciliation(read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "zones"))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of the numeric columns of each file."""
+    """Profile the numeric columns that cleaning reads, to catch new kinds of dirt.
+
+    One row per file and column, with its nulls, NaNs, zeros, negatives, distinct values, range and
+    mean.
+    """
     return rejects.column_profile(read_table(spark, data_dir, "trips"))
 
 
 def stray_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of each file that belong to other months."""
+    """Show the rows of each file that were picked up outside its month.
+
+    One row per file and pickup month, with how far off it is and how many of its rows pass cleaning.
+    """
     return files.stray_trips(read_table(spark, data_dir, "trips"))
 
 
 def watermark_missed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid trips that building by watermark would skip."""
+    """Measure the valid trips that building by latest pickup date skips.
+
+    One row per file. A file is blocked when an earlier trip with a future clock hides all of it.
+    """
     return files.watermark_missed_trips(read_first_issues(spark, data_dir))
 
 
 def reissue_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which re-issued files differ from their first issues."""
-    return files.reissue_diff(read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "trip_reissues"))
+    """Find the days on which a re-issued file really differs from its first issue.
+
+    One row per file and pickup day. A corrected row counts as one removed and one added.
+    """
+    return reissues.reissue_diff(read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "trip_reissues"))
+
+
+def incomplete_file_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the days that a first issue or a re-issue fails to deliver, before loading it wipes them out.
+
+    One row per file and day of its month that is missing, mostly rejected or unusually thin.
+    """
+    return reissues.incomplete_days(read_first_issues(spark, data_dir), read_table(spark, data_dir, "trip_reissues"))
+
+
+def reissue_mart_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview what loading the re-issued files would do to the zone-hour mart.
+
+    One row per zone-hour that would enter, leave or change, with its trips and rate before and after.
+    """
+    return reissues.mart_impact(*(read_table(spark, data_dir, name) for name in ("trips", "trip_reissues", "zones")))
 
 
 def monthly_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each file's mix of trips moved from that of the file before."""
+    """Measure how far each file's mix of trips moved from that of the file before.
+
+    One row per file and feature (location, hour, payment, distance), with a drift between 0 and 1.
+    """
     return files.mix_drift(measured_trips(spark, data_dir))
 
 
 def vendor_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The times when a meter vendor was silent for over an hour."""
+    """Find outages, in which a meter vendor reported no pickup for over an hour.
+
+    One row per vendor and gap, with the pickups on either side of it.
+    """
     return files.vendor_reporting_gaps(read_table(spark, data_dir, "trips"))
 
 
 def duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips that were reported more than once."""
+    """Find valid trips that were reported more than once.
+
+    One row per trip, with its copies, how many of them differ, and the earnings that they overstate.
+    """
     return money.duplicate_trips(read_table(spark, data_dir, "trips"))
 
 
 def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refunds beside the charges they reverse."""
+    """Match refunds to the charges that they reverse.
+
+    One row per trip and refunded amount, marked as matched, over-refunded or orphan.
+    """
     return money.refund_matching(read_table(spark, data_dir, "trips"))
 
 
+def net_earnings_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restate each pickup location's earnings without repeated reports and refunded charges.
+
+    Cleaning keeps both, so the marts overstate earnings by the two amounts shown here.
+    """
+    return money.net_earnings(read_table(spark, data_dir, "trips"))
+
+
 def charge_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals against the sum of their charges, by file and vendor."""
+    """Check that totals, which all earnings rest on, equal the sum of their charges.
+
+    One row per file and vendor, with the trips that are over and under and the cents involved.
+    """
     return money.charge_reconciliation(read_first_issues(spark, data_dir))
 
 
 def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid trips with a fare far from their route's usual ones."""
+    """Flag valid trips whose fare is freakish for their route, since one such fare can lift a zone's rate.
+
+    One row per trip that lies over three interquartile ranges outside its route's quartiles.
+    """
     return money.route_fare_outliers(measured_trips(spark, data_dir))
 
 
 def unmatched_zone_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Location ids that the lookup cannot resolve."""
+    """List the location ids that the lookup cannot resolve.
+
+    One row per id and trip end, with the trips and earnings that ride on it and when it was seen.
+    """
     return locations.unmatched_zone_ids(measured_trips(spark, data_dir), read_table(spark, data_dir, "zones"))

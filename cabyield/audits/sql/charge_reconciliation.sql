@@ -1,8 +1,8 @@
 WITH differences AS (
     SELECT source_month, vendorid,
            cents - list_sum([round(100 * charge)::BIGINT
-                             FOR charge IN [fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge,
-                                            congestion_surcharge, airport_fee, district_fee]
+                             FOR charge IN [fare_amount, extra, mta_tax, tip_amount, tolls_amount,
+                                            improvement_surcharge, congestion_surcharge, airport_fee, district_fee]
                              IF NOT isnan(charge)]) AS difference
     FROM all_valid
     WHERE feed != 'trip_reissues'

@@ -5,35 +5,37 @@ from __future__ import annotations
 import argparse
 import logging
 import os
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
+from cabyield import catalog
 from cabyield.functions.months import InvalidMonth, month_range, require_month, target_month, today
-from cabyield.marts import publishing, reports
+from cabyield.marts import publishing
 from cabyield.marts.definitions import MART_NAMES
 from cabyield.operators.quality import QualityError
-from cabyield.plans import building, loading, reissues, resumable, runs, zones
-from cabyield.session import build_session
+from cabyield.plans import building, inventory, loading, reissues, repair, resumable, runs, zones
+from cabyield.session import build_session, local_settings
 from cabyield.sources import zone_lookup
+from cabyield.sources.landing import land_months
 from cabyield.sources.trip_files import read_months
 from cabyield.sources.warehouse import Warehouse
+from cabyield.streaming.runtime import file_stream, finish
 
 log = logging.getLogger("cabyield")
 
-SHOWN_ROWS = 50
+Command = Callable[[Namespace], None]
 
-# Each report, with the marts that it is read from.
-REPORTS = {
-    "top-zone-hours": (reports.top_zone_hours, "earnings_by_zone_hour"),
-    "best-hours": (reports.best_hours, "earnings_by_zone_hour"),
-    "tipping": (reports.tipping_report, "tipping_by_payment"),
-    "airports": (reports.airport_report, "airport_runs"),
-    "trip-lengths": (reports.trip_length_report, "trip_efficiency"),
-    "advice": (reports.advice, "tipping_by_payment", "airport_runs", "trip_efficiency"),
+# Options that name a location, each of which can also be set as CABYIELD_<NAME>.
+LOCATIONS = {
+    "warehouse": "folder of the stored tables",
+    "landing": "folder of landed files, if not inside the warehouse",
+    "trips": "path of a monthly Parquet file, with {month} for its YYYY-MM",
+    "zones": "path of the CSV zone lookup",
+    "extract": "folder of source tables, each named <table>.parquet",
 }
 
 
@@ -42,126 +44,222 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    if args.run is not _list:
+        args.spark = build_session(settings=local_settings(args.local) if args.local else None)
     try:
-        args.run(Warehouse(build_session(), args.warehouse, args.landing), args)
+        args.run(args)
     except (InvalidMonth, QualityError, AnalysisException) as failure:
         log.error("%s", failure)
         return 1
     return 0
 
 
-def _load_zones(warehouse: Warehouse, args: Namespace) -> None:
+def _load_zones(args: Namespace) -> None:
     """Replace the zone dimension from a CSV lookup."""
-    zones.land_and_load_lookup(warehouse, zone_lookup.read_lines(warehouse.spark, args.zones))
+    zones.land_and_load_lookup(_warehouse(args), zone_lookup.read_lines(args.spark, args.zones))
 
 
-def _setup(warehouse: Warehouse, args: Namespace) -> None:
+def _refresh_zones(args: Namespace) -> None:
+    """Adopt a new edition of the lookup, keep the old names as history, and show what changed."""
+    warehouse = _warehouse(args)
+    edition = zone_lookup.zone_records(zone_lookup.read_lines(args.spark, args.zones))
+    changes = zones.adopt_edition(warehouse, edition, args.published_on)
+    building.build_marts(warehouse)
+    _output(changes, args)
+
+
+def _setup(args: Namespace) -> None:
     """Load the zones and one month, and build everything."""
-    files = read_months(warehouse.spark, args.trips, [require_month(args.month)])
-    _load_zones(warehouse, args)
-    runs.load_and_build(warehouse, files, args.month)
+    files = _files(args, require_month(args.month))
+    _load_zones(args)
+    runs.load_and_build(_warehouse(args), files, args.month)
+
 
+def _land(args: Namespace) -> None:
+    """Put one month's file into the landing area, where streams pick it up."""
+    land_months(_warehouse(args), _files(args, require_month(args.month)), [args.month])
 
-def _ingest(warehouse: Warehouse, args: Namespace) -> None:
+
+def _ingest(args: Namespace) -> None:
     """Land one month's file and load it into the raw table."""
-    months = [require_month(args.month)]
-    loading.ingest_months(warehouse, read_months(warehouse.spark, args.trips, months), months)
+    loading.ingest_months(_warehouse(args), _files(args, require_month(args.month)), [args.month])
 
 
-def _build(warehouse: Warehouse, args: Namespace) -> None:
+def _build(args: Namespace) -> None:
     """Extend the clean table, test it and refresh the marts."""
     build = building.full_build if args.full else building.incremental_build
-    build(warehouse)
+    build(_warehouse(args))
+
 
+def _daily(args: Namespace) -> None:
+    """Ingest the month that is due and build on the days after the watermark."""
+    files = _files(args, target_month(args.run_date, args.month))
+    runs.run_scheduled(_warehouse(args), files, args.run_date, args.month)
 
-def _daily(warehouse: Warehouse, args: Namespace) -> None:
-    """Ingest the month that is due and build on it."""
-    files = read_months(warehouse.spark, args.trips, [target_month(args.run_date, args.month)])
-    runs.run_scheduled(warehouse, files, args.run_date, args.month)
 
+def _apply(args: Namespace) -> None:
+    """Carry a new or re-issued file through to the marts, including its trips for earlier days."""
+    reissues.apply_files(_warehouse(args), _files(args, target_month(args.run_date, args.month)))
 
-def _backfill(warehouse: Warehouse, args: Namespace) -> None:
+
+def _backfill(args: Namespace) -> None:
     """Load a range of months, then build once."""
-    months = month_range(args.first, args.last)
-    files = read_months(warehouse.spark, args.trips, months)
+    warehouse, months = _warehouse(args), month_range(args.first, args.last)
     if args.resumable:
-        resumable.resume_backfill(warehouse, files, months)
+        resumable.resume_backfill(warehouse, _files(args, *months), months)
         building.build_marts(warehouse)
     else:
-        runs.backfill(warehouse, files, args.first, args.last)
+        runs.backfill(warehouse, _files(args, *months), args.first, args.last)
 
 
-def _apply(warehouse: Warehouse, args: Namespace) -> None:
-    """Carry a new or re-issued file of any age through to the marts."""
-    reissues.apply_files(warehouse, read_months(warehouse.spark, args.trips, [require_month(args.month)]))
+def _repair(args: Namespace) -> None:
+    """Rebuild the days on which the clean table differs from the raw table, then the marts."""
+    repair.repair_clean(_warehouse(args))
+    building.build_marts(_warehouse(args))
 
 
-def _test(warehouse: Warehouse, _args: Namespace) -> None:
+def _test(args: Namespace) -> None:
     """Run the data tests on all stored history."""
-    building.require_clean(warehouse.clean_trips.read())
-    publishing.require_sound_mart(warehouse.mart(publishing.TESTED_MART))
+    building.require_clean(_warehouse(args).clean_trips.read())
+    publishing.require_sound_mart(_warehouse(args).mart(publishing.TESTED_MART))
+
+
+def _status(args: Namespace) -> None:
+    """Show the watermark, unfinished work and the size of every table."""
+    warehouse = _warehouse(args)
+    print(f"latest clean day: {building.watermark(warehouse)}")
+    print(f"days that have not reached the marts: {len(building.pending_days(warehouse))}")
+    inventory.table_sizes(warehouse).show(truncate=False)
+
+
+def _report(args: Namespace) -> None:
+    """Answer a question from the stored marts."""
+    _output(catalog.REPORTS[args.name].run(_warehouse(args)), args)
 
 
-def _report(warehouse: Warehouse, args: Namespace) -> None:
-    """Print a report from the stored marts."""
-    report, *marts = REPORTS[args.name]
-    _show(report(*map(warehouse.mart, marts)))
+def _analyze(args: Namespace) -> None:
+    """Run an audit, analysis or model over the stored trips."""
+    _output(catalog.ANALYSES[args.name].run(_warehouse(args)), args)
 
 
-def _sql(warehouse: Warehouse, args: Namespace) -> None:
-    """Run Spark SQL over the warehouse's tables, its marts and the enriched_trips view."""
-    layers = {"raw_trips": warehouse.raw_trips, "clean_trips": warehouse.clean_trips, "zones": warehouse.zones}
-    for name, table in layers.items():
+def _sql(args: Namespace) -> None:
+    """Run Spark SQL over raw_trips, clean_trips, enriched_trips, zones and the marts."""
+    warehouse = _warehouse(args)
+    for name, table in warehouse.layers.items():
         table.read().createOrReplaceTempView(name)
     for name in MART_NAMES:
         warehouse.mart(name).createOrReplaceTempView(name)
     building.offer_enriched_view(warehouse)
-    _show(warehouse.spark.sql(args.statement))
+    _output(args.spark.sql(args.statement), args)
 
 
-def _show(result: DataFrame) -> None:
-    result.show(SHOWN_ROWS, truncate=False)
+def _stream(args: Namespace) -> None:
+    """Follow the landing area and keep live tables current. Resumes where the last run stopped."""
+    warehouse = _warehouse(args)
+    raw = file_stream(warehouse.landed_trips, args.files_per_batch)
+    finish(*(catalog.STREAMS[name](warehouse, raw, args.every) for name in args.names))
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="cabyield", description="Trip-earnings analytics on Spark.")
-    commands = parser.add_subparsers(title="commands", required=True)
+def _query(args: Namespace) -> None:
+    """Run a query straight on an extract. Whatever it stores goes to a scratch folder."""
+    _output(catalog.all_queries()[args.name](args.spark, args.extract), args)
 
-    def command(run: Callable[[Warehouse, Namespace], None], reads_trips: bool = False) -> argparse.ArgumentParser:
-        options = commands.add_parser(run.__name__[1:].replace("_", "-"), help=run.__doc__, description=run.__doc__)
-        options.set_defaults(run=run)
-        _add_location(options, "warehouse", "folder of the stored tables")
-        _add_location(options, "landing", "folder of landed files, if not in the warehouse", required=False)
-        if reads_trips:
-            _add_location(options, "trips", "path of a monthly Parquet file, with {month} for its YYYY-MM")
-        return options
 
-    _add_location(command(_load_zones), "zones", "path of the CSV lookup")
+def _list(_args: Namespace) -> None:
+    """List what the report, analyze, stream and query commands can run."""
+    sections = {
+        "report": {name: report.function for name, report in catalog.REPORTS.items()},
+        "analyze": {name: analysis.function for name, analysis in catalog.ANALYSES.items()},
+        "stream": catalog.STREAMS,
+        "query": catalog.all_queries(),
+    }
+    for command, functions in sections.items():
+        print(f"{command}:")
+        for name, function in functions.items():
+            print(f"  {name:28}{catalog.summary(function)}")
 
-    setup = command(_setup, reads_trips=True)
-    _add_location(setup, "zones", "path of the CSV lookup")
-    setup.add_argument("--month", default=runs.FIRST_MONTH, help="YYYY-MM (default: %(default)s)")
 
-    command(_ingest, reads_trips=True).add_argument("--month", required=True, help="YYYY-MM")
-    command(_build).add_argument("--full", action="store_true", help="rebuild everything from the raw table")
+def _warehouse(args: Namespace) -> Warehouse:
+    return Warehouse(args.spark, args.warehouse, args.landing)
 
-    daily = command(_daily, reads_trips=True)
-    daily.add_argument("--run-date", type=date.fromisoformat, default=today(), help="default: today in UTC")
-    daily.add_argument("--month", help="load this month instead of the one that is due")
 
-    backfill = command(_backfill, reads_trips=True)
+def _files(args: Namespace, *months: str) -> DataFrame:
+    return read_months(args.spark, args.trips, months)
+
+
+def _output(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.mode("errorifexists").parquet(args.output)
+    else:
+        result.show(args.rows, truncate=False)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="cabyield", description="Trip-earnings analytics on Spark.")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine, tuned for that many cores")
+    commands = parser.add_subparsers(title="commands", required=True, metavar="COMMAND")
+
+    def add(name: str, run: Command, *locations: str) -> ArgumentParser:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for location in locations:
+            _add_location(command, location)
+        return command
+
+    stored, loads = ("warehouse", "landing"), ("warehouse", "landing", "trips")
+    add("setup", _setup, *loads, "zones").add_argument("--month", default=runs.FIRST_MONTH, help="default: %(default)s")
+    add("load-zones", _load_zones, *stored, "zones")
+    refresh_zones = _with_output(add("refresh-zones", _refresh_zones, *stored, "zones"))
+    refresh_zones.add_argument("--published-on", type=date.fromisoformat, default=today(), help="default: today")
+
+    add("land", _land, *loads).add_argument("--month", required=True, help="YYYY-MM")
+    add("ingest", _ingest, *loads).add_argument("--month", required=True, help="YYYY-MM")
+    add("build", _build, *stored).add_argument("--full", action="store_true", help="rebuild all from the raw table")
+    for scheduled in (add("daily", _daily, *loads), add("apply", _apply, *loads)):
+        scheduled.add_argument("--run-date", type=date.fromisoformat, default=today(), help="default: today in UTC")
+        override = os.environ.get("CABYIELD_MONTH")
+        scheduled.add_argument("--month", default=override, help="instead of the month that is due ($CABYIELD_MONTH)")
+
+    backfill = add("backfill", _backfill, *loads)
     backfill.add_argument("first", help="YYYY-MM")
     backfill.add_argument("last", help="YYYY-MM")
     backfill.add_argument("--resumable", action="store_true", help="record each month and skip finished ones")
 
-    command(_apply, reads_trips=True).add_argument("--month", required=True, help="YYYY-MM")
-    command(_test)
-    command(_report).add_argument("name", choices=REPORTS)
-    command(_sql).add_argument("statement")
+    add("repair", _repair, *stored)
+    add("test", _test, *stored)
+    add("status", _status, *stored)
+
+    by_name = {"metavar": "NAME", "help": "see the list command"}
+    _with_output(add("report", _report, *stored)).add_argument("name", choices=catalog.REPORTS, **by_name)
+    _with_output(add("analyze", _analyze, *stored)).add_argument("name", choices=catalog.ANALYSES, **by_name)
+    _with_output(add("query", _query, "extract")).add_argument("name", choices=catalog.all_queries(), **by_name)
+    _with_output(add("sql", _sql, *stored)).add_argument("statement")
+
+    stream = add("stream", _stream, *stored)
+    stream.add_argument("names", nargs="+", choices=catalog.STREAMS, **by_name)
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '5 minutes'; default: catch up, end")
+    stream.add_argument("--files-per-batch", type=int, help="default: all new files")
+
+    add("list", _list)
     return parser
 
 
-def _add_location(options: argparse.ArgumentParser, name: str, meaning: str, required: bool = True) -> None:
+def _add_location(command: ArgumentParser, name: str) -> None:
     variable = f"CABYIELD_{name.upper()}"
-    default = os.environ.get(variable)
-    options.add_argument(f"--{name}", default=default, required=required and not default, help=f"{meaning} (${variable})")
+    default = os.environ.get(variable) or None
+    required = name != "landing" and default is None
+    command.add_argument(
+        f"--{name}", type=_location, default=default, required=required, help=f"{LOCATIONS[name]} (${variable})"
+    )
+
+
+def _location(text: str) -> str:
+    if not text.strip("/ "):
+        raise argparse.ArgumentTypeError("a location must be neither empty nor the root folder")
+    return text.rstrip("/")
+
+
+def _with_output(command: ArgumentParser) -> ArgumentParser:
+    command.add_argument("--rows", type=int, default=50, help="rows to print (default: %(default)s)")
+    command.add_argument("--output", metavar="FOLDER", help="write all rows as Parquet to this new folder instead")
+    return command

@@ -5,32 +5,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cabyield.estimates import bootstrap, sampling, sketches
-from cabyield.operators.queries import measured_trips, trips_and_zones
+from cabyield.operators.extract_inputs import measured_trips, trips_and_zones
 from cabyield.sources.warehouse import Warehouse
 
 
 def approx_rate_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of dollars per minute by borough and hour."""
+    """Estimate percentiles of dollars per minute over all history, in one scan.
+
+    One row per pickup borough and hour. Ranks are off by about a thousandth at most.
+    """
     return sketches.rate_percentiles(*trips_and_zones(spark, data_dir))
 
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many combinations of route and hour of the week each file covers, alone and with earlier ones."""
+    """Estimate how many combinations of route and hour of the week each file covers.
+
+    One row per file, alone and with all earlier ones. A stored sketch per file spares rereading old
+    trips.
+    """
     warehouse = Warehouse.scratch(spark)
     sketches.sketch_coverage(warehouse, measured_trips(spark, data_dir))
     return sketches.coverage_growth(warehouse)
 
 
 def approx_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The combinations of route and hour that carry a noticeable share of all trips."""
+    """Find the combinations of route and hour that carry at least one in 2,000 trips.
+
+    One row per combination, with its trips and those of all routes.
+    """
     return sketches.frequent_routes(measured_trips(spark, data_dir))
 
 
 def stratified_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A weighted one percent sample that covers every pickup location."""
+    """Draw a repeatable one percent sample that covers every pickup location.
+
+    One row per drawn trip, with the weight that scales it back up to its location.
+    """
     return sampling.stratified_sample(measured_trips(spark, data_dir))
 
 
 def top_rank_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each location and hour's chance of making the leaderboard on another run of days."""
+    """Tell real leaders from flukes by resampling whole days.
+
+    One row per pickup location and hour with at least 50 trips, with its chance of making the top 15.
+    """
     return bootstrap.top_rank_confidence(measured_trips(spark, data_dir))

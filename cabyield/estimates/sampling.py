@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from cabyield.operators.joins import broadcast_if_few, join_null_safe
 from cabyield.operators.quantiles import spans, with_ranks
-from cabyield.session import checkpoint, core_count
+from cabyield.session import checkpoint, core_count, estimated_bytes
 
 SAMPLED_COLUMNS = ("pickup_at", "dropoff_at", "do_location_id", "trip_distance_miles", "total_amount")
 COPIES_PER_CHUNK = 100_000
 
 _STRATUM = "pu_location_id"
-_BIN_BITS = 14
+_BYTES_PER_BIN = 2**16
+_MAX_BIN_BITS = 20
 
 
 def stratified_sample(trips: DataFrame, one_in: int = 100, seed: int = 0) -> DataFrame:
@@ -21,10 +22,13 @@ def stratified_sample(trips: DataFrame, one_in: int = 100, seed: int = 0) -> Dat
 
     Every trip gets a lot from a hash of its content, and the lowest lots of a location win. A
     histogram of lots tells in which bin the last winner lies; only that bin has to be put in order.
-    The sample depends on the rows and the seed, not on their order or partitioning.
+    A larger input gets more bins, up to a million, which keeps each of them small. The sample depends
+    on the rows and the seed, not on their order, their partitioning or the bins.
     """
-    lots = _numbered_copies(trips.select(_STRATUM, *SAMPLED_COLUMNS)).selectExpr(
-        "*", f"xxhash64({seed}, *) AS lot", f"shiftright(lot, {64 - _BIN_BITS}) AS bin"
+    population = trips.select(_STRATUM, *SAMPLED_COLUMNS)
+    bin_bits = min((1 + estimated_bytes(population) // _BYTES_PER_BIN).bit_length(), _MAX_BIN_BITS)
+    lots = _numbered_copies(population).selectExpr(
+        "*", f"xxhash64({seed}, *) AS lot", f"shiftright(lot, {64 - bin_bits}) AS bin"
     )
     last_bins = (
         with_ranks(lots.groupBy(_STRATUM, "bin").count(), [_STRATUM], "bin", "count")

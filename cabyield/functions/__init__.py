@@ -1 +1,4 @@
-"""Column expressions. Arguments are column names or SQL expressions; all stay inside the JVM."""
+"""Small building blocks, mostly column expressions.
+
+Arguments are column names or SQL expressions; all stay inside the JVM.
+"""

@@ -17,7 +17,6 @@ FROM_HUNDREDTHS = Fraction(1, 100)
 TO_PERCENT = Fraction(100)
 TO_MINUTES = Fraction(1, 60)
 TO_HOURS = Fraction(1, 3600)
-TO_DOLLARS_PER_MINUTE = FROM_HUNDREDTHS / TO_MINUTES
 TO_DOLLARS_PER_HOUR = FROM_HUNDREDTHS / TO_HOURS
 
 

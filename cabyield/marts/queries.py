@@ -9,14 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from cabyield.marts import definitions, publishing, reports
 from cabyield.marts.totals import total_by
 from cabyield.operators.cleaning import clean
-from cabyield.operators.queries import measured_trips
+from cabyield.operators.extract_inputs import measured_trips
 from cabyield.session import checkpoint, run_together
 from cabyield.sources.extracts import read_table
 from cabyield.sources.warehouse import Warehouse
 
 
 def earnings_by_zone_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Earnings per hour on trips, for each pickup zone and hour of the day."""
+    """Build the mart of where and when a cab earns most per hour with a rider aboard.
+
+    One row per borough, zone name and pickup hour with at least 50 trips, best rate first. The stored
+    mart is tested for missing rates.
+    """
     name = "earnings_by_zone_hour"
     mart = Warehouse.scratch(spark).store_mart(name, _zone_hours(spark, data_dir))
     publishing.require_sound_mart(mart)
@@ -24,43 +28,76 @@ def earnings_by_zone_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tipping_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recorded tips for card, cash and other payments."""
-    totals = total_by(measured_trips(spark, data_dir), "payment_method")
-    return _published("tipping_by_payment", definitions.tipping_by_payment(totals))
+    """Build the mart that compares tips by card, cash and other payment.
+
+    The share of trips with any recorded tip shows that cash tips are unseen, not absent. Most trips
+    first.
+    """
+    return _published("tipping_by_payment", _tipping(spark, data_dir))
 
 
 def airport_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pay per trip, minute and mile, with and without an airport."""
+    """Build the mart that compares airport trips with all others.
+
+    Two rows, airports first, with the mean pay per trip, per minute and per mile.
+    """
     return _published("airport_runs", _airport_runs(spark, data_dir))
 
 
 def trip_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pay per minute for each distance bucket."""
+    """Build the mart that compares short and long trips on pay per minute.
+
+    One row per distance bucket, shortest first.
+    """
     return _published("trip_efficiency", _trip_efficiency(spark, data_dir))
 
 
 def top_zone_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fifteen best-paying zone-hours."""
+    """List the fifteen best-paying combinations of pickup zone and hour.
+
+    Names and hour settle ties, so every run gives the same list.
+    """
     return reports.top_zone_hours(_zone_hours(spark, data_dir))
 
 
 def best_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours of the day from best to worst paid."""
+    """Rank the hours of the day by earnings per hour, for someone who only wants to pick a shift.
+
+    It adds up the zone-hour mart's rounded figures, so trips outside that mart do not count.
+    """
     return reports.best_hours(_zone_hours(spark, data_dir))
 
 
+def tipping_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer whether cash riders really tip less.
+
+    One row per payment method, most trips first.
+    """
+    return reports.tipping_report(_tipping(spark, data_dir))
+
+
 def airport_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fare, minutes and pay per minute of airport trips, then of the rest."""
+    """Answer whether the big airport fare is worth its time.
+
+    Fare, minutes and pay per minute of airport trips, then of the rest.
+    """
     return reports.airport_report(_airport_runs(spark, data_dir))
 
 
 def trip_length_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distance buckets from best to worst pay per minute."""
+    """Answer whether many small fares beat a few big ones.
+
+    The distance buckets from best to worst pay per minute.
+    """
     return reports.trip_length_report(_trip_efficiency(spark, data_dir))
 
 
 def advice_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tipping, airport and trip length answers, read from marts that share one scan."""
+    """Put the tipping, airport and trip length answers on one sheet.
+
+    The three marts are stored from a single scan and read back. One row per question and label, with
+    its position and key figure.
+    """
     warehouse = Warehouse.scratch(spark)
     trips = measured_trips(spark, data_dir)
     totals = checkpoint(total_by(trips, "payment_method", "is_airport_trip", "distance_bucket"))
@@ -74,7 +111,11 @@ def advice_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The zone-hour mart after the re-issued files and then the newest file were folded into it."""
+    """Refresh the marts after re-issued and new files, without reading the rest of history again.
+
+    Each change replaces only its own stored totals. Returns the final zone-hour mart, which equals one
+    built afresh.
+    """
     warehouse = Warehouse.scratch(spark)
     history = clean(read_table(spark, data_dir, "trips"), keep=["source_month"])
     run_together(
@@ -93,6 +134,10 @@ def _zone_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return definitions.earnings_by_zone_hour(totals, read_table(spark, data_dir, "zones"))
 
 
+def _tipping(spark: SparkSession, data_dir: str) -> DataFrame:
+    return definitions.tipping_by_payment(total_by(measured_trips(spark, data_dir), "payment_method"))
+
+
 def _airport_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return definitions.airport_runs(total_by(measured_trips(spark, data_dir), "is_airport_trip"))
 

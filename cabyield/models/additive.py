@@ -9,10 +9,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabyield.operators.joins import broadcast_if_small
+from cabyield.operators.joins import broadcast_if_small, broadcast_within
 from cabyield.session import checkpoint
 from cabyield.sources.schemas import BIGINT, DOUBLE, STRING, columns
 from cabyield.sources.tables import Table, values
@@ -57,20 +57,15 @@ class AdditiveModel:
         """
         cells = checkpoint(rows.groupBy(*self.keys).agg(F.count(target).alias("rows"), F.sum(target).alias("total")))
         ((mean,),) = cells.selectExpr("coalesce(sum(total) / nullif(sum(rows), 0), 0D)").collect()
-        cells = cells.withColumn("unexplained", F.col("total") - F.col("rows") * mean)
-        entries = []
-        for index, term in enumerate(self.terms):
-            category = Window.partitionBy(*term.keys)
-            effect = F.sum("unexplained").over(category) / (F.sum("rows").over(category) + term.prior_rows)
-            cells = cells.withColumn(f"effect_{index}", effect)
-            cells = cells.withColumn("unexplained", F.expr(f"unexplained - rows * effect_{index}"))
-            keys = (f"CAST({key if key in term.keys else 'NULL'} AS BIGINT)" for key in self.keys)
-            entries += [f"'{term.name}'", *keys, f"effect_{index}"]
-
         table = self.effects(warehouse)
-        fitted = cells.selectExpr(f"stack({len(self.terms)}, {', '.join(entries)})").toDF(*table.schema.names)
-        overall = values(warehouse.spark, [(_OVERALL, *(None for _ in self.keys), mean)], table.schema)
-        table.overwrite(fitted.union(overall).distinct())
+        fitted = values(warehouse.spark, [(_OVERALL, *(None for _ in self.keys), mean)], table.schema)
+        cells = cells.withColumn("prediction", F.lit(mean))
+        for term in self.terms:
+            effect = F.expr(f"sum(total - rows * prediction) / (sum(rows) + {term.prior_rows}) AS effect")
+            effects = checkpoint(cells.dropna(subset=list(term.keys)).groupBy(*term.keys).agg(effect))
+            cells = _add_effect(cells, broadcast_within(effects, effects.count()), term)
+            fitted = fitted.unionByName(effects.withColumn("term", F.lit(term.name)), allowMissingColumns=True)
+        table.overwrite(fitted.to(table.schema).hint("rebalance"))
 
     def predict(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
         """Add the stored model's ``prediction`` to every row."""
@@ -80,7 +75,10 @@ class AdditiveModel:
             raise LookupError(f"the warehouse holds no trained model named {self.name}")
         scored = rows.withColumn("prediction", F.lit(overall.effect))
         for term in self.terms:
-            lookup = broadcast_if_small(effects.where(F.col("term") == term.name).select(*term.keys, "effect"))
-            scored = scored.join(lookup, list(term.keys), "left")
-            scored = scored.withColumn("prediction", F.expr("prediction + coalesce(effect, 0)")).drop("effect")
+            scored = _add_effect(scored, broadcast_if_small(effects.where(F.col("term") == term.name)), term)
         return scored
+
+
+def _add_effect(rows: DataFrame, effects: DataFrame, term: Term) -> DataFrame:
+    joined = rows.join(effects.select(*term.keys, "effect"), list(term.keys), "left")
+    return joined.withColumn("prediction", F.expr("prediction + coalesce(effect, 0)")).drop("effect")

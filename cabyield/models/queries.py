@@ -13,10 +13,11 @@ from cabyield.models import meter_faults, trip_models
 from cabyield.models.daily_rhythm import cluster_by_daily_rhythm
 from cabyield.models.demand import forecast_week
 from cabyield.models.place_and_hour import place_and_hour_effects
+from cabyield.models.price_level import price_level_by_day
 from cabyield.models.tariff import fit_tariff
 from cabyield.operators.cleaning import clean
 from cabyield.operators.enrichment import measure
-from cabyield.operators.queries import measured_trips, trips_and_zones
+from cabyield.operators.extract_inputs import measured_trips, trips_and_zones
 from cabyield.sources.extracts import read_table
 from cabyield.sources.schemas import ROUTE
 from cabyield.sources.trip_files import files_of
@@ -26,32 +27,60 @@ HELD_OUT_MONTH = "2023-03"
 
 
 def fare_tariff_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's base fare, price per mile and price per minute."""
+    """Recover each month's base fare, price per mile and price per minute from metered trips.
+
+    The base fare explains why short trips pay more per minute. One row per file.
+    """
     return fit_tariff(measured_trips(spark, data_dir, "ratecodeid"))
 
 
+def tariff_change_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the days on which fares changed, across which earnings cannot be compared.
+
+    One row per pickup date, with its price level for like trips and the step from the week before it.
+    """
+    return price_level_by_day(measured_trips(spark, data_dir, "ratecodeid"))
+
+
 def zone_hour_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly pay split into the part of the place and that of the hour."""
+    """Separate the effect of the hour from that of the place.
+
+    One row per location with its hourly rate, and one per hour with the factor that it applies
+    everywhere.
+    """
     return place_and_hour_effects(measured_trips(spark, data_dir))
 
 
 def zone_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Locations grouped by the daily rhythm of their pickups."""
+    """Group locations by the daily rhythm of their pickups, such as commuter, nightlife or event zones.
+
+    One row per location with at least 50 trips, with its peak hour and one of six clusters.
+    """
     return cluster_by_daily_rhythm(measured_trips(spark, data_dir))
 
 
 def meter_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unlike its peers each valid trip's readings are."""
+    """Score valid trips for signs of a faulty meter.
+
+    One row per trip, with how far its distance, duration and fare lie from those of its peers, and a
+    verdict.
+    """
     return meter_faults.meter_anomaly_scores(measured_trips(spark, data_dir, "vendorid", "ratecodeid"))
 
 
 def zone_demand_forecast(spark: SparkSession, data_dir: str, month: str = HELD_OUT_MONTH) -> DataFrame:
-    """Forecast and actual pickups for the first week of the held-out month."""
+    """Forecast the pickups of every zone and hour in the first week of the held-out month.
+
+    The actual pickups and those of the week before stand beside each forecast.
+    """
     return forecast_week(*trips_and_zones(spark, data_dir), start=date.fromisoformat(f"{month}-01"))
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str, month: str = HELD_OUT_MONTH) -> DataFrame:
-    """Actual and predicted minutes of the held-out month's trips."""
+    """Predict how long an offered trip will tie up the cab, from its route, distance and start time.
+
+    The model is stored, and the stored one scores each trip of the held-out month.
+    """
     warehouse, trips = Warehouse.scratch(spark), measured_trips(spark, data_dir)
     trip_models.train_duration(warehouse, _before(trips, month))
     return trip_models.predict_duration(warehouse, files_of(trips, month)).selectExpr(
@@ -60,14 +89,22 @@ def trip_duration_model(spark: SparkSession, data_dir: str, month: str = HELD_OU
 
 
 def pickup_value_model(spark: SparkSession, data_dir: str, month: str = HELD_OUT_MONTH) -> DataFrame:
-    """Actual and predicted worth of a fare for each place and time in the held-out month."""
+    """Predict what the next fare will be worth from place and time alone, even where the mart is too thin.
+
+    One row per location, weekday and hour of the held-out month, with the actual and the predicted
+    total.
+    """
     warehouse, trips = Warehouse.scratch(spark), measured_trips(spark, data_dir)
     trip_models.train_pickup_value(warehouse, _before(trips, month))
     return trip_models.predict_pickup_value(warehouse, files_of(trips, month), price_month=add_months(month, -1))
 
 
 def cash_tip_model(spark: SparkSession, data_dir: str, month: str = HELD_OUT_MONTH) -> DataFrame:
-    """Recorded and predicted tips of the held-out month's cash trips, and of its card trips as a test."""
+    """Estimate what cash riders probably tipped, from how card riders tip.
+
+    One row per cash trip of the held-out month, and per card trip as a test. Recorded tips stay as they
+    are.
+    """
     warehouse, trips = Warehouse.scratch(spark), measured_trips(spark, data_dir, *trip_models.SURCHARGES)
     trip_models.train_tips(warehouse, _before(trips, month))
     scored = files_of(trips, month).where(f"payment_type = {CASH} OR (payment_type = {CARD} AND tip_cents >= 0)")
@@ -77,7 +114,10 @@ def cash_tip_model(spark: SparkSession, data_dir: str, month: str = HELD_OUT_MON
 
 
 def payment_code_recovery(spark: SparkSession, data_dir: str, month: str = HELD_OUT_MONTH) -> DataFrame:
-    """The chance of a card payment for all trips without a code, and for the held-out month as a test."""
+    """Estimate whether trips dropped for payment code 0 were paid by card or in cash.
+
+    One row per such trip, and per card or cash trip of the held-out month as a test.
+    """
     warehouse = Warehouse.scratch(spark)
     trips = measure(clean(read_table(spark, data_dir, "trips"), ["source_month"], skip_rules=["payment"]))
     trip_models.train_card_payment(warehouse, _before(trips, month))

@@ -36,10 +36,10 @@ def long_run_share(trips: DataFrame, follow: float = FOLLOW_PROBABILITY, toleran
     restart_rate = 1 - follow
     for _ in range(_MAX_CHECKPOINTS):
         previous = visits.selectExpr("location_id", "visits AS previous")
-        inflow = [*sums("pickups"), F.expr(f"{follow}D * sum(chance * visits) + {restart_rate}D * sum(pickups) AS visits")]
-        arrival = F.expr("destination AS location_id")
+        inflow = F.expr(f"{follow}D * sum(chance * visits) + {restart_rate}D * sum(pickups) AS visits")
         for _ in range(_STEPS_PER_CHECKPOINT):
-            visits = links.join(visits.drop("pickups"), "location_id").groupBy(arrival).agg(*inflow)
+            moves = links.join(_in_place(visits.drop("pickups")), "location_id")
+            visits = moves.groupBy("destination").agg(*sums("pickups"), inflow).toDF(*visits.columns)
         visits = checkpoint(visits)
         # Any restart rate gives the answer up to a factor, so only uneven growth counts as movement.
         # The rate that keeps the total steady spares the iteration its slowest drift.
@@ -70,7 +70,7 @@ def chain_value(trips: DataFrame, fares: int = FARES_IN_CHAIN) -> DataFrame:
         )
         if length % _STEPS_PER_CHECKPOINT == 0:
             shorter = checkpoint(shorter)
-        onward = routes.join(shorter, "do_location_id", "left")
+        onward = routes.join(_in_place(shorter), "do_location_id", "left")
     return _chain_totals(onward).select(
         F.expr("pu_location_id AS location_id"),
         "pickups",
@@ -81,6 +81,11 @@ def chain_value(trips: DataFrame, fares: int = FARES_IN_CHAIN) -> DataFrame:
     )
 
 
+def _in_place(by_location: DataFrame) -> DataFrame:
+    """Join an aggregate where it lies. A step then takes one shuffle, and no broadcast on top of it."""
+    return by_location.hint("shuffle_hash")
+
+
 def _links(routes: DataFrame) -> DataFrame:
     """The chance of each route. Every location also has a link to itself, which holds its ``pickups``."""
     links = """stack(3, pu_location_id, do_location_id, chance, NULL,

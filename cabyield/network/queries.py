@@ -8,29 +8,44 @@ from cabyield.network.chains import chain_value, long_run_share
 from cabyield.network.communities import working_areas
 from cabyield.network.repositioning import repositioning_plan
 from cabyield.network.travel_times import travel_times
-from cabyield.operators.queries import measured_trips, trips_and_zones
+from cabyield.operators.extract_inputs import measured_trips, trips_and_zones
 
 
 def zone_long_run_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where a cab that follows its fares ends up."""
+    """Find where a cab ends up in the long run if it keeps taking fares from wherever it stops.
+
+    One row per location. The shares add up to 1.
+    """
     return long_run_share(measured_trips(spark, data_dir))
 
 
 def zone_chain_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the next ten fares are worth from each location."""
+    """Value each starting location by its next ten fares, so that trips into poor zones count against it.
+
+    One row per location with pickups, with the exact expected earnings, minutes and hourly rate.
+    """
     return chain_value(measured_trips(spark, data_dir))
 
 
 def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quickest observed way between any two locations."""
+    """Estimate the quickest drive between any two locations, to price an empty return.
+
+    One row per pair that observed routes connect, with the best time, its legs and the direct time.
+    """
     return travel_times(measured_trips(spark, data_dir))
 
 
 def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The working area of each location."""
+    """Divide the city into working areas within which most trips stay.
+
+    One row per location. An area is named after its smallest location id.
+    """
     return working_areas(*trips_and_zones(spark, data_dir))
 
 
 def shift_repositioning_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether to wait or drive on, for each zone and point of a shift."""
+    """Advise whether to wait or drive empty elsewhere, to earn most by the end of the shift.
+
+    One row per zone, hour of the day and hours left, with the move and its gain over waiting.
+    """
     return repositioning_plan(*trips_and_zones(spark, data_dir))

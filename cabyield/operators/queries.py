@@ -5,20 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cabyield.operators.cleaning import clean
-from cabyield.operators.enrichment import enrich, measure
+from cabyield.operators.enrichment import enrich
 from cabyield.sources.extracts import read_table
 
 
-def measured_trips(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
-    """The extract's valid trips with their measures, their file and the raw columns in ``keep``."""
-    return measure(clean(read_table(spark, data_dir, "trips"), keep=["source_month", *keep]))
-
-
-def trips_and_zones(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The two inputs of most analyses: the measured trips and the zone dimension."""
-    return measured_trips(spark, data_dir), read_table(spark, data_dir, "zones")
-
-
 def enriched_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid trip with zone names at both ends, time parts, rates and categories."""
+    """Give every valid trip what ad hoc analysis needs.
+
+    One row per trip, with zone names at both ends, hour and weekday, dollars per mile and minute,
+    tip percentage, airport flag and payment method. An unknown location keeps its trip, without names.
+    """
     return enrich(clean(read_table(spark, data_dir, "trips")), read_table(spark, data_dir, "zones"))

@@ -48,8 +48,7 @@ def layers_by_day(warehouse: Warehouse) -> DataFrame:
 
 def table_sizes(warehouse: Warehouse) -> DataFrame:
     """The rows of every table and, for a mart, the trips that they cover."""
-    layers = {"zones": warehouse.zones, "raw_trips": warehouse.raw_trips, "clean_trips": warehouse.clean_trips}
-    sizes = [_size(name, table.read(), "CAST(NULL AS BIGINT)") for name, table in layers.items()]
+    sizes = [_size(name, table.read(), "CAST(NULL AS BIGINT)") for name, table in warehouse.layers.items()]
     sizes += [_size(name, warehouse.mart(name), "coalesce(sum(trip_count), 0)") for name in MART_NAMES]
     return reduce(DataFrame.union, sizes)
 

@@ -10,23 +10,18 @@ The two ways to load differ only for strays, the rows picked up outside their fi
 
 from __future__ import annotations
 
-import hashlib
 import logging
-from collections import Counter, defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
 from datetime import date
-from functools import partial
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from cabyield.functions.months import first_day, require_month, require_well_formed
+from cabyield.functions.months import first_day, require_month
 from cabyield.operators.cleaning import is_one_of, with_pickup_date
-from cabyield.operators.fingerprints import fingerprints
-from cabyield.operators.spreading import DaySizes, spread_days
-from cabyield.session import run_together
-from cabyield.sources.landing import land_files, read_landed
+from cabyield.operators.spreading import spread_days
+from cabyield.sources.landing import land_months, read_landed
+from cabyield.sources.manifests import Manifest, Manifests, read_manifests
 from cabyield.sources.trip_files import conform, files_of
 from cabyield.sources.warehouse import Warehouse
 
@@ -35,24 +30,6 @@ log = logging.getLogger(__name__)
 _ANY_DATE = "[0-9]*"
 
 
-class Manifest(NamedTuple):
-    """What a file holds. ``issue`` is a digest of its rows that ignores their order."""
-
-    issue: str
-    rows_per_day: DaySizes
-
-
-Manifests = Mapping[str, Manifest]
-
-
-def read_manifests(files: DataFrame) -> Manifests:
-    """The manifest of each file by month. One row for each file and day is collected."""
-    days_of_file = defaultdict(list)
-    for day in fingerprints(with_pickup_date(conform(files)), "source_month", "pickup_date").collect():
-        days_of_file[require_well_formed(day.source_month)].append(day)
-    return {month: _manifest(days) for month, days in days_of_file.items()}
-
-
 def ingest_months(warehouse: Warehouse, files: DataFrame, months: Sequence[str], run_date: date | None = None) -> int:
     """Land the files of ``months``, clear those pickup months and append the files.
 
@@ -61,10 +38,7 @@ def ingest_months(warehouse: Warehouse, files: DataFrame, months: Sequence[str],
     Returns the rows of the raw table.
     """
     months = [require_month(month, run_date) for month in months]
-    incoming = files_of(files, *months)
-    manifests, _ = run_together(
-        warehouse.spark, partial(read_manifests, incoming), partial(land_files, warehouse, incoming, months)
-    )
+    manifests = land_months(warehouse, files, months)
 
     raw = warehouse.raw_trips
     in_months = {part for month in months for part in raw.partitions("*", "*", str(first_day(month)))}
@@ -114,12 +88,6 @@ def count_raw_rows(warehouse: Warehouse) -> int:
     return rows
 
 
-def _manifest(days: Sequence[Row]) -> Manifest:
-    lines = sorted(" ".join(map(str, day)) for day in days)
-    digest = hashlib.sha256("\n".join(lines).encode()).hexdigest()[:16]
-    return Manifest(digest, {day.pickup_date: day.row_count for day in days})
-
-
 def _store_files(
     warehouse: Warehouse, files: DataFrame, manifests: Manifests, cleared_months: Sequence[str] = ()
 ) -> None:

@@ -12,14 +12,15 @@ from cabyield.functions.months import month_range, target_month
 from cabyield.marts.totals import ZONE_HOUR
 from cabyield.operators.cleaning import is_one_of
 from cabyield.operators.enrichment import trip_ends
+from cabyield.operators.extract_inputs import measured_trips
 from cabyield.operators.quality import CheckResult, QualityError
-from cabyield.operators.queries import measured_trips
 from cabyield.operators.zone_versions import newest_edition
 from cabyield.plans import building, corrections, inventory, loading, quarantine, reissues, runs, schedule, zones
+from cabyield.plans.repair import repair_clean
 from cabyield.session import checkpoint, run_together
 from cabyield.sources import landing
 from cabyield.sources.extracts import read_first_issues, read_table
-from cabyield.sources.schemas import BIGINT, CLEAN_TRIPS, RAW_TRIPS, STRING, columns
+from cabyield.sources.schemas import BIGINT, CLEAN_TRIPS, DATE, RAW_TRIPS, STRING, columns
 from cabyield.sources.tables import values
 from cabyield.sources.warehouse import Warehouse
 
@@ -28,14 +29,22 @@ GATED_BUILDS = {"standard": (), "no_payment_rule": ("payment",)}
 
 
 def zone_lookup_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The zone dimension after the downloaded lookup has replaced it."""
+    """Replace the zone dimension with a freshly downloaded CSV lookup.
+
+    The lines are landed as a file and read back; damaged ones are set aside instead of being guessed
+    at. Returns the stored dimension.
+    """
     warehouse = _warehouse_with_zones(spark, data_dir)
     zones.land_and_load_lookup(warehouse, read_table(spark, data_dir, "zone_lookup_lines"))
     return warehouse.zones.read()
 
 
 def zone_dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the newest edition changes in the dimension, and how many trip ends each change relabels."""
+    """Bring the zone dimension up to the newest edition, and show what that does to the reports.
+
+    One row per added, removed or changed location, with its names on both sides and the valid pickups
+    and dropoffs that it relabels.
+    """
     warehouse = _warehouse_with_zones(spark, data_dir)
     changes = zones.refresh_dimension(warehouse, newest_edition(read_table(spark, data_dir, "zone_editions")))
     usage = (
@@ -47,26 +56,39 @@ def zone_dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The zone dimension with a validity period for each version."""
+    """Turn the editions of the lookup into validity periods, so that old trips can keep old names.
+
+    One row per location and version. A version ends when its names change or an edition leaves it out.
+    """
     return zones.record_editions(Warehouse.scratch(spark), read_table(spark, data_dir, "zone_editions"))
 
 
 def monthly_files_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table after loading the files of both layouts."""
+    """Load files whose columns and types differ into one raw table.
+
+    Columns are matched by name, and one that a layout lacks is null. Returns every stored row.
+    """
     warehouse = Warehouse.scratch(spark)
     loading.replace_files(warehouse, read_first_issues(spark, data_dir))
     return warehouse.raw_trips.read().selectExpr(*RAW_TRIPS.names)
 
 
 def landing_range_scan(spark: SparkSession, data_dir: str, first: str = "2022-12", last: str = "2023-02") -> DataFrame:
-    """An inventory of some months' folders after all files have landed."""
+    """Land all files in year and month folders, then take stock of a range of months.
+
+    Only the folders of the range are read. One row per folder, with its rows and its span of pickups.
+    """
     warehouse = Warehouse.scratch(spark)
     landing.land_files(warehouse, read_table(spark, data_dir, "trips"))
     return landing.landing_inventory(warehouse, month_range(first, last))
 
 
 def month_ingest(spark: SparkSession, data_dir: str, month: str = "2023-01") -> DataFrame:
-    """The raw table by file and day, after a re-issued file was ingested over the first issues."""
+    """Ingest one month: land its file, clear that pickup month from the raw table and append the file.
+
+    Here a re-issued file is ingested over the first issues. Returns the raw table's rows and dollars
+    for each file and pickup day.
+    """
     warehouse = Warehouse.scratch(spark)
     loading.replace_files(warehouse, read_table(spark, data_dir, "trips"))
     loading.ingest_months(warehouse, read_table(spark, data_dir, "trip_reissues"), [month])
@@ -74,7 +96,11 @@ def month_ingest(spark: SparkSession, data_dir: str, month: str = "2023-01") ->
 
 
 def file_reload(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
-    """The raw table by file and day, after the re-issued files were loaded repeatedly."""
+    """Replace re-issued files as wholes, so that their strays are neither doubled nor lost.
+
+    The load is repeated to show that this is harmless. Returns the raw table's rows and dollars for
+    each file and pickup day.
+    """
     warehouse = Warehouse.scratch(spark)
     loading.replace_files(warehouse, read_table(spark, data_dir, "trips"))
     for _ in range(loads):
@@ -83,19 +109,29 @@ def file_reload(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame
 
 
 def scheduled_run_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The target month, status and size of every logged start of the load job."""
+    """Work out what every logged start of the load job asks for.
+
+    One row per run: its target month, whether that is ok, invalid, in the future or without a file, the
+    file's size, and whether an earlier run loaded it.
+    """
     return schedule.plan_runs(read_table(spark, data_dir, "load_runs"), read_first_issues(spark, data_dir))
 
 
 def first_run(spark: SparkSession, data_dir: str, month: str = runs.FIRST_MONTH) -> DataFrame:
-    """The size of every table after setting up from nothing."""
+    """Set up a warehouse from nothing: zones, one month of raw trips, the clean table and the marts.
+
+    Returns the rows of each stored table and the trips that each mart covers.
+    """
     warehouse = Warehouse.scratch(spark)
     runs.set_up(warehouse, read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "zones"), month)
     return inventory.table_sizes(warehouse)
 
 
 def daily_run(spark: SparkSession, data_dir: str, run_date: date = date(2023, 5, 15)) -> DataFrame:
-    """The zone-hour mart after a scheduled run on a warehouse that held the earlier files."""
+    """Run the scheduled job: ingest the month that is due, add its new days, test them and refresh the marts.
+
+    The warehouse starts with the earlier files. Returns the refreshed zone-hour mart.
+    """
     warehouse = Warehouse.scratch(spark)
     files = read_table(spark, data_dir, "trips")
     earlier_files = files.where(F.col("source_month") < target_month(run_date))
@@ -111,14 +147,21 @@ def daily_run(spark: SparkSession, data_dir: str, run_date: date = date(2023, 5,
 
 
 def backfill_range(spark: SparkSession, data_dir: str, first: str = "2022-11", last: str = "2023-02") -> DataFrame:
-    """Raw and clean rows by day after backfilling some months into an empty warehouse."""
+    """Ingest a range of months into an empty warehouse, then build the clean table and the marts once.
+
+    Returns the raw rows, clean rows and clean earnings of each pickup day.
+    """
     warehouse = _warehouse_with_zones(spark, data_dir)
     runs.backfill(warehouse, read_table(spark, data_dir, "trips"), first, last)
     return inventory.layers_by_day(warehouse)
 
 
 def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All mart rows after a full build that takes the extract's trips as the raw table."""
+    """Rebuild the clean table, the enriched view and all marts, as after a change of rules.
+
+    The extract's trips serve as the raw table and stay untouched. Returns every stored mart row in one
+    common shape.
+    """
     warehouse = _warehouse_with_zones(spark, data_dir)
     building.full_build(warehouse, read_table(spark, data_dir, "trips"))
     building.offer_enriched_view(warehouse)
@@ -126,7 +169,11 @@ def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every test result of a standard build, and of one that lets unknown payment codes through."""
+    """Show that the data tests stop a bad build before it reaches the marts.
+
+    One build is standard and the other lets unknown payment codes through. Returns each test of each
+    build as passed, failed or skipped.
+    """
 
     def build(skip_rules: tuple[str, ...]) -> list[CheckResult]:
         try:
@@ -144,7 +191,10 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid trips, as read back from the partitioned and clustered clean table."""
+    """Turn raw rows into the typed table of trips that can be real, billable rides.
+
+    The table is stored by pickup date and ordered by pickup location. Returns its rows.
+    """
     return _warehouse_with_clean_trips(spark, data_dir).clean_trips.read().selectExpr(*CLEAN_TRIPS.names)
 
 
@@ -155,7 +205,10 @@ def zone_week_lookup(
     first_day: date = date(2023, 1, 9),
     last_day: date = date(2023, 1, 15),
 ) -> DataFrame:
-    """One pickup location's trips of one week, fetched from the stored clean table."""
+    """Fetch one pickup location's trips of one week from the stored clean table.
+
+    The whole table is written first; the lookup then opens only the folders of its seven days.
+    """
     trips = inventory.trips_from(_warehouse_with_clean_trips(spark, data_dir), location_id, first_day, last_day)
     return trips.select(
         "pickup_at", "dropoff_at", "do_location_id", "trip_distance_miles", "total_amount", "trip_duration_min"
@@ -163,7 +216,11 @@ def zone_week_lookup(
 
 
 def clean_trips_incremental(spark: SparkSession, data_dir: str, built_through: str = "2022-12") -> DataFrame:
-    """The clean table by day, first built from the older files and then extended past its watermark."""
+    """Extend the clean table by the days after its latest pickup date, leaving earlier days alone.
+
+    The table starts with the older files. Returns the trips and earnings of each stored day, and
+    whether it is new.
+    """
     warehouse = Warehouse.scratch(spark)
     raw = read_table(spark, data_dir, "trips")
     building.replace_clean(warehouse, raw.where(F.col("source_month") <= built_through))
@@ -174,8 +231,30 @@ def clean_trips_incremental(spark: SparkSession, data_dir: str, built_through: s
     return days.withColumn("is_new", F.col("pickup_date") > watermark)
 
 
+def clean_table_repair(spark: SparkSession, data_dir: str, built_through: str = "2022-12") -> DataFrame:
+    """Find and rebuild the days whose late trips an incremental build has skipped.
+
+    The table is built from the older files and extended past its watermark first. One row per repaired
+    day, with its trips before and after.
+    """
+    warehouse = Warehouse.scratch(spark)
+    raw = read_table(spark, data_dir, "trips")
+    building.replace_clean(warehouse, raw.where(F.col("source_month") <= built_through))
+    building.extend_clean(warehouse, raw)
+    # This warehouse has no marts that would wait for the new days.
+    building.clear_pending(warehouse)
+    before = {day.pickup_date: day.stored_trips for day in repair_clean(warehouse, raw)}
+    repaired = building.read_clean_days(warehouse, before)
+    after = inventory.rows_and_dollars(repaired, "pickup_date", names=("trips_after", "earnings_after"))
+    days = values(spark, list(before.items()), columns(pickup_date=DATE, trips_before=BIGINT))
+    return days.join(after, "pickup_date", "left").fillna(0)
+
+
 def changed_days_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean table by day, before and after the re-issued files were carried into it."""
+    """Carry re-issued files into the clean table by rebuilding only the days that either issue touches.
+
+    One row per pickup day, with whether it was affected and its trips before and after.
+    """
     warehouse = Warehouse.scratch(spark)
     first_issues = read_table(spark, data_dir, "trips")
 
@@ -192,7 +271,10 @@ def changed_days_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_trips_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantined rows: their identity, the values that the rules read, and the rules they broke."""
+    """Split raw rows into the clean table and a quarantine, and prove that none went missing.
+
+    Returns each quarantined row with the values that the rules read and all the rules it broke.
+    """
     warehouse = Warehouse.scratch(spark)
     quarantine.split_raw(warehouse, read_table(spark, data_dir, "trips"))
     return warehouse.quarantine.read().select(
@@ -212,7 +294,11 @@ def rejected_trips_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per trip after merging the re-issued trips into the first issues."""
+    """Merge corrected trips into a table of one row per trip, keeping those that the correction omits.
+
+    Returns every stored trip with its total before and after, and whether it was inserted, updated or
+    kept.
+    """
     warehouse = Warehouse.scratch(spark)
     corrections.load_keyed_trips(warehouse, read_table(spark, data_dir, "trips"))
     corrections.merge_corrections(warehouse, read_table(spark, data_dir, "trip_reissues"))

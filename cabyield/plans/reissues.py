@@ -12,18 +12,17 @@ from datetime import date
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from cabyield.functions.fingerprints import fingerprints
 from cabyield.marts import publishing
-from cabyield.operators.fingerprints import fingerprints
 from cabyield.operators.quality import CheckResult
 from cabyield.plans import building, loading
+from cabyield.sources.manifests import Manifests, read_manifests
 from cabyield.sources.warehouse import Warehouse
 
 
-def rebuild_changed_days(
-    warehouse: Warehouse, files: DataFrame, manifests: loading.Manifests | None = None
-) -> set[date]:
+def rebuild_changed_days(warehouse: Warehouse, files: DataFrame, manifests: Manifests | None = None) -> set[date]:
     """Replace files in the raw table, rebuild each clean day that either issue touches, and return those."""
-    manifests = loading.read_manifests(files) if manifests is None else manifests
+    manifests = read_manifests(files) if manifests is None else manifests
     days = _affected_days(warehouse, manifests)
     building.mark_pending(warehouse, days)
     loading.replace_files(warehouse, files, manifests)
@@ -41,7 +40,7 @@ def apply_files(warehouse: Warehouse, files: DataFrame) -> list[CheckResult]:
         rebuild_changed_days(warehouse, files)
         return building.build_marts(warehouse)
 
-    manifests = loading.read_manifests(files)
+    manifests = read_manifests(files)
     others = _trips_of_other_files(warehouse, _affected_days(warehouse, manifests), manifests)
     days = rebuild_changed_days(warehouse, files, manifests)
     if _trips_of_other_files(warehouse, days, manifests) != others:
@@ -53,7 +52,7 @@ def apply_files(warehouse: Warehouse, files: DataFrame) -> list[CheckResult]:
     return results
 
 
-def _affected_days(warehouse: Warehouse, manifests: loading.Manifests) -> set[date]:
+def _affected_days(warehouse: Warehouse, manifests: Manifests) -> set[date]:
     incoming = {day for manifest in manifests.values() for day in manifest.rows_per_day if day}
     return incoming.union(*(loading.stored_pickup_days(warehouse, month) for month in manifests))
 

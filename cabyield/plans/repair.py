@@ -8,8 +8,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from cabyield.functions.fingerprints import fingerprints
 from cabyield.operators.cleaning import clean
-from cabyield.operators.fingerprints import fingerprints
 from cabyield.plans import building
 from cabyield.sources.warehouse import Warehouse
 

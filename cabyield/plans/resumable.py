@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from cabyield.plans.building import replace_clean
 from cabyield.plans.inventory import with_clean_totals
-from cabyield.plans.loading import read_manifests, replace_files
+from cabyield.plans.loading import replace_files
+from cabyield.sources.manifests import read_manifests
 from cabyield.sources.schemas import BIGINT, STRING, columns
 from cabyield.sources.tables import Table
 from cabyield.sources.trip_files import files_of

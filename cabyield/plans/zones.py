@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import logging
 import uuid
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cabyield.functions.months import today
 from cabyield.operators.quality import check_unique, require
@@ -61,3 +63,10 @@ def record_editions(warehouse: Warehouse, editions: DataFrame) -> DataFrame:
     archive = warehouse.table("zone_editions", ZONE_EDITIONS, "published_on")
     archive.overwrite_partitions(editions)
     return warehouse.store("zone_history", zone_versions(archive.read()))
+
+
+def adopt_edition(warehouse: Warehouse, edition: DataFrame, published_on: date) -> DataFrame:
+    """Refresh the dimension from a new edition, add that to the history, and return what changed."""
+    changes = refresh_dimension(warehouse, edition)
+    record_editions(warehouse, edition.withColumn("published_on", F.lit(published_on)))
+    return changes

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabyield.session import run_together
+from cabyield.sources.manifests import Manifests, read_manifests
 from cabyield.sources.tables import Partition
-from cabyield.sources.trip_files import conform
+from cabyield.sources.trip_files import conform, files_of
 from cabyield.sources.warehouse import Warehouse
 
 
@@ -21,6 +24,23 @@ def land_files(warehouse: Warehouse, files: DataFrame, months: Sequence[str] = (
     warehouse.landed_trips.overwrite_partitions(_with_folder(files), covering=map(_folder, months))
 
 
+def land_months(warehouse: Warehouse, files: DataFrame, months: Sequence[str]) -> Manifests:
+    """Land the files of ``months`` that differ from what is landed already, and return all their manifests.
+
+    The scheduled run fetches the same file on every day of a month. Leaving it as it is spares the
+    write, and keeps streams from taking its rows for new ones.
+    """
+    scan = partial(read_manifests, files_of(files, *months))
+    if not any(warehouse.landed_trips.file_count(_folder(month)) for month in months):
+        return run_together(warehouse.spark, scan, partial(land_files, warehouse, files_of(files, *months)))[0]
+    delivered, landed = run_together(
+        warehouse.spark, scan, partial(read_manifests, read_landed(warehouse, months, like=files))
+    )
+    if changed := [month for month in months if delivered.get(month) != landed.get(month)]:
+        land_files(warehouse, files_of(files, *changed), changed)
+    return delivered
+
+
 def read_landed(warehouse: Warehouse, months: Sequence[str], like: DataFrame | None = None) -> DataFrame:
     """The landed files of ``months``, with the declared columns or with all those of ``like``."""
     table = warehouse.landed_trips

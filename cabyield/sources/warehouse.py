@@ -83,6 +83,11 @@ class Warehouse:
         """The current zone dimension."""
         return self.table("zones", schemas.ZONES)
 
+    @property
+    def layers(self) -> dict[str, Table]:
+        """The tables that the marts are built from, by name."""
+        return {"zones": self.zones, "raw_trips": self.raw_trips, "clean_trips": self.clean_trips}
+
     def store_mart(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a mart and return its stored rows."""
         return self.store(f"marts/{name}", rows)

@@ -8,15 +8,23 @@ from __future__ import annotations
 
 from importlib.resources import files
 
+_SHARED_VIEWS = "shared_views"
+
 
 def sql_twin(package: str, name: str) -> str:
     """The complete statement for a query of ``cabyield.<package>``."""
     return with_shared_views(_read(package, name))
 
 
+def twin_names(package: str) -> set[str]:
+    """The queries of ``cabyield.<package>`` that have a twin."""
+    statements = (files(f"cabyield.{package}") / "sql").iterdir()
+    return {statement.name.removesuffix(".sql") for statement in statements} - {_SHARED_VIEWS}
+
+
 def with_shared_views(statement: str) -> str:
     """Let a statement use the views ``raw``, ``valid`` and the others that all twins share."""
-    return f"{_read('operators', 'shared_views')}\nSELECT * FROM (\n{statement}\n)"
+    return f"{_read('operators', _SHARED_VIEWS)}\nSELECT * FROM (\n{statement}\n)"
 
 
 def _read(package: str, name: str) -> str:

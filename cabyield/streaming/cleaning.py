@@ -15,6 +15,8 @@ from cabyield.sources.tables import Table
 from cabyield.sources.warehouse import Warehouse
 from cabyield.streaming.runtime import start
 
+PARTS_PER_DAY = 8
+
 
 def live_clean_trips(warehouse: Warehouse) -> Table:
     """The valid trips streamed so far."""
@@ -27,9 +29,14 @@ def live_quarantine(warehouse: Warehouse) -> Table:
 
 
 def start_cleaning(warehouse: Warehouse, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Append the valid trips of a stream to the live clean table."""
+    """Append the valid trips of a stream to the live clean table.
+
+    A batch cannot be counted ahead of its write. Each day is therefore split a few ways by the task
+    that read it, and rebalancing cuts up any part that is still too large.
+    """
     table = live_clean_trips(warehouse)
-    writer = clean(raw).hint("rebalance", *table.partition_by).writeStream.partitionBy(*table.partition_by)
+    parts = clean(raw).withColumn("part", F.spark_partition_id() % PARTS_PER_DAY)
+    writer = parts.hint("rebalance", "pickup_date", "part").drop("part").writeStream.partitionBy(*table.partition_by)
     return start(writer.format("parquet").option("path", table.path), warehouse, "clean_trips", interval)
 
 

@@ -9,17 +9,17 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from cabyield.session import build_session
+from cabyield.session import build_session, local_settings
 from cabyield.sources.warehouse import Warehouse
 from tests import builders
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    settings = {
-        "spark.master": "local[*]",
+    settings = local_settings(cores=8) | {
+        # All cores, and a second attempt for each task, as on a cluster.
+        "spark.master": "local[*, 2]",
         "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable
 from itertools import count
 from pathlib import Path
@@ -37,11 +38,21 @@ def crashes_before_write(job: Callable[[], object], is_fatal: Callable[[int, str
     return False
 
 
-def crash_before_writing(table: str, job: Callable[[], object]) -> None:
-    """Run a job up to its first write to a table."""
-    assert crashes_before_write(job, lambda _, path: table in path.split("/")), f"the job never wrote {table}"
-
-
 def finish_despite_crashes(job: Callable[[], object]) -> int:
-    """Run a job again and again, each time letting it get one write further. Returns the crashes."""
-    return next(tries for tries in count() if not crashes_before_write(job, lambda write, _: write >= tries))
+    """Run a job again and again, stopping it once before each of its writes. Returns the crashes.
+
+    Writes are told apart by their path, not by their number, since a rerun may skip finished ones.
+    """
+    survived: list[str] = []
+    while True:
+        allowed, refused = Counter(survived), []
+
+        def is_new(_: int, path: str, allowed: Counter = allowed, refused: list[str] = refused) -> bool:
+            allowed[path] -= 1
+            if allowed[path] < 0:
+                refused.append(path)
+            return allowed[path] < 0
+
+        if not crashes_before_write(job, is_new):
+            return len(survived)
+        survived.append(refused[0])

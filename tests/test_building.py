@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,10 +12,10 @@ from cabyield.marts.definitions import all_marts
 from cabyield.marts.totals import GRAIN, total_by
 from cabyield.operators.cleaning import clean
 from cabyield.operators.quality import QualityError
-from cabyield.plans import building, corrections, inventory, loading, quarantine, reissues, runs
+from cabyield.plans import building, corrections, inventory, loading, quarantine, reissues, repair, runs
 from tests.builders import ZONES, file_of, measured, odd_file, raw_rows, trip, zone_rows
 from tests.comparing import assert_same_rows, rows
-from tests.storage import crash_before_writing, data_files, finish_despite_crashes
+from tests.storage import crashes_before_write, data_files, finish_despite_crashes
 
 JANUARY = file_of("2023-01", *[trip("2023-01-10 08:00")] * 30, trip("2023-01-11"), trip("2023-01-12"))
 FEBRUARY = file_of("2023-02", *[trip("2023-02-07 08:00", payment_type=2)] * 25, trip("2023-02-08", pulocationid=1))
@@ -64,6 +65,30 @@ def test_files_of_any_age_reach_the_marts_and_emptied_days_vanish(spark, january
     assert_built_from(january, JANUARY_AGAIN + FEBRUARY + LATE_TRIP)
 
 
+def test_a_reissue_also_brings_skipped_trips_of_other_files_into_the_marts(spark, january):
+    runs.run_scheduled(january, raw_rows(spark, FEBRUARY + LATE_TRIP), APRIL)
+    reissues.apply_files(january, raw_rows(spark, JANUARY_AGAIN))
+    assert_built_from(january, JANUARY_AGAIN + FEBRUARY + LATE_TRIP)
+
+
+def test_a_repair_rebuilds_exactly_the_days_that_differ(spark, january):
+    dearer_on_the_11th = [*JANUARY[:30], JANUARY[30] | {"total_amount": 13.0}]
+    loading.replace_files(january, raw_rows(spark, dearer_on_the_11th))
+    unchanged_day = data_files(january.clean_trips.path, "2023-01-10")
+
+    assert repair.repair_clean(january) == [(date(2023, 1, 11), 1, 1), (date(2023, 1, 12), 1, 0)]
+    building.build_marts(january)
+
+    assert not repair.stale_days(january)
+    assert data_files(january.clean_trips.path, "2023-01-10") == unchanged_day
+    assert_built_from(january, dearer_on_the_11th)
+
+
+def test_a_watermark_in_the_future_is_reported(spark, warehouse, caplog):
+    runs.set_up(warehouse, raw_rows(spark, file_of("2023-01", trip("2071-06-14"))), zone_rows(spark))
+    assert "reaches to 2071-06-14" in caplog.text
+
+
 def test_a_reissue_can_be_stopped_before_any_write(spark, january):
     assert finish_despite_crashes(lambda: reissues.apply_files(january, raw_rows(spark, JANUARY_AGAIN))) >= 5
     assert building.watermark(january) == date(2023, 1, 10)
@@ -128,15 +153,18 @@ def test_the_quarantine_completes_the_clean_table(spark, warehouse):
     assert quarantine.split_raw(warehouse, raw_rows(spark, JANUARY_AGAIN)) == (20, 1)
 
 
-@pytest.mark.parametrize("stopped_at", ["keyed_trips_staged", "keyed_trips", "keyed_trips_changes"])
+@pytest.mark.parametrize("stopped_at", range(3), ids=["before staging", "before replacing", "after replacing"])
 def test_corrections_are_merged_once_and_only_into_their_days(spark, warehouse, stopped_at):
     corrections.load_keyed_trips(warehouse, raw_rows(spark, [trip(), trip(total_amount=15.0), trip("2023-01-11")]))
     other_day = data_files(warehouse.root, "2023-01-11")
     incoming = raw_rows(spark, [trip(total_amount=9.0), trip(vendorid=None), trip(vendorid=2, payment_type=0)])
 
-    crash_before_writing(stopped_at, lambda: corrections.merge_corrections(warehouse, incoming))
-    corrections.merge_corrections(warehouse, incoming)
+    merge = partial(corrections.merge_corrections, warehouse, incoming)
+    assert crashes_before_write(merge, lambda write, _: write == stopped_at)
+    merge()
 
     stored = rows(corrections.keyed_trips(warehouse).read(), "vendorid", "day(pickup_at)", "total_amount")
     assert stored == [(None, 10, 12.0), (1, 10, 9.0), (1, 11, 12.0)]
     assert data_files(warehouse.root, "2023-01-11") == other_day
+    outcome = rows(corrections.merge_outcome(warehouse), "action", "previous_total")
+    assert outcome == [("inserted", None), ("kept", 12.0), ("updated", 15.0)]

@@ -11,7 +11,7 @@ import pytest
 
 from cabyield.estimates import queries, sampling, sketches
 from cabyield.estimates.bootstrap import top_rank_confidence
-from cabyield.operators.queries import measured_trips
+from cabyield.operators.extract_inputs import measured_trips
 from tests.builders import measured, trip
 from tests.comparing import rows, select
 
@@ -92,7 +92,8 @@ def test_leaderboard_chances_match_a_plain_bootstrap(spark, extract):
     trips = trips[trips.groupby(group).secs.transform("size") >= 50]
     cents, seconds = (trips.pivot_table(value, group, "pickup_date", "sum", 0) for value in ("cents", "secs"))
     days = cents.shape[1]
-    draws = np.array([np.bincount(draw, minlength=days) for draw in np.random.default_rng(7).choice(days, (4000, days))])
+    resamples = np.random.default_rng(7).choice(days, (4000, days))
+    draws = np.array([np.bincount(resample, minlength=days) for resample in resamples])
     rates = (cents @ draws.T) / (seconds @ draws.T)
     expected = (rates.rank(ascending=False, method="min") <= 15).mean(axis=1)
 

@@ -10,11 +10,11 @@ from fractions import Fraction
 import pytest
 
 from cabyield.functions import exact, months, wall_clock
+from cabyield.session import changed_settings
 from cabyield.sources.schemas import BIGINT, DOUBLE, STRING, WALL_TIME, columns
 from cabyield.sources.tables import values
 from tests.builders import NAN
 from tests.comparing import rows
-from tests.sessions import settings
 
 MALFORMED_MONTHS = ["2023-1", "2023-13", "2023-00", " 2023-01", "2023-01\n", "23-01", "2023-01-01", "２０２３-01"]
 
@@ -28,7 +28,8 @@ def test_ratios_round_like_decimals(spark):
     chance = random.Random(1)
     pairs = [(chance.randint(-9999, 9999), chance.choice([2, 3, 7, 8, 200, 1000])) for _ in range(2000)]
     pairs += [(1005, 1000), (-1005, 1000), (0, 5), (2**63 - 1, 2**62)]
-    ratios = values(spark, pairs, columns(n=BIGINT, d=BIGINT)).select("*", exact.rounded_ratio("n", "d", Fraction(1), 2))
+    fractions = values(spark, pairs, columns(n=BIGINT, d=BIGINT))
+    ratios = fractions.select("*", exact.rounded_ratio("n", "d", Fraction(1), 2))
     for numerator, denominator, ratio in rows(ratios):
         assert ratio == float((Decimal(numerator) / denominator).quantize(Decimal("0.01"), ROUND_HALF_UP))
 
@@ -73,7 +74,7 @@ def test_wall_clock_arithmetic_ignores_the_time_zone(spark, zone):
     before_1970 = (datetime(1969, 12, 31, 23, 59, 59, 500000), datetime(1970, 1, 1, 0, 0, 59))
     over_a_clock_change = (datetime(2023, 3, 12, 2, 30), datetime(2023, 3, 12, 3, 10))
     times = values(spark, [before_1970, over_a_clock_change], columns(start=WALL_TIME, end=WALL_TIME))
-    with settings(spark, {"spark.sql.session.timeZone": zone}):
+    with changed_settings(spark, {"spark.sql.session.timeZone": zone}):
         parts = times.select(
             wall_clock.floor_time("start", wall_clock.HOUR),
             wall_clock.date_of("start"),

@@ -66,6 +66,17 @@ def test_neither_crashes_nor_a_rerun_in_another_row_order_double_a_row(warehouse
     assert stored_vendors(warehouse) == [1, 3, 4, 5, 6]
 
 
+def test_a_file_is_written_again_only_if_part_of_it_is_missing(warehouse):
+    ingest(warehouse, JANUARY)
+    stored = data_files(warehouse.root)
+    ingest(warehouse, JANUARY[::-1])
+    assert data_files(warehouse.root) == stored
+
+    warehouse.raw_trips.truncate(warehouse.raw_trips.partitions("*", "*", "2022-12-01"))
+    ingest(warehouse, JANUARY)
+    assert stored_vendors(warehouse) == [4, 5, 6]
+
+
 def test_several_months_at_once_equal_one_after_another(warehouse):
     ingest(warehouse, JANUARY + DECEMBER)
     assert stored_vendors(warehouse) == [1, 3, 4, 5, 6]

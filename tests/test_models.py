@@ -16,7 +16,7 @@ from cabyield.models.demand import forecast_week
 from cabyield.models.meter_faults import meter_anomaly_scores
 from cabyield.models.place_and_hour import place_and_hour_effects
 from cabyield.models.tariff import fit_tariff
-from cabyield.operators.queries import measured_trips, trips_and_zones
+from cabyield.operators.extract_inputs import measured_trips, trips_and_zones
 from cabyield.sql_twins import with_shared_views
 from tests.builders import measured, trip
 from tests.comparing import assert_matches_sql, assert_same_rows, rows, select
@@ -62,15 +62,17 @@ def test_fares_are_predicted_better_than_by_the_mean(spark, city_extract):
 def test_card_tips_are_predicted_better_than_by_the_median(spark, extract):
     trips = f"""SELECT pickup_at, pu_location_id, do_location_id, payment_type, fare_amount, tip_amount FROM valid
                 WHERE {HELD_OUT} AND (payment_type = 2 OR payment_type = 1 AND tip_cents >= 0)"""
-    cards = predictions(queries.cash_tip_model(spark, extract), "predicted_tip", trips, extract).query("payment_type == 1")
+    result = predictions(queries.cash_tip_model(spark, extract), "predicted_tip", trips, extract)
 
+    cards = result.query("payment_type == 1")
     naive = scalar("median(tip_amount)", f"valid WHERE {TRAINING} AND payment_type = 1 AND tip_cents >= 0", extract)
     assert (cards.predicted_tip - cards.tip_amount).abs().mean() <= 0.8 * (cards.tip_amount - naive).abs().mean()
 
 
 def test_card_and_cash_are_told_apart(spark, extract):
     trips = f"""SELECT pickup_at, pu_location_id, do_location_id, payment_type, tip_amount, total_amount FROM raw
-                WHERE payment_type = 0 AND failed_rules = ['payment'] OR is_valid AND payment_type <= 2 AND {HELD_OUT}"""
+                WHERE payment_type = 0 AND failed_rules = ['payment']
+                   OR is_valid AND payment_type <= 2 AND {HELD_OUT}"""
     result = predictions(queries.payment_code_recovery(spark, extract), "card_probability", trips, extract)
 
     known = result.query("payment_type > 0")
@@ -113,7 +115,9 @@ def test_an_effect_is_shrunk_by_its_prior_and_absent_for_unseen_categories(spark
 
 def test_the_forecast_beats_repeating_last_week(spark, city_extract):
     grid = """
-        WITH hourly AS (SELECT pulocationid AS id, date_trunc('hour', pickup_at) AS t, count(*) AS n FROM valid GROUP BY ALL)
+        WITH hourly AS (
+            SELECT pulocationid AS id, date_trunc('hour', pickup_at) AS t, count(*) AS n FROM valid GROUP BY ALL
+        )
         SELECT locationid, hour_start, coalesce(now.n, 0) AS actual_pickups, coalesce(earlier.n, 0) AS last_week_pickups
         FROM (SELECT locationid, TIMESTAMP '2023-03-01' + to_hours(unnest(range(168))) AS hour_start FROM zones)
         LEFT JOIN hourly now ON now.id = locationid AND now.t = hour_start
@@ -137,7 +141,7 @@ def test_the_forecast_does_not_peek(spark, odd_extract):
 
 def test_place_and_hour_effects_equal_iterative_scaling(spark, extract):
     trips = select("SELECT * FROM valid WHERE pu_location_id IS NOT NULL AND cents > 0", extract)
-    cents, seconds = (trips.pivot_table(value, "pu_location_id", "pickup_hour", "sum", 0) for value in ("cents", "secs"))
+    cents, seconds = (trips.pivot_table(name, "pu_location_id", "pickup_hour", "sum", 0) for name in ("cents", "secs"))
     factors = pd.Series(1.0, cents.columns)
     for _ in range(500):
         factors = cents.sum() / (seconds.T @ (cents.sum(axis=1) / (seconds @ factors)))
@@ -155,7 +159,8 @@ def test_hours_that_share_no_location_are_scaled_apart(spark):
     fares = [(1, 1, 10.0), (1, 2, 30.0), (2, 5, 7.0)]
     trips = [trip(f"2023-01-10 0{hour}:00:00", 3600, pulocationid=at, total_amount=total) for at, hour, total in fares]
     effects = rows(place_and_hour_effects(measured(spark, trips)), "kind", "id", "round(effect, 6)")
-    assert effects == [("hour", 1, 0.5), ("hour", 2, 1.5), ("hour", 5, 1.0), ("location", 1, 20.0), ("location", 2, 7.0)]
+    assert effects[:3] == [("hour", 1, 0.5), ("hour", 2, 1.5), ("hour", 5, 1.0)]
+    assert effects[3:] == [("location", 1, 20.0), ("location", 2, 7.0)]
 
 
 def test_every_location_is_nearest_to_its_own_cluster(spark, extract):
@@ -182,7 +187,9 @@ def test_equal_rhythms_are_never_split(spark):
 
 def test_the_tariff_is_recovered_unless_it_is_ambiguous(spark):
     readings = [(1.0, 5), (2.0, 20), (7.0, 15), (4.0, 40)]
-    metered = [trip(seconds=60 * time, trip_distance=far, fare_amount=3 + 2.5 * far + 0.5 * time) for far, time in readings]
+    metered = [
+        trip(seconds=60 * time, trip_distance=far, fare_amount=3 + 2.5 * far + 0.5 * time) for far, time in readings
+    ]
     same_speed = [trip("2023-02-10 08:00:00", 300 * far, trip_distance=far) for far, _ in readings]
     assert rows(fit_tariff(measured(spark, metered + same_speed, "ratecodeid"))) == [
         ("2023-01", 4, 3.0, 2.5, 0.5, 0.0),

@@ -1,37 +1,47 @@
-"""Every query that has a SQL twin returns what the twin returns."""
+"""Every query that has a SQL twin returns what the twin returns, and every query copes without rows."""
 
 from __future__ import annotations
 
-from importlib import import_module
-from pathlib import Path
-
 import pytest
 
-import cabyield
-from cabyield.sql_twins import sql_twin
+from cabyield.catalog import QUERY_PACKAGES, queries_of
+from cabyield.session import changed_settings
+from cabyield.sql_twins import sql_twin, twin_names
 from tests.comparing import assert_matches_sql
-from tests.sessions import settings
 
-TWINS = [
-    pytest.param(path.parents[1].name, path.stem, id=path.stem)
-    for path in sorted(Path(cabyield.__file__).parent.glob("*/sql/*.sql"))
-    if path.stem != "shared_views"
+QUERIES = [(package, name, query) for package in QUERY_PACKAGES for name, query in queries_of(package).items()]
+WITH_TWIN = [
+    pytest.param(query, sql_twin(package, name), id=name)
+    for package, name, query in QUERIES
+    if name in twin_names(package)
 ]
+WITHOUT_TWIN = [pytest.param(query, id=name) for package, name, query in QUERIES if name not in twin_names(package)]
 
 # The odd extract has trips in the hour that this zone skips in March.
 UNUSUAL_SESSION = {"spark.sql.session.timeZone": "America/Los_Angeles", "spark.sql.shuffle.partitions": "3"}
 
 
-def run_query(spark, package, name, data_dir):
-    return getattr(import_module(f"cabyield.{package}.queries"), name)(spark, data_dir)
+@pytest.mark.parametrize("package", QUERY_PACKAGES)
+def test_every_twin_has_its_query(package):
+    assert twin_names(package) <= set(queries_of(package))
+
+
+@pytest.mark.parametrize(("query", "twin"), WITH_TWIN)
+def test_on_a_whole_city(spark, city_extract, query, twin):
+    assert_matches_sql(query(spark, city_extract), twin, city_extract)
+
+
+@pytest.mark.parametrize(("query", "twin"), WITH_TWIN)
+def test_on_odd_rows_in_another_time_zone(spark, odd_extract, query, twin):
+    with changed_settings(spark, UNUSUAL_SESSION):
+        assert_matches_sql(query(spark, odd_extract), twin, odd_extract)
 
 
-@pytest.mark.parametrize(("package", "name"), TWINS)
-def test_on_a_whole_city(spark, city_extract, package, name):
-    assert_matches_sql(run_query(spark, package, name, city_extract), sql_twin(package, name), city_extract)
+@pytest.mark.parametrize(("query", "twin"), WITH_TWIN)
+def test_on_empty_tables(spark, empty_extract, query, twin):
+    assert_matches_sql(query(spark, empty_extract), twin, empty_extract)
 
 
-@pytest.mark.parametrize(("package", "name"), TWINS)
-def test_on_odd_rows_in_another_time_zone(spark, odd_extract, package, name):
-    with settings(spark, UNUSUAL_SESSION):
-        assert_matches_sql(run_query(spark, package, name, odd_extract), sql_twin(package, name), odd_extract)
+@pytest.mark.parametrize("query", WITHOUT_TWIN)
+def test_the_other_queries_return_nothing_for_empty_tables(spark, empty_extract, query):
+    assert query(spark, empty_extract).collect() == []
