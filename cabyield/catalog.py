@@ -1,4 +1,4 @@
-"""Everything that can be run by name: reports, analyses and streams on a warehouse, and queries on an extract."""
+"""Everything that can be run by name: reports, analyses, models and streams on a warehouse, queries on an extract."""
 
 from __future__ import annotations
 
@@ -13,11 +13,10 @@ from cabyield.analysis import fares, places, rankings, timing, waiting
 from cabyield.audits import files, locations, money, rejects
 from cabyield.estimates import bootstrap, sampling, sketches
 from cabyield.marts import reports
-from cabyield.models import daily_rhythm, meter_faults, place_and_hour, price_level, tariff
+from cabyield.models import daily_rhythm, meter_faults, place_and_hour, price_level, tariff, trip_models
 from cabyield.network import chains, communities, repositioning, travel_times
 from cabyield.operators.cleaning import clean
 from cabyield.operators.enrichment import measure
-from cabyield.sources.schemas import RAW_TRIPS
 from cabyield.sources.warehouse import Warehouse
 from cabyield.streaming import cleaning, day_closing, demand, matching, spells, totals
 
@@ -38,8 +37,16 @@ class Analysis(NamedTuple):
         return self.function(*(read(warehouse) for read in self.inputs))
 
 
+class TripModel(NamedTuple):
+    """How a stored per-trip model is fitted and applied, and the trips that it works on."""
+
+    train: Callable[[Warehouse, DataFrame], None]
+    predict: Callable[[Warehouse, DataFrame], DataFrame]
+    trips: Input
+
+
 def _raw(warehouse: Warehouse) -> DataFrame:
-    return warehouse.raw_trips.read().select(*RAW_TRIPS.names)
+    return warehouse.raw_rows()
 
 
 def _trips(warehouse: Warehouse) -> DataFrame:
@@ -48,13 +55,21 @@ def _trips(warehouse: Warehouse) -> DataFrame:
 
 def _trips_with_meter_details(warehouse: Warehouse) -> DataFrame:
     """The clean table lacks these columns, so the raw table is cleaned on the way."""
-    return measure(clean(_raw(warehouse), keep=["source_month", "vendorid", "ratecodeid", *fares.LEVIES]))
+    return measure(clean(_raw(warehouse), keep=["source_month", "vendorid", "ratecodeid", *trip_models.SURCHARGES]))
+
+
+def _trips_with_any_payment_code(warehouse: Warehouse) -> DataFrame:
+    return measure(clean(_raw(warehouse), keep=["source_month"], skip_rules=["payment"]))
 
 
 def _zones(warehouse: Warehouse) -> DataFrame:
     return warehouse.zones.read()
 
 
+def _zone_history(warehouse: Warehouse) -> DataFrame:
+    return warehouse.spark.read.parquet(warehouse.path("zone_history"))
+
+
 def _marts(*names: str) -> tuple[Input, ...]:
     return tuple(lambda warehouse, name=name: warehouse.mart(name) for name in names)
 
@@ -92,6 +107,7 @@ ANALYSES = {
     "rolling_zone_earnings": Analysis(timing.rolling_zone_earnings, (_trips,)),
     "event_surge_days": Analysis(timing.event_surge_days, (_trips,)),
     "earnings_rollup": Analysis(places.earnings_rollup, (_trips, _zones)),
+    "earnings_by_zone_as_of": Analysis(places.earnings_by_zone_as_of, (_trips, _zone_history)),
     "route_earnings": Analysis(places.route_earnings, (_trips, _zones)),
     "zone_flow_balance": Analysis(places.zone_flow_balance, (_trips, _zones)),
     "airport_break_even_wait": Analysis(fares.airport_break_even_wait, (_trips,)),
@@ -119,10 +135,17 @@ ANALYSES = {
     "meter_anomaly_scores": Analysis(meter_faults.meter_anomaly_scores, (_trips_with_meter_details,)),
 }
 
+MODELS = {
+    "duration": TripModel(trip_models.train_duration, trip_models.predict_duration, _trips),
+    "tips": TripModel(trip_models.train_tips, trip_models.predict_tips, _trips_with_meter_details),
+    "card_payment": TripModel(
+        trip_models.train_card_payment, trip_models.predict_card_payment, _trips_with_any_payment_code
+    ),
+}
+
 # Each takes the warehouse, a stream of raw rows and an optional trigger interval.
 STREAMS = {
     "clean_trips": cleaning.start_cleaning,
-    "quarantine": cleaning.start_quarantine,
     "zone_hours": totals.start_zone_hours,
     "unique_reports": matching.start_deduplication,
     "refund_alerts": matching.start_refund_alerts,

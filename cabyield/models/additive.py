@@ -21,6 +21,10 @@ from cabyield.sources.warehouse import Warehouse
 _OVERALL = "overall"
 
 
+class UntrainedModel(LookupError):
+    """A prediction was asked of a model that the warehouse does not hold."""
+
+
 class Term(NamedTuple):
     """Integer columns that make up a category, and the rows at which its own mean counts half."""
 
@@ -72,7 +76,7 @@ class AdditiveModel:
         effects = self.effects(warehouse).read()
         overall = effects.where(F.col("term") == _OVERALL).first()
         if overall is None:
-            raise LookupError(f"the warehouse holds no trained model named {self.name}")
+            raise UntrainedModel(f"the warehouse holds no trained model named {self.name}")
         scored = rows.withColumn("prediction", F.lit(overall.effect))
         for term in self.terms:
             scored = _add_effect(scored, broadcast_if_small(effects.where(F.col("term") == term.name)), term)

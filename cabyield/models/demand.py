@@ -1,7 +1,8 @@
 """Next week's pickups in every zone and hour.
 
 The forecast starts from the zone's share of the city's weekly rhythm and bends it towards the zone's
-own rhythm as far as the zone's counts support that. Recent weeks weigh more than old ones.
+own rhythm as far as the zone's counts support that. Recent weeks weigh more than old ones, and a burst
+that happened only once, such as a meter repeating itself, is not expected to come back.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ HALF_LIFE_DAYS = 56
 _DAY_PART_PRIOR = 3
 _WEEK_HOUR_PRIOR = 15
 
+# A count is believed up to this many times the runner-up for its zone and hour of the day, plus as many trips.
+_BURST_FACTOR = 3
+
 
 def forecast_week(trips: DataFrame, zones: DataFrame, start: date, half_life_days: int = HALF_LIFE_DAYS) -> DataFrame:
     """The 168 hours from ``start`` for every zone: forecast, actual and previous week's pickups.
@@ -35,10 +39,10 @@ def forecast_week(trips: DataFrame, zones: DataFrame, start: date, half_life_day
         )
     ).selectExpr("*", "pmod(offset, 7) AS day", f"IF(offset < 0, pow(2, offset / {half_life_days}), 0) AS weight")
     slot = ["locationid", "day", "pickup_hour"]
-    history = counts.groupBy(*slot).agg(
+    history = _with_credible_pickups(counts).groupBy(*slot).agg(
         F.expr("sum(IF(offset BETWEEN 0 AND 6, pickups, 0)) AS actual_pickups"),
         F.expr("sum(IF(offset BETWEEN -7 AND -1, pickups, 0)) AS last_week_pickups"),
-        F.expr("sum(weight * pickups) AS seen"),
+        F.expr("sum(weight * credible_pickups) AS seen"),
     )
     # A date that is known only from strays was not observed, and must not count as a quiet day.
     observed_dates = counts.where("in_file").select("offset", "day", "weight").distinct()
@@ -69,6 +73,15 @@ def forecast_week(trips: DataFrame, zones: DataFrame, start: date, half_life_day
     )
 
 
+def _with_credible_pickups(counts: DataFrame) -> DataFrame:
+    past_pickups = F.expr("IF(offset < 0, pickups, 0)")
+    days = Window.partitionBy("locationid", "pickup_hour").orderBy(past_pickups.desc())
+    all_days = days.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    runner_up = F.nth_value(past_pickups, 2).over(all_days)
+    limit = _BURST_FACTOR * (F.coalesce(runner_up, F.lit(0)) + 1)
+    return counts.withColumn("credible_pickups", F.least("pickups", limit))
+
+
 def _corrected(keys: list[str], prior: float) -> Column:
     """The expectation scaled by the gamma-Poisson estimate of how far its group departs from it."""
     group = Window.partitionBy(*keys)

@@ -59,8 +59,3 @@ def is_one_of(days: Collection[date]) -> Column:
     """Whether ``pickup_date`` is among ``days``, as literals that prune partitions."""
     literals = ", ".join(f"DATE '{day}'" for day in sorted(days))
     return F.expr(f"pickup_date IN ({literals})") if days else F.lit(False)
-
-
-def pickup_days(rows: DataFrame) -> set[date]:
-    """The days on which ``rows`` were picked up. The calendar bounds the set."""
-    return {row.pickup_date for row in rows.select("pickup_date").distinct().collect()} - {None}

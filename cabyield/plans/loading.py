@@ -16,6 +16,7 @@ from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cabyield.functions.months import first_day, require_month
 from cabyield.operators.cleaning import is_one_of, with_pickup_date
@@ -99,14 +100,15 @@ def _store_files(
     log.info("writing %d of %d files to the raw table", len(missing), len(manifests))
     if not missing:
         return
-    issues = ", ".join(f"'{month}', '{manifest.issue}'" for month, manifest in missing.items())
-    rows = with_pickup_date(conform(files_of(files, *missing))).selectExpr(
-        "*", f"decode(source_month, {issues}) AS issue", "trunc(pickup_date, 'MM') AS pickup_month"
-    )
-    for month in cleared_months:
-        rows = rows.where(f"source_month >= '{month}' OR pickup_month IS DISTINCT FROM DATE '{first_day(month)}'")
+    rows = with_pickup_date(conform(files_of(files, *missing)))
+    pickup_month = F.trunc("pickup_date", "MM")
+    if len(cleared_months) > 1:
+        is_cleared = pickup_month.isin([first_day(month) for month in cleared_months])
+        rows = rows.where(~(is_cleared & (pickup_month > F.to_date("source_month"))).eqNullSafe(True))
     sizes = sum((Counter(manifest.rows_per_day) for manifest in missing.values()), Counter())
-    warehouse.raw_trips.overwrite_partitions(spread_days(rows, sizes, "tpep_pickup_datetime"))
+    issues = ", ".join(f"'{month}', '{manifest.issue}'" for month, manifest in missing.items())
+    folders = {"issue": F.expr(f"decode(source_month, {issues})"), "pickup_month": pickup_month}
+    warehouse.raw_trips.overwrite_partitions(spread_days(rows, sizes, "tpep_pickup_datetime").withColumns(folders))
 
 
 def _is_stored(warehouse: Warehouse, month: str, manifest: Manifest) -> bool:

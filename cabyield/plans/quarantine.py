@@ -12,17 +12,18 @@ from cabyield.sources.trip_files import conform
 from cabyield.sources.warehouse import Warehouse
 
 
-def split_raw(warehouse: Warehouse, raw: DataFrame) -> tuple[int, int]:
-    """Replace both tables and return their sizes, which must add up to that of ``raw``."""
+def split_raw(warehouse: Warehouse, raw: DataFrame | None = None) -> tuple[int, int]:
+    """Replace both tables and return their sizes, which must add up to that of the raw table or of ``raw``."""
+    rows = warehouse.raw_rows() if raw is None else conform(raw)
 
     def write_clean() -> int:
         replace_clean(warehouse, raw)
         return warehouse.clean_trips.read().count()
 
     def write_quarantine() -> int:
-        warehouse.quarantine.overwrite(rejected(conform(raw)))
+        warehouse.quarantine.overwrite(rejected(rows))
         return warehouse.quarantine.read().count()
 
-    clean_rows, rejected_rows, raw_rows = run_together(warehouse.spark, write_clean, write_quarantine, raw.count)
+    clean_rows, rejected_rows, raw_rows = run_together(warehouse.spark, write_clean, write_quarantine, rows.count)
     require([CheckResult("quarantine", "*", "completes_clean_trips", abs(raw_rows - clean_rows - rejected_rows))])
     return clean_rows, rejected_rows

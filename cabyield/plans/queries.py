@@ -20,7 +20,7 @@ from cabyield.plans.repair import repair_clean
 from cabyield.session import checkpoint, run_together
 from cabyield.sources import landing
 from cabyield.sources.extracts import read_first_issues, read_table
-from cabyield.sources.schemas import BIGINT, CLEAN_TRIPS, DATE, RAW_TRIPS, STRING, columns
+from cabyield.sources.schemas import BIGINT, CLEAN_TRIPS, DATE, STRING, columns
 from cabyield.sources.tables import values
 from cabyield.sources.warehouse import Warehouse
 
@@ -70,7 +70,7 @@ def monthly_files_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.scratch(spark)
     loading.replace_files(warehouse, read_first_issues(spark, data_dir))
-    return warehouse.raw_trips.read().selectExpr(*RAW_TRIPS.names)
+    return warehouse.raw_rows()
 
 
 def landing_range_scan(spark: SparkSession, data_dir: str, first: str = "2022-12", last: str = "2023-02") -> DataFrame:

@@ -1,7 +1,8 @@
 """Parquet tables on any Hadoop file system.
 
 Contents change only through Spark's writer and its commit protocol, so a task that is lost and run
-again leaves no extra rows. The file system is used directly only to list.
+again leaves no extra rows. The file system is used directly only to list, and to mark a table's
+folder as this library's own before the first write. An existing folder without that mark is refused.
 """
 
 from __future__ import annotations
@@ -26,6 +27,10 @@ _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _PLAIN_VALUE = re.compile(r"[A-Za-z0-9_-]+")
 
 
+class ForeignFolder(RuntimeError):
+    """A table was to be written where something else already lies."""
+
+
 @dataclass(frozen=True)
 class Table:
     """A folder of Parquet files with a declared schema.
@@ -106,10 +111,23 @@ class Table:
         run_together(self.spark, *(partial(self.overwrite, self.empty(), partition) for partition in partitions))
 
     def _writer(self, rows: DataFrame, partition_by: tuple[str, ...]) -> DataFrameWriter:
+        self._claim_folder()
         if self.cluster_by:
             rows = rows.sortWithinPartitions(*partition_by, *self.cluster_by)
         return rows.write.partitionBy(*partition_by).option(_MARK_SUCCESS, "true")
 
+    def _claim_folder(self) -> None:
+        # The mark lies beside the folder, since an overwrite replaces everything inside it.
+        parent, _, name = self.path.rpartition("/")
+        mark = f"{parent}/_{name}.cabyield"
+        is_taken = self.exists()
+        if self._glob(mark):
+            return
+        if is_taken:
+            raise ForeignFolder(f"{self.path} exists, but cabyield did not make it; choose another location")
+        path, file_system = self._locate(mark)
+        file_system.mkdirs(path)
+
     def _first_file(self, partition: Partition) -> str | None:
         return next((status.getPath().toString() for status in self._data_files(partition)), None)
 
@@ -118,9 +136,13 @@ class Table:
         return self._glob(f"{self.folder(partition + open_levels)}/*.parquet")
 
     def _glob(self, pattern: str) -> Sequence[JavaObject]:
-        """Hadoop's status of each match. PySpark has no call that lists with the session's credentials."""
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path) or ()
+        path, file_system = self._locate(pattern)
+        return file_system.globStatus(path) or ()
+
+    def _locate(self, location: str) -> tuple[JavaObject, JavaObject]:
+        """Hadoop's path and file system. PySpark has no call that lists with the session's credentials."""
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(location)
+        return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
 def values(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:

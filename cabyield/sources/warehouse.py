@@ -68,6 +68,10 @@ class Warehouse:
         schema = columns(schemas.RAW_TRIPS, issue=STRING, pickup_month=DATE, pickup_date=DATE)
         return self.table("raw_trips", schema, "source_month", "issue", "pickup_month", "pickup_date")
 
+    def raw_rows(self) -> DataFrame:
+        """The rows of the raw table as they were published, without the columns that only lay it out."""
+        return self.raw_trips.read().selectExpr(*schemas.RAW_TRIPS.names)
+
     @property
     def clean_trips(self) -> Table:
         """Valid trips, each with the month of the file that it came from."""

@@ -1,4 +1,4 @@
-"""Cleaning files as they land. Spark's file sink logs what each batch wrote, so no row is doubled."""
+"""Cleaning files as they land. Each batch writes folders of its own, so repeating it doubles no row."""
 
 from __future__ import annotations
 
@@ -10,40 +10,39 @@ from cabyield.functions.exact import dollars
 from cabyield.functions.validity import is_rejected
 from cabyield.operators.cleaning import clean, with_pickup_date
 from cabyield.operators.enrichment import measure
-from cabyield.sources.schemas import CLEAN_TRIPS, RAW_TRIPS
+from cabyield.operators.spreading import rows_per_day, spread_days
+from cabyield.session import run_together
+from cabyield.sources.schemas import BIGINT, CLEAN_TRIPS, RAW_TRIPS, columns
 from cabyield.sources.tables import Table
 from cabyield.sources.warehouse import Warehouse
-from cabyield.streaming.runtime import start
-
-PARTS_PER_DAY = 8
+from cabyield.streaming.runtime import start_batches
 
 
 def live_clean_trips(warehouse: Warehouse) -> Table:
-    """The valid trips streamed so far."""
-    return warehouse.table("live/clean_trips", CLEAN_TRIPS, "pickup_date")
+    """The valid trips streamed so far, by pickup date and ordered by pickup location."""
+    schema = columns(CLEAN_TRIPS, batch_id=BIGINT)
+    return warehouse.table("live/clean_trips", schema, "pickup_date", "batch_id", cluster_by=("pu_location_id",))
 
 
 def live_quarantine(warehouse: Warehouse) -> Table:
     """The other rows streamed so far, unchanged."""
-    return warehouse.table("live/quarantine", RAW_TRIPS)
+    return warehouse.table("live/quarantine", columns(RAW_TRIPS, batch_id=BIGINT), "batch_id")
 
 
 def start_cleaning(warehouse: Warehouse, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Append the valid trips of a stream to the live clean table.
+    """Add the valid trips of a stream to the live clean table, and its other rows to the live quarantine."""
+
+    def split(batch: DataFrame, batch_id: int) -> None:
+        def keep() -> None:
+            trips = spread_days(clean(batch), rows_per_day(with_pickup_date(batch)), "pickup_at")
+            live_clean_trips(warehouse).overwrite_partitions(trips.withColumn("batch_id", F.lit(batch_id)))
 
-    A batch cannot be counted ahead of its write. Each day is therefore split a few ways by the task
-    that read it, and rebalancing cuts up any part that is still too large.
-    """
-    table = live_clean_trips(warehouse)
-    parts = clean(raw).withColumn("part", F.spark_partition_id() % PARTS_PER_DAY)
-    writer = parts.hint("rebalance", "pickup_date", "part").drop("part").writeStream.partitionBy(*table.partition_by)
-    return start(writer.format("parquet").option("path", table.path), warehouse, "clean_trips", interval)
+        def quarantine() -> None:
+            live_quarantine(warehouse).overwrite(batch.where(is_rejected()), (str(batch_id),))
 
+        run_together(warehouse.spark, keep, quarantine)
 
-def start_quarantine(warehouse: Warehouse, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Append the rejected rows of a stream to the live quarantine."""
-    writer = raw.where(is_rejected()).writeStream.format("parquet").option("path", live_quarantine(warehouse).path)
-    return start(writer, warehouse, "quarantine", interval)
+    return start_batches(raw, split, warehouse, "clean_trips", interval)
 
 
 def cleaning_summary(warehouse: Warehouse) -> DataFrame:

@@ -12,7 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cabyield.audits.money import ledger_entries
 from cabyield.functions.wall_clock import date_of
-from cabyield.operators.cleaning import clean, pickup_days
+from cabyield.operators.cleaning import clean, is_one_of
+from cabyield.operators.joins import MAX_BROADCAST_ROWS, broadcast_within
+from cabyield.operators.spreading import rows_per_day
 from cabyield.sources.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, TRIP_KEY, columns
 from cabyield.sources.warehouse import Warehouse
 from cabyield.streaming.runtime import BatchLog, start_batches
@@ -70,5 +72,15 @@ def start_refund_alerts(warehouse: Warehouse, raw: DataFrame, interval: str | No
 
 
 def _with_earlier(batch: DataFrame, log: BatchLog, batch_id: int) -> DataFrame:
-    earlier = log.read_days_before(batch_id, pickup_days(batch) if batch_id > 0 else ())
+    """The rows of a batch together with the stored rows that could match them, told apart by ``is_earlier``.
+
+    A few late trips can touch many full days. Of those days, only rows with one of their pickup
+    times go on to the shuffle.
+    """
+    sizes = rows_per_day(batch) if batch_id > 0 else {}
+    grazed = {day: rows for day, rows in sizes.items() if rows * len(sizes) <= MAX_BROADCAST_ROWS}
+    pickup_times = broadcast_within(batch.where(is_one_of(grazed)).select("pickup_at"), sum(grazed.values()))
+    earlier = log.read_days_before(batch_id, sizes.keys() - grazed).unionByName(
+        log.read_days_before(batch_id, grazed).join(pickup_times, "pickup_at", "semi")
+    )
     return earlier.withColumn("is_earlier", F.lit(True)).unionByName(batch.withColumn("is_earlier", F.lit(False)))

@@ -26,8 +26,8 @@ def stream_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     Valid trips go to a live clean table and all other rows to a quarantine, each exactly once.
     Returns the rows, earnings and minutes of both tables for each pickup date.
     """
-    warehouse, raw = Warehouse.scratch(spark), _replay(spark, data_dir)
-    finish(cleaning.start_cleaning(warehouse, raw), cleaning.start_quarantine(warehouse, raw))
+    warehouse = Warehouse.scratch(spark)
+    finish(cleaning.start_cleaning(warehouse, _replay(spark, data_dir)))
     return cleaning.cleaning_summary(warehouse)
 
 

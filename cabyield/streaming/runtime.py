@@ -33,23 +33,20 @@ def file_stream(table: Table, files_per_batch: int | None = None) -> DataFrame:
     return reader.parquet(table.path).drop(*table.partition_by)
 
 
-def start(writer: DataStreamWriter, warehouse: Warehouse, job: str, interval: str | None) -> StreamingQuery:
-    """Start or resume a job. It runs every ``interval``; without one it ends once it has caught up."""
-    triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return triggered.option("checkpointLocation", warehouse.path(f"live/checkpoints/{job}")).start()
-
-
 def start_batches(
     stream: DataFrame, handle: BatchHandler, warehouse: Warehouse, job: str, interval: str | None
 ) -> StreamingQuery:
-    """Start a job that hands each batch of new rows, with its number, to ``handle``."""
-    return start(stream.writeStream.foreachBatch(handle), warehouse, job, interval)
+    """Start or resume a job that hands each batch of new rows, with its number, to ``handle``.
+
+    It runs every ``interval``; without one it ends once it has caught up.
+    """
+    return _start(stream.writeStream.foreachBatch(handle), warehouse, job, interval)
 
 
 def start_running_totals(
     totals: DataFrame, publish: BatchHandler, warehouse: Warehouse, job: str, interval: str | None
 ) -> StreamingQuery:
-    """Start a job that hands all groups of a small streaming aggregate to ``publish`` after each batch.
+    """Like :func:`start_batches`, but ``publish`` gets all groups of a small streaming aggregate each time.
 
     Spark gives the state one store for each shuffle partition, for good, and commits all of them in
     every batch. A few thousand groups need no more than one for each core.
@@ -57,7 +54,7 @@ def start_running_totals(
     spark = totals.sparkSession
     stores = min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), core_count(spark))
     with changed_settings(spark, {_SHUFFLE_PARTITIONS: str(stores)}):
-        return start(totals.writeStream.outputMode("complete").foreachBatch(publish), warehouse, job, interval)
+        return _start(totals.writeStream.outputMode("complete").foreachBatch(publish), warehouse, job, interval)
 
 
 def finish(*jobs: StreamingQuery) -> None:
@@ -113,3 +110,8 @@ class BatchLog:
     def _table(self) -> Table:
         schema = columns(self.schema, month=DATE, batch_id=BIGINT)
         return self.warehouse.table(f"live/{self.name}", schema, "month", "batch_id", cluster_by=("pickup_date",))
+
+
+def _start(writer: DataStreamWriter, warehouse: Warehouse, job: str, interval: str | None) -> StreamingQuery:
+    triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    return triggered.option("checkpointLocation", warehouse.path(f"live/checkpoints/{job}")).start()

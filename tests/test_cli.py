@@ -8,7 +8,7 @@ import pytest
 
 from cabyield import catalog
 from cabyield.cli import main
-from cabyield.plans import building, loading
+from cabyield.plans import building, corrections, loading
 from cabyield.sources.extracts import read_table
 from cabyield.sources.warehouse import Warehouse
 from cabyield.streaming.totals import live_zone_hours
@@ -78,6 +78,35 @@ def test_a_resumable_backfill_ends_with_the_marts(warehouse, published):
     assert mart_trips(warehouse) == [("Market", 54)]
 
 
+def test_a_reissue_can_be_previewed_and_merged_and_rejects_are_kept(warehouse, published, capsys):
+    write_parquet(published / "trips_2023-01.parquet", [*FILES["2023-01"], trip(payment_type=0)])
+    assert main(["load-zones"]) == main(["ingest", "--month", "2023-01"]) == main(["quarantine"]) == 0
+    assert rows(warehouse.quarantine.read(), "failed_rules") == [(["payment"],)]
+
+    write_parquet(published / "trips_2023-01.parquet", [trip(total_amount=9.0)])
+    for aspect, shown in {"rows": "|51 ", "days": "missing", "mart": "leaves"}.items():
+        assert main(["preview", aspect, "--month", "2023-01"]) == 0 and shown in capsys.readouterr().out
+    assert main(["merge", "--month", "2023-01"]) == 0
+    assert rows(corrections.merge_outcome(warehouse), "action", "total_amount") == [("kept", 12.0), ("updated", 9.0)]
+
+
+@pytest.mark.parametrize(
+    ("name", "column"),
+    [("duration", "predicted_min"), ("tips", "predicted_tip"), ("card_payment", "card_probability")],
+)
+def test_a_model_predicts_once_it_is_trained(odd_warehouse, monkeypatch, capsys, name, column):
+    monkeypatch.setenv("CABYIELD_WAREHOUSE", odd_warehouse.root)
+    predict = ["predict", name, "--month", "2023-03"]
+    assert (main(predict), main(["train", name, "--before", "2023-03"]), main(predict)) == (1, 0, 0)
+    assert column in capsys.readouterr().out
+
+
+def test_a_forecast_starts_on_the_given_day(odd_warehouse, capsys):
+    assert main(["forecast", "2023-01-09", "--warehouse", odd_warehouse.root, "--rows", "2000"]) == 0
+    printed = capsys.readouterr().out
+    assert "2023-01-09 00:00" in printed and "2023-01-15 23:00" in printed and "2023-01-16" not in printed
+
+
 def test_a_stream_picks_up_each_landed_file_once(warehouse, published):
     assert main(["load-zones"]) == 0
     for month in ("2023-01", "2023-02", "2023-02"):

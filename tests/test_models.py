@@ -18,7 +18,7 @@ from cabyield.models.place_and_hour import place_and_hour_effects
 from cabyield.models.tariff import fit_tariff
 from cabyield.operators.extract_inputs import measured_trips, trips_and_zones
 from cabyield.sql_twins import with_shared_views
-from tests.builders import measured, trip
+from tests.builders import measured, trip, zone_rows
 from tests.comparing import assert_matches_sql, assert_same_rows, rows, select
 
 TRAINING = "source_month < '2023-03'"
@@ -59,6 +59,16 @@ def test_fares_are_predicted_better_than_by_the_mean(spark, city_extract):
     assert error <= 0.8 * ((result.actual_avg_total - naive).abs() @ result.trip_count)
 
 
+def test_a_fare_is_predicted_for_unseen_places_and_times_too(spark, warehouse):
+    history = [trip(pulocationid=132, total_amount=70.0), trip(total_amount=10.0), trip(pulocationid=None)] * 98
+    offers = [trip("2023-02-05 03:00", pulocationid=place, total_amount=1.0) for place in (10, 132, 999, None)]
+    trip_models.train_pickup_value(warehouse, measured(spark, history))
+
+    result = trip_models.predict_pickup_value(warehouse, measured(spark, offers), price_month="2023-01")
+
+    assert rows(result, "pu_location_id", "round(predicted_total, 6)") == [(10, 10.6), (132, 69.4), (999, 40.0)]
+
+
 def test_card_tips_are_predicted_better_than_by_the_median(spark, extract):
     trips = f"""SELECT pickup_at, pu_location_id, do_location_id, payment_type, fare_amount, tip_amount FROM valid
                 WHERE {HELD_OUT} AND (payment_type = 2 OR payment_type = 1 AND tip_cents >= 0)"""
@@ -139,6 +149,12 @@ def test_the_forecast_does_not_peek(spark, odd_extract):
     assert_same_rows(informed, blind)
 
 
+def test_the_forecast_expects_no_return_of_a_single_burst(spark):
+    steady = [trip(f"2023-01-{day:02} 08:00") for day in range(1, 29)] * 4
+    week = forecast_week(measured(spark, steady + [trip()] * 5000), zone_rows(spark), date(2023, 1, 29))
+    assert week.agg(F.sum("forecast_pickups")).first()[0] == pytest.approx(7 * 4, rel=0.15)
+
+
 def test_place_and_hour_effects_equal_iterative_scaling(spark, extract):
     trips = select("SELECT * FROM valid WHERE pu_location_id IS NOT NULL AND cents > 0", extract)
     cents, seconds = (trips.pivot_table(name, "pu_location_id", "pickup_hour", "sum", 0) for name in ("cents", "secs"))

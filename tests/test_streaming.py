@@ -18,26 +18,26 @@ from tests.builders import file_of, odd_tables, trip, write_parquet, zone_rows
 from tests.comparing import assert_matches_sql, rows, select
 from tests.storage import crashes_before_write, data_files
 
-# For each twin: the jobs to run, and how to read what they stored.
+# For each twin: the job to run, and how to read what it stored.
 JOBS = {
-    "stream_clean_trips": ([cleaning.start_cleaning, cleaning.start_quarantine], cleaning.cleaning_summary),
+    "stream_clean_trips": (cleaning.start_cleaning, cleaning.cleaning_summary),
     "stream_zone_hour_earnings": (
-        [totals.start_zone_hours],
+        totals.start_zone_hours,
         lambda warehouse: totals.live_zone_hours(warehouse).read().drop("avg_fare_per_trip", "avg_distance_miles"),
     ),
     "stream_dedup_trips": (
-        [matching.start_deduplication],
+        matching.start_deduplication,
         lambda warehouse: matching.unique_reports(warehouse).read().drop("pickup_date"),
     ),
     "stream_refund_alerts": (
-        [matching.start_refund_alerts],
+        matching.start_refund_alerts,
         lambda warehouse: matching.refund_alerts(warehouse).read().drop("pickup_date"),
     ),
     "stream_sliding_demand": (
-        [demand.start_sliding_demand],
+        demand.start_sliding_demand,
         lambda warehouse: demand.live_windows(warehouse).read().drop("month"),
     ),
-    "stream_zone_busy_spells": ([spells.start_busy_spells], spells.live_spells),
+    "stream_zone_busy_spells": (spells.start_busy_spells, spells.live_spells),
 }
 
 
@@ -51,10 +51,10 @@ class Feed:
     def deliver(self, trips):
         write_parquet(Path(self.table.path, f"{self.table.file_count()}.parquet"), trips)
 
-    def run(self, *jobs, after=None):
+    def run(self, start, after=None):
         if after is not None:
             self.deliver(after)
-        finish(*(start(self.warehouse, file_stream(self.table, 1)) for start in jobs))
+        finish(start(self.warehouse, file_stream(self.table, 1)))
 
 
 @pytest.fixture
@@ -73,15 +73,15 @@ def forget_last_commits(warehouse):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_shuffled_rows_a_restart_and_a_repeated_batch_change_nothing(spark, warehouse, feed, odd_extract, name):
-    jobs, read_result = JOBS[name]
+    job, read_result = JOBS[name]
     trips = odd_tables()["trips"]
     random.Random(3).shuffle(trips)
     warehouse.zones.overwrite(zone_rows(spark))
 
     feed.deliver(trips[:900])
-    feed.run(*jobs, after=trips[900:2500])
+    feed.run(job, after=trips[900:2500])
     forget_last_commits(warehouse)
-    feed.run(*jobs, after=trips[2500:])
+    feed.run(job, after=trips[2500:])
 
     assert_matches_sql(read_result(warehouse), sql_twin("streaming", name), odd_extract)
 
@@ -127,6 +127,13 @@ def test_an_alert_waits_for_its_second_row_and_survives_a_crash(warehouse, feed)
     assert rows(alerts.read(), "amount") == [(12.0,)]
 
 
+def test_a_repeat_is_suppressed_on_crowded_and_on_quiet_days(warehouse, feed, monkeypatch):
+    monkeypatch.setattr(matching, "MAX_BROADCAST_ROWS", 10)
+    feed.deliver([trip("2023-01-10"), trip("2023-01-11")])
+    feed.run(matching.start_deduplication, after=[trip("2023-01-10")] * 20 + [trip("2023-01-11"), trip("2023-01-12")])
+    assert rows(matching.unique_reports(warehouse).read(), "day(pickup_at)") == [(10,), (11,), (12,)]
+
+
 def test_a_late_trip_joins_spells_across_months_and_leaves_other_months_alone(warehouse, feed):
     def pickups(day, *times):
         return [trip(f"{day} {time}") for time in times]

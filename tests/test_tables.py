@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import date, datetime, timedelta
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -16,8 +17,8 @@ from cabyield.operators import spreading
 from cabyield.operators.cleaning import with_pickup_date
 from cabyield.plans import building, loading
 from cabyield.sources.schemas import BIGINT, STRING, columns
-from cabyield.sources.tables import values
-from tests.builders import odd_file, raw_rows, trip
+from cabyield.sources.tables import ForeignFolder, values
+from tests.builders import odd_file, raw_rows, trip, zone_rows
 from tests.comparing import assert_same_rows, rows
 from tests.storage import data_files
 
@@ -58,6 +59,19 @@ def test_a_write_cannot_be_aimed_outside_one_partition(warehouse, partition):
         table.overwrite(table.empty(), partition)
 
 
+def test_a_folder_that_someone_else_made_is_never_written(spark, warehouse):
+    theirs = Path(warehouse.zones.path, "notes.txt")
+    theirs.parent.mkdir(parents=True)
+    theirs.write_text("not a table")
+
+    for write in (warehouse.zones.truncate, lambda: warehouse.zones.overwrite(zone_rows(spark))):
+        with pytest.raises(ForeignFolder):
+            write()
+    warehouse.store("beside_it", zone_rows(spark))
+
+    assert list(theirs.parent.iterdir()) == [theirs]
+
+
 def test_a_file_with_a_malformed_month_replaces_nothing(spark, warehouse):
     loading.replace_files(warehouse, raw_rows(spark, [trip()]))
     stored = data_files(warehouse.root)
