@@ -56,6 +56,7 @@ def sketch_coverage(warehouse: Warehouse, trips: DataFrame) -> None:
 
 def coverage_growth(warehouse: Warehouse) -> DataFrame:
     """Distinct combinations in each file and in all files up to it, from the stored sketches alone."""
+    # One row for each file is all that this window sees.
     so_far = F.theta_union_agg("sketch", SKETCH_LOG_SIZE).over(Window.orderBy("source_month"))
     sketches = coverage_sketches(warehouse).read()
     return sketches.select(

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from zlib import crc32
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabyield.functions.names import quoted
+
 
 def fingerprints(rows: DataFrame, *keys: str) -> DataFrame:
     """Each group's ``row_count`` and two checksums of its rows, which ignore the order of the rows.
 
     ``parity`` keeps all 64 bits of the row hashes, but a row that occurs twice drops out of it.
     ``weight`` counts every copy, in few enough bits that the sum over trillions of rows still fits.
+    A column without any value changes nothing, so fingerprints outlive additions to a schema.
     """
     # Spark's hash skips nulls, so it would not notice a value that moves into a neighbouring column.
-    nulls = (f"IF(`{name}` IS NULL, {position}, NULL)" for position, name in enumerate(rows.columns))
-    hashed = rows.selectExpr(*keys, f"xxhash64(*, {', '.join(nulls)}) AS hash")
+    filled = " + ".join(f"IF({quoted(name)} IS NULL, 0, {crc32(name.encode())}L)" for name in rows.columns)
+    hashed = rows.selectExpr(*keys, f"xxhash64(*, {filled}) AS hash")
     return hashed.groupBy(*keys).agg(
         F.expr("count(*) AS row_count"),
         F.expr("bit_xor(hash) AS parity"),

@@ -23,7 +23,8 @@ from cabyield.sources.tables import values
 # The rows of each pickup day, where None stands for an unknown day.
 DaySizes = Mapping[date | None, int]
 
-# About 100 MB of Parquet.
+# From a few MB to about 100 MB of Parquet. In between, there are as many tasks as cores.
+MIN_ROWS_PER_TASK = 100_000
 MAX_ROWS_PER_TASK = 4_000_000
 
 # Creating a file takes about as long as writing this many rows.
@@ -45,7 +46,8 @@ def spread_days(rows: DataFrame, sizes: DaySizes, pickup_time: str) -> DataFrame
     """
     costs = {day: sizes[day] + _FILE_COST_IN_ROWS for day in sorted(sizes, key=str)}
     total = sum(costs.values())
-    tasks = max(core_count(rows.sparkSession), ceil(total / MAX_ROWS_PER_TASK))
+    usable_cores = min(core_count(rows.sparkSession), 1 + total // MIN_ROWS_PER_TASK)
+    tasks = max(usable_cores, ceil(total / MAX_ROWS_PER_TASK))
     places = [
         (day, start * tasks // total, ceil(cost * tasks / total))
         for (day, cost), start in zip(costs.items(), accumulate(costs.values(), initial=0))

@@ -37,6 +37,7 @@ def zone_versions(editions: DataFrame) -> DataFrame:
 
     ``valid_to`` is exclusive, and null while the version is in force.
     """
+    # One row for each edition is all that this window sees.
     by_date = Window.orderBy("published_on")
     calendar = (
         editions.select("published_on")

@@ -51,6 +51,7 @@ def read_landed(warehouse: Warehouse, months: Sequence[str], like: DataFrame | N
 
 def landing_inventory(warehouse: Warehouse, months: Sequence[str]) -> DataFrame:
     """Rows, pickup span and running row count of each landed month in ``months``."""
+    # One row for each month is all that this window sees.
     earlier_folders = Window.orderBy("year", "month")
     return (
         warehouse.landed_trips.read_partitions(map(_folder, months))

@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cabyield.functions.names import quoted
 from cabyield.session import run_together
 
 # The values of a table's first partition columns, as they are spelled in folder names.
 Partition = tuple[str, ...]
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_GLOB_CHARACTER = re.compile(r"[*?\[\]{}]")
 _PLAIN_VALUE = re.compile(r"[A-Za-z0-9_-]+")
 
 
@@ -46,6 +48,10 @@ class Table:
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
 
+    def __post_init__(self) -> None:
+        if _GLOB_CHARACTER.search(self.path):
+            raise ValueError(f"Spark would take the folder {self.path} for a pattern")
+
     def exists(self) -> bool:
         """Whether the table was ever written. A storage failure is raised, not taken for absence."""
         return bool(self._glob(self.path))
@@ -81,7 +87,7 @@ class Table:
         if not folders:
             return self.empty()
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).selectExpr(*(f"`{name}`" for name in self.schema.names))
+        return reader.parquet(*folders).selectExpr(*map(quoted, self.schema.names))
 
     def append_values(self, rows: Sequence[tuple]) -> None:
         """Add a few rows of bookkeeping. They make up one file, so all of them appear or none."""

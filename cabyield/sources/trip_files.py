@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabyield.functions.months import require_well_formed
+from cabyield.functions.names import quoted
+from cabyield.session import run_together
 from cabyield.sources.schemas import RAW_TRIPS
 
 
@@ -19,11 +21,9 @@ def read_months(spark: SparkSession, path_template: str, months: Sequence[str])
     """
     if "{month}" not in path_template and len(months) > 1:
         raise ValueError("a path for several months must contain {month}")
-    files = (
-        spark.read.parquet(path_template.replace("{month}", month)).withColumn("source_month", F.lit(month))
-        for month in months
-    )
-    return union_layouts(*files)
+    paths = (path_template.replace("{month}", month) for month in months)
+    files = run_together(spark, *(partial(spark.read.parquet, path) for path in paths))
+    return union_layouts(*(file.withColumn("source_month", F.lit(month)) for file, month in zip(files, months)))
 
 
 def conform(files: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def conform(files: DataFrame) -> DataFrame:
 
     Names match in any case, a missing column is null, and an unknown column is kept at the end.
     """
-    unclaimed = {name.lower(): "`{}`".format(name.replace("`", "``")) for name in files.columns}
+    unclaimed = {name.lower(): quoted(name) for name in files.columns}
     declared = [
         f"CAST({unclaimed.pop(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS {field.name}"
         for field in RAW_TRIPS

@@ -18,6 +18,7 @@ from cabyield.sources.warehouse import Warehouse
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+_MIN_STATE_STORES = 8
 _POLL_SECONDS = 5
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -52,7 +53,7 @@ def start_running_totals(
     every batch. A few thousand groups need no more than one for each core.
     """
     spark = totals.sparkSession
-    stores = min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), core_count(spark))
+    stores = min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), max(core_count(spark), _MIN_STATE_STORES))
     with changed_settings(spark, {_SHUFFLE_PARTITIONS: str(stores)}):
         return _start(totals.writeStream.outputMode("complete").foreachBatch(publish), warehouse, job, interval)
 

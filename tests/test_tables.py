@@ -125,6 +125,17 @@ def test_a_fingerprint_ignores_order_but_not_copies_or_the_place_of_a_null(spark
     assert prints["plain"] == prints["reordered"] and len(set(prints.values())) == 3
 
 
+def test_a_fingerprint_outlives_a_new_column_without_values(spark):
+    numbers = spark.range(9)
+    widened = numbers.selectExpr("double(NULL) AS `odd ``name`", "id")
+    assert fingerprints(widened).first() == fingerprints(numbers).first()
+
+
+def test_a_folder_name_that_reads_as_a_pattern_is_refused(warehouse):
+    with pytest.raises(ValueError, match="pattern"):
+        warehouse.table("numbers[1]", NUMBERS)
+
+
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = (session.scratch_folder(spark, "test") for _ in range(2))
     assert first != second and first.startswith(spark.conf.get(session.CHECKPOINT_SETTING))
