@@ -1,7 +1,8 @@
 """Keeping the stored marts current at a cost that follows the change, not the history.
 
 Totals are stored for each file and pickup month. A new or corrected file replaces its own totals,
-changed days replace those of their months, and the marts are then added up from the totals.
+a supplement gets totals of its own beside them, and changed days replace those of their months. The
+marts are then added up from the totals.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ from cabyield.sources.warehouse import Warehouse
 
 TESTED_MART = "earnings_by_zone_hour"
 
-_LEVELS = ("source_month", "pickup_month")
+_LEVELS = ("source_month", "pickup_month", "delivery")
+_WHOLE_FILE = "file"
 
 
 def mart_checks() -> list[Check]:
@@ -43,7 +45,7 @@ def require_sound_mart(zone_hours: DataFrame) -> list[CheckResult]:
 
 def totals_table(warehouse: Warehouse) -> Table:
     """The stored totals. Their number depends on zones and months, not on the number of trips."""
-    schema = columns(GRAIN, **dict.fromkeys(TOTALS, BIGINT), source_month=STRING, pickup_month=DATE)
+    schema = columns(GRAIN, **dict.fromkeys(TOTALS, BIGINT), source_month=STRING, pickup_month=DATE, delivery=STRING)
     return warehouse.table("mart_totals", schema, *_LEVELS)
 
 
@@ -61,14 +63,14 @@ def replace_all_totals(warehouse: Warehouse, clean_trips: DataFrame) -> None:
 def replace_month_totals(warehouse: Warehouse, clean_trips: DataFrame, months: Collection[str]) -> None:
     """Total some pickup months again; ``clean_trips`` holds all of their trips."""
     table = totals_table(warehouse)
-    outdated = [part for month in months for part in table.partitions("*", str(first_day(month)))]
+    outdated = [part for month in months for part in table.partitions("*", str(first_day(month)), "*")]
     table.overwrite_partitions(_stored_totals(clean_trips), covering=outdated)
 
 
 def replace_file_totals(warehouse: Warehouse, files: DataFrame) -> None:
     """Put the totals of new or re-issued files in place of earlier ones, reading no other trip."""
     table = totals_table(warehouse)
-    outdated = [part for month in months_in(files) for part in table.partitions(month, "*")]
+    outdated = [part for month in months_in(files) for part in table.partitions(month, "*", "*")]
     table.overwrite_partitions(_stored_totals(clean(conform(files), keep=["source_month"])), covering=outdated)
 
 
@@ -95,7 +97,15 @@ def refresh_marts(warehouse: Warehouse, files: DataFrame) -> list[CheckResult]:
     return publish_marts(warehouse)
 
 
-def _stored_totals(clean_trips: DataFrame) -> DataFrame:
+def supplement_marts(warehouse: Warehouse, rows: DataFrame, name: str) -> list[CheckResult]:
+    """Add raw rows to what the marts already count. Adding them again under the same name changes nothing."""
+    table, delivery = totals_table(warehouse), f"supplement-{name}"
+    earlier = [part for part in table.partitions("*", "*", "*") if part[-1] == delivery]
+    table.overwrite_partitions(_stored_totals(clean(conform(rows), keep=["source_month"]), delivery), covering=earlier)
+    return publish_marts(warehouse)
+
+
+def _stored_totals(clean_trips: DataFrame, delivery: str = _WHOLE_FILE) -> DataFrame:
     pickup_month = F.expr("trunc(pickup_date, 'MM') AS pickup_month")
     totals = total_by(measure(clean_trips), "source_month", pickup_month, *GRAIN.names)
-    return totals.repartition(core_count(clean_trips.sparkSession), *_LEVELS)
+    return totals.withColumn("delivery", F.lit(delivery)).repartition(core_count(clean_trips.sparkSession), *_LEVELS)

@@ -124,8 +124,8 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(publishing.replace_all_totals, warehouse, history),
     )
     publishing.publish_marts(warehouse)
-    for change in ("trip_reissues", "trips_new_layout"):
-        publishing.refresh_marts(warehouse, read_table(spark, data_dir, change))
+    publishing.refresh_marts(warehouse, read_table(spark, data_dir, "trip_reissues"))
+    publishing.supplement_marts(warehouse, read_table(spark, data_dir, "trips_new_layout"), "new_layout")
     return warehouse.mart("earnings_by_zone_hour").drop("avg_fare_per_trip", "avg_distance_miles")
 
 

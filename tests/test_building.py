@@ -8,6 +8,7 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 
+from cabyield.marts import publishing
 from cabyield.marts.definitions import all_marts
 from cabyield.marts.totals import GRAIN, total_by
 from cabyield.operators.cleaning import clean
@@ -95,6 +96,15 @@ def test_a_reissue_can_be_stopped_before_any_write(spark, january):
     assert_built_from(january, JANUARY_AGAIN)
 
 
+def test_a_supplement_counts_once_on_top_of_its_file_until_that_is_reissued(spark, january):
+    for _ in range(2):
+        publishing.supplement_marts(january, raw_rows(spark, [trip()] * 5), "second_vendor")
+    assert rows(january.mart("airport_runs"), "trip_count") == [(len(JANUARY) + 5,)]
+
+    publishing.refresh_marts(january, raw_rows(spark, JANUARY_AGAIN))
+    assert rows(january.mart("airport_runs"), "trip_count") == [(20,)]
+
+
 def test_a_full_build_keeps_nothing_of_an_earlier_one(spark, january):
     raw = data_files(january.raw_trips.path)
     building.full_build(january, raw_rows(spark, FEBRUARY))
