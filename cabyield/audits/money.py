@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabyield.functions.exact import hundredths
+from cabyield.functions.fingerprints import row_identity
 from cabyield.functions.validity import is_valid
 from cabyield.operators.cleaning import with_clean_names
 from cabyield.operators.joins import broadcast_if_few
@@ -32,7 +33,8 @@ CHARGES = (
 def duplicate_trips(raw: DataFrame) -> DataFrame:
     """Valid trips that were reported more than once, with the earnings that the extra rows add."""
     valid = with_clean_names(raw.where(is_valid())).drop("source_month")
-    versions = valid.groupBy(*valid.columns).count().withColumn("cents", hundredths("total_amount"))
+    details = [name for name in valid.columns if name not in TRIP_KEY.names]
+    versions = valid.groupBy(*TRIP_KEY.names, hundredths("total_amount").alias("cents"), *row_identity(details)).count()
     trips = versions.groupBy(*TRIP_KEY.names).agg(
         F.expr("sum(count) AS copies"),
         F.expr("count(*) AS versions"),

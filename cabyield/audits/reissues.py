@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabyield.functions.exact import rounded_hourly_rate
+from cabyield.functions.fingerprints import row_identity
 from cabyield.functions.validity import is_valid
 from cabyield.marts.definitions import MIN_TRIPS
 from cabyield.marts.totals import ZONE_HOUR
@@ -19,11 +20,10 @@ _FILE = ["source_month", "reissued"]
 def reissue_diff(first_issues: DataFrame, reissues: DataFrame) -> DataFrame:
     """For each re-issued file and day: the rows that stayed, went and came, counting repeats."""
     both = _both_issues(files_of(first_issues, *months_in(reissues)), reissues)
-    copies = both.groupBy(*both.drop("reissued").columns).agg(
-        F.expr("count_if(NOT reissued) AS before"), F.expr("count_if(reissued) AS after")
-    )
     return (
-        with_pickup_date(copies)
+        with_pickup_date(both)
+        .groupBy("source_month", "pickup_date", *row_identity([name for name in both.columns if name not in _FILE]))
+        .agg(F.expr("count_if(NOT reissued) AS before"), F.expr("count_if(reissued) AS after"))
         .groupBy("source_month", "pickup_date")
         .agg(
             F.expr("sum(least(before, after)) AS unchanged_rows"),

@@ -1,25 +1,39 @@
-"""Telling whether two sets of rows are equal without bringing them together."""
+"""Comparing rows, and whole sets of rows, by their hashes instead of shuffling all their columns.
+
+Null equals null and NaN equals NaN. A column without a value changes nothing, so hashes outlive
+additions to a schema.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from zlib import crc32
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabyield.functions.names import quoted
 
 
+def row_hash(names: Sequence[str], seed: int = 0) -> Column:
+    """A 64-bit hash of the named columns."""
+    # Spark's hash skips nulls, so it would not notice a value that moves into a neighbouring column.
+    filled = " + ".join(f"IF({quoted(name)} IS NULL, 0, {crc32(name.encode())}L)" for name in names)
+    return F.expr(f"xxhash64({seed}, {', '.join(map(quoted, names))}, {filled})")
+
+
+def row_identity(names: Sequence[str]) -> list[Column]:
+    """Two hashes to group by in place of the named columns. With 128 bits, trillions of rows do not collide."""
+    return [row_hash(names, seed).alias(f"identity_{seed}") for seed in range(2)]
+
+
 def fingerprints(rows: DataFrame, *keys: str) -> DataFrame:
     """Each group's ``row_count`` and two checksums of its rows, which ignore the order of the rows.
 
     ``parity`` keeps all 64 bits of the row hashes, but a row that occurs twice drops out of it.
     ``weight`` counts every copy, in few enough bits that the sum over trillions of rows still fits.
-    A column without any value changes nothing, so fingerprints outlive additions to a schema.
     """
-    # Spark's hash skips nulls, so it would not notice a value that moves into a neighbouring column.
-    filled = " + ".join(f"IF({quoted(name)} IS NULL, 0, {crc32(name.encode())}L)" for name in rows.columns)
-    hashed = rows.selectExpr(*keys, f"xxhash64(*, {filled}) AS hash")
+    hashed = rows.select(*keys, row_hash(rows.columns).alias("hash"))
     return hashed.groupBy(*keys).agg(
         F.expr("count(*) AS row_count"),
         F.expr("bit_xor(hash) AS parity"),

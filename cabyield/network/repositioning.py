@@ -17,9 +17,10 @@ from cabyield.functions.exact import sums
 from cabyield.functions.months import falls_in_month
 from cabyield.functions.wall_clock import HOURS_PER_DAY, hour_of
 from cabyield.network.travel_times import observed_legs
-from cabyield.operators.enrichment import trip_ends
+from cabyield.operators.enrichment import earnings_by
 from cabyield.operators.joins import broadcast_if_small, broadcast_within
 from cabyield.session import checkpoint, run_together
+from cabyield.sources.schemas import ROUTE
 
 SHIFT_HOURS = 8
 EMPTY_DOLLARS_PER_MINUTE = 0.15
@@ -36,13 +37,16 @@ def repositioning_plan(
     """For every zone, hour of the day and number of hours left: the best move and what it is worth."""
     # Strays would add nearly empty days to the calendar and so make every zone look quieter.
     trips = trips.where(falls_in_month("pickup_date", "source_month"))
-    zone_count, markets, destinations, drives = run_together(
+    zone_count, days, flows, drives = run_together(
         trips.sparkSession,
         zones.count,
-        lambda: checkpoint(_markets(trips, zones)),
-        lambda: checkpoint(_destinations(trips)),
+        trips.select("pickup_date").distinct().count,
+        lambda: checkpoint(earnings_by(trips, *ROUTE, "pickup_hour", hour_of("dropoff_at").alias("dropoff_hour"))),
         lambda: checkpoint(_drives(trips, zones)),
     )
+    markets, destinations = run_together(
+        trips.sparkSession, lambda: checkpoint(_markets(flows, zones, days)), lambda: checkpoint(_destinations(flows))
+    )
     cells = zone_count * HOURS_PER_DAY
     plans = []
     later = markets.selectExpr(*_CELL, "0D AS later_value")
@@ -75,17 +79,17 @@ def repositioning_plan(
     )
 
 
-def _markets(trips: DataFrame, zones: DataFrame) -> DataFrame:
+def _markets(flows: DataFrame, zones: DataFrame, days: int) -> DataFrame:
     """The mean ``fare`` and the ``fares_per_hour`` that one cab gets in every zone and hour."""
-    days = trips.select("pickup_date").distinct().count()
+    ends = "stack(2, true, pu_location_id, pickup_hour, false, do_location_id, dropoff_hour)"
     traffic = (
-        trip_ends(trips, "total_cents", "seconds")
-        .groupBy("location_id", hour_of("at").alias("hour_of_day"))
+        flows.selectExpr("*", f"{ends} AS (is_pickup, location_id, hour_of_day)")
+        .groupBy(*_CELL)
         .agg(
-            F.expr("nullif(count_if(is_pickup), 0) AS pickups"),
-            F.expr("count_if(NOT is_pickup) AS dropoffs"),
-            F.expr("avg(IF(is_pickup, total_cents, NULL)) / 100 AS fare"),
-            F.expr("avg(IF(is_pickup, seconds, NULL)) / 3600 AS ride_hours"),
+            F.expr("sum(IF(is_pickup, trip_count, NULL)) AS pickups"),
+            F.expr("sum(IF(is_pickup, 0, trip_count)) AS dropoffs"),
+            F.expr("sum(IF(is_pickup, total_cents, NULL)) / 100 / pickups AS fare"),
+            F.expr("sum(IF(is_pickup, seconds, NULL)) / 3600 / pickups AS ride_hours"),
         )
     )
     wait_hours = f"{days} / pickups * greatest(1, dropoffs / pickups)"
@@ -94,9 +98,10 @@ def _markets(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return grid.join(rates, _CELL, "left").fillna(0.0, ["fare", "fares_per_hour"])
 
 
-def _destinations(trips: DataFrame) -> DataFrame:
-    ends = trips.selectExpr("pu_location_id", "do_location_id AS location_id", "pickup_hour AS hour_of_day")
-    return ends.groupBy("pu_location_id", *_CELL).agg(F.expr("count(*) AS trips"))
+def _destinations(flows: DataFrame) -> DataFrame:
+    """The trips from each pickup location to each ``location_id``, by the hour in which they start."""
+    ends = flows.withColumnsRenamed({"do_location_id": "location_id", "pickup_hour": "hour_of_day"})
+    return ends.groupBy("pu_location_id", *_CELL).agg(F.expr("sum(trip_count) AS trips"))
 
 
 def _drives(trips: DataFrame, zones: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabyield.functions.months import PUBLICATION_LAG_MONTHS, is_month, month_label
@@ -12,24 +12,16 @@ def plan_runs(runs: DataFrame, files: DataFrame) -> DataFrame:
     """Each run's target month, whether it can be loaded, its size and whether it was loaded before."""
     run_date = "CAST(run_at AS DATE)"
     due = month_label(f"add_months({run_date}, -{PUBLICATION_LAG_MONTHS})")
-    targets = runs.withColumn("target_month", F.coalesce(F.expr("nullif(month_override, '')"), due))
-    sizes = files.groupBy(F.expr("source_month AS target_month")).agg(F.expr("count(*) AS rows"))
-    status = (
-        F.when(~is_month("target_month"), "invalid")
-        .when(F.col("target_month") > month_label(run_date), "future")
-        .when(F.col("rows").isNull(), "no_file")
-        .otherwise("ok")
+    refusal = F.when(~is_month("target_month"), "invalid").when(F.col("target_month") > month_label(run_date), "future")
+    targets = runs.withColumn("target_month", F.coalesce(F.expr("nullif(month_override, '')"), due)).withColumns(
+        {"refusal": refusal, "turn": F.struct("run_at", "run_id")}
     )
-    turn = F.row_number().over(Window.partitionBy("target_month", "status").orderBy("run_at", "run_id"))
-    return (
-        targets.join(sizes, "target_month", "left")
-        .withColumn("status", status)
-        .withColumn("turn", turn)
-        .selectExpr(
-            "run_id",
-            "target_month",
-            "status",
-            "IF(status = 'ok', rows, NULL) AS file_rows",
-            "status = 'ok' AND turn > 1 AS is_reload",
-        )
+    first_turns = targets.where("refusal IS NULL").groupBy("target_month").agg(F.expr("min(turn) AS first_turn"))
+    sizes = files.groupBy(F.expr("source_month AS target_month")).agg(F.expr("count(*) AS rows"))
+    return targets.join(sizes.join(first_turns, "target_month"), "target_month", "left").selectExpr(
+        "run_id",
+        "target_month",
+        "coalesce(refusal, IF(rows IS NULL, 'no_file', 'ok')) AS status",
+        "IF(status = 'ok', rows, NULL) AS file_rows",
+        "status = 'ok' AND turn > first_turn AS is_reload",
     )

@@ -19,7 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every column operation doubles the time to build a plan.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column operation slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Percentile sketches are kept for a few hundred groups. Beyond this many, Spark sorts their input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
@@ -39,7 +40,7 @@ def local_settings(cores: int) -> dict[str, str]:
         # Opening and listing local files is cheap, so small files are split and no job is spent on listing.
         "spark.sql.files.openCostInBytes": "1m",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
-        # Every stream clones the session, and an isolated clone compiles all generated code anew.
+        # Let streams, which clone the session, and repeated jobs share their generated code.
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
     }

@@ -7,9 +7,11 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from cabyield.functions.months import require_well_formed
 from cabyield.functions.names import quoted
+from cabyield.functions.wall_clock import from_micros
 from cabyield.session import run_together
 from cabyield.sources.schemas import RAW_TRIPS
 
@@ -29,8 +31,11 @@ def read_months(spark: SparkSession, path_template: str, months: Sequence[str])
 def conform(files: DataFrame) -> DataFrame:
     """Give files of any layout the raw table's names, types and order.
 
-    Names match in any case, a missing column is null, and an unknown column is kept at the end.
+    Names match in any case, a missing column is null, and an unknown column is kept at the end. Times
+    that a file marks as UTC keep their digits, since meters record the local wall clock.
     """
+    if zoned := [field.name for field in files.schema if isinstance(field.dataType, TimestampType)]:
+        files = files.withColumns({name: from_micros(f"unix_micros({quoted(name)})") for name in zoned})
     unclaimed = {name.lower(): quoted(name) for name in files.columns}
     declared = [
         f"CAST({unclaimed.pop(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS {field.name}"

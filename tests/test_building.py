@@ -38,6 +38,13 @@ def assert_built_from(warehouse, trips):
         assert_same_rows(warehouse.mart(name), mart)
 
 
+def test_setting_up_again_rewrites_no_trip(spark, january):
+    trips = data_files(january.root, "trips/")
+    runs.set_up(january, raw_rows(spark, JANUARY), zone_rows(spark))
+    assert trips and data_files(january.root, "trips/") == trips
+    assert_built_from(january, JANUARY)
+
+
 def test_a_scheduled_run_adds_only_the_days_after_the_watermark(spark, january):
     old_days = data_files(january.clean_trips.path)
     assert building.watermark(january) == date(2023, 1, 12)

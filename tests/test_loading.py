@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cabyield.functions.months import InvalidMonth
 from cabyield.plans import loading, resumable
+from cabyield.session import changed_settings
 from cabyield.sources import landing
 from cabyield.sources.schemas import RAW_TRIPS
 from cabyield.sources.trip_files import conform, read_months
@@ -136,3 +137,9 @@ def test_files_are_matched_by_column_name_in_any_case_and_type(spark, tmp_path):
     ]
     with pytest.raises(AnalysisException):
         read_months(spark, template, ["2023-03"])
+
+
+def test_times_that_a_file_marks_as_utc_keep_their_digits(spark):
+    with changed_settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
+        file = spark.sql("SELECT TIMESTAMP '2023-01-10 08:00:00Z' AS tpep_pickup_datetime")
+        assert rows(conform(file), "tpep_pickup_datetime") == [(datetime(2023, 1, 10, 8),)]
