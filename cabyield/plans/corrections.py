@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from cabyield.operators.cleaning import clean, with_pickup_date
 from cabyield.operators.spreading import rows_per_day, spread_days
-from cabyield.sources.schemas import BIGINT, CLEAN_TRIPS, DOUBLE, TRIP_KEY, columns
+from cabyield.sources.schemas import BIGINT, CLEAN_TRIPS, DOUBLE, ROUTE, TRIP_KEY, columns
 from cabyield.sources.tables import Table
 from cabyield.sources.warehouse import Warehouse
 
 # Columns that follow from a trip's key, and those in which two reports of one trip can differ.
-_IDENTITY = [*TRIP_KEY.names, "pickup_date", "trip_duration_min"]
-_DETAILS = [name for name in CLEAN_TRIPS.names if name not in _IDENTITY]
+# Spark groups by sorting here, which is much quicker with the most varied column first.
+_IDENTITY = ["pickup_at", "dropoff_at", "vendorid", *ROUTE, "pickup_date", "trip_duration_min"]
+_DETAILS = [name for name in CLEAN_TRIPS.names if name not in (*_IDENTITY, "total_amount")]
 _KEYED_TRIPS = columns(CLEAN_TRIPS, vendorid=BIGINT, previous_total=DOUBLE)
 
 
@@ -33,7 +34,8 @@ def load_keyed_trips(warehouse: Warehouse, raw: DataFrame) -> None:
     """Start the table afresh from the valid trips of ``raw``. Of a trip's reports, the dearest is kept."""
     if _staged_days(warehouse).exists():
         _staged_days(warehouse).truncate()
-    trips = _best_reports(_with_merit(clean(raw, ["vendorid"]))).withColumn("previous_total", F.col("total_amount"))
+    best = clean(raw, ["vendorid"]).groupBy(*_IDENTITY).agg(_best_report())
+    trips = best.selectExpr(*_IDENTITY, "best.*", "best.total_amount AS previous_total")
     keyed_trips(warehouse).overwrite(spread_days(trips, rows_per_day(with_pickup_date(raw)), "pickup_at"))
 
 
@@ -55,23 +57,22 @@ def merge_outcome(warehouse: Warehouse) -> DataFrame:
 
 
 def _merged(stored: DataFrame, corrections: DataFrame) -> DataFrame:
-    """One row per trip, in one aggregation. No valid total is negative, so any correction beats the stored row."""
-    reports = stored.selectExpr("*", "total_amount AS stored_total", "-1D AS merit").unionByName(
-        _with_merit(corrections), allowMissingColumns=True
+    """One row per trip, in one aggregation: a correction beats the stored row, then the dearest wins."""
+    reports = stored.selectExpr("*", "false AS is_correction").unionByName(
+        corrections.selectExpr("*", "true AS is_correction"), allowMissingColumns=True
     )
-    trips = _best_reports(reports, *(F.max(name).alias(name) for name in ("stored_total", "previous_total")))
-    previous_total = F.expr("IF(total_amount = stored_total, previous_total, stored_total)")
-    return trips.withColumn("previous_total", previous_total).drop("stored_total")
-
-
-def _with_merit(reports: DataFrame) -> DataFrame:
-    """Rate reports by their total. A fraction of a cent from their other details settles ties repeatably."""
-    return reports.selectExpr("*", f"total_amount + pmod(xxhash64({', '.join(_DETAILS)}), 1000000) / 1e9 AS merit")
+    trips = reports.groupBy(*_IDENTITY).agg(
+        _best_report("is_correction"),
+        F.expr("max(IF(is_correction, NULL, total_amount)) AS stored_total"),
+        F.expr("max(previous_total) AS previous_total"),
+    )
+    previous_total = "IF(best.total_amount = stored_total, previous_total, stored_total) AS previous_total"
+    return trips.selectExpr(*_IDENTITY, "best.*", previous_total).drop("is_correction")
 
 
-def _best_reports(reports: DataFrame, *also: Column) -> DataFrame:
-    # Column by column, since Spark can take the maximum of a struct only by sorting.
-    return reports.groupBy(*_IDENTITY).agg(*(F.max_by(name, "merit").alias(name) for name in _DETAILS), *also)
+def _best_report(*first_by: str) -> Column:
+    """Aggregate: the report with the highest total. The other details settle ties, so every run agrees."""
+    return F.max(F.struct(*first_by, "total_amount", *_DETAILS)).alias("best")
 
 
 def _apply_staged_days(warehouse: Warehouse) -> None:
