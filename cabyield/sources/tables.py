@@ -2,7 +2,7 @@
 
 Contents change only through Spark's writer and its commit protocol, so a task that is lost and run
 again leaves no extra rows. The file system is used directly only to list, and to mark a table's
-folder as this library's own before the first write. An existing folder without that mark is refused.
+folder as this library's own before the first write. A filled folder without that mark is refused.
 """
 
 from __future__ import annotations
@@ -126,14 +126,16 @@ class Table:
         # The mark lies beside the folder, since an overwrite replaces everything inside it.
         parent, _, name = self.path.rpartition("/")
         mark = f"{parent}/_{name}.cabyield"
-        is_taken = self.exists()
         if self._glob(mark):
             return
-        if is_taken:
-            raise ForeignFolder(f"{self.path} exists, but cabyield did not make it; choose another location")
+        if self._glob(f"{self.path}/*") or self._is_file():
+            raise ForeignFolder(f"{self.path} holds data that cabyield did not write; choose another location")
         path, file_system = self._locate(mark)
         file_system.mkdirs(path)
 
+    def _is_file(self) -> bool:
+        return any(status.isFile() for status in self._glob(self.path))
+
     def _first_file(self, partition: Partition) -> str | None:
         return next((status.getPath().toString() for status in self._data_files(partition)), None)
 

@@ -18,7 +18,7 @@ _RECORD = rf"\A{_ID},{_TEXT},{_TEXT},{_TEXT}\z"
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write numbered lines as text to a new folder; its parts in name order make up the file."""
-    lines.orderBy("line_no").selectExpr("coalesce(line, '')").write.text(path)
+    lines.orderBy("line_no").selectExpr("coalesce(line, '')").write.text(path, lineSep="\r\n")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

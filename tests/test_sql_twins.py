@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from cabyield.catalog import QUERY_PACKAGES, queries_of
+from cabyield.catalog import QUERY_PACKAGES, all_queries, queries_of
 from cabyield.session import changed_settings
 from cabyield.sql_twins import sql_twin, twin_names
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_same_table, run_sql
 
-QUERIES = [(package, name, query) for package in QUERY_PACKAGES for name, query in queries_of(package).items()]
-WITH_TWIN = [
-    pytest.param(query, sql_twin(package, name), id=name)
-    for package, name, query in QUERIES
-    if name in twin_names(package)
-]
-WITHOUT_TWIN = [pytest.param(query, id=name) for package, name, query in QUERIES if name not in twin_names(package)]
+QUERIES = all_queries()
+TWINS = {name: sql_twin(package, name) for package in QUERY_PACKAGES for name in sorted(twin_names(package))}
 
-# The odd extract has trips in the hour that this zone skips in March.
-UNUSUAL_SESSION = {"spark.sql.session.timeZone": "America/Los_Angeles", "spark.sql.shuffle.partitions": "3"}
+# Each extract with the session settings that it is run under. The odd one has trips in the hour that
+# its time zone skips in March.
+EXTRACTS = {
+    "city_extract": {},
+    "odd_extract": {"spark.sql.session.timeZone": "America/Los_Angeles", "spark.sql.shuffle.partitions": "3"},
+    "empty_extract": {},
+}
 
 
 @pytest.mark.parametrize("package", QUERY_PACKAGES)
@@ -26,22 +28,30 @@ def test_every_twin_has_its_query(package):
     assert twin_names(package) <= set(queries_of(package))
 
 
-@pytest.mark.parametrize(("query", "twin"), WITH_TWIN)
-def test_on_a_whole_city(spark, city_extract, query, twin):
-    assert_matches_sql(query(spark, city_extract), twin, city_extract)
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - TWINS.keys()))
+def test_a_query_without_a_twin_returns_nothing_for_empty_tables(spark, empty_extract, name):
+    assert QUERIES[name](spark, empty_extract).collect() == []
+
 
+@pytest.fixture(scope="class", params=EXTRACTS)
+def results(self, request, spark):
+    """An extract, and the coming result of each selected query on it. One query alone leaves most cores idle."""
+    folder = request.getfixturevalue(request.param)
+    selected = (item.callspec.params for item in request.session.items if item.cls is TestTwins)
+    names = [params["name"] for params in selected if params["results"] == request.param]
 
-@pytest.mark.parametrize(("query", "twin"), WITH_TWIN)
-def test_on_odd_rows_in_another_time_zone(spark, odd_extract, query, twin):
-    with changed_settings(spark, UNUSUAL_SESSION):
-        assert_matches_sql(query(spark, odd_extract), twin, odd_extract)
+    def run(name):
+        return QUERIES[name](spark, folder).toArrow()
 
+    with changed_settings(spark, EXTRACTS[request.param]), ThreadPoolExecutor(4) as pool:
+        yield folder, {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize(("query", "twin"), WITH_TWIN)
-def test_on_empty_tables(spark, empty_extract, query, twin):
-    assert_matches_sql(query(spark, empty_extract), twin, empty_extract)
 
+class TestTwins:
+    """A class only to limit how long ``results`` changes the session."""
 
-@pytest.mark.parametrize("query", WITHOUT_TWIN)
-def test_the_other_queries_return_nothing_for_empty_tables(spark, empty_extract, query):
-    assert query(spark, empty_extract).collect() == []
+    @pytest.mark.parametrize("name", TWINS)
+    def test_a_query_returns_what_its_twin_does(self, results, name):
+        folder, running = results
+        assert_same_table(running[name].result(), run_sql(TWINS[name], folder))

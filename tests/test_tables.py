@@ -9,6 +9,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from cabyield import session
 from cabyield.functions.fingerprints import fingerprints
@@ -59,8 +60,9 @@ def test_a_write_cannot_be_aimed_outside_one_partition(warehouse, partition):
         table.overwrite(table.empty(), partition)
 
 
-def test_a_folder_that_someone_else_made_is_never_written(spark, warehouse):
-    theirs = Path(warehouse.zones.path, "notes.txt")
+@pytest.mark.parametrize("name", ["zones/notes.txt", "zones/.hidden", "zones"])
+def test_what_someone_else_stored_is_never_overwritten(spark, warehouse, name):
+    theirs = Path(warehouse.path(name))
     theirs.parent.mkdir(parents=True)
     theirs.write_text("not a table")
 
@@ -69,7 +71,12 @@ def test_a_folder_that_someone_else_made_is_never_written(spark, warehouse):
             write()
     warehouse.store("beside_it", zone_rows(spark))
 
-    assert list(theirs.parent.iterdir()) == [theirs]
+    assert theirs.read_text() == "not a table" and not data_files(warehouse.zones.path)
+
+
+def test_an_empty_folder_that_was_made_in_advance_is_used(spark, warehouse):
+    Path(warehouse.zones.path).mkdir(parents=True)
+    assert_same_rows(warehouse.store("zones", zone_rows(spark)), zone_rows(spark))
 
 
 def test_a_file_with_a_malformed_month_replaces_nothing(spark, warehouse):
@@ -113,6 +120,22 @@ def test_lost_tasks_neither_lose_nor_double_rows(spark, warehouse):
     assert_same_rows(warehouse.clean_trips.read(), expected)
 
 
+def test_a_split_day_stays_whole_when_shuffle_output_is_lost_half_way(spark):
+    numbered = spark.range(3000).repartition(4, "id").selectExpr("id", "TIMESTAMP_NTZ '2023-01-10 08:00' AS at")
+    copies = numbered.withColumn("pickup_date", F.lit(date(2023, 1, 10)))
+    spread = spreading.spread_days(copies, {date(2023, 1, 10): 10**8}, "at").selectExpr("id", "spark_partition_id()")
+    executor = spark.sparkContext._jsc.sc().env()
+
+    seen, tasks = [], set()
+    for number, task in spread.toLocalIterator():
+        if task not in tasks:
+            executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+        seen.append(number)
+        tasks.add(task)
+
+    assert len(tasks) > 1 and sorted(seen) == list(range(3000))
+
+
 def test_a_fingerprint_ignores_order_but_not_copies_or_the_place_of_a_null(spark):
     groups = {
         "plain": [(1, None), (2, 2), (2, 2)],
