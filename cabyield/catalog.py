@@ -50,7 +50,7 @@ def _raw(warehouse: Warehouse) -> DataFrame:
 
 
 def _trips(warehouse: Warehouse) -> DataFrame:
-    return measure(warehouse.clean_trips.read())
+    return measure(warehouse.clean_trips.require().read())
 
 
 def _trips_with_meter_details(warehouse: Warehouse) -> DataFrame:
@@ -63,7 +63,7 @@ def _trips_with_any_payment_code(warehouse: Warehouse) -> DataFrame:
 
 
 def _zones(warehouse: Warehouse) -> DataFrame:
-    return warehouse.zones.read()
+    return warehouse.zones.require().read()
 
 
 def _zone_history(warehouse: Warehouse) -> DataFrame:

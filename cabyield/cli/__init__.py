@@ -13,12 +13,12 @@ from cabyield.cli.options import Commands
 from cabyield.functions.months import InvalidMonth
 from cabyield.models.additive import UntrainedModel
 from cabyield.operators.quality import QualityError
-from cabyield.sources.tables import ForeignFolder
+from cabyield.sources.tables import ForeignFolder, MissingTable
 
 log = logging.getLogger("cabyield")
 
 # Failures that their message explains. Any other is a bug, and keeps its traceback.
-EXPECTED_FAILURES = (AnalysisException, ForeignFolder, InvalidMonth, QualityError, UntrainedModel)
+EXPECTED_FAILURES = (AnalysisException, ForeignFolder, InvalidMonth, MissingTable, QualityError, UntrainedModel)
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -99,7 +99,7 @@ def _merge(args: Namespace) -> None:
     """Merge a file into the table of one row per trip, which starts from the raw table."""
     files, warehouse = published_files(args, args.month), warehouse_of(args)
     if not corrections.keyed_trips(warehouse).is_committed():
-        corrections.load_keyed_trips(warehouse, warehouse.raw_trips.read())
+        corrections.load_keyed_trips(warehouse, warehouse.raw_rows())
     corrections.merge_corrections(warehouse, files)
 
 

@@ -103,7 +103,8 @@ def _predict(args: Namespace) -> DataFrame:
 def _forecast(args: Namespace) -> DataFrame:
     """Forecast a week's pickups for every zone and hour."""
     warehouse = warehouse_of(args)
-    return forecast_week(measure(warehouse.clean_trips.read()), warehouse.zones.read(), args.start)
+    trips = measure(warehouse.clean_trips.require().read())
+    return forecast_week(trips, warehouse.zones.require().read(), args.start)
 
 
 def _list(_args: Namespace) -> None:

@@ -79,7 +79,7 @@ def publish_marts(warehouse: Warehouse) -> list[CheckResult]:
 
     A location id that is listed twice would count its trips twice, so it stops the job beforehand.
     """
-    zones = warehouse.zones.read()
+    zones = warehouse.zones.require().read()
     unique_ids, marts = run_together(
         warehouse.spark,
         partial(check_unique, "zones", zones, "locationid"),
@@ -98,7 +98,11 @@ def refresh_marts(warehouse: Warehouse, files: DataFrame) -> list[CheckResult]:
 
 
 def supplement_marts(warehouse: Warehouse, rows: DataFrame, name: str) -> list[CheckResult]:
-    """Add raw rows to what the marts already count. Adding them again under the same name changes nothing."""
+    """Add raw rows to what the marts already count. Adding them again under the same name changes nothing.
+
+    The rows are kept only as totals, which last until their file is replaced or their months are
+    totalled again from the clean table.
+    """
     table, delivery = totals_table(warehouse), f"supplement-{name}"
     earlier = [part for part in table.partitions("*", "*", "*") if part[-1] == delivery]
     table.overwrite_partitions(_stored_totals(clean(conform(rows), keep=["source_month"]), delivery), covering=earlier)

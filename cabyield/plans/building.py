@@ -55,10 +55,11 @@ def incremental_build(warehouse: Warehouse, raw: DataFrame | None = None) -> lis
 
 def replace_clean(warehouse: Warehouse, raw: DataFrame | None = None, skip_rules: Collection[str] = ()) -> None:
     """Make all valid raw rows the clean table. Totals of its old content become void."""
+    trips = _trips_by_day(warehouse, raw, skip_rules=skip_rules)
     totals = publishing.totals_table(warehouse)
     if totals.exists():
         totals.truncate()
-    warehouse.clean_trips.overwrite(_trips_by_day(warehouse, raw, skip_rules=skip_rules))
+    warehouse.clean_trips.overwrite(trips)
 
 
 def extend_clean(warehouse: Warehouse, raw: DataFrame | None = None) -> None:
@@ -155,7 +156,7 @@ def _trips_by_day(
 ) -> DataFrame:
     """The clean trips of ``days``, by default of all days, laid out for writing."""
     if raw is None:
-        stored = read_raw_days(warehouse, days) if days else warehouse.raw_trips.read()
+        stored = read_raw_days(warehouse, days) if days else warehouse.raw_rows()
         return clean(stored, ["source_month"], skip_rules)
     dated = with_pickup_date(raw).where(is_one_of(days)) if days else with_pickup_date(raw)
     return spread_days(clean(dated, ["source_month"], skip_rules), rows_per_day(dated), "pickup_at")

@@ -76,7 +76,7 @@ def stored_pickup_days(warehouse: Warehouse, source_month: str = "*") -> set[dat
 
 def read_raw_days(warehouse: Warehouse, days: Collection[date]) -> DataFrame:
     """The raw rows of all files for some pickup days. The files of other months are not even listed."""
-    raw = warehouse.raw_trips
+    raw = warehouse.raw_trips.require()
     months = {str(day.replace(day=1)) for day in days}
     parts = (part for part in raw.partitions("*", "*", _ANY_DATE) if part[-1] in months)
     return raw.read_partitions(parts).where(is_one_of(days))
@@ -96,6 +96,7 @@ def _store_files(
 
     The scheduled run meets the same file on every day of a month, and so writes it only once.
     """
+    warehouse.raw_trips.create()
     missing = {month: manifest for month, manifest in manifests.items() if not _is_stored(warehouse, month, manifest)}
     log.info("writing %d of %d files to the raw table", len(missing), len(manifests))
     if not missing:

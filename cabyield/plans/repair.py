@@ -26,7 +26,7 @@ class StaleDay(NamedTuple):
 
 def stale_days(warehouse: Warehouse, raw: DataFrame | None = None) -> list[StaleDay]:
     """Compare the clean table with the valid raw rows. Only one fingerprint per day is shuffled."""
-    valid = clean(warehouse.raw_trips.read() if raw is None else raw, keep=["source_month"])
+    valid = clean(warehouse.raw_rows() if raw is None else raw, keep=["source_month"])
     stored, expected = (
         fingerprints(trips, "pickup_date").selectExpr("pickup_date", f"struct(*) AS {side}")
         for side, trips in (("stored", warehouse.clean_trips.read()), ("expected", valid))

@@ -26,6 +26,7 @@ def load_unfinished(warehouse: Warehouse, files: DataFrame, months: Sequence[str
     A month is recorded only after its write has committed, and a load replaces whatever a stopped
     attempt left of the same file.
     """
+    warehouse.raw_trips.create()
     journal = _journal(warehouse)
     entries = journal.read().collect()
     attempt = 1 + max((entry.attempt for entry in entries), default=0)

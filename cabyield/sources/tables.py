@@ -1,8 +1,8 @@
 """Parquet tables on any Hadoop file system.
 
 Contents change only through Spark's writer and its commit protocol, so a task that is lost and run
-again leaves no extra rows. The file system is used directly only to list, and to mark a table's
-folder as this library's own before the first write. A filled folder without that mark is refused.
+again leaves no extra rows. The file system is used directly only to list and to make folders.
+A table is marked as this library's own before its first write; a filled folder without that mark is refused.
 """
 
 from __future__ import annotations
@@ -33,6 +33,10 @@ class ForeignFolder(RuntimeError):
     """A table was to be written where something else already lies."""
 
 
+class MissingTable(LookupError):
+    """A job needs a table that was never loaded."""
+
+
 @dataclass(frozen=True)
 class Table:
     """A folder of Parquet files with a declared schema.
@@ -56,6 +60,17 @@ class Table:
         """Whether the table was ever written. A storage failure is raised, not taken for absence."""
         return bool(self._glob(self.path))
 
+    def require(self) -> Table:
+        """This table, for a job that must not take its absence for a lack of rows."""
+        if not self.exists():
+            raise MissingTable(f"{self.path} does not exist; load it first")
+        return self
+
+    def create(self) -> None:
+        """Make the table's folder unless it is there already."""
+        self._claim_folder()
+        self._make_folder(self.path)
+
     def is_committed(self) -> bool:
         """Whether the last :meth:`overwrite` of the whole table ran to its end."""
         return bool(self._glob(f"{self.path}/_SUCCESS"))
@@ -130,7 +145,10 @@ class Table:
             return
         if self._glob(f"{self.path}/*") or self._is_file():
             raise ForeignFolder(f"{self.path} holds data that cabyield did not write; choose another location")
-        path, file_system = self._locate(mark)
+        self._make_folder(mark)
+
+    def _make_folder(self, location: str) -> None:
+        path, file_system = self._locate(location)
         file_system.mkdirs(path)
 
     def _is_file(self) -> bool:

@@ -70,7 +70,7 @@ class Warehouse:
 
     def raw_rows(self) -> DataFrame:
         """The rows of the raw table as they were published, without the columns that only lay it out."""
-        return self.raw_trips.read().selectExpr(*schemas.RAW_TRIPS.names)
+        return self.raw_trips.require().read().selectExpr(*schemas.RAW_TRIPS.names)
 
     @property
     def clean_trips(self) -> Table:

@@ -33,11 +33,12 @@ def start_zone_hours(
     The state is kept by location id, thin groups included. Names and the minimum are applied on
     publishing, so a group enters with all its trips and a renamed zone needs no restart.
     """
+    zones = warehouse.zones.require()
 
     def publish(totals: DataFrame, _batch_id: int) -> None:
         # Stored first: Spark requires a batch to read all of its state, which a join may cut short.
         stored = warehouse.store("live/zone_hour_totals", totals)
-        live_zone_hours(warehouse).overwrite(earnings_by_zone_hour(stored, warehouse.zones.read(), min_trips))
+        live_zone_hours(warehouse).overwrite(earnings_by_zone_hour(stored, zones.read(), min_trips))
 
     running = measure(clean(raw)).groupBy("pu_location_id", "pickup_hour").agg(*earnings_totals(), *sums("centimiles"))
     return start_running_totals(running, publish, warehouse, "zone_hours", interval)

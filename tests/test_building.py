@@ -14,6 +14,7 @@ from cabyield.marts.totals import GRAIN, total_by
 from cabyield.operators.cleaning import clean
 from cabyield.operators.quality import QualityError
 from cabyield.plans import building, corrections, inventory, loading, quarantine, reissues, repair, runs
+from cabyield.sources.tables import MissingTable
 from tests.builders import ZONES, file_of, measured, odd_file, raw_rows, trip, zone_rows
 from tests.comparing import assert_same_rows, rows
 from tests.storage import crashes_before_write, data_files, finish_despite_crashes
@@ -138,6 +139,24 @@ def test_a_repeated_location_id_stops_the_marts(spark, warehouse):
     assert not data_files(warehouse.path("marts"))
 
 
+def test_a_build_without_its_raw_table_fails_and_keeps_what_was_built(spark, warehouse):
+    warehouse.zones.overwrite(zone_rows(spark))
+    building.full_build(warehouse, raw_rows(spark, JANUARY))
+    built = data_files(warehouse.root)
+
+    for job in (building.full_build, repair.repair_clean):
+        with pytest.raises(MissingTable, match="raw_trips"):
+            job(warehouse)
+
+    assert data_files(warehouse.root) == built
+
+
+def test_no_mart_is_published_without_the_zones(spark, warehouse):
+    with pytest.raises(MissingTable, match="zones"):
+        runs.load_and_build(warehouse, raw_rows(spark, JANUARY), "2023-01")
+    assert not data_files(warehouse.path("marts"))
+
+
 def test_a_backfill_reaches_behind_the_watermark(spark, january):
     november = file_of("2022-11", trip("2022-11-03 08:10"))
     runs.backfill(january, raw_rows(spark, november), "2022-11", "2022-12")

@@ -34,7 +34,7 @@ def test_a_query_without_a_twin_returns_nothing_for_empty_tables(spark, empty_ex
 
 
 @pytest.fixture(scope="class", params=EXTRACTS)
-def results(self, request, spark):
+def results(request, spark):
     """An extract, and the coming result of each selected query on it. One query alone leaves most cores idle."""
     folder = request.getfixturevalue(request.param)
     selected = (item.callspec.params for item in request.session.items if item.cls is TestTwins)
