@@ -104,9 +104,13 @@ class Table:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).selectExpr(*map(quoted, self.schema.names))
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows beside the stored ones."""
+        self._writer(rows, self.partition_by).mode("append").parquet(self.path)
+
     def append_values(self, rows: Sequence[tuple]) -> None:
         """Add a few rows of bookkeeping. They make up one file, so all of them appear or none."""
-        self._writer(values(self.spark, rows, self.schema).coalesce(1), ()).mode("append").parquet(self.path)
+        self.append(values(self.spark, rows, self.schema).coalesce(1))
 
     def overwrite(self, rows: DataFrame, partition: Partition = ()) -> None:
         """Make ``rows`` the whole content of the table, or of one partition."""
