@@ -9,16 +9,28 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 
 from cabyield.cli import jobs, questions
-from cabyield.cli.options import Commands
+from cabyield.cli.options import Commands, EmptyFile
 from cabyield.functions.months import InvalidMonth
 from cabyield.models.additive import UntrainedModel
 from cabyield.operators.quality import QualityError
+from cabyield.plans.runs import BlockedMonth
 from cabyield.sources.tables import ForeignFolder, MissingTable
+from cabyield.sources.zone_lookup import DamagedLookup
 
 log = logging.getLogger("cabyield")
 
 # Failures that their message explains. Any other is a bug, and keeps its traceback.
-EXPECTED_FAILURES = (AnalysisException, ForeignFolder, InvalidMonth, MissingTable, QualityError, UntrainedModel)
+EXPECTED_FAILURES = (
+    AnalysisException,
+    BlockedMonth,
+    DamagedLookup,
+    EmptyFile,
+    ForeignFolder,
+    InvalidMonth,
+    MissingTable,
+    QualityError,
+    UntrainedModel,
+)
 
 
 def main(argv: Sequence[str] | None = None) -> int:

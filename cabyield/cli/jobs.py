@@ -13,10 +13,16 @@ from cabyield import catalog
 from cabyield.cli.options import STORAGE, Commands, published_files, session_of, warehouse_of
 from cabyield.functions.months import month_range, require_well_formed, target_month, today
 from cabyield.plans import building, corrections, loading, quarantine, reissues, repair, resumable, runs, zones
+from cabyield.plans.deliveries import sync_deliveries
 from cabyield.sources import zone_lookup
 from cabyield.sources.landing import land_months
+from cabyield.sources.schemas import BIGINT, STRING, columns
+from cabyield.sources.tables import values
 from cabyield.streaming.runtime import file_stream, finish
 
+# What a month's file does to the rows that other files brought for that month.
+STRAY_POLICIES = {"clear": loading.ingest_months, "keep": loading.replace_months}
+
 
 def register(commands: Commands) -> None:
     """Add this module's commands."""
@@ -34,6 +40,10 @@ def register(commands: Commands) -> None:
     backfill.add_argument("first", help="YYYY-MM")
     backfill.add_argument("last", help="YYYY-MM")
     backfill.add_argument("--resumable", action="store_true", help="record each month and skip finished ones")
+    backfill.add_argument(
+        "--strays", choices=STRAY_POLICIES, default="clear", help="other files' rows in a month (default: %(default)s)"
+    )
+    commands.add_with_result("sync", _sync, *loads)
 
     for name, run in {"land": _land, "ingest": _ingest, "merge": _merge}.items():
         commands.add(name, run, *loads).add_argument("--month", required=True, help="YYYY-MM")
@@ -64,8 +74,16 @@ def _setup(args: Namespace) -> None:
 
 def _daily(args: Namespace) -> None:
     """Ingest the month that is due and build on the days after the watermark."""
-    files = published_files(args, target_month(args.run_date, args.month))
-    runs.run_scheduled(warehouse_of(args), files, args.run_date, args.month)
+    month, warehouse = target_month(args.run_date, args.month), warehouse_of(args)
+    runs.run_scheduled(warehouse, published_files(args, month), args.run_date, args.month)
+    runs.require_built(warehouse, month)
+
+
+def _sync(args: Namespace) -> DataFrame:
+    """Find the published files that are new or have changed, and carry them through to the marts."""
+    report = sync_deliveries(warehouse_of(args), args.trips)
+    schema = columns(source_month=STRING, action=STRING, file_rows=BIGINT, raw_rows=BIGINT)
+    return values(session_of(args), [(*file, report.raw_rows) for file in report.files], schema)
 
 
 def _apply(args: Namespace) -> None:
@@ -77,12 +95,12 @@ def _apply(args: Namespace) -> None:
 def _backfill(args: Namespace) -> None:
     """Load a range of months, then build once."""
     months = month_range(args.first, args.last)
-    files, warehouse = published_files(args, *months), warehouse_of(args)
+    files, warehouse, load = published_files(args, *months), warehouse_of(args), STRAY_POLICIES[args.strays]
     if args.resumable:
-        resumable.resume_backfill(warehouse, files, months)
+        resumable.resume_backfill(warehouse, files, months, load)
         building.build_marts(warehouse)
     else:
-        runs.backfill(warehouse, files, args.first, args.last)
+        runs.backfill(warehouse, files, args.first, args.last, load)
 
 
 def _land(args: Namespace) -> None:
@@ -129,9 +147,9 @@ def _load_zones(args: Namespace) -> None:
 
 
 def _refresh_zones(args: Namespace) -> DataFrame:
-    """Adopt a new edition of the lookup, add it to the history, and show what changed."""
+    """Adopt an undamaged new edition of the lookup, add it to the history, and show what changed."""
     warehouse = warehouse_of(args)
-    edition = zone_lookup.zone_records(zone_lookup.read_lines(warehouse.spark, args.zones))
+    edition = zone_lookup.complete_edition(zone_lookup.read_lines(warehouse.spark, args.zones))
     changes = zones.adopt_edition(warehouse, edition, args.published_on)
     building.incremental_build(warehouse)
     return changes

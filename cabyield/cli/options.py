@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabyield.functions.months import require_month
 from cabyield.session import build_session, local_settings
-from cabyield.sources.trip_files import read_months
+from cabyield.sources.trip_files import files_of, read_months
 from cabyield.sources.warehouse import Warehouse
 
 # Options that name a location, each of which can also be set as CABYIELD_<NAME>.
@@ -24,6 +24,10 @@ LOCATIONS = {
 STORAGE = ("warehouse", "landing")
 
 
+class EmptyFile(ValueError):
+    """A published file has no rows, so loading it would only remove its month."""
+
+
 class Commands:
     """The subcommands of a parser. A command is a function of the arguments, and its docstring is its help."""
 
@@ -44,6 +48,8 @@ class Commands:
                 required=location != "landing" and default is None,
                 help=f"{LOCATIONS[location]} (${variable})",
             )
+        if "trips" in locations:
+            command.add_argument("--allow-empty", action="store_true", help="accept a file without rows")
         return command
 
     def add_with_result(self, name: str, run: Callable[[Namespace], DataFrame], *locations: str) -> ArgumentParser:
@@ -74,9 +80,13 @@ def warehouse_of(args: Namespace) -> Warehouse:
 
 
 def published_files(args: Namespace, *months: str) -> DataFrame:
-    """The published files of some months. A bad month or a missing file fails here, before any write."""
+    """The published files of some months. A bad month and a missing or empty file fail here, before any write."""
     checked = [require_month(month) for month in months]
-    return read_months(session_of(args), args.trips, checked)
+    files = read_months(session_of(args), args.trips, checked)
+    for month in () if args.allow_empty else checked:
+        if files_of(files, month).isEmpty():
+            raise EmptyFile(f"the file of {month} has no rows; pass --allow-empty to load it all the same")
+    return files
 
 
 def _location(text: str) -> str:

@@ -1,8 +1,7 @@
 """Keeping the stored marts current at a cost that follows the change, not the history.
 
-Totals are stored for each file and pickup month. A new or corrected file replaces its own totals,
-a supplement gets totals of its own beside them, and changed days replace those of their months. The
-marts are then added up from the totals.
+Totals are stored for each file and pickup month. A new or corrected file replaces its own totals, and
+changed days replace those of their months. The marts are then added up from the totals.
 """
 
 from __future__ import annotations
@@ -16,19 +15,16 @@ from pyspark.sql import functions as F
 from cabyield.functions.months import first_day
 from cabyield.marts.definitions import all_marts
 from cabyield.marts.totals import GRAIN, TOTALS, total_by
-from cabyield.operators.cleaning import clean
 from cabyield.operators.enrichment import measure
 from cabyield.operators.quality import Check, CheckResult, check_unique, not_null, require, run_checks
 from cabyield.session import core_count, run_together
 from cabyield.sources.schemas import BIGINT, DATE, STRING, columns
 from cabyield.sources.tables import Table
-from cabyield.sources.trip_files import conform, months_in
 from cabyield.sources.warehouse import Warehouse
 
 TESTED_MART = "earnings_by_zone_hour"
 
-_LEVELS = ("source_month", "pickup_month", "delivery")
-_WHOLE_FILE = "file"
+_LEVELS = ("source_month", "pickup_month")
 
 
 def mart_checks() -> list[Check]:
@@ -45,7 +41,7 @@ def require_sound_mart(zone_hours: DataFrame) -> list[CheckResult]:
 
 def totals_table(warehouse: Warehouse) -> Table:
     """The stored totals. Their number depends on zones and months, not on the number of trips."""
-    schema = columns(GRAIN, **dict.fromkeys(TOTALS, BIGINT), source_month=STRING, pickup_month=DATE, delivery=STRING)
+    schema = columns(GRAIN, **dict.fromkeys(TOTALS, BIGINT), source_month=STRING, pickup_month=DATE)
     return warehouse.table("mart_totals", schema, *_LEVELS)
 
 
@@ -63,15 +59,15 @@ def replace_all_totals(warehouse: Warehouse, clean_trips: DataFrame) -> None:
 def replace_month_totals(warehouse: Warehouse, clean_trips: DataFrame, months: Collection[str]) -> None:
     """Total some pickup months again; ``clean_trips`` holds all of their trips."""
     table = totals_table(warehouse)
-    outdated = [part for month in months for part in table.partitions("*", str(first_day(month)), "*")]
+    outdated = [part for month in months for part in table.partitions("*", str(first_day(month)))]
     table.overwrite_partitions(_stored_totals(clean_trips), covering=outdated)
 
 
-def replace_file_totals(warehouse: Warehouse, files: DataFrame) -> None:
-    """Put the totals of new or re-issued files in place of earlier ones, reading no other trip."""
+def replace_file_totals(warehouse: Warehouse, clean_trips: DataFrame, source_months: Collection[str]) -> None:
+    """Total some files again; ``clean_trips`` holds all of their trips."""
     table = totals_table(warehouse)
-    outdated = [part for month in months_in(files) for part in table.partitions(month, "*", "*")]
-    table.overwrite_partitions(_stored_totals(clean(conform(files), keep=["source_month"])), covering=outdated)
+    outdated = [part for month in source_months for part in table.partitions(month, "*")]
+    table.overwrite_partitions(_stored_totals(clean_trips), covering=outdated)
 
 
 def publish_marts(warehouse: Warehouse) -> list[CheckResult]:
@@ -91,25 +87,7 @@ def publish_marts(warehouse: Warehouse) -> list[CheckResult]:
     return require_sound_mart(stored[TESTED_MART])
 
 
-def refresh_marts(warehouse: Warehouse, files: DataFrame) -> list[CheckResult]:
-    """Bring the marts up to date with new or re-issued files. Repeating it changes nothing."""
-    replace_file_totals(warehouse, files)
-    return publish_marts(warehouse)
-
-
-def supplement_marts(warehouse: Warehouse, rows: DataFrame, name: str) -> list[CheckResult]:
-    """Add raw rows to what the marts already count. Adding them again under the same name changes nothing.
-
-    The rows are kept only as totals, which last until their file is replaced or their months are
-    totalled again from the clean table.
-    """
-    table, delivery = totals_table(warehouse), f"supplement-{name}"
-    earlier = [part for part in table.partitions("*", "*", "*") if part[-1] == delivery]
-    table.overwrite_partitions(_stored_totals(clean(conform(rows), keep=["source_month"]), delivery), covering=earlier)
-    return publish_marts(warehouse)
-
-
-def _stored_totals(clean_trips: DataFrame, delivery: str = _WHOLE_FILE) -> DataFrame:
+def _stored_totals(clean_trips: DataFrame) -> DataFrame:
     pickup_month = F.expr("trunc(pickup_date, 'MM') AS pickup_month")
     totals = total_by(measure(clean_trips), "source_month", pickup_month, *GRAIN.names)
-    return totals.withColumn("delivery", F.lit(delivery)).repartition(core_count(clean_trips.sparkSession), *_LEVELS)
+    return totals.repartition(core_count(clean_trips.sparkSession), *_LEVELS)

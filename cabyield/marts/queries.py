@@ -10,6 +10,7 @@ from cabyield.marts import definitions, publishing, reports
 from cabyield.marts.totals import total_by
 from cabyield.operators.cleaning import clean
 from cabyield.operators.extract_inputs import measured_trips
+from cabyield.plans import building, loading, reissues
 from cabyield.session import checkpoint, run_together
 from cabyield.sources.extracts import read_table
 from cabyield.sources.warehouse import Warehouse
@@ -33,7 +34,8 @@ def tipping_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     The share of trips with any recorded tip shows that cash tips are unseen, not absent. Most trips
     first.
     """
-    return _published("tipping_by_payment", _tipping(spark, data_dir))
+    totals = total_by(measured_trips(spark, data_dir), "payment_method")
+    return _published("tipping_by_payment", definitions.tipping_by_payment(totals))
 
 
 def airport_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +43,8 @@ def airport_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Two rows, airports first, with the mean pay per trip, per minute and per mile.
     """
-    return _published("airport_runs", _airport_runs(spark, data_dir))
+    totals = total_by(measured_trips(spark, data_dir), "is_airport_trip")
+    return _published("airport_runs", definitions.airport_runs(totals))
 
 
 def trip_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +52,8 @@ def trip_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per distance bucket, shortest first.
     """
-    return _published("trip_efficiency", _trip_efficiency(spark, data_dir))
+    totals = total_by(measured_trips(spark, data_dir), "distance_bucket")
+    return _published("trip_efficiency", definitions.trip_efficiency(totals))
 
 
 def top_zone_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +77,7 @@ def tipping_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per payment method, most trips first.
     """
-    return reports.tipping_report(_tipping(spark, data_dir))
+    return reports.tipping_report(tipping_by_payment(spark, data_dir))
 
 
 def airport_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +85,7 @@ def airport_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Fare, minutes and pay per minute of airport trips, then of the rest.
     """
-    return reports.airport_report(_airport_runs(spark, data_dir))
+    return reports.airport_report(airport_runs(spark, data_dir))
 
 
 def trip_length_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +93,7 @@ def trip_length_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The distance buckets from best to worst pay per minute.
     """
-    return reports.trip_length_report(_trip_efficiency(spark, data_dir))
+    return reports.trip_length_report(trip_efficiency(spark, data_dir))
 
 
 def advice_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,19 +117,24 @@ def advice_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the marts after re-issued and new files, without reading the rest of history again.
 
-    Each change replaces only its own stored totals. Returns the final zone-hour mart, which equals one
-    built afresh.
+    Each change reaches the raw and clean tables and replaces only its own stored totals. Returns the
+    final zone-hour mart, which equals one built afresh.
     """
-    warehouse = Warehouse.scratch(spark)
-    history = clean(read_table(spark, data_dir, "trips"), keep=["source_month"])
+    warehouse, history = Warehouse.scratch(spark), read_table(spark, data_dir, "trips")
+
+    def publish_history() -> None:
+        warehouse.zones.overwrite(read_table(spark, data_dir, "zones"))
+        publishing.replace_all_totals(warehouse, clean(history, keep=["source_month"]))
+        publishing.publish_marts(warehouse)
+
     run_together(
         spark,
-        partial(warehouse.zones.overwrite, read_table(spark, data_dir, "zones")),
-        partial(publishing.replace_all_totals, warehouse, history),
+        partial(loading.replace_files, warehouse, history),
+        lambda: warehouse.clean_trips.overwrite(building.trips_by_day(warehouse, history)),
+        publish_history,
     )
-    publishing.publish_marts(warehouse)
-    publishing.refresh_marts(warehouse, read_table(spark, data_dir, "trip_reissues"))
-    publishing.supplement_marts(warehouse, read_table(spark, data_dir, "trips_new_layout"), "new_layout")
+    reissues.apply_files(warehouse, read_table(spark, data_dir, "trip_reissues"))
+    reissues.add_rows(warehouse, read_table(spark, data_dir, "trips_new_layout"))
     return warehouse.mart("earnings_by_zone_hour").drop("avg_fare_per_trip", "avg_distance_miles")
 
 
@@ -134,17 +143,5 @@ def _zone_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return definitions.earnings_by_zone_hour(totals, read_table(spark, data_dir, "zones"))
 
 
-def _tipping(spark: SparkSession, data_dir: str) -> DataFrame:
-    return definitions.tipping_by_payment(total_by(measured_trips(spark, data_dir), "payment_method"))
-
-
-def _airport_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return definitions.airport_runs(total_by(measured_trips(spark, data_dir), "is_airport_trip"))
-
-
-def _trip_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return definitions.trip_efficiency(total_by(measured_trips(spark, data_dir), "distance_bucket"))
-
-
 def _published(name: str, mart: DataFrame) -> DataFrame:
     return definitions.in_reading_order(name, Warehouse.scratch(mart.sparkSession).store_mart(name, mart))

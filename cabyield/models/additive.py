@@ -52,7 +52,7 @@ class AdditiveModel:
     def effects(self, warehouse: Warehouse) -> Table:
         """The stored model: one row for each category of each term, and one for the overall mean."""
         schema = columns(term=STRING, **dict.fromkeys(self.keys, BIGINT), effect=DOUBLE)
-        return warehouse.table(f"models/{self.name}", schema)
+        return warehouse.whole_table(f"models/{self.name}", schema)
 
     def train(self, warehouse: Warehouse, rows: DataFrame, target: Column) -> None:
         """Fit the model to ``target`` and store it.

@@ -19,11 +19,13 @@ from pyspark.sql import DataFrame
 from cabyield.functions.labels import ACCEPTED_PAYMENT_CODES
 from cabyield.functions.months import month_of
 from cabyield.marts import publishing
+from cabyield.marts.definitions import MART_NAMES
 from cabyield.operators.cleaning import EMPTY_WATERMARK, clean, is_one_of, with_pickup_date
 from cabyield.operators.enrichment import enrich
 from cabyield.operators.quality import Check, CheckResult, accepted_values, not_null, require, run_checks, skip_checks
 from cabyield.operators.spreading import rows_per_day, spread_days
-from cabyield.plans.loading import read_raw_days, stored_pickup_days
+from cabyield.plans.loading import read_raw_days
+from cabyield.sources.raw_index import RawIndex
 from cabyield.sources.schemas import CLEAN_TRIPS, DATE, columns
 from cabyield.sources.tables import Table
 from cabyield.sources.warehouse import Warehouse
@@ -48,14 +50,37 @@ def full_build(
 
 
 def incremental_build(warehouse: Warehouse, raw: DataFrame | None = None) -> list[CheckResult]:
-    """Add the days after the watermark to the clean table and refresh the marts."""
+    """Add the days after the watermark to the clean table and refresh the marts.
+
+    If neither the raw table nor the zones have changed since the last time, nothing is tested or written.
+    """
+    if raw is None and is_up_to_date(warehouse):
+        log.info("the marts are up to date")
+        return []
     extend_clean(warehouse, raw)
-    return build_marts(warehouse)
+    results = build_marts(warehouse)
+    if raw is None:
+        note_up_to_date(warehouse)
+    return results
+
+
+def is_up_to_date(warehouse: Warehouse) -> bool:
+    """Whether the raw table, the zones and the marts are as last noted, and no job has stopped half-way since."""
+    unchanged = warehouse.note("last_build").read() == _versions(warehouse)
+    complete = warehouse.clean_trips.is_committed() and publishing.has_totals(warehouse)
+    return unchanged and complete and not pending_days(warehouse)
+
+
+def note_up_to_date(warehouse: Warehouse) -> None:
+    """Record that the marts show what they should of the present raw table and zones."""
+    note, versions = warehouse.note("last_build"), _versions(warehouse)
+    if note.read() != versions:
+        note.write(versions)
 
 
 def replace_clean(warehouse: Warehouse, raw: DataFrame | None = None, skip_rules: Collection[str] = ()) -> None:
     """Make all valid raw rows the clean table. Totals of its old content become void."""
-    trips = _trips_by_day(warehouse, raw, skip_rules=skip_rules)
+    trips = trips_by_day(warehouse, raw, skip_rules=skip_rules)
     totals = publishing.totals_table(warehouse)
     if totals.exists():
         totals.truncate()
@@ -71,7 +96,7 @@ def extend_clean(warehouse: Warehouse, raw: DataFrame | None = None) -> None:
         replace_clean(warehouse, raw)
         return
     latest = watermark(warehouse)
-    days = stored_pickup_days(warehouse) if raw is None else rows_per_day(with_pickup_date(raw))
+    days = RawIndex(warehouse).days() if raw is None else rows_per_day(with_pickup_date(raw))
     mark_pending(warehouse, [day for day in days if day and day > latest])
     rebuild_pending_days(warehouse, raw)
 
@@ -82,7 +107,7 @@ def rebuild_pending_days(warehouse: Warehouse, raw: DataFrame | None = None) ->
         replace_clean(warehouse, raw)
     elif days := pending_days(warehouse):
         log.info("rebuilding %d days of the clean table", len(days))
-        warehouse.clean_trips.overwrite_partitions(_trips_by_day(warehouse, raw, days), [(str(day),) for day in days])
+        warehouse.clean_trips.overwrite_partitions(trips_by_day(warehouse, raw, days), [(str(day),) for day in days])
 
 
 def build_marts(warehouse: Warehouse) -> list[CheckResult]:
@@ -147,11 +172,7 @@ def clear_pending(warehouse: Warehouse) -> None:
         table.truncate()
 
 
-def _pending_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("pending_days", columns(pickup_date=DATE))
-
-
-def _trips_by_day(
+def trips_by_day(
     warehouse: Warehouse, raw: DataFrame | None, days: Collection[date] = (), skip_rules: Collection[str] = ()
 ) -> DataFrame:
     """The clean trips of ``days``, by default of all days, laid out for writing."""
@@ -160,3 +181,11 @@ def _trips_by_day(
         return clean(stored, ["source_month"], skip_rules)
     dated = with_pickup_date(raw).where(is_one_of(days)) if days else with_pickup_date(raw)
     return spread_days(clean(dated, ["source_month"], skip_rules), rows_per_day(dated), "pickup_at")
+
+
+def _versions(warehouse: Warehouse) -> list[str | None]:
+    return [RawIndex(warehouse).digest(), warehouse.zones.version(), *map(warehouse.mart_version, MART_NAMES)]
+
+
+def _pending_table(warehouse: Warehouse) -> Table:
+    return warehouse.table("pending_days", columns(pickup_date=DATE))

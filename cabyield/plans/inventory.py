@@ -46,6 +46,20 @@ def layers_by_day(warehouse: Warehouse) -> DataFrame:
     return with_clean_totals(raw, warehouse, "pickup_date")
 
 
+def boroughs(warehouse: Warehouse) -> DataFrame:
+    """For each borough of the zone table: its rows there, and its rows, trips and earnings in the zone-hour mart."""
+    zones = warehouse.zones.read().select("borough")
+    mart = warehouse.mart("earnings_by_zone_hour")
+    cells = mart.select(F.expr("pu_borough AS borough"), "trip_count", hundredths("total_earnings").alias("cents"))
+    figures = zones.unionByName(cells, allowMissingColumns=True).groupBy("borough").agg(
+        F.expr("count_if(trip_count IS NULL) AS zone_rows"),
+        F.expr("count(trip_count) AS mart_rows"),
+        F.expr("coalesce(sum(trip_count), 0) AS mart_trips"),
+        dollars("sum(cents)").alias("mart_earnings"),
+    )
+    return figures.where("zone_rows > 0")
+
+
 def table_sizes(warehouse: Warehouse) -> DataFrame:
     """The rows of every table and, for a mart, the trips that they cover."""
     sizes = [_size(name, table.read(), "CAST(NULL AS BIGINT)") for name, table in warehouse.layers.items()]

@@ -6,29 +6,33 @@ The two ways to load differ only for strays, the rows picked up outside their fi
   give way to it, whichever file brought them.
 * :func:`replace_files` makes a file the authority on *itself*: its earlier issue gives way to it,
   and no row of another file is touched.
+
+Neither lists the table: what it holds is looked up in its index, so the cost ignores history.
 """
 
 from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabyield.functions.months import first_day, require_month
+from cabyield.functions.months import first_day, month_of, require_month, require_well_formed
 from cabyield.operators.cleaning import is_one_of, with_pickup_date
 from cabyield.operators.spreading import spread_days
 from cabyield.sources.landing import land_months, read_landed
 from cabyield.sources.manifests import Manifest, Manifests, read_manifests
+from cabyield.sources.raw_index import RawFolder, RawIndex
 from cabyield.sources.trip_files import conform, files_of
 from cabyield.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_ANY_DATE = "[0-9]*"
+# Lands and stores the files of some months: ingest_months or replace_months.
+MonthLoader = Callable[[Warehouse, DataFrame, Sequence[str]], int]
 
 
 def ingest_months(warehouse: Warehouse, files: DataFrame, months: Sequence[str], run_date: date | None = None) -> int:
@@ -36,68 +40,78 @@ def ingest_months(warehouse: Warehouse, files: DataFrame, months: Sequence[str],
 
     The result is that of ingesting them one by one, oldest first, but it takes a single write.
     A file that was ingested before lands on its own partitions, so not even its strays are doubled.
+    A month of which ``files`` has no row is cleared all the same, with a warning.
     Returns the rows of the raw table.
     """
     months = [require_month(month, run_date) for month in months]
     manifests = land_months(warehouse, files, months)
+    for month in sorted(set(months) - set(manifests)):
+        log.warning("THE FILE OF %s HAS NO ROWS; every raw trip picked up in that month is being removed", month)
+
+    index = RawIndex(warehouse)
+    in_months = {folder.month_partition for folder in index.folders if folder.day and month_of(folder.day) in months}
+    index.empty(in_months - {(month, manifest.issue, str(first_day(month))) for month, manifest in manifests.items()})
+    _store_files(warehouse, index, read_landed(warehouse, list(manifests), like=files), manifests, months)
+    return _report_size(index)
 
-    raw = warehouse.raw_trips
-    in_months = {part for month in months for part in raw.partitions("*", "*", str(first_day(month)))}
-    own_rows = {(month, manifest.issue, str(first_day(month))) for month, manifest in manifests.items()}
-    raw.truncate(part for part in in_months - own_rows if raw.file_count(part))
 
-    _store_files(warehouse, read_landed(warehouse, months, like=files), manifests, cleared_months=months)
-    return count_raw_rows(warehouse)
+def replace_months(warehouse: Warehouse, files: DataFrame, months: Sequence[str]) -> int:
+    """Land the files of ``months`` and store them by :func:`replace_files`."""
+    manifests = land_months(warehouse, files, [require_well_formed(month) for month in months])
+    return replace_files(warehouse, read_landed(warehouse, list(manifests), like=files), manifests)
 
 
-def replace_files(warehouse: Warehouse, files: DataFrame, manifests: Manifests | None = None) -> None:
+def replace_files(warehouse: Warehouse, files: DataFrame, manifests: Manifests | None = None) -> int:
     """Store each file in place of all earlier issues of it, which give way only once it is written.
 
     ``manifests`` spares a scan if they are already known, and limits the load to their months.
+    Returns the rows of the raw table.
     """
     manifests = read_manifests(files) if manifests is None else manifests
-    _store_files(warehouse, files, manifests)
-    raw = warehouse.raw_trips
-    issues = (part for month in manifests for part in raw.partitions(month, "*"))
-    earlier = ((month, issue) for month, issue in issues if issue != manifests[month].issue)
-    raw.truncate(filter(raw.file_count, earlier))
-
-
-def reload_files(warehouse: Warehouse, files: DataFrame) -> int:
-    """:func:`replace_files`, then report the rows of the raw table."""
-    replace_files(warehouse, files)
-    return count_raw_rows(warehouse)
+    index = RawIndex(warehouse)
+    _store_files(warehouse, index, files, manifests)
+    issues = {folder.issue_partition for folder in index.folders if folder.source_month in manifests}
+    index.empty(issues - {(month, manifest.issue) for month, manifest in manifests.items()})
+    return _report_size(index)
 
 
-def stored_pickup_days(warehouse: Warehouse, source_month: str = "*") -> set[date]:
-    """The pickup days of the raw table, or of one file in it, from folder names."""
-    return {date.fromisoformat(part[-1]) for part in warehouse.raw_trips.partitions(source_month, "*", "*", _ANY_DATE)}
+def add_to_files(warehouse: Warehouse, rows: DataFrame, manifests: Manifests) -> int:
+    """Store ``rows`` beside the files of their months, until those are replaced. Adding them again changes nothing."""
+    index = RawIndex(warehouse)
+    additions = {month: manifest._replace(issue=f"added-{manifest.issue}") for month, manifest in manifests.items()}
+    _store_files(warehouse, index, rows, additions)
+    return _report_size(index)
 
 
 def read_raw_days(warehouse: Warehouse, days: Collection[date]) -> DataFrame:
     """The raw rows of all files for some pickup days. The files of other months are not even listed."""
-    raw = warehouse.raw_trips.require()
-    months = {str(day.replace(day=1)) for day in days}
-    parts = (part for part in raw.partitions("*", "*", _ANY_DATE) if part[-1] in months)
-    return raw.read_partitions(parts).where(is_one_of(days))
+    raw, wanted = warehouse.raw_trips.require(), set(days)
+    months = {folder.month_partition for folder in RawIndex(warehouse).folders if folder.day in wanted}
+    return raw.read_partitions(months).where(is_one_of(days))
 
 
-def count_raw_rows(warehouse: Warehouse) -> int:
-    """Log and return the size of the raw table. Only file footers are read."""
-    rows = warehouse.raw_trips.read().count()
-    log.info("the raw table holds %d rows", rows)
-    return rows
+def folders_of(month: str, manifest: Manifest, cleared_months: Sequence[str] = ()) -> dict[RawFolder, int]:
+    """The folders and row counts that a file takes up, less its strays into later ``cleared_months``."""
+    later = {cleared for cleared in cleared_months if cleared > month}
+    days = manifest.rows_per_day.items()
+    return {RawFolder(month, manifest.issue, day): rows for day, rows in days if not (day and month_of(day) in later)}
+
+
+def _report_size(index: RawIndex) -> int:
+    log.info("the raw table holds %d rows", index.total_rows())
+    return index.total_rows()
 
 
 def _store_files(
-    warehouse: Warehouse, files: DataFrame, manifests: Manifests, cleared_months: Sequence[str] = ()
+    warehouse: Warehouse, index: RawIndex, files: DataFrame, manifests: Manifests, cleared_months: Sequence[str] = ()
 ) -> None:
     """Write the files that are not yet stored whole, less their strays into later ``cleared_months``.
 
     The scheduled run meets the same file on every day of a month, and so writes it only once.
     """
     warehouse.raw_trips.create()
-    missing = {month: manifest for month, manifest in manifests.items() if not _is_stored(warehouse, month, manifest)}
+    wanted = {month: folders_of(month, manifest, cleared_months) for month, manifest in manifests.items()}
+    missing = [month for month, folders in wanted.items() if not _is_stored(warehouse, index, folders)]
     log.info("writing %d of %d files to the raw table", len(missing), len(manifests))
     if not missing:
         return
@@ -106,13 +120,16 @@ def _store_files(
     if len(cleared_months) > 1:
         is_cleared = pickup_month.isin([first_day(month) for month in cleared_months])
         rows = rows.where(~(is_cleared & (pickup_month > F.to_date("source_month"))).eqNullSafe(True))
-    sizes = sum((Counter(manifest.rows_per_day) for manifest in missing.values()), Counter())
-    issues = ", ".join(f"'{month}', '{manifest.issue}'" for month, manifest in missing.items())
-    folders = {"issue": F.expr(f"decode(source_month, {issues})"), "pickup_month": pickup_month}
-    warehouse.raw_trips.overwrite_partitions(spread_days(rows, sizes, "tpep_pickup_datetime").withColumns(folders))
-
-
-def _is_stored(warehouse: Warehouse, month: str, manifest: Manifest) -> bool:
-    raw = warehouse.raw_trips
-    stored = raw.partitions(month, manifest.issue)
-    return bool(stored) and raw.read_partitions(stored).count() == sum(manifest.rows_per_day.values())
+    sizes = sum((Counter(manifests[month].rows_per_day) for month in missing), Counter())
+    issues = ", ".join(f"'{month}', '{manifests[month].issue}'" for month in missing)
+    levels = {"issue": F.expr(f"decode(source_month, {issues})"), "pickup_month": pickup_month}
+    folders = {folder: count for month in missing for folder, count in wanted[month].items()}
+    index.store(spread_days(rows, sizes, "tpep_pickup_datetime").withColumns(levels), folders)
+
+
+def _is_stored(warehouse: Warehouse, index: RawIndex, folders: dict[RawFolder, int]) -> bool:
+    """Whether the index knows all folders of one issue, and the footers of that issue's files agree."""
+    if not folders.items() <= index.folders.items():
+        return False
+    stored = warehouse.raw_trips.read_partitions({folder.issue_partition for folder in folders})
+    return stored.count() == sum(folders.values())

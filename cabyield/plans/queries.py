@@ -104,7 +104,7 @@ def file_reload(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame
     warehouse = Warehouse.scratch(spark)
     loading.replace_files(warehouse, read_table(spark, data_dir, "trips"))
     for _ in range(loads):
-        loading.reload_files(warehouse, read_table(spark, data_dir, "trip_reissues"))
+        loading.replace_files(warehouse, read_table(spark, data_dir, "trip_reissues"))
     return inventory.raw_by_file_and_day(warehouse)
 
 

@@ -1,4 +1,4 @@
-"""Carrying new or re-issued files through to the marts, wherever their days lie.
+"""Carrying new files, re-issued files and added rows through to the marts, wherever their days lie.
 
 Unlike the watermark, this misses neither late rows nor older months, and a trip with a wrong
 future clock blocks nothing.
@@ -6,7 +6,7 @@ future clock blocks nothing.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, Row
@@ -16,47 +16,70 @@ from cabyield.functions.fingerprints import fingerprints
 from cabyield.marts import publishing
 from cabyield.operators.quality import CheckResult
 from cabyield.plans import building, loading
+from cabyield.session import run_together
 from cabyield.sources.manifests import Manifests, read_manifests
+from cabyield.sources.raw_index import RawIndex
+from cabyield.sources.trip_files import files_of
 from cabyield.sources.warehouse import Warehouse
 
+RawChange = Callable[[Warehouse, DataFrame, Manifests], int]
 
-def rebuild_changed_days(warehouse: Warehouse, files: DataFrame, manifests: Manifests | None = None) -> set[date]:
+
+def rebuild_changed_days(warehouse: Warehouse, files: DataFrame) -> set[date]:
     """Replace files in the raw table, rebuild each clean day that either issue touches, and return those."""
-    manifests = read_manifests(files) if manifests is None else manifests
+    manifests = read_manifests(files)
     days = _affected_days(warehouse, manifests)
-    building.mark_pending(warehouse, days)
-    loading.replace_files(warehouse, files, manifests)
-    building.rebuild_pending_days(warehouse)
+    _rebuild(warehouse, files, manifests, days, loading.replace_files)
     return days
 
 
-def apply_files(warehouse: Warehouse, files: DataFrame) -> list[CheckResult]:
-    """Bring the raw table, the clean table and the marts up to date with ``files``.
+def apply_files(warehouse: Warehouse, files: DataFrame, manifests: Manifests | None = None) -> list[CheckResult]:
+    """Bring the raw table, the clean table and the marts up to date with new or re-issued ``files``."""
+    manifests = read_manifests(files) if manifests is None else manifests
+    return _carry_through(warehouse, files, manifests, loading.replace_files)
+
+
+def add_rows(warehouse: Warehouse, rows: DataFrame) -> list[CheckResult]:
+    """Add raw rows to all tables, beside any stored file of their month. Adding them again changes nothing."""
+    return _carry_through(warehouse, rows, read_manifests(rows), loading.add_to_files)
 
-    As a rule only the files' own totals are replaced. But rebuilding a day also brings in the trips
-    of other files that a watermark had skipped, and then its whole month is totalled again.
+
+def _carry_through(warehouse: Warehouse, rows: DataFrame, manifests: Manifests, change: RawChange) -> list[CheckResult]:
+    """As a rule only the changed files' own totals are replaced.
+
+    But rebuilding a day also brings in the trips of other files that a watermark had skipped, and
+    then its whole month is totalled again.
     """
-    if building.pending_days(warehouse) or not publishing.has_totals(warehouse):
-        rebuild_changed_days(warehouse, files)
+    days = _affected_days(warehouse, manifests)
+    if not publishing.has_totals(warehouse) or building.pending_days(warehouse):
+        _rebuild(warehouse, rows, manifests, days, change)
         return building.build_marts(warehouse)
 
-    manifests = read_manifests(files)
-    others = _trips_of_other_files(warehouse, _affected_days(warehouse, manifests), manifests)
-    days = rebuild_changed_days(warehouse, files, manifests)
-    if _trips_of_other_files(warehouse, days, manifests) != others:
+    others = _other_files(building.read_clean_days(warehouse, days), manifests)
+    _rebuild(warehouse, rows, manifests, days, change)
+    trips = building.read_clean_days(warehouse, days)
+    results, others_now = run_together(
+        warehouse.spark, lambda: building.require_clean(trips), lambda: _other_files(trips, manifests)
+    )
+    if others_now != others:
         return building.build_marts(warehouse)
 
-    results = building.require_clean(building.read_clean_days(warehouse, days))
-    results += publishing.refresh_marts(warehouse, files)
+    publishing.replace_file_totals(warehouse, files_of(trips, *manifests), manifests)
+    results += publishing.publish_marts(warehouse)
     building.clear_pending(warehouse)
     return results
 
 
+def _rebuild(warehouse: Warehouse, rows: DataFrame, manifests: Manifests, days: set[date], change: RawChange) -> None:
+    building.mark_pending(warehouse, days)
+    change(warehouse, rows, manifests)
+    building.rebuild_pending_days(warehouse)
+
+
 def _affected_days(warehouse: Warehouse, manifests: Manifests) -> set[date]:
     incoming = {day for manifest in manifests.values() for day in manifest.rows_per_day if day}
-    return incoming.union(*(loading.stored_pickup_days(warehouse, month) for month in manifests))
+    return incoming.union(*map(RawIndex(warehouse).days, manifests))
 
 
-def _trips_of_other_files(warehouse: Warehouse, days: Collection[date], months: Collection[str]) -> Row:
-    trips = building.read_clean_days(warehouse, days).where(~F.col("source_month").isin(list(months)))
-    return fingerprints(trips).first()
+def _other_files(trips: DataFrame, months: Collection[str]) -> Row:
+    return fingerprints(trips.where(~F.col("source_month").isin(list(months)))).first()

@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 
 from cabyield.plans.building import replace_clean
 from cabyield.plans.inventory import with_clean_totals
-from cabyield.plans.loading import replace_files
-from cabyield.sources.manifests import read_manifests
+from cabyield.plans.loading import MonthLoader, replace_months
 from cabyield.sources.schemas import BIGINT, STRING, columns
 from cabyield.sources.tables import Table
-from cabyield.sources.trip_files import files_of
 from cabyield.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def load_unfinished(warehouse: Warehouse, files: DataFrame, months: Sequence[str]) -> list[str]:
+def load_unfinished(
+    warehouse: Warehouse, files: DataFrame, months: Sequence[str], load: MonthLoader = replace_months
+) -> list[str]:
     """Start an attempt, load the months that no attempt has finished, and return them.
 
     A month is recorded only after its write has committed, and a load replaces whatever a stopped
@@ -32,18 +32,18 @@ def load_unfinished(warehouse: Warehouse, files: DataFrame, months: Sequence[str
     attempt = 1 + max((entry.attempt for entry in entries), default=0)
     unfinished = sorted(set(months) - {entry.source_month for entry in entries})
     journal.append_values([(attempt, None)])
-    manifests = read_manifests(files_of(files, *unfinished))
     for month in unfinished:
-        if month in manifests:
-            replace_files(warehouse, files, {month: manifests[month]})
+        load(warehouse, files, [month])
         journal.append_values([(attempt, month)])
         log.info("attempt %d finished %s", attempt, month)
     return unfinished
 
 
-def resume_backfill(warehouse: Warehouse, files: DataFrame, months: Sequence[str]) -> None:
+def resume_backfill(
+    warehouse: Warehouse, files: DataFrame, months: Sequence[str], load: MonthLoader = replace_months
+) -> None:
     """Load what is left of ``months``, then write the clean table once."""
-    load_unfinished(warehouse, files, months)
+    load_unfinished(warehouse, files, months, load)
     replace_clean(warehouse)
 
 

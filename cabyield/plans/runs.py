@@ -8,9 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from cabyield.functions.months import add_months, month_of, month_range, require_month, target_month
+from cabyield.operators.cleaning import clean
 from cabyield.operators.quality import CheckResult
-from cabyield.plans.building import full_build, incremental_build, watermark
-from cabyield.plans.loading import ingest_months
+from cabyield.plans.building import full_build, incremental_build, read_clean_days, watermark
+from cabyield.plans.loading import MonthLoader, ingest_months, read_raw_days
+from cabyield.sources.raw_index import RawIndex
+from cabyield.sources.trip_files import files_of
 from cabyield.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -18,6 +21,10 @@ log = logging.getLogger(__name__)
 FIRST_MONTH = "2023-01"
 
 
+class BlockedMonth(RuntimeError):
+    """A whole file lies behind the watermark, so no incremental build will ever take it in."""
+
+
 def set_up(warehouse: Warehouse, files: DataFrame, zones: DataFrame, month: str = FIRST_MONTH) -> list[CheckResult]:
     """Store the zones, ingest one month and build everything on it. Folders are made as needed."""
     require_month(month)
@@ -48,10 +55,21 @@ def load_and_build(
     return results
 
 
-def backfill(warehouse: Warehouse, files: DataFrame, first_month: str, last_month: str) -> list[CheckResult]:
-    """Ingest a range of months, then build once.
+def require_built(warehouse: Warehouse, month: str) -> None:
+    """Fail if a stored file has valid trips in its own month and none of them has reached the clean table."""
+    days = [day for day in RawIndex(warehouse).days(month) if month_of(day) == month]
+    if not files_of(read_clean_days(warehouse, days), month).isEmpty():
+        return
+    if not clean(files_of(read_raw_days(warehouse, days), month)).isEmpty():
+        raise BlockedMonth(f"all of {month} lies behind the watermark {watermark(warehouse)}; use `apply` or `repair`")
+
+
+def backfill(
+    warehouse: Warehouse, files: DataFrame, first_month: str, last_month: str, load: MonthLoader = ingest_months
+) -> list[CheckResult]:
+    """Load a range of months, then build once.
 
     The build is a full one, since history usually lies before the clean table's watermark.
     """
-    ingest_months(warehouse, files, month_range(first_month, last_month))
+    load(warehouse, files, month_range(first_month, last_month))
     return full_build(warehouse)

@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 
 def damaged_lines_table(warehouse: Warehouse) -> Table:
     """The lines that the last load of the lookup had to leave out."""
-    return warehouse.table("zone_lookup_damaged", TEXT_LINES)
+    return warehouse.whole_table("zone_lookup_damaged", TEXT_LINES)
 
 
 def load_lookup_file(warehouse: Warehouse, csv_path: str) -> int:

@@ -16,6 +16,7 @@ EXTRACT_TABLES = {
     "zone_editions": schemas.ZONE_EDITIONS,
     "zone_lookup_lines": schemas.TEXT_LINES,
     "load_runs": schemas.LOAD_RUNS,
+    "meter_feed": schemas.METER_FEED,
 }
 
 

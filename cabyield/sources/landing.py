@@ -1,52 +1,74 @@
-"""The landing area, where monthly files are kept by year and month before they are loaded."""
+"""The landing area, where monthly files are kept by year and month before they are loaded.
+
+Streams take every new file there for new rows, so nothing landed is ever overwritten. A month's first
+delivery goes to ``trips``, and each later one that differs gets a numbered folder in ``reissues``.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabyield.session import run_together
 from cabyield.sources.manifests import Manifests, read_manifests
-from cabyield.sources.tables import Partition
-from cabyield.sources.trip_files import conform, files_of
+from cabyield.sources.tables import Partition, Table
+from cabyield.sources.trip_files import conform, files_of, months_in
 from cabyield.sources.warehouse import Warehouse
 
+_FOLDER_NAMES = ("left(source_month, 4) AS year", "right(source_month, 2) AS month")
 
-def land_files(warehouse: Warehouse, files: DataFrame, months: Sequence[str] = ()) -> None:
-    """Put each file into its month's folder in place of an earlier delivery. Nothing is shuffled.
 
-    A month that is named in ``months`` but has no rows counts as an empty file.
-    """
-    warehouse.landed_trips.overwrite_partitions(_with_folder(files), covering=map(_folder, months))
+class _Delivery(NamedTuple):
+    """Where a file lies: the first delivery has the number 0."""
+
+    number: int
+    table: Table
+    partition: Partition
+
+
+def land_files(warehouse: Warehouse, files: DataFrame) -> None:
+    """Land every file in ``files``. Nothing is shuffled."""
+    if warehouse.landed_trips.exists():
+        land_months(warehouse, files, months_in(files))
+    else:
+        warehouse.landed_trips.overwrite_partitions(_with_folder(files))
 
 
 def land_months(warehouse: Warehouse, files: DataFrame, months: Sequence[str]) -> Manifests:
-    """Land the files of ``months`` that differ from what is landed already, and return all their manifests.
+    """Land the files of ``months`` that differ from their last delivery, and return all their manifests.
 
-    The scheduled run fetches the same file on every day of a month. Leaving it as it is spares the
-    write, and keeps streams from taking its rows for new ones.
+    The scheduled run fetches the same file on every day of a month. Its folder is marked with its
+    digest, so that it is recognised without being read. A month without rows lands nothing.
     """
-    scan = partial(read_manifests, files_of(files, *months))
-    if not any(warehouse.landed_trips.file_count(_folder(month)) for month in months):
-        return run_together(warehouse.spark, scan, partial(land_files, warehouse, files_of(files, *months)))[0]
-    delivered, landed = run_together(
-        warehouse.spark, scan, partial(read_manifests, read_landed(warehouse, months, like=files))
-    )
-    if changed := [month for month in months if delivered.get(month) != landed.get(month)]:
-        land_files(warehouse, files_of(files, *changed), changed)
-    return delivered
+    earlier = {month: _last_delivery(warehouse, month) for month in months}
+    actions = [partial(read_manifests, files_of(files, *months))]
+    if new := [month for month in months if earlier[month] is None]:
+        actions.append(partial(warehouse.landed_trips.overwrite_partitions, _with_folder(files_of(files, *new))))
+    manifests = run_together(warehouse.spark, *actions)[0]
+
+    for month, manifest in manifests.items():
+        last = earlier[month] or _delivery(warehouse, month, 0)
+        if earlier[month] and manifest.issue not in _issues_of(last, like=files):
+            last = _delivery(warehouse, month, last.number + 1)
+            reissue = _with_folder(files_of(files, month)).withColumn("reissue", F.lit(last.number))
+            last.table.overwrite_partitions(reissue)
+        last.table.mark(last.partition, manifest.issue)
+    return manifests
 
 
 def read_landed(warehouse: Warehouse, months: Sequence[str], like: DataFrame | None = None) -> DataFrame:
-    """The landed files of ``months``, with the declared columns or with all those of ``like``."""
-    table = warehouse.landed_trips
-    if like is not None:
-        table = replace(table, schema=_with_folder(like).schema)
-    return table.read_partitions(map(_folder, months)).drop(*table.partition_by)
+    """The last delivery of each of ``months``, with the declared columns or with all those of ``like``."""
+    deliveries = list(filter(None, (_last_delivery(warehouse, month) for month in months)))
+    first, later = (
+        _read(table, [delivery.partition for delivery in deliveries if delivery.table == table], like)
+        for table in (warehouse.landed_trips, warehouse.landed_reissues)
+    )
+    return first.union(later)
 
 
 def landing_inventory(warehouse: Warehouse, months: Sequence[str]) -> DataFrame:
@@ -54,7 +76,8 @@ def landing_inventory(warehouse: Warehouse, months: Sequence[str]) -> DataFrame:
     # One row for each month is all that this window sees.
     earlier_folders = Window.orderBy("year", "month")
     return (
-        warehouse.landed_trips.read_partitions(map(_folder, months))
+        read_landed(warehouse, months)
+        .selectExpr("tpep_pickup_datetime", *_FOLDER_NAMES)
         .groupBy(F.expr("CAST(year AS BIGINT) AS year"), F.expr("CAST(month AS BIGINT) AS month"))
         .agg(
             F.expr("count(*) AS row_count"),
@@ -66,8 +89,28 @@ def landing_inventory(warehouse: Warehouse, months: Sequence[str]) -> DataFrame:
 
 
 def _with_folder(files: DataFrame) -> DataFrame:
-    return conform(files).selectExpr("*", "left(source_month, 4) AS year", "right(source_month, 2) AS month")
+    return conform(files).selectExpr("*", *_FOLDER_NAMES)
+
+
+def _read(table: Table, partitions: Sequence[Partition], like: DataFrame | None) -> DataFrame:
+    widened = table if like is None else replace(table, schema=conform(like).schema)
+    return widened.read_partitions(partitions).drop(*table.partition_by)
+
+
+def _issues_of(delivery: _Delivery, like: DataFrame) -> list[str]:
+    """The digest of a landed file: from its mark, or from its rows if it was never marked."""
+    if marks := delivery.table.marks(delivery.partition):
+        return marks
+    return [found.issue for found in read_manifests(_read(delivery.table, [delivery.partition], like)).values()]
+
+
+def _delivery(warehouse: Warehouse, month: str, number: int) -> _Delivery:
+    if number:
+        return _Delivery(number, warehouse.landed_reissues, (*month.split("-"), str(number)))
+    return _Delivery(0, warehouse.landed_trips, tuple(month.split("-")))
 
 
-def _folder(month: str) -> Partition:
-    return tuple(month.split("-"))
+def _last_delivery(warehouse: Warehouse, month: str) -> _Delivery | None:
+    numbers = [int(partition[-1]) for partition in warehouse.landed_reissues.partitions(*month.split("-"), "*")]
+    last = _delivery(warehouse, month, max(numbers, default=0))
+    return last if last.table.file_count(last.partition) else None

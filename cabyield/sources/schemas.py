@@ -53,6 +53,7 @@ _METER_READING = columns(
 
 TRIP_FILE = columns(_METER_READING, source_month=STRING)
 RAW_TRIPS = columns(_METER_READING, district_fee=DOUBLE, source_month=STRING)
+METER_FEED = columns(columns(message_id=BIGINT, received_at=WALL_TIME, cab_id=BIGINT), _METER_READING)
 REJECTED_TRIPS = columns(RAW_TRIPS, failed_rules=ArrayType(STRING))
 
 CLEAN_TRIPS = columns(

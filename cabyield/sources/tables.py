@@ -15,16 +15,19 @@ from functools import partial
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cabyield.functions.names import quoted
 from cabyield.session import run_together
+from cabyield.sources import storage
 
 # The values of a table's first partition columns, as they are spelled in folder names.
 Partition = tuple[str, ...]
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_COPY, _CURRENT = "table_copy", "current"
 _GLOB_CHARACTER = re.compile(r"[*?\[\]{}]")
 _PLAIN_VALUE = re.compile(r"[A-Za-z0-9_-]+")
 
@@ -84,13 +87,25 @@ class Table:
         """The number of data files in the table or in one of its partitions."""
         return len(self._data_files(partition))
 
+    def version(self, partition: Partition = ()) -> str | None:
+        """The name of the first data file, which changes with every write. None if there is no file."""
+        return next((status.getPath().getName() for status in self._data_files(partition)), None)
+
+    def mark(self, partition: Partition, label: str) -> None:
+        """Attach a label to a partition's present rows. It vanishes when they are replaced."""
+        self._make_folder(f"{self.folder(partition)}/_{label}")
+
+    def marks(self, partition: Partition) -> list[str]:
+        """The labels of a partition."""
+        return [status.getPath().getName()[1:] for status in self._glob(f"{self.folder(partition)}/_*")]
+
     def folder(self, partition: Partition) -> str:
         """The path of a partition."""
         return "/".join([self.path, *(f"{name}={value}" for name, value in zip(self.partition_by, partition))])
 
     def empty(self) -> DataFrame:
         """No rows, in the table's schema."""
-        return self.spark.range(0).to(self.schema)
+        return self.spark.range(0).to(self.schema.toNullable())
 
     def read(self) -> DataFrame:
         """All rows; none if the table was never written."""
@@ -126,10 +141,10 @@ class Table:
         ``covering`` names partitions for which ``rows`` are the whole truth: those among them that
         receive no row end up empty, which Spark's dynamic overwrite would not do by itself.
         """
-        old_files = {partition: self._first_file(partition) for partition in covering}
+        earlier = {partition: self.version(partition) for partition in covering}
         writer = self._writer(rows, self.partition_by).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
-        self.truncate(part for part, file in old_files.items() if file and self._first_file(part) == file)
+        self.truncate(part for part, version in earlier.items() if version and self.version(part) == version)
 
     def truncate(self, partitions: Iterable[Partition] = ((),)) -> None:
         """Replace the rows of some partitions, by default those of the whole table, with none."""
@@ -152,27 +167,46 @@ class Table:
         self._make_folder(mark)
 
     def _make_folder(self, location: str) -> None:
-        path, file_system = self._locate(location)
+        path, file_system = storage.locate(self.spark, location)
         file_system.mkdirs(path)
 
     def _is_file(self) -> bool:
         return any(status.isFile() for status in self._glob(self.path))
 
-    def _first_file(self, partition: Partition) -> str | None:
-        return next((status.getPath().toString() for status in self._data_files(partition)), None)
-
     def _data_files(self, partition: Partition) -> Sequence[JavaObject]:
         open_levels = ("*",) * (len(self.partition_by) - len(partition))
         return self._glob(f"{self.folder(partition + open_levels)}/*.parquet")
 
     def _glob(self, pattern: str) -> Sequence[JavaObject]:
-        path, file_system = self._locate(pattern)
-        return file_system.globStatus(path) or ()
+        return storage.glob(self.spark, pattern)
+
+
+class WholeTable(Table):
+    """An unpartitioned table that is only ever replaced, and keeps its rows if a replacement fails.
+
+    Spark empties a table before it overwrites it, but stages the new files of a partition and swaps
+    them in only when every task has succeeded. The rows therefore lie in one constant partition.
+    """
+
+    def exists(self) -> bool:
+        """Whether a write has ever run to its end."""
+        return self.version() is not None
 
-    def _locate(self, location: str) -> tuple[JavaObject, JavaObject]:
-        """Hadoop's path and file system. PySpark has no call that lists with the session's credentials."""
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(location)
-        return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+    def is_committed(self) -> bool:
+        """The same as :meth:`exists`, since a half-written table never shows."""
+        return self.exists()
+
+    def folder(self, partition: Partition = ()) -> str:
+        """The folder of the data files."""
+        return f"{self.path}/{_COPY}={_CURRENT}"
+
+    def overwrite(self, rows: DataFrame, partition: Partition = ()) -> None:
+        """Make ``rows`` the whole content of the table."""
+        earlier = self.version()
+        staged = Table(self.spark, self.path, self.schema, (_COPY,))
+        staged.overwrite_partitions(rows.withColumn(_COPY, F.lit(_CURRENT)))
+        if self.version() == earlier:
+            super().overwrite(self.empty(), partition)
 
 
 def values(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
 from collections.abc import Sequence
 from functools import partial, reduce
 
@@ -13,8 +15,11 @@ from cabyield.functions.months import require_well_formed
 from cabyield.functions.names import quoted
 from cabyield.functions.wall_clock import from_micros
 from cabyield.session import run_together
+from cabyield.sources import storage
 from cabyield.sources.schemas import RAW_TRIPS
 
+_ANY_MONTH = "[0-9][0-9][0-9][0-9]-[01][0-9]"
+
 
 def read_months(spark: SparkSession, path_template: str, months: Sequence[str]) -> DataFrame:
     """Read the Parquet file of each month; ``{month}`` in the template stands for its ``YYYY-MM``.
@@ -28,6 +33,20 @@ def read_months(spark: SparkSession, path_template: str, months: Sequence[str])
     return union_layouts(*(file.withColumn("source_month", F.lit(month)) for file, month in zip(files, months)))
 
 
+def delivered_stamps(spark: SparkSession, path_template: str) -> dict[str, str]:
+    """For each month that has a file or folder at the template, a digest of its names, sizes and times."""
+    if "{month}" not in path_template:
+        raise ValueError("a path for several months must contain {month}")
+    month_in = re.compile(f"({_ANY_MONTH}){re.escape(path_template.rpartition('{month}')[2])}$")
+    stamps = {}
+    for found in storage.glob(spark, path_template.replace("{month}", _ANY_MONTH)):
+        path = found.getPath().toString()
+        parts = storage.glob(spark, f"{path}/[^_.]*") if found.isDirectory() else [found]
+        listing = sorted((part.getPath().toString(), part.getLen(), part.getModificationTime()) for part in parts)
+        stamps[require_well_formed(month_in.search(path)[1])] = hashlib.sha256(repr(listing).encode()).hexdigest()
+    return dict(sorted(stamps.items()))
+
+
 def conform(files: DataFrame) -> DataFrame:
     """Give files of any layout the raw table's names, types and order.
 

@@ -9,15 +9,16 @@ from pyspark.sql.types import StructType
 
 from cabyield.session import scratch_folder
 from cabyield.sources import schemas
-from cabyield.sources.schemas import DATE, STRING, columns
-from cabyield.sources.tables import Table
+from cabyield.sources.schemas import BIGINT, DATE, STRING, columns
+from cabyield.sources.storage import Note
+from cabyield.sources.tables import Table, WholeTable
 
 
 @dataclass(frozen=True)
 class Warehouse:
     """Tables in named folders under ``root``. Landed files go to ``landing_root`` if one is given.
 
-    Jobs write only inside those named folders, never to either root itself.
+    Jobs write only inside those named folders and to a few notes beside them.
     """
 
     spark: SparkSession
@@ -41,22 +42,36 @@ class Warehouse:
         """A table of this warehouse."""
         return Table(self.spark, self.path(name), schema, partition_by, cluster_by)
 
+    def whole_table(self, name: str, schema: StructType) -> WholeTable:
+        """A table of this warehouse that is replaced as a whole, or not at all."""
+        return WholeTable(self.spark, self.path(name), schema)
+
+    def note(self, name: str) -> Note:
+        """A note of this warehouse."""
+        return Note(self.spark, self.path(f"_{name}.cabyield.json"))
+
     def trip_table(self, name: str, schema: StructType) -> Table:
         """A table of clean trips: one folder for each pickup date, ordered by pickup location."""
         return self.table(name, schema, "pickup_date", cluster_by=("pu_location_id",))
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the content of an unpartitioned table and return them as read back from it."""
-        table = self.table(name, rows.schema)
+        table = self.whole_table(name, rows.schema)
         table.overwrite(rows)
         return table.read()
 
     @property
     def landed_trips(self) -> Table:
-        """The newest delivery of every monthly file, under ``year=YYYY/month=MM``."""
+        """The first delivery of every monthly file, under ``year=YYYY/month=MM``."""
         schema = columns(schemas.RAW_TRIPS, year=STRING, month=STRING)
         return Table(self.spark, self.landing_path("trips"), schema, ("year", "month"))
 
+    @property
+    def landed_reissues(self) -> Table:
+        """The later deliveries of monthly files, each a whole file, numbered from 1 within its month."""
+        schema = columns(self.landed_trips.schema, reissue=BIGINT)
+        return Table(self.spark, self.landing_path("reissues"), schema, ("year", "month", "reissue"))
+
     @property
     def raw_trips(self) -> Table:
         """Every loaded row, unchanged, partitioned down to the pickup day.
@@ -85,7 +100,7 @@ class Warehouse:
     @property
     def zones(self) -> Table:
         """The current zone dimension."""
-        return self.table("zones", schemas.ZONES)
+        return self.whole_table("zones", schemas.ZONES)
 
     @property
     def layers(self) -> dict[str, Table]:
@@ -98,4 +113,11 @@ class Warehouse:
 
     def mart(self, name: str) -> DataFrame:
         """The rows of a published mart."""
-        return self.spark.read.parquet(self.path(f"marts/{name}"))
+        return self.spark.read.parquet(self._mart_table(name).folder())
+
+    def mart_version(self, name: str) -> str | None:
+        """A value that changes whenever a mart is published, or None if it never was."""
+        return self._mart_table(name).version()
+
+    def _mart_table(self, name: str) -> WholeTable:
+        return self.whole_table(f"marts/{name}", StructType())

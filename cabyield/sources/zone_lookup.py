@@ -16,6 +16,10 @@ _TEXT = '("[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _RECORD = rf"\A{_ID},{_TEXT},{_TEXT},{_TEXT}\z"
 
 
+class DamagedLookup(ValueError):
+    """A lookup that has to be complete has lines that are no records."""
+
+
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write numbered lines as text to a new folder; its parts in name order make up the file."""
     lines.orderBy("line_no").selectExpr("coalesce(line, '')").write.text(path, lineSep="\r\n")
@@ -42,6 +46,13 @@ def zone_records(lines: DataFrame) -> DataFrame:
     return _body(lines).where(F.col("line").rlike(_RECORD)).select(*fields)
 
 
+def complete_edition(lines: DataFrame) -> DataFrame:
+    """The records of a lookup without damage. Leaving a line out would pass for the removal of its zone."""
+    if damaged := damaged_lines(lines).orderBy("line_no").first():
+        raise DamagedLookup(f"line {damaged.line_no} of the lookup is not a record: {damaged.line[:200]!r}")
+    return zone_records(lines)
+
+
 def damaged_lines(lines: DataFrame) -> DataFrame:
     """The lines that should be records but are not."""
     return _body(lines).where(~F.col("line").rlike(_RECORD))

@@ -8,7 +8,9 @@ from itertools import count
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
+
+from cabyield.sources import storage
 
 
 class Crash(Exception):
@@ -20,6 +22,16 @@ def data_files(folder: str, containing: str = "") -> set[str]:
     return {str(path) for path in Path(folder).rglob("part-*") if containing in str(path)}
 
 
+def storage_accesses(job: Callable[[], object]) -> list[str]:
+    """Run a job and return every path or pattern that it lists, opens or hands to Spark to read."""
+    paths, locate, read = [], storage.locate, DataFrameReader.parquet
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(storage, "locate", lambda spark, path: paths.append(path) or locate(spark, path))
+        patch.setattr(DataFrameReader, "parquet", lambda reader, *some: paths.extend(some) or read(reader, *some))
+        job()
+    return paths
+
+
 def crashes_before_write(job: Callable[[], object], is_fatal: Callable[[int, str], bool]) -> bool:
     """Run a job, but stop it at the first write whose number and path are fatal. False if there is none."""
     write, numbers = DataFrameWriter.parquet, count()

@@ -4,20 +4,23 @@ from __future__ import annotations
 
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from cabyield.marts import publishing
+from cabyield.functions.months import month_range
 from cabyield.marts.definitions import all_marts
 from cabyield.marts.totals import GRAIN, total_by
 from cabyield.operators.cleaning import clean
 from cabyield.operators.quality import QualityError
 from cabyield.plans import building, corrections, inventory, loading, quarantine, reissues, repair, runs
+from cabyield.plans.deliveries import sync_deliveries
 from cabyield.sources.tables import MissingTable
-from tests.builders import ZONES, file_of, measured, odd_file, raw_rows, trip, zone_rows
+from cabyield.sources.warehouse import Warehouse
+from tests.builders import ZONES, file_of, measured, odd_file, raw_rows, trip, write_parquet, zone_rows
 from tests.comparing import assert_same_rows, rows
-from tests.storage import crashes_before_write, data_files, finish_despite_crashes
+from tests.storage import crashes_before_write, data_files, finish_despite_crashes, storage_accesses
 
 JANUARY = file_of("2023-01", *[trip("2023-01-10 08:00")] * 30, trip("2023-01-11"), trip("2023-01-12"))
 FEBRUARY = file_of("2023-02", *[trip("2023-02-07 08:00", payment_type=2)] * 25, trip("2023-02-08", pulocationid=1))
@@ -104,15 +107,65 @@ def test_a_reissue_can_be_stopped_before_any_write(spark, january):
     assert_built_from(january, JANUARY_AGAIN)
 
 
-def test_a_supplement_counts_once_on_top_of_its_file_until_that_is_reissued(spark, january):
+def test_added_rows_count_once_on_top_of_their_file_until_that_is_reissued(spark, january):
     for _ in range(2):
-        publishing.supplement_marts(january, raw_rows(spark, [trip()] * 5), "second_vendor")
+        reissues.add_rows(january, raw_rows(spark, [trip()] * 5))
+    assert_built_from(january, JANUARY + [trip()] * 5)
+    building.full_build(january)
     assert rows(january.mart("airport_runs"), "trip_count") == [(len(JANUARY) + 5,)]
 
-    publishing.refresh_marts(january, raw_rows(spark, JANUARY_AGAIN))
+    reissues.apply_files(january, raw_rows(spark, JANUARY_AGAIN))
     assert rows(january.mart("airport_runs"), "trip_count") == [(20,)]
 
 
+def test_a_run_with_nothing_new_writes_nothing_until_the_zones_change(spark, january):
+    def stamps():
+        return {path: path.stat().st_mtime_ns for path in Path(january.root).rglob("*")}
+
+    before = stamps()
+    runs.load_and_build(january, raw_rows(spark, JANUARY[::-1]), "2023-01")
+    assert stamps() == before
+
+    january.zones.overwrite(zone_rows(spark))
+    marts = data_files(january.path("marts"))
+    runs.load_and_build(january, raw_rows(spark, JANUARY), "2023-01")
+    assert not marts & data_files(january.path("marts"))
+
+
+def test_a_scheduled_run_touches_as_little_after_twelve_months_as_after_two(spark):
+    def accesses(first_month):
+        warehouse = Warehouse.scratch(spark)
+        files = raw_rows(spark, [trip(f"{month}-10") for month in month_range(first_month, "2023-02")])
+        warehouse.zones.overwrite(zone_rows(spark))
+        runs.backfill(warehouse, files, first_month, "2023-01")
+        touched = storage_accesses(lambda: runs.run_scheduled(warehouse, files, APRIL))
+        assert not any("raw_trips/source_month=" in path and "source_month=2023-02" not in path for path in touched)
+        return sorted(path.removeprefix(warehouse.root) for path in touched)
+
+    assert accesses("2022-12") == accesses("2022-02")
+
+
+def test_a_sync_finds_the_changes_survives_crashes_and_opens_no_unchanged_file(spark, warehouse, tmp_path):
+    template = str(tmp_path / "trips_{month}.parquet")
+    sync = partial(sync_deliveries, warehouse, template)
+    warehouse.zones.overwrite(zone_rows(spark))
+    write_parquet(template.format(month="2023-01"), JANUARY)
+    write_parquet(template.format(month="2023-02"), FEBRUARY + LATE_TRIP)
+    assert sync() == ([("2023-01", "new", 32), ("2023-02", "new", 27)], 59)
+
+    write_parquet(template.format(month="2023-01"), JANUARY_AGAIN)
+    write_parquet(template.format(month="2023-02"), LATE_TRIP + FEBRUARY)
+    february = data_files(warehouse.root, "pickup_date=2023-02")
+    assert finish_despite_crashes(sync) >= 5
+    assert data_files(warehouse.root, "pickup_date=2023-02") == february
+    assert_built_from(warehouse, JANUARY_AGAIN + FEBRUARY + LATE_TRIP)
+
+    stored = data_files(warehouse.root)
+    assert not any("trips_2023" in path or "_trips/source" in path for path in storage_accesses(sync))
+    write_parquet(template.format(month="2023-01"), [])
+    assert sync() == ([("2023-02", "unchanged", 27)], 48) and data_files(warehouse.root) == stored
+
+
 def test_a_full_build_keeps_nothing_of_an_earlier_one(spark, january):
     raw = data_files(january.raw_trips.path)
     building.full_build(january, raw_rows(spark, FEBRUARY))

@@ -11,9 +11,10 @@ from cabyield.cli import main
 from cabyield.plans import building, corrections, loading
 from cabyield.sources.extracts import read_table
 from cabyield.sources.warehouse import Warehouse
-from cabyield.streaming.totals import live_zone_hours
+from cabyield.streaming.totals import live_payment_totals, live_zone_hours
 from tests.builders import trip, write_parquet
 from tests.comparing import assert_same_rows, rows
+from tests.storage import data_files
 
 # Made-up publications. January's last trip has a wrong clock, and February's first one is late.
 FILES = {
@@ -73,9 +74,31 @@ def test_applying_a_file_misses_no_trip_and_new_zone_names_reach_the_marts(wareh
     assert mart_trips(warehouse) == [("Bazaar", 54)]
 
 
-def test_a_resumable_backfill_ends_with_the_marts(warehouse, published):
-    assert main(["load-zones"]) == main(["backfill", "2023-01", "2023-02", "--resumable"]) == 0
-    assert mart_trips(warehouse) == [("Market", 54)]
+@pytest.mark.parametrize("resumable", [[], ["--resumable"]])
+@pytest.mark.parametrize(("strays", "trips"), [("keep", 54), ("clear", 53)])
+def test_only_the_stray_policy_decides_which_rows_a_backfill_keeps(warehouse, published, resumable, strays, trips):
+    assert main(["load-zones"]) == main(["backfill", "2023-01", "2023-02", "--strays", strays, *resumable]) == 0
+    assert mart_trips(warehouse) == [("Market", trips)] and warehouse.landed_trips.read().count() == 54
+
+
+def test_a_sync_loads_whatever_is_published(warehouse, published, capsys):
+    assert main(["load-zones"]) == main(["sync"]) == 0
+    assert mart_trips(warehouse) == [("Market", 54)] and "|2023-02     |new" in capsys.readouterr().out
+
+
+def test_a_damaged_edition_an_empty_file_and_a_blocked_month_are_errors(warehouse, published, caplog):
+    write_parquet(published / "trips_2023-01.parquet", [*FILES["2023-01"], trip("2071-06-14")])
+    assert main(["setup"]) == 0
+    stored = data_files(warehouse.root)
+
+    (published / "zones.csv").write_text(f'{HEADER}10,Centre,"Market,Inner\n')
+    write_parquet(published / "trips_2023-01.parquet", [])
+    assert main(["refresh-zones"]) == main(["ingest", "--month", "2023-01"]) == 1
+    assert "line 2 of the lookup" in caplog.text and data_files(warehouse.root) == stored
+
+    assert main(["daily", "--month", "2023-02"]) == 1 and "behind the watermark 2071-06-14" in caplog.text
+    assert main(["apply", "--month", "2023-02"]) == main(["daily", "--month", "2023-02"]) == 0
+    assert main(["ingest", "--month", "2023-01", "--allow-empty"]) == 0
 
 
 def test_a_reissue_can_be_previewed_and_merged_and_rejects_are_kept(warehouse, published, capsys):
@@ -114,6 +137,19 @@ def test_a_stream_picks_up_each_landed_file_once(warehouse, published):
     assert rows(live_zone_hours(warehouse).read(), "trip_count") == [(54,)]
 
 
+def test_a_landed_reissue_doubles_nothing_in_any_stream(warehouse, published):
+    land, follow = ["land", "--month", "2023-01"], ["stream", *catalog.STREAMS]
+    assert main(["load-zones"]) == main(land) == main(follow) == 0
+    live = data_files(warehouse.path("live")) - data_files(warehouse.root, "payment_totals")
+
+    for trips in (7, 3):
+        write_parquet(published / "trips_2023-01.parquet", FILES["2023-01"][:trips])
+        assert main(land) == main(follow) == 0
+        assert rows(live_payment_totals(warehouse).read(), "reissued", "trip_count") == [(True, trips)]
+
+    assert data_files(warehouse.path("live")) - data_files(warehouse.root, "payment_totals") == live
+
+
 @pytest.mark.parametrize("month", ["2023-1", "2999-01", "2023-03"])
 def test_a_bad_month_or_a_missing_file_fails_before_any_write(warehouse, published, month):
     assert main(["setup", "--month", month]) == main(["daily", "--month", month]) == 1

@@ -13,7 +13,9 @@ from cabyield.functions.months import InvalidMonth
 from cabyield.plans import loading, resumable
 from cabyield.session import changed_settings
 from cabyield.sources import landing
+from cabyield.sources.raw_index import RawIndex
 from cabyield.sources.schemas import RAW_TRIPS
+from cabyield.sources.tables import Table
 from cabyield.sources.trip_files import conform, read_months
 from cabyield.sources.warehouse import Warehouse
 from tests.builders import file_of, odd_file, raw_rows, trip, write_parquet
@@ -83,13 +85,42 @@ def test_several_months_at_once_equal_one_after_another(warehouse):
     assert stored_vendors(warehouse) == [1, 3, 4, 5, 6]
 
 
+def test_a_rerun_of_several_months_rewrites_no_file_that_lost_a_stray(warehouse):
+    assert ingest(warehouse, JANUARY + DECEMBER) == 5
+    stored = data_files(warehouse.root)
+    assert ingest(warehouse, JANUARY + DECEMBER) == 5 and data_files(warehouse.root) == stored
+
+
+@pytest.mark.parametrize("damage", ["", '{"unsettled": [], "fol'])
+def test_a_damaged_index_is_made_again_from_the_table(warehouse, damage):
+    ingest(warehouse, DECEMBER)
+    folders = RawIndex(warehouse).folders
+    Path(warehouse.note("raw_trips").path).write_text(damage)
+    assert RawIndex(warehouse).folders == folders and ingest(warehouse, JANUARY) == 5
+
+
+def test_rows_that_a_stopped_load_left_behind_are_found_and_replaced(spark, warehouse, monkeypatch):
+    write = Table.overwrite_partitions
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Table, "overwrite_partitions", lambda table, frame: write(table, frame) or 1 / 0)
+        loading.replace_files(warehouse, raw_rows(spark, JANUARY))
+    assert loading.replace_files(warehouse, raw_rows(spark, JANUARY_AGAIN)) == 3
+    assert stored_vendors(warehouse) == [7, 8, 8]
+
+
+def test_a_month_without_rows_is_cleared_with_a_warning_but_stays_landed(spark, warehouse, caplog):
+    ingest(warehouse, JANUARY)
+    assert loading.ingest_months(warehouse, raw_rows(spark, DECEMBER), ["2023-01"]) == 2
+    assert "2023-01 HAS NO ROWS" in caplog.text and landing.read_landed(warehouse, ["2023-01"]).count() == 3
+
+
 def test_a_reload_replaces_its_own_file_and_no_other(spark, warehouse):
     loading.replace_files(warehouse, raw_rows(spark, DECEMBER + JANUARY))
     december = data_files(warehouse.raw_trips.path, "source_month=2022-12")
 
-    finish_despite_crashes(lambda: loading.reload_files(warehouse, raw_rows(spark, JANUARY_AGAIN)))
+    finish_despite_crashes(lambda: loading.replace_files(warehouse, raw_rows(spark, JANUARY_AGAIN)))
 
-    assert loading.reload_files(warehouse, raw_rows(spark, JANUARY_AGAIN)) == 6
+    assert loading.replace_files(warehouse, raw_rows(spark, JANUARY_AGAIN)) == 6
     assert stored_vendors(warehouse) == [1, 2, 3, 7, 8, 8]
     assert data_files(warehouse.raw_trips.path, "source_month=2022-12") == december
 
@@ -110,7 +141,7 @@ def test_a_resumed_backfill_leaves_finished_months_alone(spark, warehouse):
     assert data_files(warehouse.raw_trips.path, "source_month=2022-12") == december
 
 
-def test_landing_a_month_again_replaces_only_its_folder(spark, tmp_path):
+def test_landing_a_month_again_supersedes_only_its_own_delivery(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "tables"), str(tmp_path / "bucket"))
     landing.land_files(warehouse, raw_rows(spark, DECEMBER + JANUARY))
     december = data_files(warehouse.landing_root, "year=2022/month=12")

@@ -9,6 +9,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cabyield import session
@@ -18,7 +19,7 @@ from cabyield.operators import spreading
 from cabyield.operators.cleaning import with_pickup_date
 from cabyield.plans import building, loading
 from cabyield.sources.schemas import BIGINT, STRING, columns
-from cabyield.sources.tables import ForeignFolder, values
+from cabyield.sources.tables import ForeignFolder, MissingTable, values
 from tests.builders import odd_file, raw_rows, trip, zone_rows
 from tests.comparing import assert_same_rows, rows
 from tests.storage import data_files
@@ -79,6 +80,24 @@ def test_an_empty_folder_that_was_made_in_advance_is_used(spark, warehouse):
     assert_same_rows(warehouse.store("zones", zone_rows(spark)), zone_rows(spark))
 
 
+def test_a_write_that_fails_half_way_leaves_the_zones_and_a_mart_as_they_were(spark, warehouse):
+    name = "if(id = 7500, raise_error('this row fails on purpose'), 'new') AS zone"
+    failing = spark.range(0, 8000, 1, 8).selectExpr("id AS locationid", "'new' AS borough", name, "'' AS service_zone")
+    writes = (warehouse.zones.overwrite, lambda frame: warehouse.store_mart("airport_runs", frame))
+    with pytest.raises(PySparkException, match="on purpose"):
+        warehouse.zones.overwrite(failing)
+    with pytest.raises(MissingTable):
+        warehouse.zones.require()
+
+    for write, read in zip(writes, (warehouse.zones.read, lambda: warehouse.mart("airport_runs"))):
+        write(zone_rows(spark))
+        with pytest.raises(PySparkException, match="on purpose"):
+            write(failing)
+        assert_same_rows(read(), zone_rows(spark))
+        write(zone_rows(spark).limit(0))
+        assert not rows(read())
+
+
 def test_a_file_with_a_malformed_month_replaces_nothing(spark, warehouse):
     loading.replace_files(warehouse, raw_rows(spark, [trip()]))
     stored = data_files(warehouse.root)
