@@ -147,6 +147,7 @@ MODELS = {
 STREAMS = {
     "clean_trips": cleaning.start_cleaning,
     "zone_hours": totals.start_zone_hours,
+    "payment_totals": totals.follow_payment_totals,
     "unique_reports": matching.start_deduplication,
     "refund_alerts": matching.start_refund_alerts,
     "sliding_demand": demand.start_sliding_demand,

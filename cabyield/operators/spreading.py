@@ -7,7 +7,7 @@ counted size: quiet days share a task, and a crowded day gets as many as it fill
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import date
 from itertools import accumulate
 from math import ceil
@@ -37,6 +37,12 @@ def rows_per_day(rows: DataFrame) -> DaySizes:
     return dict(rows.groupBy("pickup_date").count().collect())
 
 
+def typical_day(sizes: Collection[int]) -> int:
+    """The size of the day that holds the middle row. Neither many stray days nor one crowded day move it far."""
+    ordered, total = sorted(sizes), sum(sizes)
+    return next((size for size, so_far in zip(ordered, accumulate(ordered)) if 2 * so_far >= total), 0)
+
+
 def spread_days(rows: DataFrame, sizes: DaySizes, pickup_time: str) -> DataFrame:
     """Shuffle ``rows`` into evenly filled tasks that hold whole days or parts of one crowded day.
 

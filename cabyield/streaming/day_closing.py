@@ -1,16 +1,17 @@
 """Daily totals that are closed after a delay, with later trips diverted to a table of corrections.
 
 Spark's watermark follows the latest time seen, so one meter set to 2071 would close every day at
-once. This job keeps its own clock. Trips dated beyond their file's month never move it, and it
-advances only to a day that a fair share of the batch has reached.
+once. This job keeps its own clock. Trips dated beyond their file's month never move it. It advances
+only to a day that has gathered, over all batches, a fair part of a typical day's trips, and it closes no
+further than the last such day. The size of a batch plays no part.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,14 +19,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cabyield.operators.cleaning import clean
 from cabyield.operators.enrichment import EARNINGS_TOTALS, earnings_by, measure
+from cabyield.operators.spreading import typical_day
 from cabyield.session import run_together
 from cabyield.sources.schemas import BIGINT, CLEAN_TRIPS, DATE, STRING, columns
 from cabyield.sources.tables import Table, values
 from cabyield.sources.warehouse import Warehouse
-from cabyield.streaming.runtime import BatchLog, start_batches
+from cabyield.streaming.runtime import BatchOutput, start_batches
 
 ROUTES = ("on_time", "late", "future_clock")
 
+# In the journal, this stands in place of a route for the believable trips that a day has gathered so far.
+_EVIDENCE = "evidence"
+
 
 @dataclass(frozen=True)
 class ClosingPolicy:
@@ -35,13 +40,16 @@ class ClosingPolicy:
     delay_days: int = 2
     # Days by which a file may run past the end of its month.
     overrun_days: int = 1
-    # The share of a batch's believable trips that must have reached a day to move the clock there.
-    min_support: float = 0.01
+    # To move the clock, a day needs this many trips and this share of a typical day's.
+    min_trips: int = 10
+    min_share: float = 0.2
+    # The closed days that help to tell what is typical.
+    remembered_days: int = 28
 
 
-def corrections(warehouse: Warehouse) -> BatchLog:
+def corrections(warehouse: Warehouse) -> BatchOutput:
     """The valid trips that are in no day's totals, each with its ``route``: late or future_clock."""
-    return BatchLog(warehouse, "corrections", columns(CLEAN_TRIPS, source_month=STRING, route=STRING))
+    return BatchOutput(warehouse, "corrections", columns(CLEAN_TRIPS, source_month=STRING, route=STRING))
 
 
 def start_day_closing(
@@ -51,17 +59,21 @@ def start_day_closing(
     journal = _journal(warehouse)
 
     def route_batch(trips: DataFrame, batch_id: int) -> None:
-        closed = _closed_before(journal, batch_id)
+        closed, evidence = _state_before(journal, batch_id)
         routed = trips.withColumn("route", _route(closed, policy))
         days, _ = run_together(
             warehouse.spark,
             earnings_by(routed, "pickup_date", "route").collect,
             partial(corrections(warehouse).write, routed.where("route != 'on_time'"), batch_id),
         )
-        believed = [(day.pickup_date, day.trip_count) for day in days if day.route != "future_clock"]
-        closed = max(filter(None, [closed, _last_day_to_close(believed, policy)]), default=None)
-        entries = values(warehouse.spark, [(*day, closed, batch_id) for day in days], journal.schema)
-        journal.overwrite(entries, (str(batch_id),))
+        for day in days:
+            if day.route != "future_clock":
+                evidence[day.pickup_date] += day.trip_count
+        closed = max(filter(None, [closed, _last_day_to_close(evidence, policy)]), default=None)
+        recent = (day for day in evidence if not closed or (closed - day).days <= policy.remembered_days)
+        entries = [*days, *((day, _EVIDENCE, evidence[day], 0, 0) for day in recent)]
+        entries = values(warehouse.spark, [(*entry, closed, batch_id) for entry in entries], journal.schema)
+        journal.overwrite(entries.coalesce(1), (str(batch_id),))
 
     stream = measure(clean(raw, keep=["source_month"]))
     return start_batches(stream, route_batch, warehouse, "day_closing", interval)
@@ -84,16 +96,17 @@ def day_totals(warehouse: Warehouse) -> DataFrame:
 
 
 def _journal(warehouse: Warehouse) -> Table:
-    """What each batch added to each day and route, and the last closed day after that batch."""
+    """What each batch added to each day and route, then the evidence and the last closed day after it."""
     totals = dict.fromkeys(EARNINGS_TOTALS, BIGINT)
     schema = columns(pickup_date=DATE, route=STRING, **totals, closed_through=DATE, batch_id=BIGINT)
     return warehouse.table("live/day_totals", schema, "batch_id")
 
 
-def _closed_before(journal: Table, batch_id: int) -> date | None:
-    """The last closed day according to the latest earlier batch that had any valid trip."""
-    entries = (journal.read_partitions([(str(batch),)]).first() for batch in reversed(range(batch_id)))
-    return next((entry.closed_through for entry in entries if entry is not None), None)
+def _state_before(journal: Table, batch_id: int) -> tuple[date | None, Counter[date]]:
+    """The last closed day and each recent day's believable trips, which every batch hands to the next."""
+    entries = journal.read_partitions([(str(batch_id - 1),)]).where(F.col("route") == _EVIDENCE).collect()
+    closed = next((entry.closed_through for entry in entries), None)
+    return closed, Counter({entry.pickup_date: entry.trip_count for entry in entries})
 
 
 def _route(closed_through: date | None, policy: ClosingPolicy) -> Column:
@@ -105,10 +118,7 @@ def _route(closed_through: date | None, policy: ClosingPolicy) -> Column:
     )
 
 
-def _last_day_to_close(trips_by_day: list[tuple[date, int]], policy: ClosingPolicy) -> date | None:
-    latest_first = sorted(trips_by_day, reverse=True)
-    needed = policy.min_support * sum(trips for _, trips in latest_first)
-    for (day, _), reached in zip(latest_first, accumulate(trips for _, trips in latest_first)):
-        if reached >= needed:
-            return day - timedelta(policy.delay_days + 1)
-    return None
+def _last_day_to_close(evidence: Counter[date], policy: ClosingPolicy) -> date | None:
+    needed = max(policy.min_trips, policy.min_share * typical_day(evidence.values()))
+    reached = sorted(day for day, trips in evidence.items() if trips >= needed)
+    return max((day for day in reached if (reached[-1] - day).days > policy.delay_days), default=None)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,10 +13,13 @@ from cabyield.functions.wall_clock import MINUTE, date_of, floor_micros, from_mi
 from cabyield.marts.totals import roll_up
 from cabyield.operators.cleaning import clean
 from cabyield.operators.enrichment import EARNINGS_TOTALS, earnings_by, measure
+from cabyield.operators.spreading import rows_per_day, spread_days
+from cabyield.session import checkpoint, run_together
 from cabyield.sources.schemas import BIGINT, DATE, DOUBLE, WALL_TIME, columns
 from cabyield.sources.tables import Table
 from cabyield.sources.warehouse import Warehouse
-from cabyield.streaming.runtime import BatchLog, start_batches
+from cabyield.streaming.day_state import DayState
+from cabyield.streaming.runtime import start_batches
 
 WINDOW = 60 * MINUTE
 SLIDE = 15 * MINUTE
@@ -23,47 +28,55 @@ _PANES = columns(pu_location_id=BIGINT, pane=BIGINT, **dict.fromkeys(EARNINGS_TO
 
 
 def live_windows(warehouse: Warehouse) -> Table:
-    """Pickups and earnings of each location in each sliding window, filed by the month of its start."""
+    """Pickups and earnings of each location in each sliding window, filed by the day of its start."""
     window = columns(pu_location_id=BIGINT, window_start=WALL_TIME, window_end=WALL_TIME)
-    schema = columns(window, trip_count=BIGINT, total_earnings=DOUBLE, earnings_per_hour=DOUBLE, month=DATE)
-    return warehouse.table("live/sliding_demand", schema, "month")
+    schema = columns(window, trip_count=BIGINT, total_earnings=DOUBLE, earnings_per_hour=DOUBLE, pickup_date=DATE)
+    return warehouse.table("live/sliding_demand", schema, "pickup_date")
 
 
 def start_sliding_demand(warehouse: Warehouse, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep the sliding windows current.
 
-    A batch logs its totals by pane, the quarter of an hour that windows slide by. The windows of the
-    months that it touches are then added up from the panes, so no trip is ever copied four times.
+    A batch adds its totals to those stored by pane, the quarter of an hour that windows slide by. The
+    windows of the days that it touches are then added up from the panes, so no trip is copied four times.
     """
-    panes = BatchLog(warehouse, "demand_panes", _PANES)
+    state = DayState(warehouse, "demand_panes", _PANES, "pane")
 
     def correct_windows(trips: DataFrame, batch_id: int) -> None:
-        panes.write(_panes(trips), batch_id)
-        live_windows(warehouse).overwrite_partitions(_windows(panes.read_months(panes.months_of(batch_id), batch_id)))
+        new = checkpoint(_panes(trips))
+        if sizes := rows_per_day(new):
+            stored = state.before(batch_id, sizes)
+            panes = stored.read().unionByName(new)
+            windows = spread_days(_windows(panes), sizes, "window_start")
+            run_together(
+                warehouse.spark,
+                partial(stored.replace, roll_up(panes, "pickup_date", "pu_location_id", "pane"), sizes, batch_id),
+                partial(live_windows(warehouse).overwrite_partitions, windows),
+            )
 
     stream = measure(clean(raw)).where("pu_location_id IS NOT NULL")
     return start_batches(stream, correct_windows, warehouse, "sliding_demand", interval)
 
 
 def _panes(trips: DataFrame) -> DataFrame:
-    """Pane totals, dated to each month in which one of their windows starts. Few have two such months."""
+    """Pane totals, dated to each day on which one of their windows starts. Few have two such days."""
     timed = trips.withColumn("at", to_micros("pickup_at"))
     totals = earnings_by(timed, "pu_location_id", floor_micros("at", SLIDE).alias("pane")).withColumns(
         {"first_start": from_micros(f"pane - {WINDOW - SLIDE}"), "last_start": from_micros("pane")}
     )
-    months = F.array(*(F.trunc(date_of(start), "MM") for start in ("first_start", "last_start")))
-    return totals.withColumn("pickup_date", F.explode(F.array_distinct(months)))
+    days = F.array_distinct(F.array(date_of("first_start"), date_of("last_start")))
+    return totals.withColumn("pickup_date", F.explode(days)).select(*_PANES.names)
 
 
 def _windows(panes: DataFrame) -> DataFrame:
     starts = F.expr(f"explode(sequence(pane - {WINDOW - SLIDE}, pane, {SLIDE}))")
-    windows = roll_up(panes.withColumn("start", starts), "month", "pu_location_id", "start").select(
+    windows = roll_up(panes.withColumn("start", starts), "pickup_date", "pu_location_id", "start").select(
         "pu_location_id",
         from_micros("start").alias("window_start"),
         from_micros(f"start + {WINDOW}").alias("window_end"),
         "trip_count",
         dollars("total_cents").alias("total_earnings"),
         hourly_rate().alias("earnings_per_hour"),
-        "month",
+        "pickup_date",
     )
-    return windows.where(F.trunc(date_of("window_start"), "MM") == F.col("month"))
+    return windows.where(date_of("window_start") == F.col("pickup_date"))

@@ -6,6 +6,8 @@ pickup days. The comparison is an aggregation, in which any number of copies col
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,33 +16,40 @@ from cabyield.audits.money import ledger_entries
 from cabyield.functions.wall_clock import date_of
 from cabyield.operators.cleaning import clean, is_one_of
 from cabyield.operators.joins import MAX_BROADCAST_ROWS, broadcast_within
-from cabyield.operators.spreading import rows_per_day
+from cabyield.operators.spreading import DaySizes, rows_per_day
+from cabyield.session import checkpoint, run_together
 from cabyield.sources.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, TRIP_KEY, columns
 from cabyield.sources.warehouse import Warehouse
-from cabyield.streaming.runtime import BatchLog, start_batches
+from cabyield.streaming.day_state import Days, DayState
+from cabyield.streaming.runtime import BatchOutput, start_batches
+
+# These days grow with the trips, so they are rewritten only after this many batches have added to them.
+MAX_ENTRIES_PER_DAY = 8
 
 
-def unique_reports(warehouse: Warehouse) -> BatchLog:
+def unique_reports(warehouse: Warehouse) -> DayState:
     """Every distinct report of a valid trip."""
     schema = columns(TRIP_KEY, payment_type=BIGINT, total_amount=DOUBLE, pickup_date=DATE)
-    return BatchLog(warehouse, "unique_reports", schema)
+    return DayState(warehouse, "unique_reports", schema, "pickup_at", MAX_ENTRIES_PER_DAY)
 
 
 def start_deduplication(warehouse: Warehouse, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Pass each report on once. The same trip with another payment code or total is a new report."""
-    stored = unique_reports(warehouse)
+    state = unique_reports(warehouse)
 
     def add_new_reports(reports: DataFrame, batch_id: int) -> None:
-        sightings = _with_earlier(reports, stored, batch_id).groupBy(*reports.columns)
-        stored.write(sightings.agg(F.expr("bool_or(is_earlier) AS seen")).where("NOT seen"), batch_id)
+        sizes = rows_per_day(reports)
+        stored = state.before(batch_id, sizes)
+        sightings = _with_earlier(reports, sizes, stored).groupBy(*reports.columns)
+        stored.add(sightings.agg(F.expr("bool_or(is_earlier) AS seen")).where("NOT seen"), sizes, batch_id)
 
-    stream = clean(raw, keep=["vendorid"]).select(*stored.schema.names)
-    return start_batches(stream, add_new_reports, warehouse, stored.name, interval)
+    stream = clean(raw, keep=["vendorid"]).select(*state.schema.names)
+    return start_batches(stream, add_new_reports, warehouse, state.name, interval)
 
 
-def refund_alerts(warehouse: Warehouse) -> BatchLog:
+def refund_alerts(warehouse: Warehouse) -> BatchOutput:
     """One alert for each trip and amount that was both charged and refunded."""
-    return BatchLog(warehouse, "refund_alerts", columns(TRIP_KEY, amount=DOUBLE, pickup_date=DATE))
+    return BatchOutput(warehouse, "refund_alerts", columns(TRIP_KEY, amount=DOUBLE, pickup_date=DATE))
 
 
 def start_refund_alerts(warehouse: Warehouse, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -50,11 +59,14 @@ def start_refund_alerts(warehouse: Warehouse, raw: DataFrame, interval: str | No
     of its rows can show both, and that one is the alert.
     """
     alerts = refund_alerts(warehouse)
-    ledger = BatchLog(warehouse, "ledger", columns(alerts.schema, charged=BOOLEAN, refunded=BOOLEAN))
+    schema = columns(alerts.schema, charged=BOOLEAN, refunded=BOOLEAN)
+    ledger = DayState(warehouse, "ledger", schema, "pickup_at", MAX_ENTRIES_PER_DAY)
 
     def match(entries: DataFrame, batch_id: int) -> None:
+        sizes = rows_per_day(entries)
+        stored = ledger.before(batch_id, sizes)
         states = (
-            _with_earlier(entries, ledger, batch_id)
+            _with_earlier(entries, sizes, stored)
             .groupBy(*alerts.schema.names)
             .agg(
                 F.expr("bool_or(charged) AS charged"),
@@ -63,24 +75,26 @@ def start_refund_alerts(warehouse: Warehouse, raw: DataFrame, interval: str | No
                 F.expr("bool_or(is_earlier AND refunded) AS was_refunded"),
             )
         )
-        ledger.write(states.where("charged != was_charged OR refunded != was_refunded"), batch_id)
-        alerts.write(ledger.read_batch(batch_id).where("charged AND refunded"), batch_id)
+        changes = checkpoint(states.where("charged != was_charged OR refunded != was_refunded"))
+        run_together(
+            warehouse.spark,
+            partial(stored.add, changes, sizes, batch_id),
+            partial(alerts.write, changes.where("charged AND refunded"), batch_id),
+        )
 
     entries = ledger_entries(raw).dropna(subset=TRIP_KEY.names).withColumn("pickup_date", date_of("pickup_at"))
     stream = entries.selectExpr(*alerts.schema.names, "NOT is_refund AS charged", "is_refund AS refunded")
     return start_batches(stream, match, warehouse, alerts.name, interval)
 
 
-def _with_earlier(batch: DataFrame, log: BatchLog, batch_id: int) -> DataFrame:
+def _with_earlier(batch: DataFrame, sizes: DaySizes, stored: Days) -> DataFrame:
     """The rows of a batch together with the stored rows that could match them, told apart by ``is_earlier``.
 
     A few late trips can touch many full days. Of those days, only rows with one of their pickup
     times go on to the shuffle.
     """
-    sizes = rows_per_day(batch) if batch_id > 0 else {}
-    grazed = {day: rows for day, rows in sizes.items() if rows * len(sizes) <= MAX_BROADCAST_ROWS}
+    grazed = {day: sizes[day] for day in stored.heads if sizes[day] * len(sizes) <= MAX_BROADCAST_ROWS}
     pickup_times = broadcast_within(batch.where(is_one_of(grazed)).select("pickup_at"), sum(grazed.values()))
-    earlier = log.read_days_before(batch_id, sizes.keys() - grazed).unionByName(
-        log.read_days_before(batch_id, grazed).join(pickup_times, "pickup_at", "semi")
-    )
+    possible_matches = stored.read(grazed).join(pickup_times, "pickup_at", "semi")
+    earlier = stored.read(sizes.keys() - grazed).unionByName(possible_matches)
     return earlier.withColumn("is_earlier", F.lit(True)).unionByName(batch.withColumn("is_earlier", F.lit(False)))

@@ -8,11 +8,9 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 
 from cabyield.session import run_together
-from cabyield.sources.extracts import read_table, table_path
-from cabyield.sources.landing import land_files
-from cabyield.sources.schemas import RAW_TRIPS
-from cabyield.sources.tables import Table
-from cabyield.sources.trip_files import files_of, months_in
+from cabyield.sources.extracts import read_table
+from cabyield.sources.landing import land_files, land_months
+from cabyield.sources.trip_files import months_in
 from cabyield.sources.warehouse import Warehouse
 from cabyield.streaming import cleaning, day_closing, demand, matching, spells, totals
 from cabyield.streaming.runtime import file_stream, finish
@@ -81,7 +79,7 @@ def stream_sliding_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.scratch(spark)
     finish(demand.start_sliding_demand(warehouse, _replay(spark, data_dir)))
-    return demand.live_windows(warehouse).read().drop("month")
+    return demand.live_windows(warehouse).read().drop("pickup_date")
 
 
 def stream_zone_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,16 +101,13 @@ def stream_late_trip_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     files = read_table(spark, data_dir, "trips")
     for month in months_in(files):
-        land_files(warehouse, files_of(files, month))
+        land_months(warehouse, files, [month])
         finish(day_closing.start_day_closing(warehouse, file_stream(warehouse.landed_trips)))
     return day_closing.day_totals(warehouse)
 
 
 def _replay(spark: SparkSession, data_dir: str, name: str = "trips") -> DataFrame:
-    """A table as a stream. A batch is made of whole files, so a table of too few is first landed by month."""
-    source = Table(spark, table_path(data_dir, name), RAW_TRIPS)
-    if source.file_count() < REPLAY_BATCHES:
-        landing = Warehouse.scratch(spark)
-        land_files(landing, read_table(spark, data_dir, name))
-        source = landing.landed_trips
-    return file_stream(source, ceil(source.file_count() / REPLAY_BATCHES))
+    """Land a table's monthly files, and follow that landing area as a live job would."""
+    landing = Warehouse.scratch(spark)
+    land_files(landing, read_table(spark, data_dir, name))
+    return file_stream(landing.landed_trips, ceil(landing.landed_trips.file_count() / REPLAY_BATCHES))

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from cabyield.operators.cleaning import is_one_of
 from cabyield.session import changed_settings, core_count
-from cabyield.sources.schemas import BIGINT, DATE, columns
+from cabyield.sources.schemas import BIGINT, columns
 from cabyield.sources.tables import Table
 from cabyield.sources.warehouse import Warehouse
 
@@ -26,12 +24,12 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 def file_stream(table: Table, files_per_batch: int | None = None) -> DataFrame:
     """The rows of a table, in its declared schema, as its files appear.
 
-    Every new file counts as new rows. Re-issues therefore belong in a landing area of their own.
+    Every new file counts as new rows. Re-issues are therefore landed in an area of their own.
     """
     reader = table.spark.readStream.schema(table.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(table.path).drop(*table.partition_by)
+    return reader.parquet(table.path).drop("year", "month")
 
 
 def start_batches(
@@ -69,12 +67,8 @@ def finish(*jobs: StreamingQuery) -> None:
 
 
 @dataclass(frozen=True)
-class BatchLog:
-    """A table to which each batch adds folders of its own. A repeated batch overwrites those.
-
-    Rows are filed by the month of their ``pickup_date`` and ordered by that day, so looking back
-    neither lists nor reads the months that a batch does not touch.
-    """
+class BatchOutput:
+    """A table to which each batch adds a folder of its own. A repeated batch overwrites that."""
 
     warehouse: Warehouse
     name: str
@@ -82,35 +76,15 @@ class BatchLog:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the output of one batch."""
-        filed = rows.selectExpr(*self.schema.names, "trunc(pickup_date, 'MM') AS month", f"{batch_id}L AS batch_id")
-        self._table.overwrite_partitions(filed)
-
-    def months_of(self, batch_id: int) -> list[str]:
-        """The first days of the months for which a batch stored rows."""
-        return [month for month, _ in self._table.partitions("*", str(batch_id))]
+        self._table.overwrite_partitions(rows.selectExpr(*self.schema.names, f"{batch_id}L AS batch_id"))
 
     def read(self) -> DataFrame:
         """The output of all batches."""
         return self._table.read().select(*self.schema.names)
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The output of one batch."""
-        return self._table.read_partitions(self._table.partitions("*", str(batch_id))).select(*self.schema.names)
-
-    def read_months(self, months: Collection[str], last_batch: int) -> DataFrame:
-        """What the batches up to ``last_batch`` stored for some months, each row with its ``month``."""
-        stored = (part for month in months for part in self._table.partitions(month, "*"))
-        return self._table.read_partitions(part for part in stored if int(part[1]) <= last_batch).drop("batch_id")
-
-    def read_days_before(self, batch_id: int, days: Collection[date]) -> DataFrame:
-        """What earlier batches stored for some days."""
-        months = {str(day.replace(day=1)) for day in days}
-        return self.read_months(months, batch_id - 1).where(is_one_of(days)).drop("month")
-
     @property
     def _table(self) -> Table:
-        schema = columns(self.schema, month=DATE, batch_id=BIGINT)
-        return self.warehouse.table(f"live/{self.name}", schema, "month", "batch_id", cluster_by=("pickup_date",))
+        return self.warehouse.table(f"live/{self.name}", columns(self.schema, batch_id=BIGINT), "batch_id")
 
 
 def _start(writer: DataStreamWriter, warehouse: Warehouse, job: str, interval: str | None) -> StreamingQuery:

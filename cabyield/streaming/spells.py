@@ -1,12 +1,15 @@
 """Spells of steady pickups in one location, which a trip of any lateness can extend or join.
 
-A batch logs its trips as short runs, and the runs of each month that it touches are joined anew. A
-run that keeps clear of its month's ends is a whole spell. The others, at most two for each location
-and month, are kept as open ends and joined across months in a last, small step.
+Every run of pickups is stored whole, however short, under the day on which it starts. A new pickup can
+only meet runs from the day before its own to the day after, or one of the few that outlast the day after
+their start. Those are kept together under a day of their own, which every batch opens.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,47 +18,47 @@ from cabyield.functions.exact import dollars, sums
 from cabyield.functions.wall_clock import DAY, SECOND, date_of, floor_time, to_micros
 from cabyield.operators.cleaning import clean
 from cabyield.operators.enrichment import measure
+from cabyield.operators.spreading import rows_per_day
 from cabyield.operators.timeline import before, so_far
-from cabyield.sources.schemas import BIGINT, DATE, STRING, WALL_TIME, columns
-from cabyield.sources.tables import Table
+from cabyield.session import checkpoint
+from cabyield.sources.schemas import BIGINT, DATE, WALL_TIME, columns
 from cabyield.sources.warehouse import Warehouse
-from cabyield.streaming.runtime import BatchLog, start_batches
+from cabyield.streaming.day_state import DayState
+from cabyield.streaming.runtime import start_batches
 
 MAX_GAP = 600 * SECOND
 MIN_SPELL_TRIPS = 3
 
+_LONG_RUNS = date(1900, 1, 1)
 _SPELL = columns(pu_location_id=BIGINT, first_pickup=WALL_TIME, last_pickup=WALL_TIME, trip_count=BIGINT)
-_RUN = columns(_SPELL, total_cents=BIGINT)
 
 
 def live_spells(warehouse: Warehouse) -> DataFrame:
     """The stored spells as of the last batch."""
-    spells = _runs_table(warehouse).read_partitions([("spell",)])
+    spells = _stored_runs(warehouse).read().where(F.col("trip_count") >= MIN_SPELL_TRIPS)
     return spells.select(*_SPELL.names, dollars("total_cents").alias("total_earnings"))
 
 
 def start_busy_spells(warehouse: Warehouse, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keep the stored spells current, at a cost that follows the months a batch touches."""
-    short_runs = BatchLog(warehouse, "pickup_runs", columns(_RUN, pickup_date=DATE))
-    stored = _runs_table(warehouse)
+    """Keep the stored spells current, at a cost that follows the days a batch touches."""
 
     def extend_spells(trips: DataFrame, batch_id: int) -> None:
-        short_runs.write(_short_runs(trips), batch_id)
-        months = short_runs.months_of(batch_id)
-        within_months = _with_kind(_joined(short_runs.read_months(months, batch_id), "month"))
-        stored.overwrite_partitions(
-            within_months.where(f"kind = 'open_end' OR trip_count >= {MIN_SPELL_TRIPS}"),
-            covering=[("spell", month) for month in months],
-        )
-        across_months = _joined(stored.read_partitions([("open_end",)]))
-        stored.overwrite(across_months.where(f"trip_count >= {MIN_SPELL_TRIPS}"), ("spell", "any"))
+        new = checkpoint(_short_runs(trips))
+        if sizes := rows_per_day(new):
+            stored = _stored_runs(warehouse).before(batch_id, {_LONG_RUNS, *_with_neighbours(sizes)})
+            stored.replace(_filed(_joined(stored.read().unionByName(new))), {_LONG_RUNS: 0, **sizes}, batch_id)
 
     stream = measure(clean(raw)).where("pu_location_id IS NOT NULL")
     return start_batches(stream, extend_spells, warehouse, "busy_spells", interval)
 
 
-def _runs_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("live/busy_spells", columns(_RUN, kind=STRING, month=STRING), "kind", "month")
+def _stored_runs(warehouse: Warehouse) -> DayState:
+    return DayState(warehouse, "busy_spells", columns(_SPELL, total_cents=BIGINT, pickup_date=DATE), "first_pickup")
+
+
+def _with_neighbours(days: Collection[date]) -> set[date]:
+    numbers = {day.toordinal() + shift for day in days for shift in (-1, 0, 1)}
+    return {date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()}
 
 
 def _short_runs(trips: DataFrame) -> DataFrame:
@@ -66,27 +69,25 @@ def _short_runs(trips: DataFrame) -> DataFrame:
         F.expr("count(*) AS trip_count"),
         *sums("total_cents"),
     )
-    return periods.withColumn("pickup_date", date_of("period"))
+    return periods.withColumn("pickup_date", date_of("period")).drop("period")
 
 
-def _joined(runs: DataFrame, *within: str) -> DataFrame:
+def _joined(runs: DataFrame) -> DataFrame:
     """Merge the runs of a location that overlap or follow each other closely."""
-    in_order = Window.partitionBy("pu_location_id", *within).orderBy("first_pickup", "last_pickup")
+    in_order = Window.partitionBy("pu_location_id").orderBy("first_pickup", "last_pickup")
     gap = to_micros("first_pickup") - F.max(to_micros("last_pickup")).over(before(in_order))
     return (
         runs.withColumn("after_gap", gap > MAX_GAP)
         .withColumn("spell", F.count_if("after_gap").over(so_far(in_order)))
-        .groupBy("pu_location_id", *within, "spell")
+        .groupBy("pu_location_id", "spell")
         .agg(
             F.expr("min(first_pickup) AS first_pickup"),
             F.expr("max(last_pickup) AS last_pickup"),
             *sums("trip_count", "total_cents"),
         )
-        .drop("spell")
     )
 
 
-def _with_kind(runs: DataFrame) -> DataFrame:
-    month_start, month_end = (F.expr(f"unix_date({day}) * {DAY}") for day in ("month", "add_months(month, 1)"))
-    clearance = F.least(to_micros("first_pickup") - month_start, month_end - to_micros("last_pickup"))
-    return runs.withColumn("kind", F.when(clearance > MAX_GAP, "spell").otherwise("open_end"))
+def _filed(runs: DataFrame) -> DataFrame:
+    reach = to_micros("last_pickup") + MAX_GAP - F.unix_date(date_of("first_pickup")) * DAY
+    return runs.withColumn("pickup_date", F.when(reach < 2 * DAY, date_of("first_pickup")).otherwise(_LONG_RUNS))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,14 +15,14 @@ from cabyield.operators.enrichment import earnings_totals, measure
 from cabyield.sources.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, columns
 from cabyield.sources.tables import Table
 from cabyield.sources.warehouse import Warehouse
-from cabyield.streaming.runtime import start_running_totals
+from cabyield.streaming.runtime import file_stream, start_running_totals
 
 
 def live_zone_hours(warehouse: Warehouse) -> Table:
     """The zone-hour mart as of the last batch."""
     rates = ("total_earnings", "hours_worked", "earnings_per_hour", "avg_fare_per_trip", "avg_distance_miles")
     groups = columns(pu_borough=STRING, pu_zone=STRING, pickup_hour=BIGINT, trip_count=BIGINT)
-    return warehouse.table("live/earnings_by_zone_hour", columns(groups, **dict.fromkeys(rates, DOUBLE)))
+    return warehouse.whole_table("live/earnings_by_zone_hour", columns(groups, **dict.fromkeys(rates, DOUBLE)))
 
 
 def start_zone_hours(
@@ -47,7 +47,7 @@ def start_zone_hours(
 def live_payment_totals(warehouse: Warehouse) -> Table:
     """Trips, earnings and tips by file and payment method, from the newest issue of each file."""
     file = columns(source_month=STRING, payment_method=STRING, reissued=BOOLEAN)
-    return warehouse.table(
+    return warehouse.whole_table(
         "live/payment_totals", columns(file, trip_count=BIGINT, total_earnings=DOUBLE, tipped_trips=BIGINT)
     )
 
@@ -55,20 +55,23 @@ def live_payment_totals(warehouse: Warehouse) -> Table:
 def start_payment_totals(
     warehouse: Warehouse, first_issues: DataFrame, reissues: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the payment totals right while both issues of a file arrive in any order.
+    """Keep the payment totals right while the issues of a file arrive in any order.
 
-    Both issues are totalled, and the choice between them is made anew after each batch. Rejected
-    rows form a group without a method, since even one of them shows that a re-issue exists.
+    A column ``reissue`` tells a file's re-issues apart; without it there is one. All issues are totalled,
+    and the newest is chosen anew after each batch. Rejected rows form a group without a method, since
+    even one of them shows that a re-issue exists.
     """
 
     def publish(totals: DataFrame, _batch_id: int) -> None:
-        newest = totals.withColumn("newest", F.max("reissued").over(Window.partitionBy("source_month")))
-        current = newest.where("reissued = newest AND payment_method IS NOT NULL").drop("newest")
-        live_payment_totals(warehouse).overwrite(current)
+        newest = totals.withColumn("newest", F.max("issue").over(Window.partitionBy("source_month")))
+        current = newest.where("issue = newest AND payment_method IS NOT NULL")
+        table = live_payment_totals(warehouse)
+        table.overwrite(current.withColumn("reissued", F.expr("issue > 0")).select(*table.schema.names))
 
-    both = _flagged(first_issues, reissued=False).unionByName(_flagged(reissues, reissued=True))
+    number = F.col("reissue") if "reissue" in reissues.columns else F.lit(1)
+    both = _numbered(first_issues, F.lit(0)).unionByName(_numbered(reissues, number))
     method = F.when(is_valid(), payment_method()).alias("payment_method")
-    running = both.groupBy("source_month", method, "reissued").agg(
+    running = both.groupBy("source_month", method, "issue").agg(
         F.expr("count(*) AS trip_count"),
         (F.sum(hundredths("total_amount")) / 100).alias("total_earnings"),
         F.count_if(hundredths("tip_amount") > 0).alias("tipped_trips"),
@@ -76,9 +79,15 @@ def start_payment_totals(
     return start_running_totals(running, publish, warehouse, "payment_totals", interval)
 
 
-def _flagged(stream: DataFrame, reissued: bool) -> DataFrame:
-    """Add the flag by way of a generator, which hides from Spark that it is constant.
+def follow_payment_totals(warehouse: Warehouse, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
+    """Keep payment totals by file current, taking in the re-issues that land in the warehouse."""
+    warehouse.landed_reissues.create()
+    return start_payment_totals(warehouse, raw, file_stream(warehouse.landed_reissues), interval)
+
+
+def _numbered(stream: DataFrame, issue: Column) -> DataFrame:
+    """Add the ``issue`` by way of a generator, which hides from Spark that it is constant.
 
     In a batch that only one stream feeds, Spark would otherwise assume its value of all state rows.
     """
-    return stream.withColumn("reissued", F.explode(F.lit([reissued])))
+    return stream.withColumn("issue", F.explode(F.array(issue.cast("long")))).drop("reissue")

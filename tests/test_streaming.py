@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import random
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cabyield.sources.schemas import RAW_TRIPS
-from cabyield.sources.tables import Table
+from cabyield.sources.schemas import BIGINT, DATE, RAW_TRIPS, columns
+from cabyield.sources.tables import Table, values
 from cabyield.sql_twins import sql_twin
 from cabyield.streaming import cleaning, day_closing, demand, matching, queries, spells, totals
+from cabyield.streaming.day_state import DayState
 from cabyield.streaming.runtime import file_stream, finish
 from tests.builders import file_of, odd_tables, trip, write_parquet, zone_rows
 from tests.comparing import assert_matches_sql, rows, select
@@ -35,7 +36,7 @@ JOBS = {
     ),
     "stream_sliding_demand": (
         demand.start_sliding_demand,
-        lambda warehouse: demand.live_windows(warehouse).read().drop("month"),
+        lambda warehouse: demand.live_windows(warehouse).read().drop("pickup_date"),
     ),
     "stream_zone_busy_spells": (spells.start_busy_spells, spells.live_spells),
 }
@@ -86,16 +87,51 @@ def test_shuffled_rows_a_restart_and_a_repeated_batch_change_nothing(spark, ware
     assert_matches_sql(read_result(warehouse), sql_twin("streaming", name), odd_extract)
 
 
-def test_a_table_of_several_files_is_replayed_where_it_lies(spark, warehouse, tmp_path, odd_extract):
+def test_a_table_of_several_files_is_replayed_like_a_single_file(spark, warehouse, tmp_path, odd_extract):
     folder, trips = Feed(warehouse, tmp_path / "trips.parquet"), odd_tables()["trips"]
     for part in range(4):
         folder.deliver(trips[part::4])
 
-    def replay():
-        result = queries.stream_dedup_trips(spark, str(tmp_path))
-        assert_matches_sql(result, sql_twin("streaming", "stream_dedup_trips"), odd_extract)
+    result = queries.stream_dedup_trips(spark, str(tmp_path))
 
-    assert not crashes_before_write(replay, lambda _, path: "landing" in path)
+    assert_matches_sql(result, sql_twin("streaming", "stream_dedup_trips"), odd_extract)
+
+
+@pytest.mark.parametrize("max_entries", [1, 3])
+def test_the_files_of_a_day_do_not_grow_over_twenty_batches(spark, warehouse, max_entries):
+    day, schema = date(2023, 1, 10), columns(number=BIGINT, pickup_date=DATE)
+    state = DayState(warehouse, "numbers", schema, "number", max_entries)
+
+    for batch in sorted([*range(20), 3, 4]):
+        state.before(batch, [day]).add(values(spark, [(batch, day)], schema), {day: 1}, batch)
+        assert len(data_files(state.table.path)) <= max_entries + 1
+
+    assert rows(state.read()) == [(batch, day) for batch in range(20)]
+
+
+@pytest.mark.parametrize(
+    ("name", "days"),
+    [
+        ("stream_sliding_demand", {"2023-01-15"}),
+        ("stream_dedup_trips", {"2023-01-15"}),
+        ("stream_refund_alerts", {"2023-01-15"}),
+        ("stream_zone_busy_spells", {"2023-01-14", "2023-01-15", "2023-01-16", "1900-01-01"}),
+    ],
+)
+def test_one_late_trip_rewrites_only_its_own_and_neighbouring_days(warehouse, feed, name, days):
+    feed.run(JOBS[name][0], after=[trip(f"2023-01-{day} 08:00") for day in range(10, 21)])
+    stored = data_files(warehouse.root)
+
+    feed.run(JOBS[name][0], after=[trip("2023-01-15 08:05")])
+
+    assert {file.partition("pickup_date=")[2][:10] for file in data_files(warehouse.root) ^ stored} == days
+
+
+def test_a_spell_of_many_days_is_extended_at_either_end_and_in_the_middle(warehouse, feed):
+    pickups = [trip(datetime(2023, 1, 10, 23, 50) + timedelta(minutes=10 * step)) for step in range(600)]
+    for part in (pickups[1:140] + pickups[300:599], pickups[140:300], [pickups[0], pickups[400], pickups[599]]):
+        feed.run(spells.start_busy_spells, after=part)
+    assert rows(spells.live_spells(warehouse), "first_pickup", "trip_count") == [(datetime(2023, 1, 10, 23, 50), 601)]
 
 
 def test_a_reissue_withdraws_its_first_issue_in_either_order(warehouse, feed, tmp_path):
@@ -145,12 +181,12 @@ def test_a_late_trip_joins_spells_across_months_and_leaves_other_months_alone(wa
     night = pickups("2023-01-31", "23:30", "23:40", "23:45") + pickups("2023-02-01", "00:05", "00:06", "00:07")
     feed.run(spells.start_busy_spells, after=november + night)
     assert [trips for _, trips in stored()] == [3, 3, 3]
-    untouched = data_files(warehouse.root, "month=2022-11")
+    untouched = data_files(warehouse.root, "pickup_date=2022-11")
 
     feed.run(spells.start_busy_spells, after=pickups("2023-01-31", "23:55"))
 
     assert stored() == [(datetime(2022, 11, 5, 10), 3), (datetime(2023, 1, 31, 23, 30), 7)]
-    assert untouched and data_files(warehouse.root, "month=2022-11") == untouched
+    assert untouched and data_files(warehouse.root, "pickup_date=2022-11") == untouched
 
 
 def test_a_late_trip_corrects_the_windows_on_both_sides_of_a_months_end(warehouse, feed):
@@ -163,27 +199,41 @@ def test_a_late_trip_corrects_the_windows_on_both_sides_of_a_months_end(warehous
 
 
 def test_closed_days_never_change_and_a_future_clock_closes_none(warehouse, feed):
-    feed.deliver(file_of("2023-01", trip("2023-01-05"), trip("2023-01-09"), trip("2023-01-10"), trip("2071-06-14")))
+    feed.deliver(file_of("2023-01", *map(trip, ["2023-01-05", "2023-01-09", "2023-01-10", "2071-06-14"] * 10)))
     feed.deliver([trip(payment_type=0)])
-    feed.run(day_closing.start_day_closing, after=[trip("2023-01-05"), trip("2023-01-09"), trip("2023-01-12")])
+    feed.run(day_closing.start_day_closing, after=[trip("2023-01-05"), trip("2023-01-09"), trip("2023-01-12")] * 10)
     forget_last_commits(warehouse)
     feed.run(day_closing.start_day_closing)
 
     figures = ("pickup_date", "on_time_trips", "late_trips", "future_clock_trips", "is_closed")
     assert rows(day_closing.day_totals(warehouse), *figures) == [
-        (date(2023, 1, 5), 1, 1, 0, True),
-        (date(2023, 1, 9), 2, 0, 0, True),
-        (date(2023, 1, 10), 1, 0, 0, False),
-        (date(2023, 1, 12), 1, 0, 0, False),
-        (date(2071, 6, 14), 0, 0, 1, False),
+        (date(2023, 1, 5), 10, 10, 0, True),
+        (date(2023, 1, 9), 20, 0, 0, True),
+        (date(2023, 1, 10), 10, 0, 0, False),
+        (date(2023, 1, 12), 10, 0, 0, False),
+        (date(2071, 6, 14), 0, 0, 10, False),
     ]
     diverted = rows(day_closing.corrections(warehouse).read(), "pickup_date", "route")
-    assert diverted == [(date(2023, 1, 5), "late"), (date(2071, 6, 14), "future_clock")]
+    assert diverted == [(date(2023, 1, 5), "late")] * 10 + [(date(2071, 6, 14), "future_clock")] * 10
+
+
+@pytest.mark.parametrize("batch_size", [1, 10, 99, 10_000])
+def test_one_fast_clock_within_the_month_closes_no_day(warehouse, feed, batch_size):
+    feed.deliver([trip("2023-01-05")] * 50)
+    feed.deliver([trip("2023-01-05")] * (batch_size - 1) + [trip("2023-01-30")])
+    feed.run(day_closing.start_day_closing, after=[trip("2023-01-06")] * 500)
+    assert rows(day_closing.day_totals(warehouse), "is_closed", "late_trips") == [(False, 0)] * 3
+
 
+def test_small_batches_add_up_to_progress_but_a_misdated_shift_does_not(warehouse, feed):
+    def closed_days():
+        return rows(day_closing.day_totals(warehouse).where("is_closed"), "day(pickup_date)")
 
-def test_one_fast_clock_within_the_month_closes_no_day(warehouse, feed):
-    feed.run(day_closing.start_day_closing, after=[trip("2023-01-05")] * 200 + [trip("2023-01-30")])
-    assert rows(day_closing.day_totals(warehouse), "is_closed") == [(False,), (False,)]
+    feed.deliver([trip("2023-01-05")] * 200 + [trip("2023-01-06")] + [trip("2023-01-30")] * 25)
+    feed.run(day_closing.start_day_closing, after=[trip("2023-01-12")] * 20)
+    assert closed_days() == []
+    feed.run(day_closing.start_day_closing, after=[trip("2023-01-12")] * 20)
+    assert closed_days() == [(5,)]
 
 
 def test_every_valid_trip_takes_exactly_one_route(spark, odd_extract):
