@@ -19,7 +19,7 @@ TIP_BAND_PERCENT = 5
 LAST_TIP_BAND = 50
 
 # Raw columns for what a cab collects on behalf of others. Like tolls, they are part of the total.
-LEVIES = ("mta_tax", "improvement_surcharge", "congestion_surcharge", "airport_fee")
+LEVIES = ("mta_tax", "improvement_surcharge", "congestion_surcharge", "airport_fee", "district_fee")
 
 
 def airport_break_even_wait(

@@ -2,7 +2,9 @@ WITH kept AS (
     SELECT *,
            cents - list_sum([
                coalesce(try_cast(charge AS DECIMAL(18, 2)) * 100, 0)::BIGINT
-               FOR charge IN [tolls_amount, mta_tax, improvement_surcharge, congestion_surcharge, airport_fee]
+               FOR charge IN [
+                   tolls_amount, mta_tax, improvement_surcharge, congestion_surcharge, airport_fee, district_fee
+               ]
            ]) AS kept_cents
     FROM valid
     WHERE pu_zone IS NOT NULL

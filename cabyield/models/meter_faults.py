@@ -1,7 +1,8 @@
 """Scores for trips that pass every fixed rule but look like the work of a faulty meter.
 
 Each reading is compared with that of similar trips, on a log scale and in robust standard deviations,
-so the faults that are being looked for do not distort the yardstick.
+so the faults that are being looked for do not distort the yardstick. The norm of a small circle of
+peers is drawn towards that of a wider one, and that towards the city's, so every trip has a norm.
 """
 
 from __future__ import annotations
@@ -11,64 +12,93 @@ from pyspark.sql import functions as F
 
 from cabyield.operators.joins import broadcast_if_few
 from cabyield.operators.quantiles import percentile, with_ranks
+from cabyield.session import checkpoint
 from cabyield.sources.schemas import TRIP_KEY
 
 SUSPECT_SCORE = 5.0
-MIN_PEERS = 10
+# The number of other trips at which a circle's own norm counts as much as the wider one.
+PRIOR_PEERS = 10
 
-# A reading is measured in steps of two percent, and no group is trusted to be tighter than ten percent.
+# A reading is measured in steps of two percent.
 _STEPS_PER_LOG = 50
-_MIN_SPREAD = 5
 _QUARTILE_RANGE_IN_DEVIATIONS = 1.349
+# The circles from the widest in, and the least spread in steps that each is trusted to have.
+_MIN_SPREADS = {"city": 20, "wide": 10, "close": 5}
 
-# Each reading, and what makes two trips comparable in it.
+# Half a mile and a dollar are added, so that rounding does not dominate the shortest trips.
+_BAND = "floor(4 * ln(centimiles + 50))"
+# Each reading, what its wide circle has in common, and what its close circle shares besides.
 _READINGS = {
-    "distance": ("centimiles + 50", "coalesce(pu_location_id, -1), do_location_id"),
-    "duration": ("seconds", "floor(4 * ln(centimiles + 50)), pickup_hour DIV 3"),
-    "fare": ("fare_cents + 100", "floor(4 * ln(centimiles + 50)), source_month, ratecodeid"),
+    "distance": ("centimiles + 50", "coalesce(pu_location_id, -1)", "do_location_id"),
+    "duration": ("seconds / (centimiles + 50)", _BAND, "pickup_hour DIV 3"),
+    "fare": ("(fare_cents + 100) / (centimiles + 50)", _BAND, "source_month, ratecodeid"),
 }
+# Readings that are also held against the whole city, since a freak trip's peers may all be freaks.
+_CITY_WIDE = {"pace": "duration", "price_per_mile": "fare"}
 
 
 def meter_anomaly_scores(trips: DataFrame, suspect_score: float = SUSPECT_SCORE) -> DataFrame:
-    """Every trip's deviation in distance, duration and fare, the largest of them, and a verdict.
+    """Every trip's deviation in distance, duration, fare, pace and price per mile, the largest, and a verdict.
 
-    ``trips`` must carry ``vendorid`` and ``ratecodeid``. A deviation is null where a trip has too few
-    peers. One scan builds histograms of all readings, and a second scores the trips in place.
+    ``trips`` must carry ``vendorid`` and ``ratecodeid``. No deviation is null. One scan builds
+    histograms of all readings, and a second scores the trips in place.
     """
     read = trips.selectExpr(
         "*",
-        *(f"floor({_STEPS_PER_LOG} * ln({value})) AS {name}_level" for name, (value, _) in _READINGS.items()),
-        *(f"xxhash64('{name}', {peers}) AS {name}_peers" for name, (_, peers) in _READINGS.items()),
+        *(
+            column
+            for name, (value, wide, close) in _READINGS.items()
+            for column in (
+                f"floor({_STEPS_PER_LOG} * ln({value})) AS {name}_level",
+                f"xxhash64('{name}', {wide}) AS {name}_wide",
+                f"xxhash64('{name}', {wide}, {close}) AS {name}_close",
+            )
+        ),
     )
     norms = broadcast_if_few(_norms(read))
     for name in _READINGS:
-        read = (
-            read.join(norms.withColumnRenamed("peers", f"{name}_peers"), f"{name}_peers", "left")
-            .withColumn(f"{name}_deviation", F.expr(f"({name}_level - usual) / spread"))
-            .drop("usual", "spread")
-        )
-    sizes = {name: f"abs({name}_deviation)" for name in _READINGS}
+        read = read.join(norms.toDF(*(f"{name}_{column}" for column in norms.columns)), f"{name}_close")
+    deviations = {name: f"({name}_level - {name}_usual) / {name}_spread" for name in _READINGS}
+    deviations |= {name: f"({of}_level - {of}_city_usual) / {of}_city_spread" for name, of in _CITY_WIDE.items()}
+    sizes = {name: f"abs({name}_deviation)" for name in deviations}
     culprit = " ".join(f"WHEN {size} THEN '{name}'" for name, size in sizes.items())
     return read.selectExpr(
         *TRIP_KEY.names,
         "trip_distance_miles",
         "trip_duration_min",
         "fare_amount",
-        *(f"{name}_deviation" for name in _READINGS),
-        f"greatest(0D, {', '.join(sizes.values())}) AS anomaly_score",
+        *(f"{deviation} AS {name}_deviation" for name, deviation in deviations.items()),
+        f"greatest({', '.join(sizes.values())}) AS anomaly_score",
         f"anomaly_score >= {suspect_score} AS is_suspect",
         f"IF(is_suspect, CASE anomaly_score {culprit} END, NULL) AS suspect_reading",
     )
 
 
 def _norms(read: DataFrame) -> DataFrame:
-    """The ``usual`` level and the ``spread`` of every large enough group of peers."""
-    pairs = ", ".join(f"{name}_peers, {name}_level" for name in _READINGS)
-    histogram = read.selectExpr(f"stack({len(_READINGS)}, {pairs}) AS (peers, level)").groupBy("peers", "level").count()
+    """The ``usual`` level and the ``spread`` for every ``close`` circle, and the city's beside them."""
+    readings = ", ".join(f"'{name}', {name}_wide, {name}_close, {name}_level" for name in _READINGS)
+    stacked = read.selectExpr(f"stack({len(_READINGS)}, {readings}) AS (city, wide, close, level)")
+    histogram = checkpoint(stacked.groupBy(*stacked.columns).count())
+    norms = _own_norms(histogram, "city").selectExpr(
+        "city", "own_usual AS usual", "own_spread AS spread", "own_usual AS city_usual", "own_spread AS city_spread"
+    )
+    for wider, circle in (("city", "wide"), ("wide", "close")):
+        blended = [f"{name} + trust * (own_{name} - {name}) AS {name}" for name in ("usual", "spread")]
+        both = _own_norms(histogram, wider, circle).join(norms, wider)
+        norms = both.selectExpr(circle, *blended, "city_usual", "city_spread")
+    return norms
+
+
+def _own_norms(histogram: DataFrame, *circles: str) -> DataFrame:
+    """The median and spread within the last of ``circles``, and the ``trust`` that its size deserves."""
+    counts = histogram.groupBy(*circles, "level").agg(F.expr("sum(count) AS count"))
     spread = (percentile("level", 75) - percentile("level", 25)) / _QUARTILE_RANGE_IN_DEVIATIONS
     return (
-        with_ranks(histogram, ["peers"], "level", "count")
-        .where(F.col("group_size") >= MIN_PEERS)
-        .groupBy("peers")
-        .agg(percentile("level", 50).alias("usual"), F.greatest(spread, F.lit(_MIN_SPREAD)).alias("spread"))
+        with_ranks(counts, circles, "level", "count")
+        .groupBy(*circles)
+        .agg(
+            percentile("level", 50).alias("own_usual"),
+            F.greatest(spread, F.lit(_MIN_SPREADS[circles[-1]])).alias("own_spread"),
+            F.expr(f"(max(group_size) - 1) / (max(group_size) - 1 + {PRIOR_PEERS}) AS trust"),
+        )
     )

@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabyield.functions.exact import sums
-from cabyield.functions.months import falls_in_month
 from cabyield.models.tariff import STANDARD_RATE_CODE
 
 COMPARED_DAYS = 7
 MIN_CHANGE_PERCENT = 5
+MIN_STANDARD_ERRORS = 4
 
 _TIE = 1e-9
 
@@ -24,33 +24,41 @@ def price_level_by_day(
 ) -> DataFrame:
     """Each day's ``price_level`` against all history, and the step from the days before it to those from it on.
 
-    A day ``is_change`` if its step is large enough and no day nearby has a larger one. ``trips`` must
-    carry ``ratecodeid``; only metered trips that lie in their file's month count.
+    A day ``is_change`` if its step is large enough, too large to be chance, and no such day nearby has a
+    larger one. ``trips`` must carry ``ratecodeid``; all metered trips count, whichever file brought them.
     """
     metered = trips.where(f"ratecodeid = {STANDARD_RATE_CODE} AND fare_cents > 0")
-    cells = (
-        metered.where(falls_in_month("pickup_date", "source_month"))
-        .groupBy("pickup_date", F.expr("floor(4 * ln(centimiles)) AS far"), F.expr("floor(4 * ln(seconds)) AS long"))
-        .agg(F.expr("count(*) AS trip_count"), F.expr("sum(ln(fare_cents)) AS log_fares"))
+    similar = F.expr("floor(4 * ln(centimiles)) AS far"), F.expr("floor(4 * ln(seconds)) AS long")
+    cells = metered.groupBy("pickup_date", *similar).agg(
+        F.expr("count(*) AS trip_count"),
+        F.expr("sum(ln(fare_cents)) AS log_fares"),
+        F.expr("sum(pow(ln(fare_cents), 2)) AS squares"),
     )
     alike = Window.partitionBy("far", "long")
     usual = F.sum("log_fares").over(alike) / F.sum("trip_count").over(alike)
     days = (
-        cells.withColumn("excess", F.col("log_fares") - F.col("trip_count") * usual)
+        cells.withColumn("usual", usual)
+        .withColumn("excess", F.expr("log_fares - trip_count * usual"))
+        .withColumn("squares", F.expr("squares - usual * (log_fares + excess)"))
         .groupBy("pickup_date")
-        .agg(*sums("trip_count", "excess"))
+        .agg(*sums("trip_count", "excess", "squares"))
     )
     # From here on there is one row for each day, which is all that these windows see.
     calendar = Window.orderBy(F.unix_date("pickup_date"))
 
-    def level(first: int, last: int) -> Column:
+    def per_trip(total: str, first: int, last: int, power: int = 1) -> Column:
         span = calendar.rangeBetween(first, last)
-        return F.sum("excess").over(span) / F.sum("trip_count").over(span)
+        return F.sum(total).over(span) / F.pow(F.sum("trip_count").over(span), power)
 
-    size = F.abs("step_percent")
+    earlier, later = (-compared_days, -1), (0, compared_days - 1)
+    step = per_trip("excess", *later) - per_trip("excess", *earlier)
+    variance = per_trip("squares", *later, power=2) + per_trip("squares", *earlier, power=2)
+    steps = days.withColumns(
+        {"step_percent": 100 * F.expm1(step), "is_clear": step * step >= MIN_STANDARD_ERRORS**2 * variance}
+    )
+    size = F.when(F.col("is_clear"), F.abs("step_percent"))
     is_peak = size >= F.max(size).over(calendar.rangeBetween(-compared_days, compared_days)) - _TIE
-    step = 100 * F.expm1(level(0, compared_days - 1) - level(-compared_days, -1))
-    return days.withColumn("step_percent", step).select(
+    return steps.select(
         "pickup_date",
         "trip_count",
         F.expr("exp(excess / trip_count) AS price_level"),

@@ -13,11 +13,7 @@ from cabyield.operators.enrichment import earnings_by
 from cabyield.sources.warehouse import Warehouse
 
 # Raw columns that, with the fare and tolls, make up the bill that a rider tips on.
-SURCHARGES = ("extra", "mta_tax", "improvement_surcharge", "congestion_surcharge", "airport_fee")
-
-# A fare above this base plus this price per mile is a meter's error, which no rider tips on.
-BELIEVABLE_BASE_FARE = 80
-BELIEVABLE_FARE_PER_MILE = 5
+SURCHARGES = ("extra", "mta_tax", "improvement_surcharge", "congestion_surcharge", "airport_fee", "district_fee")
 
 DURATION = AdditiveModel(
     "trip_duration",
@@ -38,8 +34,14 @@ PICKUP_VALUE = AdditiveModel(
         Term(("pu_location_id", "pickup_hour"), 50),
     ),
 )
-TIP_RATE = AdditiveModel(
-    "tip_rate", (Term(("distance_band",), 50), Term(("pu_location_id",), 100), Term(("day_part",), 200))
+TIP = AdditiveModel(
+    "tip",
+    (
+        Term(("bill_band",), 1),
+        Term(("distance_band",), 50),
+        Term(("pu_location_id",), 100),
+        Term(("day_part",), 200),
+    ),
 )
 CARD_PAYMENT = AdditiveModel(
     "card_payment",
@@ -84,15 +86,18 @@ def predict_pickup_value(warehouse: Warehouse, trips: DataFrame, price_month: st
 
 
 def train_tips(warehouse: Warehouse, trips: DataFrame) -> None:
-    """Learn the tip's share of the bill from card trips. ``trips`` must carry the surcharges."""
-    tipped = _with_bill(trips).where(f"payment_type = {CARD} AND tip_cents >= 0 AND bill > 0")
-    TIP_RATE.train(warehouse, _with_features(tipped), F.expr("least(tip_amount / bill, 1)"))
+    """Learn the tip for each size of bill from card trips. ``trips`` must carry the surcharges.
+
+    Bills are banded on a log scale, so a meter's absurd fare predicts only what such fares were tipped.
+    """
+    tipped = _with_bill_band(trips).where(f"payment_type = {CARD} AND tip_cents >= 0")
+    TIP.train(warehouse, _with_features(tipped), F.col("tip_amount"))
 
 
 def predict_tips(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
     """Add ``predicted_tip`` without looking at the recorded tip, the total or the way of payment."""
-    scored = TIP_RATE.predict(warehouse, _with_features(_with_bill(trips)))
-    return scored.selectExpr(*trips.columns, "greatest(prediction, 0) * greatest(bill, 0) AS predicted_tip")
+    scored = TIP.predict(warehouse, _with_features(_with_bill_band(trips)))
+    return scored.selectExpr(*trips.columns, "greatest(prediction, 0) AS predicted_tip")
 
 
 def train_card_payment(warehouse: Warehouse, trips: DataFrame) -> None:
@@ -116,10 +121,9 @@ def _with_features(trips: DataFrame) -> DataFrame:
     )
 
 
-def _with_bill(trips: DataFrame) -> DataFrame:
-    fare = f"least(fare_amount, {BELIEVABLE_BASE_FARE} + {BELIEVABLE_FARE_PER_MILE} * trip_distance_miles)"
-    charges = (f"coalesce(nanvl({charge}, 0), 0)" for charge in (fare, "tolls_amount", *SURCHARGES))
-    return trips.withColumn("bill", F.expr(" + ".join(charges)))
+def _with_bill_band(trips: DataFrame) -> DataFrame:
+    bill = " + ".join(f"coalesce(nanvl({charge}, 0), 0)" for charge in ("fare_amount", "tolls_amount", *SURCHARGES))
+    return trips.withColumn("bill_band", F.expr(f"floor(10 * asinh({bill}))"))
 
 
 def _with_tip_sign(trips: DataFrame) -> DataFrame:

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from cabyield.operators.cleaning import clean
 from cabyield.operators.enrichment import measure
 from cabyield.sources.extracts import read_table
+from cabyield.sources.trip_files import conform
 
 
 def measured_trips(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     """The extract's valid trips with their measures, their file and the raw columns in ``keep``."""
-    return measure(clean(read_table(spark, data_dir, "trips"), keep=["source_month", *keep]))
+    return measure(clean(conform(read_table(spark, data_dir, "trips")), keep=["source_month", *keep]))
 
 
 def trips_and_zones(spark: SparkSession, data_dir: str, *keep: str) -> tuple[DataFrame, DataFrame]:

@@ -18,6 +18,7 @@ from cabyield.operators.enrichment import measure
 from cabyield.sources import schemas
 from cabyield.sources.extracts import EXTRACT_TABLES
 from cabyield.sources.tables import values
+from cabyield.sources.trip_files import conform
 
 NAN = float("nan")
 
@@ -86,12 +87,17 @@ def file_of(month: str, *trips: dict) -> list[dict]:
     return [row | {"source_month": month} for row in trips]
 
 
+def message(message_id: int, cab_id: int | None, row: dict) -> dict:
+    """A trip as the meter feed reports it."""
+    return row | {"message_id": message_id, "received_at": datetime(2023, 6, 1), "cab_id": cab_id}
+
+
 def raw_rows(spark: SparkSession, trips: Iterable[dict]) -> DataFrame:
     return values(spark, [tuple(row[name] for name in schemas.TRIP_FILE.names) for row in trips], schemas.TRIP_FILE)
 
 
 def measured(spark: SparkSession, trips: Iterable[dict], *keep: str) -> DataFrame:
-    return measure(clean(raw_rows(spark, trips), keep=["source_month", *keep]))
+    return measure(clean(conform(raw_rows(spark, trips)), keep=["source_month", *keep]))
 
 
 def zone_rows(spark: SparkSession, zones: Sequence[tuple] = ZONES) -> DataFrame:
@@ -130,6 +136,7 @@ def odd_tables() -> dict[str, list]:
         "zone_editions": [(*zone, day) for day, zones in editions.items() for zone in zones],
         "zone_lookup_lines": list(enumerate(lines + lines[1:3], start=5))[::-1],
         "load_runs": [(run, datetime(2023, 3, 1 + run // 2), month) for run, month in enumerate(overrides)],
+        "meter_feed": [message(number, _odd_cab(number), row) for number, row in enumerate(trips)],
     }
 
 
@@ -145,6 +152,11 @@ def write_parquet(path: Path, rows: Sequence[dict | tuple], schema: StructType =
     pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), path)
 
 
+def _odd_cab(number: int) -> int | None:
+    """A third of the messages come from one spare meter, and a few name no cab."""
+    return 0 if number % 3 == 0 else number % 101 or None
+
+
 def _odd_trip(chance: random.Random, first_day: datetime) -> dict:
     start = first_day + timedelta(
         days=chance.choice([0, 9, 9, 9, 11]),

@@ -44,8 +44,9 @@ def test_an_airport_fare_breaks_even_when_the_wait_uses_up_its_premium(spark):
 
 
 def test_tolls_and_levies_can_reverse_a_ranking(spark):
-    bridge = trip(pulocationid=132, total_amount=20.0, tolls_amount=8.0, airport_fee=2.0, mta_tax=NAN)
+    bridge = trip(pulocationid=132, total_amount=20.0, tolls_amount=8.0, airport_fee=1.25, mta_tax=NAN)
     trips = measured(spark, [trip(), bridge], *fares.LEVIES)
+    trips = trips.withColumn("district_fee", (trips.pu_location_id == 132).cast("double") * 0.75)
 
     result = fares.take_home_by_zone_hour(trips, zone_rows(spark), min_trips=1)
 

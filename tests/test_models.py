@@ -149,10 +149,17 @@ def test_the_forecast_does_not_peek(spark, odd_extract):
     assert_same_rows(informed, blind)
 
 
-def test_the_forecast_expects_no_return_of_a_single_burst(spark):
+def test_the_forecast_learns_from_every_trip_of_a_burst(spark):
     steady = [trip(f"2023-01-{day:02} 08:00") for day in range(1, 29)] * 4
-    week = forecast_week(measured(spark, steady + [trip()] * 5000), zone_rows(spark), date(2023, 1, 29))
-    assert week.agg(F.sum("forecast_pickups")).first()[0] == pytest.approx(7 * 4, rel=0.15)
+    trips = measured(spark, steady + [trip()] * 5000)
+    week = forecast_week(trips, zone_rows(spark), date(2023, 1, 29), half_life_days=10**6)
+    assert week.agg(F.sum("forecast_pickups")).first()[0] == pytest.approx(7 * 4 + 5000 / 4, rel=0.01)
+
+
+def test_strays_count_towards_the_price_level_but_are_no_change_of_tariff(spark, city_extract):
+    days = queries.tariff_change_days(spark, city_extract).toPandas()
+    assert days.trip_count.sum() == scalar("count(*)", "valid WHERE ratecodeid = 1 AND fare_cents > 0", city_extract)
+    assert list(days.pickup_date[days.is_change]) == [date(2023, 1, 9)]
 
 
 def test_place_and_hour_effects_equal_iterative_scaling(spark, extract):
@@ -222,7 +229,7 @@ def test_faulty_meters_stand_out_from_their_peers(spark):
 
     assert set(rows(scores, "vendorid", "is_suspect", "suspect_reading")) == {
         (1, False, None),
-        (6, False, None),
+        (6, True, "duration"),
         (7, True, "fare"),
         (8, True, "duration"),
         (9, True, "distance"),
@@ -232,5 +239,6 @@ def test_faulty_meters_stand_out_from_their_peers(spark):
 def test_few_trips_of_a_city_are_suspect_but_most_stuck_meters_are(spark, city_extract):
     scores = queries.meter_anomaly_scores(spark, city_extract).toPandas()
     assert len(scores) == scalar("count(*)", "valid", city_extract)
-    assert scores.is_suspect.mean() < 0.02
+    assert scores.is_suspect.mean() < 0.02 and scores.filter(like="deviation").notna().all(axis=None)
+    assert scores.is_suspect[scores.trip_distance_miles > 3 * scores.trip_duration_min + 10].all()
     assert scores.is_suspect[scores.trip_duration_min > 600].mean() > 0.8
