@@ -1,31 +1,38 @@
 """Whether to wait for a fare or drive empty to a better zone, by backward induction over a shift.
 
-Time runs in hours. At the start of each, a cab stays or drives to a zone less than an hour away and
-works there for the rest of it. One fare takes the wait for a rider plus the ride. The wait is the
-gap between pickups, stretched where more cabs arrive than leave. A cab that gets a fare starts the
-next hour where that zone's fares end; one that gets none starts it where it stood.
+Time runs in steps of a few minutes. In each, an empty cab waits or sets off for any zone that it can
+reach before the shift ends. Riders come at the zone's rate of pickups, thinned where more cabs arrive
+than leave. A fare takes the cab where that zone's fares go, for as long as they take, and counts for the
+part that lies within the shift. From a place that is not on the map, the cab drives back empty.
+
+Spark reduces the trips to routes by hour and finds the quickest drives. The 24 hours at which a shift
+can end are then solved side by side, each from those tables, whose size the map bounds.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabyield.functions.exact import sums
-from cabyield.functions.months import falls_in_month
 from cabyield.functions.wall_clock import HOURS_PER_DAY, hour_of
-from cabyield.network.travel_times import observed_legs
-from cabyield.operators.enrichment import earnings_by
-from cabyield.operators.joins import broadcast_if_small, broadcast_within
+from cabyield.network.travel_times import travel_times
+from cabyield.operators.enrichment import EARNINGS_TOTALS, earnings_by
+from cabyield.operators.joins import broadcast_if_small
+from cabyield.operators.spreading import rows_per_day, typical_day
 from cabyield.session import checkpoint, run_together
 from cabyield.sources.schemas import ROUTE
 
 SHIFT_HOURS = 8
+STEPS_PER_HOUR = 12
 EMPTY_DOLLARS_PER_MINUTE = 0.15
 
-_CELL = ["location_id", "hour_of_day"]
+_ADVICE = """locationid long, hour_of_day long, hours_left long, target_location_id long, drive_seconds double,
+             expected_earnings double, earnings_if_waiting double"""
 
 
 def repositioning_plan(
@@ -33,36 +40,28 @@ def repositioning_plan(
     zones: DataFrame,
     shift_hours: int = SHIFT_HOURS,
     empty_dollars_per_minute: float = EMPTY_DOLLARS_PER_MINUTE,
+    steps_per_hour: int = STEPS_PER_HOUR,
 ) -> DataFrame:
     """For every zone, hour of the day and number of hours left: the best move and what it is worth."""
-    # Strays would add nearly empty days to the calendar and so make every zone look quieter.
-    trips = trips.where(falls_in_month("pickup_date", "source_month"))
-    zone_count, days, flows, drives = run_together(
+    days, flows, paths = run_together(
         trips.sparkSession,
-        zones.count,
-        trips.select("pickup_date").distinct().count,
+        lambda: _observed_days(trips),
         lambda: checkpoint(earnings_by(trips, *ROUTE, "pickup_hour", hour_of("dropoff_at").alias("dropoff_hour"))),
-        lambda: checkpoint(_drives(trips, zones)),
-    )
-    markets, destinations = run_together(
-        trips.sparkSession, lambda: checkpoint(_markets(flows, zones, days)), lambda: checkpoint(_destinations(flows))
+        lambda: travel_times(trips).select("from_location_id", "to_location_id", "best_seconds"),
     )
-    cells = zone_count * HOURS_PER_DAY
-    plans = []
-    later = markets.selectExpr(*_CELL, "0D AS later_value")
-    for hours_left in range(1, shift_hours + 1):
-        prospects = _prospects(markets, destinations, broadcast_within(later, cells))
-        plan = checkpoint(_best_drives(drives, broadcast_within(prospects, cells), empty_dollars_per_minute))
-        plans.append(plan.withColumn("hours_left", F.lit(hours_left).cast("long")))
-        later = plan.selectExpr(
-            "locationid AS location_id",
-            f"pmod(hour_of_day - 1, {HOURS_PER_DAY}) AS hour_of_day",
-            "expected_earnings AS later_value",
-        )
+    # A zone's drive to itself stands for waiting, and so lists the zones.
+    drives = paths.union(zones.selectExpr("locationid", "locationid", "0D")).toDF("origin", "destination", "seconds")
+    drives = drives.withColumn("end_hour", F.expr(f"explode(sequence(0L, {HOURS_PER_DAY - 1}))"))
+    hours_ahead = F.expr(f"explode(sequence(1, {min(shift_hours, HOURS_PER_DAY)}))")
+    fares = _fares(flows, days).withColumn("hours_ahead", hours_ahead)
+    fares = fares.withColumn("end_hour", F.expr(f"(hour + hours_ahead) % {HOURS_PER_DAY}"))
+
+    shift = _Shift(shift_hours, steps_per_hour, empty_dollars_per_minute)
+    drives, fares = (side.repartition(HOURS_PER_DAY, "end_hour").groupBy("end_hour") for side in (drives, fares))
+    advice = drives.cogroup(fares).applyInPandas(lambda left, right: shift.solve(left, right), _ADVICE)
     targets = zones.selectExpr("locationid AS target_location_id", "zone AS target_zone")
     return (
-        reduce(DataFrame.union, plans)
-        .join(broadcast_if_small(zones), "locationid")
+        advice.join(broadcast_if_small(zones), "locationid")
         .join(broadcast_if_small(targets), "target_location_id")
         .selectExpr(
             "locationid",
@@ -79,58 +78,80 @@ def repositioning_plan(
     )
 
 
-def _markets(flows: DataFrame, zones: DataFrame, days: int) -> DataFrame:
-    """The mean ``fare`` and the ``fares_per_hour`` that one cab gets in every zone and hour."""
+def _observed_days(trips: DataFrame) -> float:
+    """The days that the trips cover. A day known only from a few wrong clocks is hardly a day."""
+    sizes = rows_per_day(trips).values()
+    full_day = typical_day(sizes) / 2
+    return sum(min(1, size / full_day) for size in sizes)
+
+
+def _fares(flows: DataFrame, days: float) -> DataFrame:
+    """Each route and hour: its ``share`` of the origin's fares, their means, and a waiting cab's riders per hour."""
     ends = "stack(2, true, pu_location_id, pickup_hour, false, do_location_id, dropoff_hour)"
     traffic = (
-        flows.selectExpr("*", f"{ends} AS (is_pickup, location_id, hour_of_day)")
-        .groupBy(*_CELL)
+        flows.selectExpr("trip_count", f"{ends} AS (is_pickup, pu_location_id, pickup_hour)")
+        .groupBy("pu_location_id", "pickup_hour")
         .agg(
-            F.expr("sum(IF(is_pickup, trip_count, NULL)) AS pickups"),
+            F.expr("sum(IF(is_pickup, trip_count, 0)) AS pickups"),
             F.expr("sum(IF(is_pickup, 0, trip_count)) AS dropoffs"),
-            F.expr("sum(IF(is_pickup, total_cents, NULL)) / 100 / pickups AS fare"),
-            F.expr("sum(IF(is_pickup, seconds, NULL)) / 3600 / pickups AS ride_hours"),
         )
     )
-    wait_hours = f"{days} / pickups * greatest(1, dropoffs / pickups)"
-    grid = zones.selectExpr("locationid AS location_id", f"explode(sequence(0L, {HOURS_PER_DAY - 1})) AS hour_of_day")
-    rates = traffic.selectExpr(*_CELL, "fare", f"1 / ({wait_hours} + ride_hours) AS fares_per_hour")
-    return grid.join(rates, _CELL, "left").fillna(0.0, ["fare", "fares_per_hour"])
-
-
-def _destinations(flows: DataFrame) -> DataFrame:
-    """The trips from each pickup location to each ``location_id``, by the hour in which they start."""
-    ends = flows.withColumnsRenamed({"do_location_id": "location_id", "pickup_hour": "hour_of_day"})
-    return ends.groupBy("pu_location_id", *_CELL).agg(F.expr("sum(trip_count) AS trips"))
-
-
-def _drives(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """The moves open to each zone: staying, and every observed leg of less than an hour."""
-    legs = observed_legs(trips).where("direct_seconds < 3600").toDF("locationid", "location_id", "drive_seconds")
-    from_zones = legs.join(broadcast_if_small(zones), "locationid", "semi")
-    return from_zones.union(zones.selectExpr("locationid", "locationid AS location_id", "0D"))
-
-
-def _prospects(markets: DataFrame, destinations: DataFrame, later: DataFrame) -> DataFrame:
-    """Add what the rest of the shift is worth after an hour without a fare and after one with."""
-    ends = destinations.join(later, _CELL).selectExpr(
-        "pu_location_id AS location_id", "hour_of_day", "trips", "trips * later_value AS value_at_ends"
+    routes = flows.groupBy(*ROUTE, "pickup_hour").agg(*sums(*EARNINGS_TOTALS))
+    return routes.join(traffic, ["pu_location_id", "pickup_hour"]).selectExpr(
+        "pu_location_id AS origin",
+        "do_location_id AS destination",
+        "pickup_hour AS hour",
+        "trip_count / pickups AS share",
+        "total_cents / 100 / trip_count AS dollars",
+        "seconds / trip_count AS seconds",
+        f"pickups / {days}D / greatest(1, dropoffs / pickups) AS riders_per_hour",
     )
-    both = markets.join(later, _CELL).unionByName(ends, allowMissingColumns=True)
-    cells = both.groupBy(*_CELL).agg(*sums("fare", "fares_per_hour", "later_value", "trips", "value_at_ends"))
-    return cells.withColumn("value_after_fare", F.expr("coalesce(value_at_ends / trips, later_value)"))
 
 
-def _best_drives(drives: DataFrame, prospects: DataFrame, empty_dollars_per_minute: float) -> DataFrame:
-    options = drives.join(prospects, "location_id").selectExpr(
-        "*",
-        "fares_per_hour * (1 - drive_seconds / 3600) AS fares",
-        f"""fares * fare - drive_seconds / 60 * {empty_dollars_per_minute}D
-            + later_value + least(fares, 1) * (value_after_fare - later_value) AS value""",
-    )
-    return options.groupBy("locationid", "hour_of_day").agg(
-        F.expr("max_by(location_id, value) AS target_location_id"),
-        F.expr("max_by(drive_seconds, value) AS drive_seconds"),
-        F.expr("max(value) AS expected_earnings"),
-        F.expr("max(IF(location_id = locationid, value, NULL)) AS earnings_if_waiting"),
-    )
+@dataclass(frozen=True)
+class _Shift:
+    hours: int
+    steps_per_hour: int
+    empty_dollars_per_minute: float
+
+    def solve(self, drives: pd.DataFrame, fares: pd.DataFrame) -> pd.DataFrame:
+        """The advice at every full hour of the shifts that end at one hour of the day."""
+        if drives.empty:
+            return pd.DataFrame()
+        zones = pd.Index(np.unique(drives.origin[drives.origin == drives.destination]))
+        here = np.arange(len(zones))
+        origins, destinations = zones.get_indexer(drives.origin), zones.get_indexer(drives.destination)
+        on_map = (origins >= 0) & (destinations >= 0)
+        seconds = np.full((len(zones), len(zones)), np.inf)
+        seconds[origins[on_map], destinations[on_map]] = drives.seconds[on_map]
+        drive_steps = self._steps(np.minimum(seconds, 3600 * (self.hours + 1)))
+        drive_costs = np.nan_to_num(seconds, posinf=0) / 60 * self.empty_dollars_per_minute
+
+        # What an empty cab can expect with so many steps left in each zone: at best, and if it waits first.
+        value, waiting = np.zeros((2, self.hours * self.steps_per_hour + 1, len(zones)))
+        advice = []
+        for hours_left in range(1, self.hours + 1):
+            hour = (drives.end_hour.iat[0] - hours_left) % HOURS_PER_DAY
+            offered = fares[(fares.hour == hour) & fares.origin.isin(zones)]
+            for left in range((hours_left - 1) * self.steps_per_hour + 1, hours_left * self.steps_per_hour + 1):
+                waiting[left] = self._value_of_waiting(offered, zones, value[:left])
+                # Drives are already the quickest, so each one ends with waiting.
+                options = waiting[np.maximum(left - drive_steps, 0), here] - drive_costs
+                value[left] = options.max(axis=1)
+            target = np.where(value[left] > waiting[left], options.argmax(axis=1), here)
+            columns = (zones, hour, hours_left, zones[target], seconds[here, target], value[left], waiting[left])
+            advice.append(pd.DataFrame(dict(enumerate(columns))))
+        return pd.concat(advice)
+
+    def _value_of_waiting(self, fares: pd.DataFrame, zones: pd.Index, later: np.ndarray) -> np.ndarray:
+        """What waiting one step is worth in each zone, given the values with fewer steps left."""
+        left, steps = len(later) - 1, self._steps(fares.seconds.to_numpy())
+        origins, destinations = zones.get_indexer(fares.origin), zones.get_indexer(fares.destination)
+        off_map = destinations < 0
+        afterwards = later[np.maximum(left - steps * (1 + off_map), 0), np.where(off_map, origins, destinations)]
+        gain = fares.dollars.to_numpy() * np.minimum(left / steps, 1) + afterwards - later[left, origins]
+        chance = fares.share.to_numpy() * -np.expm1(-fares.riders_per_hour.to_numpy() / self.steps_per_hour)
+        return later[left] + np.bincount(origins, chance * gain, len(zones))
+
+    def _steps(self, seconds: np.ndarray) -> np.ndarray:
+        return np.ceil(seconds * self.steps_per_hour / 3600).astype(np.int64)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from functools import cache
 from itertools import combinations
+from math import exp
 
 import numpy as np
 import pandas as pd
@@ -115,22 +117,46 @@ def test_boroughs_that_trade_heavily_become_one_area(spark):
     assert [area for _, area in rows(areas, "location_id", "area_id")] == [1, 1, 1, 1, 5, 5, 5, 5]
 
 
-def test_a_cab_leaves_a_dead_zone_for_a_busy_one(spark):
-    busy = [ride(10, 10, pickup=f"2023-01-10 {hour:02}:00:00") for hour in range(24)] * 6
-    way_there = [ride(50, 10, pickup="2023-01-10 03:00:00", seconds=900, total_amount=0.0)] * 3
-
-    plan = repositioning_plan(measured(spark, busy + way_there), zone_rows(spark), shift_hours=2)
-
-    noon = plan.where("hour_of_day = 12 AND locationid IN (10, 20, 50)")
-    # In the busy zone a fare takes ten minutes of waiting and ten of driving, and pays 12 dollars.
-    assert rows(noon, "locationid", "hours_left", "action", "target_location_id", "round(expected_earnings, 6)") == [
-        (10, 1, "wait", 10, 36.0),
-        (10, 2, "wait", 10, 72.0),
-        (20, 1, "wait", 20, 0.0),
-        (20, 2, "wait", 20, 0.0),
-        (50, 1, "drive", 10, 0.75 * 36 - 2.25),
-        (50, 2, "drive", 10, 1.75 * 36 - 2.25),
+def test_the_plan_equals_trying_every_move_in_a_small_city(spark):
+    # Origin, destination, minutes, dollars and trips an hour. No fare leads back to the airport, 132.
+    hourly = [(10, 10, 10, 12.0, 6), (10, None, 20, 20.0, 1), (132, 10, 30, 70.0, 4)]
+    legs = {(50, 20): 40, (20, 132): 35}
+    trips = [
+        ride(origin, destination, pickup=f"2023-01-10 {hour:02}:00:00", seconds=60 * minutes, total_amount=dollars)
+        for hour in range(24)
+        for origin, destination, minutes, dollars, count in hourly
+        for _ in range(count * (origin != 132 or hour != 13))
     ]
+    strays = {"pickup": "2023-01-10 03:00:00", "total_amount": 0.0, "source_month": "2023-02"}
+    trips += [ride(*leg, seconds=60 * minutes, **strays) for leg, minutes in legs.items()] * 3
+    drives = legs | {(132, 10): 30, (20, 10): 65, (50, 132): 75, (50, 10): 105}
+
+    def waiting(zone, left):
+        hour = (15 * 60 - left) // 60
+        fares = [fare for fare in hourly if fare[0] == zone and (zone, hour) != (132, 13)]
+        pickups = sum(fare[-1] for fare in fares)
+        chance = 1 - exp(-(pickups * 7 / 10 if zone == 10 and hour != 13 else pickups) / 12)
+        value = (1 - chance) * best(zone, left - 5)[0]
+        for _, to, minutes, dollars, count in fares:
+            afterwards = best(to, left - 5 - minutes) if to else best(zone, left - 5 - 2 * minutes)
+            value += chance * count / pickups * (dollars * min(1, (left - 5) / minutes) + afterwards[0])
+        return value
+
+    @cache
+    def best(zone, left):
+        if left <= 0:
+            return 0, zone
+        moves = [(best(to, left - time)[0] - 0.15 * time, to) for (start, to), time in drives.items() if start == zone]
+        return max([(waiting(zone, left), zone), *moves])
+
+    plan = repositioning_plan(measured(spark, trips), zone_rows(spark), shift_hours=3)
+
+    states = {(row.locationid, row.hours_left): row for row in plan.where("hour_of_day + hours_left = 15").collect()}
+    assert len(states) == 27
+    for (zone, hours), row in states.items():
+        assert row.expected_earnings == pytest.approx(best(zone, 60 * hours)[0])
+        assert row.gain_over_waiting == pytest.approx(row.expected_earnings - waiting(zone, 60 * hours), abs=1e-9)
+    assert (states[50, 2].action, states[50, 2].target_location_id, states[50, 2].drive_minutes) == ("drive", 132, 75)
 
 
 def test_the_plan_covers_every_zone_and_never_advises_a_loss(spark, extract):
