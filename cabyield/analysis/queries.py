@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabyield.analysis import fares, places, rankings, timing, waiting
+from cabyield.analysis import cabs, fares, places, rankings, timing, waiting
 from cabyield.operators.extract_inputs import measured_trips, trips_and_zones
 from cabyield.operators.zone_versions import zone_versions
 from cabyield.sources.extracts import read_table
@@ -181,3 +181,19 @@ def trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per clock hour, with the trips begun and under way, their peak and their time.
     """
     return waiting.trips_in_progress(measured_trips(spark, data_dir))
+
+
+def cab_shift_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild every cab's shifts from the meter feed, to see what an hour on duty pays.
+
+    One row per cab and shift; a break of over six hours starts a new one.
+    """
+    return cabs.cab_shifts(read_table(spark, data_dir, "meter_feed"))
+
+
+def next_hour_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what cabs really earn in the hour after a dropoff, to judge airport runs and dead zones.
+
+    One row per dropoff location and hour, with the mean wait and the cabs whose next fare began there.
+    """
+    return cabs.next_hour_earnings(read_table(spark, data_dir, "meter_feed"))

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from cabyield.functions.exact import hourly_rate, rounded_hourly_rate, sums
 from cabyield.functions.months import falls_in_month
-from cabyield.functions.wall_clock import HOURS_PER_DAY, HOURS_PER_WEEK, hour_of_week, weekday_name
+from cabyield.functions.wall_clock import HOURS_PER_DAY, HOURS_PER_WEEK, WEEKDAYS, hour_of_week, weekday_name
 from cabyield.marts.definitions import MIN_TRIPS
 from cabyield.marts.totals import roll_up
 from cabyield.operators.enrichment import earnings_by, earnings_totals, with_zone_names
+from cabyield.operators.joins import broadcast_within
 from cabyield.operators.ranking import busiest_hour, top_per_group
+from cabyield.session import checkpoint
 
 
 def weekday_hour_earnings(trips: DataFrame) -> DataFrame:
@@ -104,13 +106,10 @@ def _with_usual_trips(days: DataFrame) -> DataFrame:
 
     Those days would come last in descending order, so the median is found by rank without them.
     """
-    weekday = F.weekday("pickup_date")
-    peers = Window.partitionBy(weekday, "pu_location_id")
-    ranked = days.withColumns(
-        {
-            "dates": F.size(F.collect_set("pickup_date").over(Window.partitionBy(weekday))),
-            "rank": F.row_number().over(peers.orderBy(F.desc("trip_count"))),
-        }
-    )
+    days = checkpoint(days.withColumn("weekday", F.weekday("pickup_date")))
+    calendar = days.groupBy("weekday").agg(F.count_distinct("pickup_date").alias("dates"))
+    peers = Window.partitionBy("weekday", "pu_location_id")
+    ranked = days.join(broadcast_within(calendar, len(WEEKDAYS)), "weekday")
+    ranked = ranked.withColumn("rank", F.row_number().over(peers.orderBy(F.desc("trip_count"))))
     middle_two = "IF(rank = (dates + 1) DIV 2, trip_count, 0) + IF(rank = dates DIV 2 + 1, trip_count, 0)"
     return ranked.withColumn("usual_trips", F.expr(f"sum({middle_two})").over(peers) / 2)

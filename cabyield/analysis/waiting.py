@@ -1,7 +1,7 @@
 """The unpaid time between fares, which meters do not record, estimated from the order of events.
 
 ``width`` is the length of the time blocks that the work is cut into (``operators.timeline``). It is
-chosen from the size of the input unless given, and never changes a result.
+chosen to suit the input unless given, and never changes a result.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cabyield.functions.exact import hourly_rate, sums
 from cabyield.functions.wall_clock import DAY, HOUR, MINUTE, SECOND, date_of, floor_micros, from_micros, to_micros
 from cabyield.marts.definitions import MIN_TRIPS
-from cabyield.operators.enrichment import EARNINGS_TOTALS, earnings_by, trip_ends
+from cabyield.operators.enrichment import EARNINGS_TOTALS, trip_ends
 from cabyield.operators.timeline import before, block_of, block_width, so_far, with_next_marker
 
 # A cab that has seen no pickup for this long is taken to have left.
@@ -139,10 +139,18 @@ def _dropoff_waits(trips: DataFrame, width: int | None, *keys: str) -> DataFrame
 
     The wait is in completed seconds, and null if the cab's patience runs out first.
     """
-    dropoffs = earnings_by(trips, F.expr("do_location_id AS location_id"), to_micros("dropoff_at").alias("at"), *keys)
-    pickups = trips.select(F.expr("pu_location_id AS location_id"), to_micros("pickup_at").alias("at"))
+    timeline = trip_ends(trips, "total_cents", "seconds", *keys).select(
+        F.col("is_pickup").alias("is_marker"),
+        "location_id",
+        to_micros("at").alias("at"),
+        *(F.when(~F.col("is_pickup"), F.col(key)).alias(key) for key in keys),
+        F.lit(1).alias("trip_count"),
+        "total_cents",
+        "seconds",
+    )
     horizon = (PATIENCE_SECONDS + 1) * SECOND
-    waiting = with_next_marker(dropoffs, pickups, "location_id", horizon, width or block_width(trips))
+    # In blocks as long as the horizon, a pickup has a single copy.
+    waiting = with_next_marker(timeline, "location_id", horizon, width or horizon, EARNINGS_TOTALS)
     return waiting.withColumn("wait", F.expr(f"(next_at - at) DIV {SECOND}"))
 
 

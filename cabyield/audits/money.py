@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabyield.functions.exact import hundredths
+from cabyield.functions.fingerprints import row_identity
 from cabyield.functions.validity import is_valid
 from cabyield.operators.cleaning import with_clean_names
 from cabyield.operators.joins import broadcast_if_few
@@ -30,9 +31,19 @@ CHARGES = (
 
 
 def duplicate_trips(raw: DataFrame) -> DataFrame:
-    """Valid trips that were reported more than once, with the earnings that the extra rows add."""
+    """Valid trips that were reported more than once, with the earnings that the extra rows add.
+
+    A count by one hash of the key finds the few trips with copies. Only their rows are compared whole.
+    """
     valid = with_clean_names(raw.where(is_valid())).drop("source_month")
-    versions = valid.groupBy(*valid.columns).count().withColumn("cents", hundredths("total_amount"))
+    rows = valid.select(
+        *TRIP_KEY.names,
+        F.xxhash64(*TRIP_KEY.names).alias("key_hash"),
+        F.struct(*row_identity(valid.columns)).alias("version"),
+        hundredths("total_amount").alias("cents"),
+    )
+    repeated = broadcast_if_few(rows.groupBy("key_hash").count().where("count > 1").select("key_hash"))
+    versions = rows.join(repeated, "key_hash").groupBy(*TRIP_KEY.names, "version", "cents").count()
     trips = versions.groupBy(*TRIP_KEY.names).agg(
         F.expr("sum(count) AS copies"),
         F.expr("count(*) AS versions"),

@@ -7,57 +7,64 @@ from pyspark.sql import functions as F
 
 from cabyield.operators.joins import broadcast_if_few, join_null_safe
 from cabyield.operators.quantiles import spans, with_ranks
-from cabyield.session import checkpoint, core_count, estimated_bytes
+from cabyield.session import checkpoint, core_count
 
 SAMPLED_COLUMNS = ("pickup_at", "dropoff_at", "do_location_id", "trip_distance_miles", "total_amount")
 COPIES_PER_CHUNK = 100_000
+# The standard deviations by which a location's shortlist is expected to exceed its sample.
+SHORTLIST_MARGIN = 6.0
 
 _STRATUM = "pu_location_id"
-_BYTES_PER_BIN = 2**16
-_MAX_BIN_BITS = 20
+_TRIPS_PER_BIN = 4096
 
 
 def stratified_sample(trips: DataFrame, one_in: int = 100, seed: int = 0) -> DataFrame:
     """Draw one in ``one_in`` trips of each pickup location, rounded up, and weight them for estimates.
 
-    Every trip gets a lot from a hash of its content, and the lowest lots of a location win. A
-    histogram of lots tells in which bin the last winner lies; only that bin has to be put in order.
-    A larger input gets more bins, up to a million, which keeps each of them small. The sample depends
-    on the rows and the seed, not on their order, their partitioning or the bins.
+    Every trip gets a lot from a hash of its content, and the lowest lots of a location win. Only a
+    shortlist of low lots is stored, and lengthened in the rare case that a location falls short. A
+    histogram tells in which bin the last winner lies; only that bin has to be put in order. The sample
+    depends on the rows and the seed, not on their order or their partitioning.
     """
     population = trips.select(_STRATUM, *SAMPLED_COLUMNS)
-    bin_bits = min((1 + estimated_bytes(population) // _BYTES_PER_BIN).bit_length(), _MAX_BIN_BITS)
-    lots = _numbered_copies(population).selectExpr(
-        "*", f"xxhash64({seed}, *) AS lot", f"shiftright(lot, {64 - bin_bits}) AS bin"
-    )
-    last_bins = (
-        with_ranks(lots.groupBy(_STRATUM, "bin").count(), [_STRATUM], "bin", "count")
-        .withColumn("wanted", F.expr(f"(group_size + {one_in - 1}) DIV {one_in}"))
-        .where(spans("wanted"))
-        .selectExpr(
-            _STRATUM,
-            "bin AS last_bin",
-            "wanted - rank_before AS places_in_last_bin",
-            "group_size AS stratum_trips",
-            "group_size / wanted AS weight",
-        )
+    sizes = population.groupBy(_STRATUM).agg(F.expr("count(*) AS stratum_trips"))
+    strata = broadcast_if_few(sizes.withColumn("wanted", F.expr(f"(stratum_trips + {one_in - 1}) DIV {one_in}")))
+    lots = _numbered_copies(population).selectExpr("*", f"xxhash64({seed}, *) AS lot")
+    lots = join_null_safe(lots, strata, [_STRATUM]).selectExpr(
+        "*",
+        "(lot / pow(2, 64) + 0.5D) * stratum_trips AS likely_place",
+        f"floor(likely_place / {_TRIPS_PER_BIN}) AS bin",
     )
+    margin = SHORTLIST_MARGIN
+    while True:
+        shortlist = checkpoint(lots.where(f"likely_place <= wanted + {margin}D * (sqrt(wanted) + 3)"))
+        last_bins = broadcast_if_few(_last_bins(shortlist))
+        if last_bins.count() == strata.count():
+            break
+        margin = 2 * margin + 1
     return (
-        join_null_safe(lots, broadcast_if_few(last_bins), [_STRATUM])
+        join_null_safe(shortlist, last_bins, [_STRATUM])
         .where("bin <= last_bin")
         .withColumn("place", F.row_number().over(Window.partitionBy(_STRATUM, "bin").orderBy("lot")))
         .where("bin < last_bin OR place <= places_in_last_bin")
-        .select(_STRATUM, "stratum_trips", "weight", *SAMPLED_COLUMNS)
+        .selectExpr(_STRATUM, "stratum_trips", "stratum_trips / wanted AS weight", *SAMPLED_COLUMNS)
     )
 
 
+def _last_bins(shortlist: DataFrame) -> DataFrame:
+    """The bin of the last winner, for each location whose shortlist is long enough."""
+    bins = with_ranks(shortlist.groupBy(_STRATUM, "wanted", "bin").count(), [_STRATUM], "bin", "count")
+    last = bins.where(spans("wanted"))
+    return last.selectExpr(_STRATUM, "bin AS last_bin", "wanted - rank_before AS places_in_last_bin")
+
+
 def _numbered_copies(rows: DataFrame) -> DataFrame:
     """Tell equal rows apart by a ``copy`` number, or they would all draw the same lot.
 
     Copies are counted and then written out again. A large count is first cut into chunks that are
-    spread over the cluster, where a window would send all copies to one task.
+    spread over the cluster, where a window would send all copies to one task. Both branches read one shuffle.
     """
-    counts = checkpoint(rows.groupBy(*rows.columns).count())
+    counts = rows.groupBy(*rows.columns).count()
     few = counts.where(F.col("count") <= COPIES_PER_CHUNK).withColumn("first", F.lit(1))
     chunks = counts.where(F.col("count") > COPIES_PER_CHUNK).withColumn(
         "first", F.expr(f"explode(sequence(1, count, {COPIES_PER_CHUNK}))")

@@ -7,9 +7,12 @@ instant first, so repeated rows cannot swell a block.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cabyield.functions.exact import sums
 from cabyield.functions.wall_clock import DAY, HOUR, MINUTE, floor_micros
 from cabyield.session import estimated_bytes
 
@@ -42,25 +45,28 @@ def before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def with_next_marker(events: DataFrame, markers: DataFrame, key: str, horizon: int, width: int) -> DataFrame:
-    """A forward as-of join: add ``next_at``, the instant of the first strictly later marker of the same key.
+def with_next_marker(timeline: DataFrame, key: str, horizon: int, width: int, totals: Sequence[str]) -> DataFrame:
+    """A forward as-of join in one pass: give events ``next_at``, the first strictly later marker of their key.
 
-    It is null unless such a marker comes less than ``horizon`` microseconds after the event. Events
-    and markers are sorted together and never paired up. To let an event see past the end of its
-    block, each block's first marker is copied into the blocks from which it is within the horizon.
+    ``timeline`` holds events and markers, told apart by ``is_marker``. Events that differ only in the
+    columns ``totals`` are added up. ``next_at`` is null unless it comes less than ``horizon`` microseconds
+    after the event. Events and markers are sorted together and never paired up. To let an event see past
+    the end of its block, markers are copied into the blocks that they are in reach of, where all but the
+    first collapse before the shuffle.
     """
-    markers = markers.where(F.col(key).isNotNull()).select(key, "at")
-    in_reach = F.sequence(floor_micros(f"block - {horizon}", width), F.col("block") - width, F.lit(width))
-    previews = markers.groupBy(key, block_of(width)).agg(F.min("at").alias("at"))
-    previews = previews.select(key, "at", F.explode(in_reach).alias("block")).where(f"at - block < {width + horizon}")
-    timeline = events.select("*", block_of(width), F.lit(False).alias("is_marker")).unionByName(
-        markers.distinct().select("*", block_of(width)).union(previews).withColumn("is_marker", F.lit(True)),
-        allowMissingColumns=True,
+    in_reach = F.when(F.col("is_marker"), floor_micros(f"at - {horizon}", width)).otherwise(floor_micros("at", width))
+    copies = timeline.where(~F.col("is_marker") | F.col(key).isNotNull()).withColumn(
+        "block", F.explode(F.sequence(in_reach, floor_micros("at", width), F.lit(width)))
+    )
+    alike = [name for name in timeline.columns if name not in ("at", *totals)]
+    merged = copies.groupBy(*alike, "block", F.expr(f"least(at, block + {width}) AS place")).agg(
+        F.expr("min(at) AS at"), *sums(*totals)
     )
     # Going backwards, an event is met before a marker of its own instant and so does not see it.
     backwards = Window.partitionBy(key, "block").orderBy(F.desc("at"), "is_marker")
     return (
-        timeline.withColumn("next_at", F.expr("min(IF(is_marker, at, NULL))").over(so_far(backwards)))
+        merged.withColumn("next_at", F.expr("min(IF(is_marker, at, NULL))").over(so_far(backwards)))
         .where("NOT is_marker")
-        .selectExpr(*events.columns, f"IF(next_at - at < {horizon}, next_at, NULL) AS next_at")
+        .selectExpr(*timeline.columns, f"IF(next_at - at < {horizon}, next_at, NULL) AS next_at")
+        .drop("is_marker")
     )

@@ -75,6 +75,16 @@ def test_the_sample_depends_on_the_seed_but_not_on_partitioning(spark, odd_extra
     assert rows(sampling.stratified_sample(trips, seed=1)) != sample
 
 
+def test_a_shortlist_that_falls_short_is_lengthened_to_the_same_sample(spark, odd_extract, monkeypatch):
+    trips, stored, checkpoint = measured_trips(spark, odd_extract), [], sampling.checkpoint
+    monkeypatch.setattr(sampling, "checkpoint", lambda frame: stored.append(checkpoint(frame)) or stored[-1])
+    sample = rows(sampling.stratified_sample(trips))
+    assert len(stored) == 1 and stored[0].count() < trips.count() / 5
+
+    monkeypatch.setattr(sampling, "SHORTLIST_MARGIN", 0.0)
+    assert rows(sampling.stratified_sample(trips)) == sample and len(stored) > 2
+
+
 def test_copies_of_one_trip_are_drawn_independently(spark, monkeypatch):
     monkeypatch.setattr(sampling, "COPIES_PER_CHUNK", 70)
     others = [trip(datetime(2023, 1, 11) + timedelta(seconds=step), total_amount=1.0) for step in range(2000)]

@@ -69,8 +69,17 @@ def test_no_audit_or_analysis_pairs_all_rows_or_leaves_the_jvm(spark, odd_extrac
     assert not re.search("Cartesian|NestedLoop|Python|InPandas", plan(READ_ONLY_QUERIES[name](spark, odd_extract)))
 
 
-def test_the_queue_analysis_scans_the_trips_once(spark, odd_extract):
-    result = analysis.zone_queue_wait(spark, odd_extract)
+def test_duplicates_are_found_without_shuffling_whole_rows(spark, odd_extract):
+    steps = plan(READ_ONLY_QUERIES["duplicate_trips"](spark, odd_extract)).splitlines()
+    assert not any("passenger_count" in step for step in steps if "Exchange" in step or "Aggregate" in step)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["zone_queue_wait", "next_pickup_wait", "wait_adjusted_earnings", "cab_shift_earnings", "next_hour_earnings"],
+)
+def test_analyses_of_waiting_scan_the_trips_once(spark, odd_extract, name):
+    result = getattr(analysis, name)(spark, odd_extract)
     result.collect()
     assert plan(result).split("== Initial Plan ==")[0].count("FileScan") == 1
 

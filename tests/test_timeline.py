@@ -7,12 +7,13 @@ import random
 import numpy as np
 import pytest
 
-from cabyield.analysis import waiting
+from cabyield.analysis import cabs, waiting
 from cabyield.functions.wall_clock import HOUR, MINUTE
 from cabyield.operators.extract_inputs import measured_trips
 from cabyield.operators.quantiles import holds_percentile, percentile, refine_bins, with_ranks
 from cabyield.operators.timeline import with_next_marker
-from cabyield.sources.schemas import BIGINT, columns
+from cabyield.sources.extracts import read_table
+from cabyield.sources.schemas import BIGINT, BOOLEAN, columns
 from cabyield.sources.tables import values
 from cabyield.sql_twins import sql_twin
 from tests.builders import measured, trip
@@ -39,10 +40,20 @@ def test_the_as_of_join_equals_a_search_of_all_markers(spark, width):
         later = (then for other, then in markers if other == key and key is not None and at < then < at + horizon)
         return min(later, default=None)
 
-    result = with_next_marker(values(spark, events, INSTANTS), values(spark, markers, INSTANTS), "key", horizon, width)
+    timeline = [(*event, False, 1) for event in events] + [(*marker, True, 1) for marker in markers]
+    timeline = values(spark, timeline, columns(INSTANTS, is_marker=BOOLEAN, events=BIGINT))
+    result = with_next_marker(timeline, "key", horizon, width, totals=["events"])
 
-    expected = [(*event, next_marker(*event)) for event in events]
-    assert_same_rows(result, values(spark, expected, columns(INSTANTS, next_at=BIGINT)))
+    expected = [(*event, events.count(event), next_marker(*event)) for event in set(events)]
+    assert_same_rows(result, values(spark, expected, columns(INSTANTS, events=BIGINT, next_at=BIGINT)))
+
+
+@pytest.mark.parametrize("width", [MINUTE, HOUR])
+def test_the_block_width_changes_no_cab_analysis(spark, odd_extract, width):
+    feed = read_table(spark, odd_extract, "meter_feed")
+    analyses = {"cab_shift_earnings": cabs.cab_shifts, "next_hour_earnings": cabs.next_hour_earnings}
+    for name, analysis in analyses.items():
+        assert_matches_sql(analysis(feed, width), sql_twin("analysis", name), odd_extract)
 
 
 @pytest.mark.parametrize(("pickup", "stranded"), [("08:10:00", 1), ("09:10:00.999999", 0), ("09:10:01", 1)])
