@@ -120,7 +120,7 @@ def _search(nodes: DataFrame, first_table: int, min_cosine: float, block_size: i
         "vector",
     )
     meetings = split_buckets(members, block_size).withColumn("other", F.expr("explode(sequence(0, parts - 1))"))
-    blocks = meetings.groupBy("bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    blocks = meetings.groupBy("bucket", F.expr("least(part, other) AS low"), F.expr("greatest(part, other) AS high"))
     return blocks.applyInArrow(lambda block: _compare(block, min_cosine), "node long, target long, links long")
 
 

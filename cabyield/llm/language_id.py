@@ -144,8 +144,8 @@ def _tally(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordB
         for lang, calibrates in set(zip(batch["lang"].to_pylist(), batch["calibrates"].to_pylist())):
             chosen = pc.and_(pc.equal(batch["lang"], lang), pc.equal(batch["calibrates"], calibrates))
             for passages in read_passages(each_text(batch["text"].filter(chosen)), order):
-                size = len(passages.grams)
-                grams = pa.Array.from_buffers(pa.binary(4 * order), size, [None, pa.py_buffer(passages.grams.tobytes())])
+                size, code_points = len(passages.grams), pa.py_buffer(passages.grams.tobytes())
+                grams = pa.Array.from_buffers(pa.binary(4 * order), size, [None, code_points])
                 labels = {"lang": pa.repeat(lang, size), "calibrates": pa.repeat(calibrates, size)}
                 yield pa.record_batch({**labels, "gram": grams.cast(pa.binary()), "n": np.bincount(passages.sequence)})
 

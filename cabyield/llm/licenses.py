@@ -38,7 +38,10 @@ _MIN_STRIDE = 8
 
 
 def scan_licenses(
-    docs: DataFrame, templates: Notices = TEMPLATES, phrases: Notices = PHRASES, min_containment: float = MIN_CONTAINMENT
+    docs: DataFrame,
+    templates: Notices = TEMPLATES,
+    phrases: Notices = PHRASES,
+    min_containment: float = MIN_CONTAINMENT,
 ) -> DataFrame:
     """What every row's ``text`` says about its license, regardless of case.
 

@@ -76,7 +76,8 @@ def mix_sources(
         if share
     ]
     streams = _table(docs, streams, "stream int, tickets long, size long, lanes long, wanted long")
-    draws = _ranked(rows.join(streams, "stream")).withColumn("draw", F.expr("explode(sequence(rank, wanted - 1, size))"))
+    ranked = _ranked(rows.join(streams, "stream"))
+    draws = ranked.withColumn("draw", F.expr("explode(sequence(rank, wanted - 1, size))"))
     blocks = draws.withColumn("block", F.expr(f"draw DIV {block_size}")).withColumn("turn", F.expr("block % tickets"))
     elapsed = F.expr("block DIV tickets") * len(period)
     placed = blocks.join(_table(docs, period, _PERIOD), ["stream", "turn"])
