@@ -126,13 +126,13 @@ def _search(nodes: DataFrame, first_table: int, min_cosine: float, block_size: i
 
 def _compare(block: pa.Table, min_cosine: float) -> pa.Table:
     """Verify all pairs within one part of a bucket, or all pairs across two of its parts."""
-    nodes, copies, part = (block[name].to_numpy() for name in ("node", "copies", "part"))
+    nodes, copies, part, other = (block[name].to_numpy() for name in ("node", "copies", "part", "other"))
     vectors = _matrix(block["vector"].combine_chunks())
     norms = np.linalg.norm(vectors, axis=1)
-    low, high = np.flatnonzero(part == part.min()), np.flatnonzero(part == part.max())
-    close = vectors[low] @ vectors[high].T / np.outer(norms[low], norms[high]) >= min_cosine
-    rows, columns = np.nonzero(np.triu(close, 1) if part.min() == part.max() else close)
-    left, right = low[rows], high[columns]
+    these, those = np.flatnonzero(part == part[0]), np.flatnonzero(part == other[0])
+    close = vectors[these] @ vectors[those].T / np.outer(norms[these], norms[those]) >= min_cosine
+    rows, columns = np.nonzero(np.triu(close, 1) if part[0] == other[0] else close)
+    left, right = these[rows], those[columns]
 
     # A pair counts in the first table that puts it into one bucket.
     for signature in block["earlier"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1).T:

@@ -17,7 +17,7 @@ import re
 from collections.abc import Sequence
 from fractions import Fraction
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,7 +77,8 @@ def _outlines(docs: DataFrame, notices: Notices) -> DataFrame:
 def _with_phrases(outlines: DataFrame, phrases: Notices) -> DataFrame:
     def places(label: str, phrase: list[str]) -> Column:
         def place(word: Column, at: Column) -> Column:
-            stands = (word == phrase[0]) & (F.slice("words", at + 1, len(phrase)) == F.lit(phrase))
+            following = (F.get("words", at + step) == phrase[step] for step in range(1, len(phrase)))
+            stands = reduce(and_, following, word == phrase[0])
             return F.when(stands, F.struct(at.cast("long").alias("start"), F.lit(label).alias("label")))
 
         return F.array_compact(F.transform("words", place))

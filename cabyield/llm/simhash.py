@@ -101,7 +101,9 @@ def near_links(nodes: DataFrame, max_distance: int = MAX_DISTANCE, shard_size: i
     probes = trees.selectExpr("bucket", "explode(sequence(0, part)) AS part", "keys AS probes", "nodes AS probers")
     if count * len(masks) <= MAX_BROADCAST_NODES:
         probes, trees = probes.repartition("bucket", "part"), F.broadcast(trees)
-    return probes.join(trees, ["bucket", "part"]).mapInArrow(partial(_search_trees, radius=max_distance), LINKS)
+    links = probes.join(trees, ["bucket", "part"]).mapInArrow(partial(_search_trees, radius=max_distance), LINKS)
+    # Two attempts of a task may span a group differently, so their output must not be mixed in a shuffle.
+    return settle(links)
 
 
 def block_masks(fingerprints: int, max_distance: int) -> list[int]:
