@@ -64,7 +64,7 @@ def test_a_stage_passes_foreign_columns_on_unchanged(spark, small_extract, name,
     docs = documents(spark, records)
     result = docs.transform(partial(dict(STAGES)[name], spark), small_extract).toPandas()
 
-    kept = {"language_id": 4, "simhash_near_dedup": 5}.get(name, len(ODD))
+    kept = {"language_id": 4, "simhash_near_dedup": 5, "source_mixing": 6}.get(name, len(ODD))
     assert sorted(result.columns) == sorted(docs.columns) and len(result) == min(kept, len(records))
     foreign = [column for column in CLASHING if (name, column) != ("sharding", "shard")]
     assert (result[foreign] == "theirs").all(axis=None)
