@@ -68,7 +68,8 @@ def start_payment_totals(
         table = live_payment_totals(warehouse)
         table.overwrite(current.withColumn("reissued", F.expr("issue > 0")).select(*table.schema.names))
 
-    number = F.col("reissue") if "reissue" in reissues.columns else F.lit(1)
+    # The key of the state must be declared never null whichever stream feeds a batch.
+    number = F.coalesce("reissue", F.lit(1)) if "reissue" in reissues.columns else F.lit(1)
     both = _numbered(first_issues, F.lit(0)).unionByName(_numbered(reissues, number))
     method = F.when(is_valid(), payment_method()).alias("payment_method")
     running = both.groupBy("source_month", method, "issue").agg(
