@@ -80,6 +80,7 @@ def near_duplicate_vectors(
     or more. A component is named after its smallest id, which is the one kept. Vectors that are null,
     empty or zero, or hold a null or non-finite number, link with nothing, nor do vectors of different
     lengths. Repeated rows link with each other. A row without an id links with nothing and is kept.
+    Other columns are ignored, and no vectors give no rows.
     """
     vector = F.when(F.col("vec_id").isNotNull() & _has_direction(F.col("embedding")), F.col("embedding"))
     rows = embeddings.select("vec_id", vector.alias("vector")).withColumn("digest", F.xxhash64("vector"))

@@ -112,7 +112,8 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     The score runs from 0 to 1 and is under a half for a rejected text, which still names its closest
     language. Ties go to the first language in sort order. A null text or one without a letter is ``und``
     with score 0, and rejected. An identifier that learned nothing calls all other texts ``und`` too, but
-    has no grounds to reject them.
+    has no grounds to reject them. Long texts are scored whole, repeated rows alike, and no documents give
+    no rows. Other columns pass through, unless an added one has their name.
     """
     judged = pack(spread(docs), verdict=identifier.verdict(F.col("text"))).select("row", "verdict.*")
     return unpack(judged, "lang_pred", "score", "cross_entropy", "rejected")

@@ -48,7 +48,8 @@ def scan_licenses(
     Returns ``doc_id``, ``n_words``, ``phrases`` (the ``start`` word and ``label`` of each place where a
     phrase stands), ``matches`` (``start``, ``label`` and ``containment`` of each matching block), the
     sorted ``labels`` of both, and ``score``: 1 with a phrase, else the best containment, else 0. A null
-    text has no words. Rows with a null or repeated id are judged by their own text.
+    text has no words. Rows with a null or repeated id are judged by their own text. Templates that tie
+    are all reported. Long texts are searched whole, other columns are ignored, and no documents give no rows.
     """
     outlines = _outlines(docs, [*templates, *phrases])
     match = F.struct("start", "label", "containment")

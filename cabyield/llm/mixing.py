@@ -55,7 +55,8 @@ def mix_sources(
     follow each other in any order. The mixture ends at ``max_blocks`` or at the first block that cannot be
     filled, so every prefix keeps the proportions. Adds ``position`` (from 0, without gaps), ``epoch``,
     ``weight`` (the source's share), and the block's ``slot``, ``release`` and ``deadline``. Equal deadlines
-    go to the source that sorts first.
+    go to the source that sorts first. No documents give no rows. Texts play no part and pass through like
+    all other columns, unless an added one has their name.
     """
     if block_size < 1 or epochs < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("block_size and epochs must be positive, and weights finite and not negative")

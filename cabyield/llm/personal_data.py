@@ -27,7 +27,9 @@ def find_personal_data(
     """Add ``spans`` to every row: the ``kind``, ``start``, ``end`` and ``score`` of what its ``text`` holds.
 
     Offsets count code points, end exclusive. Spans come in the order of ``recognisers`` and then of
-    their start; those of different kinds may overlap. A null or empty text has none.
+    their start; those of different kinds may overlap. A null or empty text has none. Long texts are
+    searched whole, repeated rows alike, and no documents give no rows. Other columns pass through, but
+    for an earlier ``spans``, which is replaced.
     """
 
     @F.arrow_udf(from_arrow_type(_SPANS))

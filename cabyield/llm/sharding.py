@@ -41,7 +41,8 @@ def assign_shards(
 ) -> DataFrame:
     """Add ``shard`` to every row by one hash of ``key`` and one lookup, without a shuffle.
 
-    Rows with equal keys, null included, share a shard. No other column plays a part.
+    Rows with equal keys, null included, share a shard. Texts and all other columns play no part and
+    pass through, but for an earlier ``shard``, which is replaced. No documents give no rows.
     """
     owners = pa.array(lookup_table(shards, table_size), pa.int32())
     table = docs.sparkSession.createDataFrame(pa.table({"slot": range(table_size), "shard": owners}))

@@ -47,6 +47,7 @@ def near_duplicate_groups(
     The component is the smallest id reachable through fingerprints at most ``max_distance`` bits apart.
     Null and blank texts have the fingerprint zero and link like any other. An id is taken to name one
     text, so repeated rows get the same result. A row without an id links nothing and has no component.
+    Long texts are hashed whole, other columns are ignored, and no documents give no rows.
     """
     prints = settle(spread(docs).select("doc_id", fingerprint(whole_text(), shingle_words).alias("fingerprint")))
     named = F.col("doc_id").isNotNull()

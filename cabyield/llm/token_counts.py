@@ -31,7 +31,8 @@ def count_tokens(
 
     Contents that the cache in ``cache_dir`` lacks are encoded once each and appended to it. Normalising
     turns null into the empty text and then applies ``normalise``, if given; the digest and both counts
-    are those of the result. A run that fails, or races with another, leaves the cache valid.
+    are those of the result. A run that fails, or races with another, leaves the cache valid. Long texts
+    are counted whole, other columns are ignored, and no documents give no rows.
     """
     content = normalise(whole_text()) if normalise else whole_text()
     contents = spread(docs).select("doc_id", content.alias("content"), F.xxhash64("doc_id", content).alias("row_hash"))
