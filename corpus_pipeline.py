@@ -1,7 +1,8 @@
 """From raw documents to training shards, in five stages.
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the source tables. All but the
-last return the columns of ``docs``; the last adds ``shard``. The operators define what becomes of odd rows.
+last return the columns of ``docs``; the last adds ``shard``. Every stage reads texts whole, passes further
+columns on whatever their names, and returns no rows for no documents.
 """
 
 from __future__ import annotations
@@ -20,28 +21,43 @@ from cabyield.session import scratch_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents' own labels, and drop the texts that fit none or have no letter."""
+    """Learn the languages from the documents' own labels, and drop the texts that fit none or have no letter.
+
+    Null texts go too. A document without a label teaches nothing, but is judged like any other.
+    """
     return drop_rejected(docs, train_identifier(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents whose fingerprints are linked by at most three bits, keep the one with the smallest id."""
+    """Of documents whose fingerprints are linked by at most three bits, keep the one with the smallest id.
+
+    Null and blank texts form one group. A repeated row stays once, and rows without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the ``benchmark`` table."""
+    """Drop the documents that hold a passage of the ``benchmark`` table.
+
+    Every row is judged by its own text, whatever its id. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut oversized sources to the text of an average one, and put the documents in interleaved order."""
+    """Cut oversized sources to the text of an average one, and put the documents in interleaved order.
+
+    A null ``source`` is a source of its own, a null ``n_chars`` is zero, and repeated rows are separate documents.
+    """
     packed = pack(docs, doc_id=F.col("doc_id"), source=F.col("source"))
     return unpack(mix_sources(packed, balanced_weights(docs)).orderBy("position"))
 
 
 def shard_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document its shard and bring each shard's documents together, still interleaved."""
+    """Give every document its shard and bring each shard's documents together, still interleaved.
+
+    Rows with equal ids, or with none, share a shard.
+    """
     return gather_shards(assign_shards(docs))
 
 
