@@ -46,7 +46,8 @@ def unpack(packed: DataFrame, *results: str) -> DataFrame:
 def settle(frame: DataFrame) -> DataFrame:
     """Checkpoint ``frame`` and let Spark release the shuffle files behind it, which nothing needs any more."""
     with changed_settings(frame.sparkSession, _RELEASE_SHUFFLES):
-        return checkpoint(frame)
+        # Spark reads the setting when a DataFrame is made, not when it runs.
+        return checkpoint(frame.select("*"))
 
 
 def spread(frame: DataFrame) -> DataFrame:
