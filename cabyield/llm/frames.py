@@ -18,18 +18,18 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
-def document_key(qualifier: str = "") -> list[Column]:
+def document_key() -> list[Column]:
     """Two never-null columns that order documents by id and tell apart texts without an id of their own."""
-    doc_id, text = F.col(f"{qualifier}doc_id"), F.col(f"{qualifier}text")
-    return [F.coalesce(doc_id, F.lit(_LAST_ID)).alias("id_key"), F.hash(doc_id, text).alias("text_key")]
+    return [F.coalesce("doc_id", F.lit(_LAST_ID)).alias("id_key"), F.hash("doc_id", "text").alias("text_key")]
 
 
 def attach(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
     """Join ``results``, which are filed under :func:`document_key`, back to their documents."""
-    added = [name for name in results.columns if name not in DOCUMENT_KEY]
-    same = [key == F.col(f"_result.{name}") for key, name in zip(document_key("_document."), DOCUMENT_KEY)]
-    joined = docs.drop(*added).alias("_document").join(results.alias("_result"), same, how)
-    return joined.select("_document.*", *(f"_result.{name}" for name in added))
+    # A name that is longer than all of the documents' own cannot clash with them.
+    keys = {name: name + "_" * max(map(len, docs.columns)) for name in DOCUMENT_KEY}
+    replaced = [name for name in results.columns if name not in DOCUMENT_KEY]
+    keyed = docs.drop(*replaced).withColumns(dict(zip(keys.values(), document_key())))
+    return keyed.join(results.withColumnsRenamed(keys), list(keys.values()), how).drop(*keys.values())
 
 
 def pack(frame: DataFrame, **working: Column) -> DataFrame:

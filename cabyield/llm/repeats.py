@@ -7,15 +7,13 @@ the corpus's suffix array falls into buckets that are sorted independently:
 1. One scan lists all segments by their hashes. Those with an anchor of their own match nothing.
 2. Identical segments would be neighbours throughout the suffix order, so the first stands for all.
 3. The distinct segments of an anchor are cut from their texts, shuffled by bucket and suffix-sorted.
-   A crowded anchor is cut into narrower buckets, which bounds the suffixes in each.
+   A crowded anchor is cut into narrower buckets, which bounds the distinct suffixes in each, and equal
+   pieces are merged on both sides of the shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,22 +21,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from cabyield.llm.arrays import portions, ranges
+from cabyield.llm.arrays import portions
 from cabyield.llm.frames import DOCUMENT_KEY, attach, document_key, settle, spread, whole_text
+from cabyield.llm.pieces import Piece, merge_equal, repeated_spans
 from cabyield.llm.segments import Segmenter
-from cabyield.llm.suffix_order import longest_previous_factors, suffix_array
 
 MIN_BYTES = 200
 BUCKET_SUFFIXES = 2**19
 
 _ROWS_AT_ONCE = 2**13
-_SORTED_AT_ONCE = 2**15
+_MERGED_AT_ONCE = 2**16
 _PLACE = [("id_key", pa.int64()), ("text_key", pa.int32()), ("start", pa.int32())]
 _SEGMENTS = pa.schema(
     [*_PLACE, ("suffixes", pa.int32()), ("offset", pa.int32()), ("anchor", pa.int64()), ("variant", pa.int64())]
 )
-_PIECES = pa.schema([*_PLACE, ("bucket", pa.int64()), ("content", pa.binary())])
 _SPANS = pa.schema([*_PLACE, ("end", pa.int32())])
+_PIECES = pa.schema([*_SPANS, ("bucket", pa.int64()), ("content", pa.binary())])
 _CUT = pa.struct({"removed": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})), "kept": pa.binary()})
 
 
@@ -55,7 +53,10 @@ def remove_repeats(
     """
     if min_bytes < 1:
         raise ValueError(f"min_bytes must be positive, not {min_bytes}")
-    spans = _repeated_spans(docs, Segmenter(min_bytes), keep_first, bucket_suffixes)
+    spans = _spans_to_remove(docs, Segmenter(min_bytes), keep_first, bucket_suffixes)
+    # Spans that start this close together overlap, so even a text of one letter keeps a short list of them.
+    stretches = spans.groupBy(*DOCUMENT_KEY, F.expr(f"start DIV {min_bytes}"))
+    spans = stretches.agg(F.min("start").alias("start"), F.max("end").alias("end"))
     by_document = spans.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("start", "end")).alias("removed"))
     content = whole_text().cast("binary")
     cut = F.arrow_udf(_cut_texts, from_arrow_type(_CUT))(F.when(F.col("removed").isNotNull(), content), "removed")
@@ -65,17 +66,20 @@ def remove_repeats(
     )
 
 
-def _repeated_spans(docs: DataFrame, segmenter: Segmenter, keep_first: bool, bucket_suffixes: int) -> DataFrame:
+def _spans_to_remove(docs: DataFrame, segmenter: Segmenter, keep_first: bool, bucket_suffixes: int) -> DataFrame:
     """Overlapping spans that together cover exactly the bytes to remove."""
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _batches(repeated_spans(map(Piece._make, _rows(batches)), segmenter.length, keep_first), _SPANS)
+
     segments = _segments_with_shared_anchors(docs, segmenter)
     place = F.struct(*DOCUMENT_KEY, "start")
     identical = segments.groupBy("anchor", "variant", "suffixes", "offset")
     variants = settle(identical.agg(F.min(place).alias("first"), F.count("*").alias("copies")))
 
-    pieces = _pieces(docs, variants, segmenter, bucket_suffixes)
-    # Ordering a bucket by content scatters its positions, which keeps the searches for smaller ones short.
-    buckets = pieces.repartition("bucket").sortWithinPartitions("bucket", F.xxhash64("content", "id_key", "start"))
-    match = partial(_match_buckets, length=segmenter.length, keep_first=keep_first)
+    pieces = _pieces(docs, variants, segmenter, keep_first, bucket_suffixes)
+    # Ordering a bucket by a hash scatters its positions, which keeps the searches for smaller ones short.
+    buckets = pieces.repartition("bucket").sortWithinPartitions("bucket", F.xxhash64(place))
     matched = buckets.mapInArrow(match, from_arrow_schema(_SPANS))
 
     copies = segments.join(variants.where("copies > 1").select("anchor", "variant", "first"), ["anchor", "variant"])
@@ -96,56 +100,31 @@ def _segments_with_shared_anchors(docs: DataFrame, segmenter: Segmenter) -> Data
     return settle(segments.join(shared, "anchor", "left_semi"))
 
 
-def _pieces(docs: DataFrame, variants: DataFrame, segmenter: Segmenter, bucket_suffixes: int) -> DataFrame:
+def _pieces(
+    docs: DataFrame, variants: DataFrame, segmenter: Segmenter, keep_first: bool, bucket_suffixes: int
+) -> DataFrame:
     """The bytes of the first of each set of identical segments, wherever its anchor has other segments too."""
 
     def cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = (
-            (*key, *piece)
+            Piece(*key, start, start + len(part), bucket, part)
             for *key, content, segments in _rows(batches)
             for segment in segments
-            for piece in segmenter.pieces(content, *segment)
+            for start, bucket, part in segmenter.pieces(content, *segment)
         )
-        return _batches(pieces, _PIECES)
+        some_at_a_time = portions(pieces, lambda _: 1, _MERGED_AT_ONCE)
+        return _batches((piece for some in some_at_a_time for piece in merge_equal(some, keep_first)), _PIECES)
 
     width = F.greatest(F.lit(1), F.least(F.floor(bucket_suffixes / F.col("count")), F.lit(segmenter.offsets)))
     widths = settle(variants.groupBy("anchor").count().where("count > 1").select("anchor", width.alias("width")))
     chosen = variants.join(widths, "anchor").select("first.*", "suffixes", "offset", F.col("width").cast("int"))
     wanted = chosen.groupBy(*DOCUMENT_KEY).agg(
-        F.collect_list(F.array("start", "suffixes", "offset", "width")).alias("segments")
+        F.sort_array(F.collect_list(F.array("start", "suffixes", "offset", "width"))).alias("segments")
     )
     sources = attach(docs.select("doc_id", "text"), wanted, "inner")
     sources = sources.select(*document_key(), F.col("text").cast("binary"), "segments")
-    return sources.mapInArrow(cut_pieces, from_arrow_schema(_PIECES))
-
-
-def _match_buckets(batches: Iterator[pa.RecordBatch], length: int, keep_first: bool) -> Iterator[pa.RecordBatch]:
-    buckets = (list(pieces) for _, pieces in groupby(_rows(batches), itemgetter(_PIECES.get_field_index("bucket"))))
-    contested = (pieces for pieces in buckets if len(pieces) > 1)
-    for portion in portions(contested, lambda pieces: sum(len(piece[-1]) for piece in pieces), _SORTED_AT_ONCE):
-        yield _match([piece for pieces in portion for piece in pieces], length, keep_first)
-
-
-def _match(pieces: list[tuple], length: int, keep_first: bool) -> pa.RecordBatch:
-    """One span for each piece with repeated heads. All heads of a piece overlap, so the span has no gaps."""
-    *places, _, contents = zip(*pieces)
-    id_keys, text_keys, starts = map(np.array, places)
-    sizes = np.array([len(content) for content in contents])
-    suffixes = sizes - length + 1
-    content = np.frombuffer(b"".join(contents), np.uint8)
-    order, shared = suffix_array(content, ranges(np.cumsum(sizes) - sizes, suffixes), length)
-
-    piece, start = np.repeat(np.arange(len(pieces)), suffixes)[order], ranges(starts, suffixes)[order]
-    rank_in_corpus = np.argsort(np.lexsort((starts, text_keys, id_keys)))
-    factor, source = longest_previous_factors(rank_in_corpus[piece] << 32 | start, shared)
-    repeated = factor >= length
-    if not keep_first:
-        repeated[source[repeated]] = True
-
-    first, last = starts + suffixes, starts - 1
-    np.minimum.at(first, piece[repeated], start[repeated])
-    np.maximum.at(last, piece[repeated], start[repeated])
-    return pa.record_batch([id_keys, text_keys, first, last + length], schema=_SPANS).filter(first <= last)
+    # In a fixed order, a task that is run again merges the same pieces as its lost first attempt.
+    return sources.sortWithinPartitions(*DOCUMENT_KEY).mapInArrow(cut_pieces, from_arrow_schema(_PIECES))
 
 
 def _cut_texts(contents: pa.Array, spans: pa.Array) -> pa.Array:
