@@ -1,3 +1,10 @@
 """Trip-earnings analytics on Spark: where, when and on which trips a cab earns most."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Code that runs in tasks travels with each job, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
