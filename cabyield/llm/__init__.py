@@ -7,10 +7,3 @@ Operators take a DataFrame of documents with a ``doc_id`` and a ``text``. Unless
 - further columns pass through, and a result column replaces an input column of the same name;
 - intermediate results are checkpointed in the shared folder, so a lost executor costs only its tasks.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# The package's task code travels with each job, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
