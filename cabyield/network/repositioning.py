@@ -154,4 +154,5 @@ class _Shift:
         return later[left] + np.bincount(origins, chance * gain, len(zones))
 
     def _steps(self, seconds: np.ndarray) -> np.ndarray:
-        return np.ceil(seconds * self.steps_per_hour / 3600).astype(np.int64)
+        """The nearest number of steps, and one at least. Rounding up would count against short fares."""
+        return np.maximum(np.rint(seconds * self.steps_per_hour / 3600), seconds > 0).astype(np.int64)
