@@ -9,7 +9,6 @@ little is shuffled even for a benchmark that is too large to broadcast.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -76,7 +75,9 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
     """Add ``contaminated``, ``n_items``, the smallest ``item_id`` and the most ``agreeing_tokens`` to every row.
 
     Null and empty texts overlap nothing, on either side. Rows with a null or repeated id are judged by
-    their own text. Items that share an id, or lack one, count as one item.
+    their own text. Items that share an id, or lack one, count as one item. Long texts are searched whole,
+    an empty benchmark flags nothing and no documents give no rows. Other columns pass through, unless
+    an added one has their name.
     """
     found = _overlaps(docs, benchmark, rule).groupBy(*DOCUMENT_KEY).agg(
         F.lit(True).alias("contaminated"),
@@ -104,14 +105,12 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
     texts = spread(docs).select(*document_key(), "doc_id", _padded_tokens(rule, _TRAINING_PAD))
     passes = F.expr(f"cell = {_CELL} AND (bits & {_CELL_BITS}) = {_CELL_BITS}")
     likely = _with_surroundings(_seeds(texts, rule).join(F.broadcast(sieve), passes, "left_semi"), rule, "around")
-    hits = likely.join(index, "seed").withColumn("agreement", _agreement(rule))
-    windows = (F.shiftright("agreement", start).bitwiseAND(2**rule.window - 1) for start in range(rule.reach + 1))
-    scored = hits.withColumn("agreeing", F.array_max(F.array(*map(F.bit_count, windows))))
-    return (
-        scored.where("agreeing >= required")
-        .groupBy(*DOCUMENT_KEY, "doc_id", "item_id")
-        .agg(F.min("start").alias("first_token"), F.max("agreeing").alias("agreeing_tokens"))
+    hits = likely.join(index, "seed").withColumn("agreeing", _most_agreeing(rule))
+    confirmed = "FILTER (WHERE agreeing >= required)"
+    pairs = hits.groupBy(*DOCUMENT_KEY, "doc_id", "item_id").agg(
+        F.expr(f"min(start) {confirmed} AS first_token"), F.expr(f"max(agreeing) {confirmed} AS agreeing_tokens")
     )
+    return pairs.where("first_token IS NOT NULL")
 
 
 def _benchmark_seeds(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
@@ -135,10 +134,10 @@ def _seeds(texts: DataFrame, rule: OverlapRule) -> DataFrame:
     last = F.greatest(F.size("tokens") - rule.reach - rule.window - 1, F.lit(0))
     starts = texts.withColumn("start", F.explode(F.sequence(F.lit(0), last)))
     seeds = [
-        F.xxhash64(F.lit(number), *(F.col("tokens")[F.col("start") + (rule.reach + place)] for place in _ones(mask)))
+        F.xxhash64(F.lit(number), *(F.get("tokens", F.col("start") + (rule.reach + place)) for place in _ones(mask)))
         for number, mask in enumerate(rule.masks)
     ]
-    return starts.withColumn("seed", F.explode(F.array(*seeds)))
+    return starts.withColumn("seed", F.array(*seeds)).withColumn("seed", F.explode_outer("seed"))
 
 
 def _with_surroundings(seeds: DataFrame, rule: OverlapRule, name: str) -> DataFrame:
@@ -146,8 +145,15 @@ def _with_surroundings(seeds: DataFrame, rule: OverlapRule, name: str) -> DataFr
     return seeds.withColumn(name, F.slice("tokens", F.col("start") + 1, rule.reach + rule.window)).drop("tokens")
 
 
-def _agreement(rule: OverlapRule) -> Column:
-    """One bit for each place around a hit at which both texts have the same token."""
-    places = range(rule.reach + rule.window)
-    bits = (F.shiftleft((F.col("around")[place] == F.col("expected")[place]).cast("long"), place) for place in places)
-    return reduce(lambda left, right: left.bitwiseOR(right), bits)
+def _most_agreeing(rule: OverlapRule) -> Column:
+    """The most places at which both texts have the same token, in any window around a hit.
+
+    Written out place by place, this would make the loop over all seeds too large for the JVM to compile.
+    """
+
+    def best_window(bits: Column) -> Column:
+        windows = (F.shiftright(bits, start).bitwiseAND(2**rule.window - 1) for start in range(rule.reach + 1))
+        return F.array_max(F.array(*map(F.bit_count, windows)))
+
+    same = F.zip_with("around", "expected", lambda found, expected: (found == expected).cast("long"))
+    return F.aggregate(same, F.lit(0).cast("long"), lambda bits, bit: 2 * bits + bit, best_window)

@@ -70,6 +70,12 @@ def test_an_empty_benchmark_contaminates_nothing(spark):
     assert drop_contaminated(texts(spark, [prose(30, 0)]), texts(spark, [], "item_id")).count() == 1
 
 
+def test_the_loop_over_all_seeds_is_small_enough_for_the_jvm_to_compile(spark, capsys):
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        benchmark_overlaps(texts(spark, ["text"]), texts(spark, [prose(20, 0)], "item_id")).explain("codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="no mask finds"):
         OverlapRule(masks=("1111111",))
