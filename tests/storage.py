@@ -1,4 +1,4 @@
-"""Looking at stored files, and stopping a job between two of its writes."""
+"""Looking at stored files, losing tasks, and stopping a job between two of its writes."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from itertools import count
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameReader, DataFrameWriter
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 
 from cabyield.sources import storage
 
@@ -22,6 +23,17 @@ def data_files(folder: str, containing: str = "") -> set[str]:
     return {str(path) for path in Path(folder).rglob("part-*") if containing in str(path)}
 
 
+def failing_once(frame: DataFrame) -> DataFrame:
+    """The same rows, but the first attempt of every task dies after handing them on."""
+
+    def die_after(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("this task is lost on purpose")
+
+    return frame.mapInArrow(die_after, frame.schema)
+
+
 def storage_accesses(job: Callable[[], object]) -> list[str]:
     """Run a job and return every path or pattern that it lists, opens or hands to Spark to read."""
     paths, locate, read = [], storage.locate, DataFrameReader.parquet

@@ -8,7 +8,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -22,22 +21,11 @@ from cabyield.sources.schemas import BIGINT, STRING, columns
 from cabyield.sources.tables import ForeignFolder, MissingTable, values
 from tests.builders import odd_file, raw_rows, trip, zone_rows
 from tests.comparing import assert_same_rows, rows
-from tests.storage import data_files
+from tests.storage import data_files, failing_once
 
 NUMBERS = columns(number=BIGINT, part=STRING)
 
 
-def failing_once(frame):
-    """The same rows, but the first attempt of every task dies after handing them on."""
-
-    def die_after(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise RuntimeError("this task is lost on purpose")
-
-    return frame.mapInArrow(die_after, frame.schema)
-
-
 def test_a_table_that_was_never_written_has_columns_but_no_rows(warehouse):
     table = warehouse.table("numbers", NUMBERS, "part")
     assert not table.exists() and not table.is_committed()
