@@ -15,7 +15,7 @@ from cabyield.llm.tokenizing import Vocabulary
 from cabyield.session import checkpoint
 from tests.comparing import rows
 from tests.llm.corpus import prose, stored, texts
-from tests.storage import data_files
+from tests.storage import data_files, failing_once
 
 FRAGMENTS = [*" \n\t\r\x0b\x1c\x1f\x85\xa0  ᠎​\0'.!1aé語🙂", "  ", "'s", "the", "<|endoftext|>", "<s>"]
 
@@ -63,6 +63,12 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path, vocabula
     assert counts(" a b ", normalise=F.trim) == [(3, 102)] and data_files(cache.path) == files
 
 
+def test_lost_tasks_neither_lose_a_count_nor_store_one_twice(spark, tmp_path, vocabulary):
+    docs = failing_once(texts(spark, ["a", "a b", "a b c", "a"]).coalesce(2))
+    assert rows(count_tokens(docs, vocabulary, str(tmp_path)), "n_tokens") == [(1,), (1,), (2,), (3,)]
+    assert token_cache(spark, str(tmp_path), vocabulary).read().count() == 3
+
+
 def test_every_tokenizer_has_a_cache_of_its_own(spark, vocabulary):
     other = Vocabulary(vocabulary.library, vocabulary.content + b" ")
     assert token_cache(spark, "cache", vocabulary).path != token_cache(spark, "cache", other).path
