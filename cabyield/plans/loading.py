@@ -50,7 +50,8 @@ def ingest_months(warehouse: Warehouse, files: DataFrame, months: Sequence[str],
 
     index = RawIndex(warehouse)
     in_months = {folder.month_partition for folder in index.folders if folder.day and month_of(folder.day) in months}
-    index.empty(in_months - {(month, manifest.issue, str(first_day(month))) for month, manifest in manifests.items()})
+    incoming = (folder for month, manifest in manifests.items() for folder in folders_of(month, manifest, months))
+    index.empty(in_months - {folder.month_partition for folder in incoming if folder.day})
     _store_files(warehouse, index, read_landed(warehouse, list(manifests), like=files), manifests, months)
     return _report_size(index)
 
