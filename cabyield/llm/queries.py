@@ -60,7 +60,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training order of a mixture in which no source supplies more text than an average one."""
-    docs = read_corpus_table(spark, data_dir)
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "source", "n_chars")
     mixed = mix_sources(docs, balanced_weights(docs))
     return mixed.select("doc_id", "source", "n_chars", "weight", "position", "slot", "release", "deadline")
 
