@@ -24,8 +24,9 @@ from cabyield.sources.tables import values
 
 MAX_TICKETS = 10_000
 
-# Sources are ranked in about this many lanes altogether, so that none is sorted in a single task.
+# Sources are ranked in up to this many lanes altogether, so that none is sorted in a single task.
 _LANES = 2**15
+_MIN_LANE_SIZE = 128
 _PERIOD = "stream int, turn long, release long, deadline long, slot long"
 
 
@@ -70,7 +71,7 @@ def mix_sources(
     period = list(pfair_period(tickets))
     slots = min(_first_unfilled_slot(period, tickets, supply), math.inf if max_blocks is None else max_blocks)
 
-    lane_size = max(1, sum(sizes.values()) // _LANES)
+    lane_size = max(_MIN_LANE_SIZE, sum(sizes.values()) // _LANES)
     streams = [
         (stream, share, sizes[stream], sizes[stream] // lane_size + 1, -(-slots * share // len(period)) * block_size)
         for stream, share in enumerate(tickets)
