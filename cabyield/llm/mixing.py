@@ -52,8 +52,8 @@ def mix_sources(
 
     The weight under ``None`` is for all unnamed sources together, null included; without it they are not
     drawn. A source too small for one block is passed over. Each source is shuffled by ``seed`` and
-    ``doc_id`` and read up to ``epochs`` times; rows that share or lack an id are separate documents and
-    follow each other in any order. The mixture ends at ``max_blocks`` or at the first block that cannot be
+    ``doc_id`` and read up to ``epochs`` times; rows that share or lack an id are separate documents, in
+    any order among themselves. The mixture ends at ``max_blocks`` or at the first block that cannot be
     filled, so every prefix keeps the proportions. Adds ``position`` (from 0, without gaps), ``epoch``,
     ``weight`` (the source's share), and the block's ``slot``, ``release`` and ``deadline``. Equal deadlines
     go to the source that sorts first. No documents give no rows. Texts play no part and pass through like
@@ -78,7 +78,7 @@ def mix_sources(
         if share
     ]
     streams = _table(docs, streams, "stream int, tickets long, size long, lanes long, wanted long")
-    ranked = _ranked(rows.join(streams, "stream"))
+    ranked = _ranked(_scatter_shared_lots(rows, lane_size).join(streams, "stream"))
     draws = ranked.withColumn("draw", F.expr("explode(sequence(rank, wanted - 1, size))"))
     blocks = draws.withColumn("block", F.expr(f"draw DIV {block_size}")).withColumn("turn", F.expr("block % tickets"))
     elapsed = F.expr("block DIV tickets") * len(period)
@@ -150,6 +150,19 @@ def _streams(docs: DataFrame, names: Sequence[str | None], seed: int) -> DataFra
     return packed.join(numbers, "source", "left").withColumn("stream", F.coalesce("stream", others))
 
 
+def _scatter_shared_lots(rows: DataFrame, lane_size: int) -> DataFrame:
+    """Draw new lots where more documents share an id, or lack one, than a lane should hold.
+
+    At most ``_LANES`` lots can be that crowded. The new ones are stored, so every later read sees the same.
+    """
+    crowded = F.broadcast(settle(rows.groupBy("lot").count().where(F.col("count") > lane_size)))
+    if crowded.isEmpty():
+        return rows
+    own_lot = F.xxhash64("lot", F.monotonically_increasing_id())
+    redrawn = rows.join(crowded, "lot", "left_semi").withColumn("lot", own_lot)
+    return rows.join(crowded, "lot", "left_anti").unionByName(settle(redrawn))
+
+
 def _ranked(rows: DataFrame) -> DataFrame:
     """Number the first ``wanted`` documents of each stream from 0. Lanes beyond them are not even shuffled."""
     rows = rows.withColumn("lane", F.pmod("lot", "lanes"))

@@ -12,6 +12,7 @@ from cabyield.llm import mixing, queries
 from cabyield.llm.mixing import balanced_weights, mix_sources, pfair_period, whole_tickets
 from tests.comparing import rows
 from tests.llm.corpus import table
+from tests.storage import failing_once
 
 
 def sourced(spark, sizes):
@@ -63,6 +64,19 @@ def test_a_small_source_is_repeated_evenly_and_the_order_ignores_partitioning(sp
     assert Counter(row[2:] for row in first) == {("web", 0): 10, ("rare", 0): 4, ("rare", 1): 4, ("rare", 2): 2}
 
 
+def test_documents_that_share_or_lack_an_id_fill_many_lanes_and_are_all_drawn_despite_lost_tasks(spark):
+    ids = [None] * 400 + [-1] * 400 + list(range(400))
+    records = ((doc_id, ("web", "books")[serial % 2], serial) for serial, doc_id in enumerate(ids))
+    docs = table(spark, records, "doc_id long, source string, serial long")
+
+    lots = mixing._scatter_shared_lots(mixing._streams(docs, [None], seed=0), lane_size=128)
+    assert max(Counter(rows(lots, "pmod(lot, 10)")).values()) < 200
+
+    mixed = mix_sources(failing_once(docs.coalesce(2)), {"web": 1, "books": 1})
+    positions, sources, serials = zip(*rows(mixed, "position", "source", "serial"))
+    assert list(positions) == sorted(serials) == list(range(len(ids))) and sources == ("books", "web") * 600
+
+
 def test_balanced_weights_cut_the_large_sources_and_pool_the_tiny(spark, monkeypatch):
     docs = sourced(spark, {"hot": 240, "usual": 48, "a": 4, "b": 4, None: 4})
     assert balanced_weights(docs) == {"hot": 60, "usual": 48, "a": 4, "b": 4, None: 4}
