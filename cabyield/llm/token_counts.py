@@ -1,4 +1,4 @@
-"""Token counts behind a cache of content digests, so that no text is encoded twice."""
+"""Token counts behind a cache of content digests, so that only new and distinct texts are encoded."""
 
 from __future__ import annotations
 
@@ -52,8 +52,13 @@ def count_tokens(
 
 
 def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
-    count = None
+    """Rows equal in id and content cannot be told apart beforehand, so a task skips what it has already counted."""
+    count, encoded = None, set()
     for batch in batches:
         count = count or vocabulary.counter()
+        new = {digest: row for row, digest in enumerate(batch["digest"].to_pylist()) if digest not in encoded}
+        encoded.update(new)
+        if len(new) < len(batch):
+            batch = batch.take(pa.array(list(new.values()), pa.int64()))
         n_tokens = pa.array(map(count, each_text(batch["content"])), pa.int64())
         yield pa.record_batch({"digest": batch["digest"], "n_tokens": n_tokens})

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from cabyield.llm import queries, tokenizing
+from cabyield.llm import queries, token_counts, tokenizing
 from cabyield.llm.token_counts import count_tokens, token_cache
 from cabyield.llm.tokenizing import Vocabulary
 from cabyield.session import checkpoint
@@ -63,6 +64,13 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path, vocabula
     assert counts(" a b ", normalise=F.trim) == [(3, 102)] and data_files(cache.path) == files
 
 
+def test_a_task_encodes_a_repeated_row_once(vocabulary):
+    contents = (["a b", "c", "a b"], ["c", "c"], ["a b", "d e f"])
+    batches = (pa.record_batch({"digest": [text.encode() for text in some], "content": some}) for some in contents)
+    encoded = pa.Table.from_batches(token_counts._encode(batches, vocabulary))
+    assert encoded.to_pydict() == {"digest": [b"a b", b"c", b"d e f"], "n_tokens": [2, 1, 3]}
+
+
 def test_lost_tasks_neither_lose_a_count_nor_store_one_twice(spark, tmp_path, vocabulary):
     docs = failing_once(texts(spark, ["a", "a b", "a b c", "a"]).coalesce(2))
     assert rows(count_tokens(docs, vocabulary, str(tmp_path)), "n_tokens") == [(1,), (1,), (2,), (3,)]
