@@ -57,10 +57,13 @@ def gather_shards(assigned: DataFrame) -> DataFrame:
 
 
 def write_shards(assigned: DataFrame, path: str) -> Table:
-    """Store the rows of :func:`assign_shards` in one folder of Parquet files for each shard."""
+    """Store the rows of :func:`assign_shards` in one folder of Parquet files for each shard.
+
+    A training run may be reading earlier shards, so a ``path`` that exists is refused and left as it is.
+    """
     gathered = gather_shards(assigned)
     table = Table(assigned.sparkSession, path, gathered.schema, partition_by=("shard",))
-    table.overwrite(gathered)
+    gathered.write.partitionBy(*table.partition_by).mode("errorifexists").parquet(path)
     return table
 
 

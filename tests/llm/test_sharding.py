@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 from xxhash import xxh64_digest
 
 from cabyield.llm import queries
-from cabyield.llm.sharding import TABLE_SIZE, assign_shards, gather_shards, lookup_table
+from cabyield.llm.sharding import TABLE_SIZE, assign_shards, gather_shards, lookup_table, write_shards
 from tests.comparing import rows
 from tests.llm.corpus import stored
 
@@ -41,6 +42,14 @@ def test_stored_shards_return_every_document_from_the_place_that_the_table_names
     assert rows(queries.document_shards(spark, small_extract)) == expected
 
 
+def test_stored_shards_are_never_replaced(spark, tmp_path):
+    assigned = assign_shards(spark.range(20).toDF("doc_id"), 3, table_size=101)
+    shards = write_shards(assigned, str(tmp_path / "shards"))
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_shards(assigned.where("doc_id < 5"), shards.path)
+    assert rows(shards.read()) == rows(assigned)
+
+
 def test_placing_takes_no_shuffle_and_gathering_keeps_the_order(spark):
     assigned = assign_shards(spark.range(500, 0, -1, 4).toDF("doc_id"), 3, table_size=101)
     assert "Exchange hashpartitioning" not in assigned._jdf.queryExecution().executedPlan().toString()
