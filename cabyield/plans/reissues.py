@@ -8,18 +8,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cabyield.functions.fingerprints import fingerprints
 from cabyield.marts import publishing
+from cabyield.operators.cleaning import clean
 from cabyield.operators.quality import CheckResult
 from cabyield.plans import building, loading
 from cabyield.session import run_together
 from cabyield.sources.manifests import Manifests, read_manifests
 from cabyield.sources.raw_index import RawIndex
-from cabyield.sources.trip_files import files_of
 from cabyield.sources.warehouse import Warehouse
 
 RawChange = Callable[[Warehouse, DataFrame, Manifests], int]
@@ -45,7 +46,7 @@ def add_rows(warehouse: Warehouse, rows: DataFrame) -> list[CheckResult]:
 
 
 def _carry_through(warehouse: Warehouse, rows: DataFrame, manifests: Manifests, change: RawChange) -> list[CheckResult]:
-    """As a rule only the changed files' own totals are replaced.
+    """The marts are refreshed from the changed files alone, while the clean days are rebuilt beside them.
 
     But rebuilding a day also brings in the trips of other files that a watermark had skipped, and
     then its whole month is totalled again.
@@ -55,21 +56,29 @@ def _carry_through(warehouse: Warehouse, rows: DataFrame, manifests: Manifests,
         _rebuild(warehouse, rows, manifests, days, change)
         return building.build_marts(warehouse)
 
-    others = _other_files(building.read_clean_days(warehouse, days), manifests)
-    _rebuild(warehouse, rows, manifests, days, change)
-    trips = building.read_clean_days(warehouse, days)
-    results, others_now = run_together(
-        warehouse.spark, lambda: building.require_clean(trips), lambda: _other_files(trips, manifests)
-    )
+    other_files = partial(_other_files, warehouse, days, manifests)
+
+    def rebuild_days() -> Row:
+        building.rebuild_pending_days(warehouse)
+        return other_files()
+
+    building.mark_pending(warehouse, days)
+    others, _ = run_together(warehouse.spark, other_files, partial(change, warehouse, rows, manifests))
+    others_now, results = run_together(warehouse.spark, rebuild_days, partial(_refresh_marts, warehouse, manifests))
     if others_now != others:
         return building.build_marts(warehouse)
-
-    publishing.replace_file_totals(warehouse, files_of(trips, *manifests), manifests)
-    results += publishing.publish_marts(warehouse)
     building.clear_pending(warehouse)
     return results
 
 
+def _refresh_marts(warehouse: Warehouse, months: Collection[str]) -> list[CheckResult]:
+    """Test and total the stored files of ``months`` and publish the marts. No other file is opened."""
+    trips = clean(warehouse.raw_trips.read_partitions((month,) for month in months), keep=["source_month"])
+    results = building.require_clean(trips)
+    publishing.replace_file_totals(warehouse, trips, months)
+    return results + publishing.publish_marts(warehouse)
+
+
 def _rebuild(warehouse: Warehouse, rows: DataFrame, manifests: Manifests, days: set[date], change: RawChange) -> None:
     building.mark_pending(warehouse, days)
     change(warehouse, rows, manifests)
@@ -81,5 +90,6 @@ def _affected_days(warehouse: Warehouse, manifests: Manifests) -> set[date]:
     return incoming.union(*map(RawIndex(warehouse).days, manifests))
 
 
-def _other_files(trips: DataFrame, months: Collection[str]) -> Row:
+def _other_files(warehouse: Warehouse, days: Collection[date], months: Collection[str]) -> Row:
+    trips = building.read_clean_days(warehouse, days)
     return fingerprints(trips.where(~F.col("source_month").isin(list(months)))).first()

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cabyield.functions.months import month_range
+from cabyield.marts import publishing
 from cabyield.marts.definitions import all_marts
 from cabyield.marts.totals import GRAIN, total_by
 from cabyield.operators.cleaning import clean
@@ -77,6 +78,20 @@ def test_files_of_any_age_reach_the_marts_and_emptied_days_vanish(spark, january
     assert_built_from(january, JANUARY_AGAIN + FEBRUARY + LATE_TRIP)
 
 
+def test_a_refresh_totals_no_file_but_the_changed_one(spark, january, monkeypatch):
+    opened, replace = [], publishing.replace_file_totals
+
+    def note_inputs(warehouse, trips, months):
+        opened.extend(trips.inputFiles())
+        replace(warehouse, trips, months)
+
+    monkeypatch.setattr(publishing, "replace_file_totals", note_inputs)
+    reissues.apply_files(january, raw_rows(spark, FEBRUARY + LATE_TRIP))
+
+    assert opened and all("source_month=2023-02" in path for path in opened)
+    assert_built_from(january, JANUARY + FEBRUARY + LATE_TRIP)
+
+
 def test_a_reissue_also_brings_skipped_trips_of_other_files_into_the_marts(spark, january):
     runs.run_scheduled(january, raw_rows(spark, FEBRUARY + LATE_TRIP), APRIL)
     reissues.apply_files(january, raw_rows(spark, JANUARY_AGAIN))
