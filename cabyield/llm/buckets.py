@@ -11,9 +11,10 @@ from cabyield.operators.joins import broadcast_if_few
 def split_buckets(members: DataFrame, part_size: int) -> DataFrame:
     """Give each ``node`` of a ``bucket`` one of the bucket's ``parts``, which hold about ``part_size`` nodes.
 
-    A node that is alone in its bucket has nothing to be compared with there and is left out. The
-    caller compares every pair of parts, so crowding spreads the work without losing any of it.
+    Only crowded buckets are looked up, so the members are shuffled for it only if there are very many.
+    The caller compares every pair of parts, so crowding spreads the work without losing any of it.
     """
-    shared = members.groupBy("bucket").count().where("count > 1")
-    parts = shared.select("bucket", F.ceil(F.col("count") / part_size).alias("parts"))
-    return members.join(broadcast_if_few(parts), "bucket").withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+    crowded = members.groupBy("bucket").count().where(F.col("count") > part_size)
+    parts = crowded.select("bucket", F.ceil(F.col("count") / part_size).alias("parts"))
+    sized = members.join(broadcast_if_few(parts), "bucket", "left").fillna({"parts": 1})
+    return sized.withColumn("part", F.pmod(F.xxhash64("node"), "parts"))

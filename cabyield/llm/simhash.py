@@ -96,7 +96,8 @@ def near_links(nodes: DataFrame, max_distance: int = MAX_DISTANCE, shard_size: i
     masks = block_masks(count, max_distance)
     buckets = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(F.lit(mask))) for mask in masks]
     members = split_buckets(nodes.withColumn("bucket", F.explode(F.array(*buckets))), shard_size)
-    shards = members.groupBy("bucket", "part").agg(F.collect_list(F.struct("fingerprint", "node")).alias("members"))
+    shards = members.groupBy("bucket", "part", "parts").agg(F.expr("collect_list((fingerprint, node)) AS members"))
+    shards = shards.where("parts > 1 OR size(members) > 1")
     shards = shards.selectExpr("bucket", "part", "members.fingerprint AS keys", "members.node AS nodes")
     trees = settle(shards.mapInArrow(_grow_trees, _TREES))
     probes = trees.selectExpr("bucket", "explode(sequence(0, part)) AS part", "keys AS probes", "nodes AS probers")
