@@ -2,13 +2,17 @@
 
 Two vectors at an angle ``a`` lie on the same side of a random hyperplane with probability
 ``1 - a / pi``. A table buckets vectors by their sides of several planes, and enough tables are used to
-reach the wanted recall at the threshold. Equal vectors are merged first. Crowded buckets are compared
-block by block in separate tasks, which return link counts and spanning trees, never the pairs.
+reach the wanted recall at the threshold. Equal vectors are merged first.
+
+The tables are searched with *sketches* of 32 bytes, the sides of 248 further planes. A vector itself
+travels only to those buckets in which a sketch is close to its own. Crowded buckets are compared block
+by block in separate tasks, which return link counts and spanning trees, never the pairs.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -17,18 +21,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabyield.functions.fingerprints import row_identity
 from cabyield.llm.buckets import split_buckets
 from cabyield.llm.components import connected_components, local_roots
 from cabyield.llm.frames import settle
+from cabyield.operators.joins import broadcast_within
 
 MIN_COSINE = 0.95
 RECALL = 0.995
 BLOCK_SIZE = 512
-# Every table shuffles the vectors once; this many share the disk at a time.
+# The shuffles of this many tables share the disk at a time.
 TABLES_PER_PASS = 4
 
 _MEAN_BUCKET = 128
 _MIN_BITS, _MAX_BITS = 4, 31
+_SKETCH_WORDS = 8
+# Of the pairs that the recall allows to be missed, this share may be lost to sketches and the rest to tables.
+_SKETCH_MISSES = 0.02
 
 
 @dataclass(frozen=True)
@@ -45,8 +54,14 @@ class Hyperplanes:
         if not (0 < min_cosine < 1 and 0 < recall < 1):
             raise ValueError("min_cosine and recall must lie strictly between 0 and 1")
         bits = min(max((vectors // _MEAN_BUCKET).bit_length(), _MIN_BITS), _MAX_BITS)
-        same_bucket = (1 - math.acos(min_cosine) / math.pi) ** bits
-        return cls(bits, math.ceil(math.log1p(-recall) / math.log1p(-same_bucket)), seed)
+        same_bucket, misses = _same_side(min_cosine) ** bits, (1 - recall) * (1 - _SKETCH_MISSES)
+        return cls(bits, math.ceil(math.log(misses) / math.log1p(-same_bucket)), seed)
+
+    def most_between(self, min_cosine: float, misses: float) -> int:
+        """How many of all planes can lie between a pair at the threshold, but for the share ``misses`` of pairs."""
+        same_side = _same_side(min_cosine)
+        binomial = reduce(np.convolve, [(same_side, 1 - same_side)] * (self.bits * self.tables))
+        return int(np.searchsorted(np.cumsum(binomial), 1 - misses))
 
     def signatures(self, vector: Column) -> Column:
         """For each table, the sides of its planes on which a vector lies, as the bits of an integer."""
@@ -83,20 +98,24 @@ def near_duplicate_vectors(
     Other columns are ignored, and no vectors give no rows.
     """
     vector = F.when(F.col("vec_id").isNotNull() & _has_direction(F.col("embedding")), F.col("embedding"))
-    rows = embeddings.select("vec_id", vector.alias("vector")).withColumn("digest", F.xxhash64("vector"))
+    rows = embeddings.select("vec_id", vector.alias("vector")).withColumn("digest", F.struct(*row_identity(["vector"])))
     distinct = rows.where("vector IS NOT NULL").groupBy("digest", "vector")
     nodes = distinct.agg(F.min("vec_id").cast("long").alias("node"), F.count("*").alias("copies"))
     planes = Hyperplanes.for_recall(embeddings.count(), min_cosine, recall, seed)
-    nodes = settle(nodes.withColumn("signatures", planes.signatures(F.col("vector"))))
-
-    first_tables = range(0, planes.tables, TABLES_PER_PASS)
-    found = reduce(DataFrame.union, (settle(_search(nodes, first, min_cosine, block_size)) for first in first_tables))
+    sketcher = Hyperplanes(_MAX_BITS, _SKETCH_WORDS, seed + 1)
+    hashes = {"signatures": planes.signatures(F.col("vector")), "sketch": sketcher.signatures(F.col("vector"))}
+    vectors = settle(nodes.withColumns({**hashes, "dimension": F.size("vector")}))
+    nodes = settle(vectors.drop("vector"))
+
+    max_differing = sketcher.most_between(min_cosine, (1 - recall) * _SKETCH_MISSES)
+    candidates = _candidates(nodes, planes.tables, max_differing, block_size)
+    found = _verified_links(vectors, candidates, planes.tables, min_cosine, block_size)
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(found.where("node != target"))
     labelled = nodes.join(degrees.join(components, "node", "left"), "node", "left")
 
     component = F.coalesce("component_id", "node", "vec_id")
-    return rows.join(labelled, ["digest", "vector"], "left").select(
+    return rows.join(labelled, "digest", "left").select(
         "vec_id",
         F.expr("coalesce(links, 0) + coalesce(copies - 1, 0) AS n_links"),
         component.alias("component_id"),
@@ -104,41 +123,75 @@ def near_duplicate_vectors(
     )
 
 
+def _same_side(cosine: float) -> float:
+    return 1 - math.acos(cosine) / math.pi
+
+
 def _has_direction(vector: Column) -> Column:
     # Spark orders NaN above infinity.
     largest = F.greatest(F.array_max(vector), -F.array_min(vector))
     return (largest > 0) & (largest < math.inf) & ~F.exists(vector, F.isnull)
 
 
-def _search(nodes: DataFrame, first_table: int, min_cosine: float, block_size: int) -> DataFrame:
-    """Search one pass of tables. A row holds a node's new links in one block and a node that they lead to."""
-    entries = nodes.select("*", F.posexplode("signatures").alias("table", "signature"))
-    members = entries.where(F.col("table").between(first_table, first_table + TABLES_PER_PASS - 1)).selectExpr(
-        "shiftleft(bigint(size(vector)), 44) + shiftleft(bigint(`table`), 31) + signature AS bucket",
-        "slice(signatures, 1, `table`) AS earlier",
-        "node",
-        "copies",
-        "vector",
-    )
-    meetings = split_buckets(members, block_size).withColumn("other", F.expr("explode(sequence(0, parts - 1))"))
-    blocks = meetings.groupBy("bucket", F.expr("least(part, other) AS low"), F.expr("greatest(part, other) AS high"))
-    return blocks.applyInArrow(lambda block: _compare(block, min_cosine), "node long, target long, links long")
+def _candidates(nodes: DataFrame, tables: int, max_differing: int, block_size: int) -> DataFrame:
+    """Each ``node`` that shares a bucket with a close sketch, and the ``tables`` in which it does."""
+    entries = nodes.select("node", "sketch", "dimension", F.posexplode("signatures").alias("table", "cell"))
+    met = _search(entries, tables, block_size, lambda block: _screen(block, max_differing), "node long, table int")
+    return settle(met.groupBy("node").agg(F.collect_set("table").alias("tables")))
+
+
+def _verified_links(
+    vectors: DataFrame, candidates: DataFrame, tables: int, min_cosine: float, block_size: int
+) -> DataFrame:
+    """A row holds a node's new ``links`` in one block and a ``target`` that they lead to."""
+    count = candidates.count()
+    wanted = vectors.join(broadcast_within(candidates.select("node"), count), "node", "left_semi")
+    entries = settle(wanted.join(candidates, "node")).withColumn("table", F.explode("tables"))
+    # Few candidates are left in a bucket, so several buckets are pooled into a cell that is worth a call.
+    cell = F.expr(f"pmod(hash(signatures[`table`]), {count // _MEAN_BUCKET + 1}) AS cell")
+    so_far = F.expr("slice(signatures, 1, `table` + 1) AS signatures")
+    entries = entries.select("node", "copies", "vector", "dimension", "table", cell, so_far)
+    schema = "node long, target long, links long"
+    return _search(entries, tables, block_size, lambda block: _compare(block, min_cosine), schema)
+
+
+def _search(
+    entries: DataFrame, tables: int, block_size: int, compare: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Hand ``compare`` every part, and every two parts, of the entries that agree in dimension, table and cell."""
+    bucket = F.expr("shiftleft(bigint(dimension), 44) + shiftleft(bigint(`table`), 31) + cell")
+    passes = []
+    for first in range(0, tables, TABLES_PER_PASS):
+        members = entries.where(F.col("table").between(first, first + TABLES_PER_PASS - 1)).withColumn("bucket", bucket)
+        meetings = split_buckets(members, block_size).withColumn("other", F.expr("explode(sequence(0, parts - 1))"))
+        meetings = meetings.withColumn("meeting", F.expr("least(part, other) * parts + greatest(part, other)"))
+        blocks = meetings.drop("dimension", "cell", "parts").groupBy("bucket", "meeting")
+        passes.append(settle(blocks.applyInArrow(compare, schema)))
+    return reduce(DataFrame.union, passes)
+
+
+def _screen(block: pa.Table, max_differing: int) -> pa.Table:
+    """The entries whose sketch differs from another one in at most ``max_differing`` bits."""
+    these, those = _sides(block)
+    words = _by_position(block["sketch"])
+    differing = sum(np.bitwise_count(word[these, None] ^ word[those]) for word in words)
+    return block.select(["node", "table"]).take(np.union1d(*_pairs(these, those, differing <= max_differing)))
 
 
 def _compare(block: pa.Table, min_cosine: float) -> pa.Table:
-    """Verify all pairs within one part of a bucket, or all pairs across two of its parts."""
-    nodes, copies, part, other = (block[name].to_numpy() for name in ("node", "copies", "part", "other"))
+    """Verify the pairs of a block by their exact cosines."""
+    nodes, copies = block["node"].to_numpy(), block["copies"].to_numpy()
     vectors = _matrix(block["vector"].combine_chunks())
     norms = np.linalg.norm(vectors, axis=1)
-    these, those = np.flatnonzero(part == part[0]), np.flatnonzero(part == other[0])
-    close = vectors[these] @ vectors[those].T / np.outer(norms[these], norms[those]) >= min_cosine
-    rows, columns = np.nonzero(np.triu(close, 1) if part[0] == other[0] else close)
-    left, right = these[rows], those[columns]
+    these, those = _sides(block)
+    cosines = vectors[these] @ vectors[those].T / np.outer(norms[these], norms[those])
+    left, right = _pairs(these, those, cosines >= min_cosine)
 
-    # A pair counts in the first table that puts it into one bucket.
-    for signature in block["earlier"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1).T:
-        new = signature[left] != signature[right]
-        left, right = left[new], right[new]
+    # A pair counts in the first table that puts it into one bucket. This block's table is the last one listed.
+    signatures = _by_position(block["signatures"])
+    for tables_back, signature in enumerate(signatures[::-1]):
+        counts_here = (signature[left] == signature[right]) == (tables_back == 0)
+        left, right = left[counts_here], right[counts_here]
 
     links = np.zeros(len(nodes), np.int64)
     np.add.at(links, left, copies[right])
@@ -147,6 +200,23 @@ def _compare(block: pa.Table, min_cosine: float) -> pa.Table:
     return pa.table({"node": nodes, "target": targets, "links": links}).filter(links > 0)
 
 
+def _sides(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of the two parts that meet in a block. A part also meets itself."""
+    part, other = block["part"].to_numpy(), block["other"].to_numpy()
+    return np.flatnonzero(part == part[0]), np.flatnonzero(part == other[0])
+
+
+def _pairs(these: np.ndarray, those: np.ndarray, close: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of the pairs that ``close`` marks, each pair once."""
+    rows, columns = np.nonzero(np.triu(close, 1) if np.array_equal(these, those) else close)
+    return these[rows], those[columns]
+
+
+def _by_position(lists: pa.ChunkedArray) -> np.ndarray:
+    """Equally long lists as one row for each position in them."""
+    return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1).T
+
+
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
     """Equally long vectors as rows of doubles, scaled by powers of two so that no square overflows."""
     matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
