@@ -66,7 +66,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
     """One row for each document and benchmark item (``item_id``, ``text``) that overlap, however often.
 
     ``first_token`` is where the first confirmed seed starts in the document, from 0, and
-    ``agreeing_tokens`` the most tokens that agree within one window.
+    ``agreeing_tokens`` the most tokens that agree within one window. Items with the same tokens are
+    reported once, under their smallest id.
     """
     return _overlaps(docs, benchmark, rule).drop(*DOCUMENT_KEY)
 
@@ -75,9 +76,9 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
     """Add ``contaminated``, ``n_items``, the smallest ``item_id`` and the most ``agreeing_tokens`` to every row.
 
     Null and empty texts overlap nothing, on either side. Rows with a null or repeated id are judged by
-    their own text. Items that share an id, or lack one, count as one item. Long texts are searched whole,
-    an empty benchmark flags nothing and no documents give no rows. Other columns pass through, unless
-    an added one has their name.
+    their own text. Items with the same tokens count as one item, and so do those that share an id or lack
+    one. Long texts are searched whole, an empty benchmark flags nothing and no documents give no rows.
+    Other columns pass through, unless an added one has their name.
     """
     found = _overlaps(docs, benchmark, rule).groupBy(*DOCUMENT_KEY).agg(
         F.lit(True).alias("contaminated"),
@@ -114,11 +115,13 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
 
 
 def _benchmark_seeds(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
-    items = benchmark.select("item_id", _padded_tokens(rule, _BENCHMARK_PAD)).distinct()
+    """Copies of an item, and of a stretch within one, are indexed once, so that they do not multiply the hits."""
+    items = benchmark.select("item_id", _padded_tokens(rule, _BENCHMARK_PAD))
+    items = items.groupBy("tokens").agg(F.min("item_id").alias("item_id"))
     length = F.size("tokens") - rule.reach - rule.window
     required = F.least(length, F.lit(rule.window - rule.substitutions))
     items = items.where(length >= rule.min_tokens).withColumn("required", required)
-    return _with_surroundings(_seeds(items, rule), rule, "expected").drop("start")
+    return _with_surroundings(_seeds(items, rule), rule, "expected").drop("start").distinct()
 
 
 def _padded_tokens(rule: OverlapRule, pad: int) -> Column:

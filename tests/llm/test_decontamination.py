@@ -66,6 +66,16 @@ def test_case_and_punctuation_hide_nothing_and_odd_rows_are_judged_by_their_text
     assert rows(kept) == [(None, "clean"), (1, "clean"), *records[4:]]
 
 
+def test_repetition_in_the_benchmark_does_not_multiply_the_hits(spark):
+    item = prose(20, "item")
+    benchmark = texts(spark, [*[item] * 3000, "ha " * 5000], "item_id")
+
+    flagged = flag_contaminated(texts(spark, [*[item] * 3000, "ha " * 20_000]), benchmark)
+
+    assert decontamination._benchmark_seeds(benchmark, OverlapRule()).count() < 200
+    assert rows(flagged.groupBy("item_id", "n_items").count()) == [(0, 1, 3000), (3000, 1, 1)]
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     assert drop_contaminated(texts(spark, [prose(30, 0)]), texts(spark, [], "item_id")).count() == 1
 
