@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from dataclasses import dataclass
 from typing import Any
@@ -12,6 +13,8 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+MAX_CONCURRENT_LISTINGS = 16
+
 
 def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's path and file system. PySpark has no call that lists with the session's credentials."""
@@ -25,6 +28,13 @@ def glob(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
     return file_system.globStatus(path) or ()
 
 
+def look_up_all(look_up: Callable[[Any], Any], places: Iterable[Any]) -> dict[Any, Any]:
+    """The answer for each place. Several are asked at once, since an object store is slow to give any one."""
+    places = list(places)
+    with ThreadPoolExecutor(MAX_CONCURRENT_LISTINGS) as pool:
+        return dict(zip(places, pool.map(look_up, places)))
+
+
 @dataclass(frozen=True)
 class Note:
     """A JSON file of facts that can be worked out again from the tables, so losing it costs only time."""

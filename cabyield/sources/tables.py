@@ -113,7 +113,8 @@ class Table:
 
     def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
         """The rows of some partitions. No other folder is listed, so the cost ignores history."""
-        folders = [folder for folder in map(self.folder, partitions) if self._glob(folder)]
+        matches = storage.look_up_all(self._glob, map(self.folder, partitions))
+        folders = [folder for folder, found in matches.items() if found]
         if not folders:
             return self.empty()
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
@@ -141,10 +142,11 @@ class Table:
         ``covering`` names partitions for which ``rows`` are the whole truth: those among them that
         receive no row end up empty, which Spark's dynamic overwrite would not do by itself.
         """
-        earlier = {partition: self.version(partition) for partition in covering}
+        earlier = storage.look_up_all(self.version, covering)
         writer = self._writer(rows, self.partition_by).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
-        self.truncate(part for part, version in earlier.items() if version and self.version(part) == version)
+        present = storage.look_up_all(self.version, filter(earlier.get, earlier))
+        self.truncate(partition for partition, version in present.items() if version == earlier[partition])
 
     def truncate(self, partitions: Iterable[Partition] = ((),)) -> None:
         """Replace the rows of some partitions, by default those of the whole table, with none."""

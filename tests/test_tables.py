@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -17,6 +18,7 @@ from cabyield.functions.months import InvalidMonth
 from cabyield.operators import spreading
 from cabyield.operators.cleaning import with_pickup_date
 from cabyield.plans import building, loading
+from cabyield.sources import storage
 from cabyield.sources.schemas import BIGINT, STRING, columns
 from cabyield.sources.tables import ForeignFolder, MissingTable, values
 from tests.builders import odd_file, raw_rows, trip, zone_rows
@@ -116,6 +118,20 @@ def test_spreading_loses_no_row_when_the_sizes_are_wrong(spark):
         assert_same_rows(spreading.spread_days(raw, sizes, "tpep_pickup_datetime"), raw)
 
 
+def test_partitions_are_listed_side_by_side(warehouse, monkeypatch):
+    days = [(f"2023-01-{day:02}",) for day in range(1, 9)]
+    all_asked, glob = Barrier(len(days), timeout=30), storage.glob
+
+    def glob_once_all_are_asked(spark, pattern):
+        if "pickup_date=" in pattern:
+            all_asked.wait()
+        return glob(spark, pattern)
+
+    monkeypatch.setattr(storage, "glob", glob_once_all_are_asked)
+    warehouse.clean_trips.overwrite_partitions(warehouse.clean_trips.empty(), covering=days)
+    assert warehouse.clean_trips.read_partitions(days).isEmpty()
+
+
 def test_lost_tasks_neither_lose_nor_double_rows(spark, warehouse):
     raw = raw_rows(spark, odd_file("2023-01", 200)).coalesce(2)
     building.replace_clean(warehouse, raw)
