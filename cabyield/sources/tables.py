@@ -11,6 +11,7 @@ import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from secrets import randbelow
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
@@ -27,6 +28,7 @@ from cabyield.sources import storage
 Partition = tuple[str, ...]
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_STAGING_NUMBER = "mapreduce.job.application.attempt.id"
 _COPY, _CURRENT = "table_copy", "current"
 _GLOB_CHARACTER = re.compile(r"[*?\[\]{}]")
 _PLAIN_VALUE = re.compile(r"[A-Za-z0-9_-]+")
@@ -122,7 +124,9 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows beside the stored ones."""
-        self._writer(rows, self.partition_by).mode("append").parquet(self.path)
+        # In the default staging folder, the commit would also pick up the files of an append that was killed.
+        writer = self._writer(rows, self.partition_by).option(_STAGING_NUMBER, randbelow(2**31))
+        writer.mode("append").parquet(self.path)
 
     def append_values(self, rows: Sequence[tuple]) -> None:
         """Add a few rows of bookkeeping. They make up one file, so all of them appear or none."""

@@ -118,6 +118,16 @@ def test_spreading_loses_no_row_when_the_sizes_are_wrong(spark):
         assert_same_rows(spreading.spread_days(raw, sizes, "tpep_pickup_datetime"), raw)
 
 
+def test_an_append_leaves_out_the_staged_files_of_one_that_was_killed(spark, warehouse):
+    table = warehouse.table("numbers", columns(id=BIGINT))
+    table.append(spark.range(1))
+    spark.range(5, 9).write.parquet(f"{table.path}/_temporary/0/task_202301100800_0001_m_000000")
+
+    table.append(spark.range(1, 2))
+
+    assert rows(table.read()) == [(0,), (1,)]
+
+
 def test_partitions_are_listed_side_by_side(warehouse, monkeypatch):
     days = [(f"2023-01-{day:02}",) for day in range(1, 9)]
     all_asked, glob = Barrier(len(days), timeout=30), storage.glob
