@@ -51,6 +51,11 @@ def has_totals(warehouse: Warehouse) -> bool:
     return table.is_committed() and bool(table.partitions("*"))
 
 
+def has_file_totals(warehouse: Warehouse, source_months: Collection[str]) -> bool:
+    """Whether trips of any of these files have been totalled."""
+    return any(map(totals_table(warehouse).partitions, source_months))
+
+
 def replace_all_totals(warehouse: Warehouse, clean_trips: DataFrame) -> None:
     """Discard the stored totals and total ``clean_trips`` instead."""
     totals_table(warehouse).overwrite(_stored_totals(clean_trips))

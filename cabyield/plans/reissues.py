@@ -46,34 +46,59 @@ def add_rows(warehouse: Warehouse, rows: DataFrame) -> list[CheckResult]:
 
 
 def _carry_through(warehouse: Warehouse, rows: DataFrame, manifests: Manifests, change: RawChange) -> list[CheckResult]:
-    """The marts are refreshed from the changed files alone, while the clean days are rebuilt beside them.
-
-    But rebuilding a day also brings in the trips of other files that a watermark had skipped, and
-    then its whole month is totalled again.
-    """
+    """Unless an earlier job is unfinished, the marts are refreshed from the changed files alone."""
     days = _affected_days(warehouse, manifests)
-    if not publishing.has_totals(warehouse) or building.pending_days(warehouse):
+    complete = warehouse.clean_trips.is_committed() and publishing.has_totals(warehouse)
+    if not complete or building.pending_days(warehouse):
         _rebuild(warehouse, rows, manifests, days, change)
         return building.build_marts(warehouse)
 
-    other_files = partial(_other_files, warehouse, days, manifests)
+    building.mark_pending(warehouse, days)
+    if publishing.has_file_totals(warehouse, manifests):
+        results = _replace_trips(warehouse, manifests, days, partial(change, warehouse, rows, manifests))
+    else:
+        change(warehouse, rows, manifests)
+        results = _append_trips(warehouse, manifests)
+    building.clear_pending(warehouse)
+    return results
+
+
+def _append_trips(warehouse: Warehouse, months: Collection[str]) -> list[CheckResult]:
+    """Add files of which the clean table has no trip yet. No stored trip is read, even on the days of their strays."""
+    trips = _file_trips(warehouse, months)
+    append, refresh = partial(warehouse.clean_trips.append, trips), partial(_refresh_marts, warehouse, trips, months)
+    _, results = run_together(warehouse.spark, append, refresh)
+    return results
+
+
+def _replace_trips(
+    warehouse: Warehouse, months: Collection[str], days: set[date], change_raw: Callable[[], int]
+) -> list[CheckResult]:
+    """Rebuild the clean days of known files beside the refresh of the marts.
+
+    Rebuilding a day also brings in the trips of other files that a watermark had skipped, and
+    then its whole month is totalled again.
+    """
+    other_files = partial(_other_files, warehouse, days, months)
 
     def rebuild_days() -> Row:
         building.rebuild_pending_days(warehouse)
         return other_files()
 
-    building.mark_pending(warehouse, days)
-    others, _ = run_together(warehouse.spark, other_files, partial(change, warehouse, rows, manifests))
-    others_now, results = run_together(warehouse.spark, rebuild_days, partial(_refresh_marts, warehouse, manifests))
-    if others_now != others:
-        return building.build_marts(warehouse)
-    building.clear_pending(warehouse)
-    return results
+    others, _ = run_together(warehouse.spark, other_files, change_raw)
+    others_now, results = run_together(
+        warehouse.spark, rebuild_days, lambda: _refresh_marts(warehouse, _file_trips(warehouse, months), months)
+    )
+    return results if others_now == others else building.build_marts(warehouse)
+
+
+def _file_trips(warehouse: Warehouse, months: Collection[str]) -> DataFrame:
+    """The valid trips of the stored files of ``months``. No other file is opened."""
+    return clean(warehouse.raw_trips.read_partitions((month,) for month in months), keep=["source_month"])
 
 
-def _refresh_marts(warehouse: Warehouse, months: Collection[str]) -> list[CheckResult]:
-    """Test and total the stored files of ``months`` and publish the marts. No other file is opened."""
-    trips = clean(warehouse.raw_trips.read_partitions((month,) for month in months), keep=["source_month"])
+def _refresh_marts(warehouse: Warehouse, trips: DataFrame, months: Collection[str]) -> list[CheckResult]:
+    """Test and total the ``trips`` of some files and publish the marts."""
     results = building.require_clean(trips)
     publishing.replace_file_totals(warehouse, trips, months)
     return results + publishing.publish_marts(warehouse)

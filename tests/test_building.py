@@ -92,6 +92,23 @@ def test_a_refresh_totals_no_file_but_the_changed_one(spark, january, monkeypatc
     assert_built_from(january, JANUARY + FEBRUARY + LATE_TRIP)
 
 
+def test_a_new_file_neither_reads_nor_rewrites_the_days_of_its_strays(spark, january):
+    stored = data_files(january.clean_trips.path)
+
+    touched = storage_accesses(lambda: reissues.apply_files(january, raw_rows(spark, FEBRUARY + LATE_TRIP)))
+
+    assert not any("clean_trips/pickup_date" in path or "raw_trips/source_month=2023-01" in path for path in touched)
+    assert stored < data_files(january.clean_trips.path)
+
+
+def test_a_new_file_counts_once_if_its_job_stops_between_the_clean_table_and_the_totals(spark, january):
+    apply = partial(reissues.apply_files, january, raw_rows(spark, FEBRUARY + LATE_TRIP))
+    assert crashes_before_write(apply, lambda _, path: path.endswith("mart_totals"))
+    for _ in range(2):
+        apply()
+    assert_built_from(january, JANUARY + FEBRUARY + LATE_TRIP)
+
+
 def test_a_reissue_also_brings_skipped_trips_of_other_files_into_the_marts(spark, january):
     runs.run_scheduled(january, raw_rows(spark, FEBRUARY + LATE_TRIP), APRIL)
     reissues.apply_files(january, raw_rows(spark, JANUARY_AGAIN))
