@@ -4,40 +4,32 @@ Block ``k`` of a source with weight ``w`` is released at slot ``floor(k / w)`` a
 ``ceil((k + 1) / w)``. Filling each slot with the released block that is due first meets every deadline
 (Baruah and others, 1996), so after any ``t`` slots a source has had ``w * t`` blocks, give or take less
 than one. With weights in whole tickets the order repeats after as many slots as there are tickets.
-One such period is broadcast, and every document computes its own place from its rank in its source.
+As much of one period as is needed is scheduled across tasks, and every document looks up its own place
+by its rank in its source. No weight is rounded.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from heapq import heappop, heappush
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabyield.llm.frames import pack, settle, unpack
+from cabyield.llm.pfair import Turn, pfair_period, pfair_schedule
+from cabyield.operators.joins import broadcast_within
 from cabyield.sources.tables import values
 
+__all__ = ["Turn", "balanced_weights", "mix_sources", "pfair_period", "whole_tickets"]
+
 MAX_TICKETS = 10_000
 
 # Sources are ranked in up to this many lanes altogether, so that none is sorted in a single task.
 _LANES = 2**15
 _MIN_LANE_SIZE = 128
-_PERIOD = "stream int, turn long, release long, deadline long, slot long"
-
-
-class Turn(NamedTuple):
-    """The ``turn``-th block of a stream within a period: when it may, must and does take its slot."""
-
-    stream: int
-    turn: int
-    release: int
-    deadline: int
-    slot: int
 
 
 def mix_sources(
@@ -68,27 +60,30 @@ def mix_sources(
     sizes = dict(rows.groupBy("stream").count().collect())
     supply = [sizes.get(stream, 0) * epochs // block_size for stream in range(len(names))]
     tickets = whole_tickets([weights[name] if blocks else 0 for name, blocks in zip(names, supply)])
-    period = list(pfair_period(tickets))
-    slots = min(_first_unfilled_slot(period, tickets, supply), math.inf if max_blocks is None else max_blocks)
+    period = sum(tickets)
+    horizon = min(_most_slots(tickets, supply), math.inf if max_blocks is None else max(0, max_blocks))
+    # A mixture that ends within its first period never repeats, and its tickets need not fit 64 bits.
+    scheduled = min(period, horizon)
+    schedule = settle(pfair_schedule(docs.sparkSession, tickets, scheduled))
+    slots = _first_unfilled_slot(schedule, tickets, supply, horizon)
 
     lane_size = max(_MIN_LANE_SIZE, sum(sizes.values()) // _LANES)
     streams = [
-        (stream, share, sizes[stream], sizes[stream] // lane_size + 1, -(-slots * share // len(period)) * block_size)
+        (stream, min(share, scheduled), share / period, sizes[stream], sizes[stream] // lane_size + 1, wanted)
         for stream, share in enumerate(tickets)
-        if share
+        if share and (wanted := -(-slots * share // period) * block_size)
     ]
-    streams = _table(docs, streams, "stream int, tickets long, size long, lanes long, wanted long")
+    streams = _table(docs, streams, "stream int, tickets long, weight double, size long, lanes long, wanted long")
     ranked = _ranked(_scatter_shared_lots(rows, lane_size).join(streams, "stream"))
     draws = ranked.withColumn("draw", F.expr("explode(sequence(rank, wanted - 1, size))"))
     blocks = draws.withColumn("block", F.expr(f"draw DIV {block_size}")).withColumn("turn", F.expr("block % tickets"))
-    elapsed = F.expr("block DIV tickets") * len(period)
-    placed = blocks.join(_table(docs, period, _PERIOD), ["stream", "turn"])
+    elapsed = F.expr("block DIV tickets") * scheduled
+    placed = blocks.join(broadcast_within(schedule, scheduled), ["stream", "turn"])
     placed = placed.withColumns({name: F.col(name) + elapsed for name in ("slot", "release", "deadline")})
     placed = placed.where(F.col("slot") < slots).withColumns(
         {
             "position": F.col("slot") * block_size + F.col("draw") % block_size,
             "epoch": F.expr("draw DIV size"),
-            "weight": F.try_divide("tickets", F.lit(len(period))),
         }
     )
     return unpack(placed, "position", "epoch", "weight", "slot", "release", "deadline")
@@ -107,39 +102,34 @@ def balanced_weights(docs: DataFrame, size_column: str = "n_chars") -> dict[str
     quotas = sources.withColumn("quota", F.ceil(F.col("documents") * taken))
     periods = math.ceil((quotas.agg(F.sum("quota")).first()[0] or 1) / MAX_TICKETS)
     pooled = quotas.groupBy(F.when(F.col("quota") >= periods, F.col("source"))).agg(F.sum("quota"))
-    return {source: quota // periods for source, quota in pooled.collect()}
+    return dict(pooled.collect())
 
 
 def whole_tickets(weights: Sequence[float]) -> list[int]:
-    """The smallest whole numbers in the weights' proportions, or else rounded shares of ``MAX_TICKETS``."""
+    """The smallest whole numbers in the weights' proportions."""
     exact = [Fraction(str(weight)) for weight in weights]
     total = sum(exact) or 1
     shares = [weight / total for weight in exact]
-    period = min(math.lcm(*(share.denominator for share in shares)), MAX_TICKETS)
-    return [max(1, round(share * period)) if share else 0 for share in shares]
+    period = math.lcm(*(share.denominator for share in shares))
+    return [int(share * period) for share in shares]
 
 
-def pfair_period(tickets: Sequence[int]) -> Iterator[Turn]:
-    """One period of the schedule, earliest deadline first. A stream gets as many slots as it has tickets."""
+def _most_slots(tickets: Sequence[int], supply: Sequence[int]) -> int:
+    """A mixture outlasts neither its blocks nor the deadline of the first one that a stream lacks."""
     period = sum(tickets)
-    waiting = [(0, stream, 0) for stream, share in enumerate(tickets) if share]
-    released: list[tuple[int, int, int, int]] = []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            release, stream, turn = heappop(waiting)
-            heappush(released, (-(-(turn + 1) * period // tickets[stream]), stream, turn, release))
-        deadline, stream, turn, release = heappop(released)
-        yield Turn(stream, turn, release, deadline, slot)
-        heappush(waiting, ((turn + 1) * period // tickets[stream], stream, turn + 1))
-
-
-def _first_unfilled_slot(period: Sequence[Turn], tickets: Sequence[int], supply: Sequence[int]) -> int:
-    unfilled = (
-        supply[turn.stream] // tickets[turn.stream] * len(period) + turn.slot
-        for turn in period
-        if turn.turn == supply[turn.stream] % tickets[turn.stream]
-    )
-    return min(unfilled, default=0)
+    deadlines = (-(-(blocks + 1) * period // share) for share, blocks in zip(tickets, supply) if share)
+    return min(sum(supply), min(deadlines, default=0))
+
+
+def _first_unfilled_slot(schedule: DataFrame, tickets: Sequence[int], supply: Sequence[int], horizon: int) -> int:
+    period = sum(tickets)
+    lacking = [
+        (stream, blocks % share, min(blocks // share * period, horizon))
+        for stream, (share, blocks) in enumerate(zip(tickets, supply))
+        if share
+    ]
+    unfilled = schedule.join(_table(schedule, lacking, "stream int, turn long, elapsed long"), ["stream", "turn"])
+    return unfilled.agg(F.least(F.min(F.col("elapsed") + F.col("slot")), F.lit(horizon))).first()[0]
 
 
 def _streams(docs: DataFrame, names: Sequence[str | None], seed: int) -> DataFrame:
@@ -174,5 +164,5 @@ def _ranked(rows: DataFrame) -> DataFrame:
 
 
 def _table(docs: DataFrame, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A broadcast table of rows that the number of tickets bounds."""
-    return F.broadcast(values(docs.sparkSession, rows, StructType.fromDDL(schema)))
+    """A table of at most one row for each weight, broadcast if they are few."""
+    return broadcast_within(values(docs.sparkSession, rows, StructType.fromDDL(schema)), len(rows))

@@ -8,10 +8,12 @@ from fractions import Fraction
 
 import pytest
 
-from cabyield.llm import mixing, queries
+from cabyield.llm import mixing, pfair, queries
 from cabyield.llm.mixing import balanced_weights, mix_sources, pfair_period, whole_tickets
+from cabyield.operators import joins
+from cabyield.session import changed_settings
 from tests.comparing import rows
-from tests.llm.corpus import table
+from tests.llm.corpus import MANY_TASKS, table
 from tests.storage import failing_once
 
 
@@ -41,7 +43,46 @@ def test_any_tickets_are_served_within_their_windows():
 def test_weights_become_few_whole_tickets():
     assert whole_tickets([0.5, 0.3, 0, 0.2]) == [5, 3, 0, 2]
     assert whole_tickets([1 / 3] * 3) == [1, 1, 1]
-    assert whole_tickets([1, 1e-9]) == [mixing.MAX_TICKETS, 1]
+    assert whole_tickets([1, 1e-9]) == [10**9, 1]
+
+
+def test_the_blocks_served_before_any_slot_are_known_without_filling_the_earlier_ones():
+    for seed in range(100):
+        chance = random.Random(seed)
+        tickets = [1, *(chance.choice([0, 1, 2, 3, 7, chance.randrange(60)]) for _ in range(chance.randrange(14)))]
+        served = [0] * len(tickets)
+        for turn in pfair_period(tickets):
+            assert pfair._served_before(tickets, turn.slot, pfair._last_at_each_level(tickets, 0, turn.slot)) == served
+            served[turn.stream] += 1
+
+
+def test_stretches_filled_side_by_side_equal_one_pass(spark, monkeypatch):
+    monkeypatch.setattr(pfair, "STRETCH_SLOTS", 17)
+    tickets = [1, 400, 0, 3, 251, 2, 1, 97, 97, 13, 1]
+    assert rows(pfair.pfair_schedule(spark, tickets, 860)) == sorted(list(pfair_period(tickets))[:860])
+
+
+def test_every_source_of_a_long_mixture_delivers_its_quota_without_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(pfair, "STRETCH_SLOTS", 1000)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    sizes = {f"site{number}": 3 + number for number in range(170)}
+    quotas = {name: min(size, 88) for name, size in sizes.items()}
+    docs = sourced(spark, sizes)
+
+    with changed_settings(spark, MANY_TASKS):
+        weights = balanced_weights(docs)
+        positions, ids, sources = zip(*rows(mix_sources(docs, weights), "position", "doc_id", "source"))
+
+    assert weights == quotas == Counter(sources[: sum(quotas.values())])
+    assert positions == tuple(range(len(set(ids))))
+
+
+def test_weights_too_fine_for_64_bits_are_kept(spark):
+    weights = {"books": 1 / 7, "rare": 1e-30, "web": 2 / 3}
+    mixed = mix_sources(sourced(spark, {"books": 20, "rare": 5, "web": 200}), weights)
+    positions, sources = zip(*rows(mixed, "position", "source"))
+    assert positions == tuple(range(len(sources)))
+    assert sources.count("books") == 20 and largest_deviation(sources, weights) < 1
 
 
 def test_a_mixture_keeps_its_weights_until_a_source_runs_out(spark, monkeypatch):
@@ -81,7 +122,7 @@ def test_balanced_weights_cut_the_large_sources_and_pool_the_tiny(spark, monkeyp
     docs = sourced(spark, {"hot": 240, "usual": 48, "a": 4, "b": 4, None: 4})
     assert balanced_weights(docs) == {"hot": 60, "usual": 48, "a": 4, "b": 4, None: 4}
     monkeypatch.setattr(mixing, "MAX_TICKETS", 10)
-    assert balanced_weights(docs) == {"hot": 5, "usual": 4, None: 1}
+    assert balanced_weights(docs) == {"hot": 60, "usual": 48, None: 12}
 
 
 @pytest.mark.parametrize("weight", [-1, float("nan"), float("inf")])
