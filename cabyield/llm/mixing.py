@@ -25,8 +25,6 @@ from cabyield.sources.tables import values
 
 __all__ = ["Turn", "balanced_weights", "mix_sources", "pfair_period", "whole_tickets"]
 
-MAX_TICKETS = 10_000
-
 # Sources are ranked in up to this many lanes altogether, so that none is sorted in a single task.
 _LANES = 2**15
 _MIN_LANE_SIZE = 128
@@ -53,8 +51,6 @@ def mix_sources(
     """
     if block_size < 1 or epochs < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("block_size and epochs must be positive, and weights finite and not negative")
-    if len(weights) > MAX_TICKETS:
-        raise ValueError(f"at most {MAX_TICKETS} sources can have a weight; pool the rest under None")
     names = sorted(weights, key=lambda name: (name is None, name))
     rows = _streams(docs, names, seed)
     sizes = dict(rows.groupBy("stream").count().collect())
@@ -92,17 +88,14 @@ def mix_sources(
 def balanced_weights(docs: DataFrame, size_column: str = "n_chars") -> dict[str | None, int]:
     """Weights that take small sources whole and cut larger ones to the text of an average source.
 
-    A null size counts as zero. Sources too small for one of ``MAX_TICKETS`` tickets are pooled under
-    ``None`` with the null source, which bounds the result whatever the number of sources.
+    A null size counts as zero. Each weight is its source's quota of documents, and a mixture's first
+``sum(weights)`` documents hold exactly these. Every source has an entry, however rare; ``None`` is the null one.
     """
     size = F.sum(F.greatest(size_column, F.lit(0)))
     sources = settle(docs.groupBy("source").agg(F.count("*").alias("documents"), size.alias("size")))
     average = sources.agg(F.avg("size")).first()[0]
     taken = F.least(F.try_divide(F.lit(average or 0.0), "size"), F.lit(1.0))
-    quotas = sources.withColumn("quota", F.ceil(F.col("documents") * taken))
-    periods = math.ceil((quotas.agg(F.sum("quota")).first()[0] or 1) / MAX_TICKETS)
-    pooled = quotas.groupBy(F.when(F.col("quota") >= periods, F.col("source"))).agg(F.sum("quota"))
-    return dict(pooled.collect())
+    return dict(sources.select("source", F.ceil(F.col("documents") * taken)).collect())
 
 
 def whole_tickets(weights: Sequence[float]) -> list[int]:

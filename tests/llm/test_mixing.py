@@ -118,11 +118,23 @@ def test_documents_that_share_or_lack_an_id_fill_many_lanes_and_are_all_drawn_de
     assert list(positions) == sorted(serials) == list(range(len(ids))) and sources == ("books", "web") * 600
 
 
-def test_balanced_weights_cut_the_large_sources_and_pool_the_tiny(spark, monkeypatch):
+def test_balanced_weights_cut_the_large_sources_and_keep_the_tiny(spark):
     docs = sourced(spark, {"hot": 240, "usual": 48, "a": 4, "b": 4, None: 4})
     assert balanced_weights(docs) == {"hot": 60, "usual": 48, "a": 4, "b": 4, None: 4}
-    monkeypatch.setattr(mixing, "MAX_TICKETS", 10)
-    assert balanced_weights(docs) == {"hot": 60, "usual": 48, None: 12}
+
+
+@pytest.mark.parametrize("rare", ["rare", None])
+def test_a_source_of_one_document_is_drawn_beside_large_ones(spark, rare):
+    docs = sourced(spark, {"books": 9000, "web": 9000, rare: 1})
+    mixed = mix_sources(docs, balanced_weights(docs))
+    assert rows(mixed.where("doc_id = 18000"), "source", "weight") == [(rare, 1 / 12_003)]
+
+
+def test_each_of_very_many_sources_keeps_a_weight_of_its_own(spark):
+    sizes = {f"site{number}": 1 for number in range(10_050)}
+    docs = sourced(spark, sizes)
+    weights = balanced_weights(docs)
+    assert weights == sizes and rows(mix_sources(docs, weights), "doc_id") == rows(docs, "doc_id")
 
 
 @pytest.mark.parametrize("weight", [-1, float("nan"), float("inf")])
