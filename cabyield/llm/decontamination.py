@@ -3,7 +3,8 @@
 A seed hashes the tokens under the ones of a mask and ignores those under its zeros, so it survives a
 substitution there. Training and benchmark seeds are joined, and the tokens around each hit are then
 compared one by one. A sieve of fixed size stops nearly all training seeds before the join, so that
-little is shuffled even for a benchmark that is too large to broadcast.
+little is shuffled even for a benchmark that is too large to broadcast. A short text has one more seed,
+the hash of all its tokens, by which it meets the short item that it equals.
 """
 
 from __future__ import annotations
@@ -24,6 +25,12 @@ _TRAINING_PAD, _BENCHMARK_PAD = 0, 1
 # A seed sets two bits in one of the sieve's 2^20 cells.
 _CELL = "shiftrightunsigned(seed, 44)"
 _CELL_BITS = "(shiftleft(1L, int(seed & 63)) | shiftleft(1L, int(shiftright(seed, 6) & 63)))"
+# Scripts that put no spaces between words, and the length and voicing signs that both kana share.
+_UNSPACED_SCRIPTS = "Han Hiragana Katakana Bopomofo Yi Thai Lao Khmer Myanmar Tai_Le New_Tai_Lue Tai_Tham Tai_Viet"
+_UNSPACED_SCRIPTS += " Balinese Javanese Buginese"
+_UNSPACED = "".join(rf"\p{{Is{script}}}" for script in _UNSPACED_SCRIPTS.split()) + r"ーｰﾞﾟ"
+# ASCII is named first, which spares most characters the search for their script.
+_TOKEN = r"[[a-z0-9][\p{L}\p{M}\p{N}&&[^" + _UNSPACED + r"]]]+|[\p{L}\p{M}\p{N}]\p{M}*"
 
 
 def _ones(mask: str) -> list[int]:
@@ -35,15 +42,16 @@ class OverlapRule:
     """Texts overlap where ``window`` aligned tokens differ in at most ``substitutions`` places.
 
     The ``masks`` are checked to hit every such window, so the search misses none. An item with fewer
-    tokens than must agree has to occur whole; one with fewer than ``min_tokens`` is no evidence at all.
-    Tokens are the lower-cased matches of the Java pattern ``token``.
+    tokens than must agree has to occur whole; one with fewer than ``min_tokens``, which longer texts hold
+    by chance, has to be the whole document. Tokens are the lower-cased matches of the Java pattern ``token``:
+    by default words, and in scripts without spaces single characters with their marks.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1111111", "111010111", "111010000111")
     min_tokens: int = 8
-    token: str = r"[\p{L}\p{M}\p{N}]+"
+    token: str = _TOKEN
 
     def __post_init__(self) -> None:
         if not (max(map(len, self.masks)) <= self.window <= 32 and min(map(len, self.masks)) <= self.min_tokens):
@@ -118,10 +126,10 @@ def _benchmark_seeds(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     """Copies of an item, and of a stretch within one, are indexed once, so that they do not multiply the hits."""
     items = benchmark.select("item_id", _padded_tokens(rule, _BENCHMARK_PAD))
     items = items.groupBy("tokens").agg(F.min("item_id").alias("item_id"))
-    length = F.size("tokens") - rule.reach - rule.window
-    required = F.least(length, F.lit(rule.window - rule.substitutions))
-    items = items.where(length >= rule.min_tokens).withColumn("required", required)
-    return _with_surroundings(_seeds(items, rule), rule, "expected").drop("start").distinct()
+    required = F.least(_length(rule), F.lit(rule.window - rule.substitutions))
+    seeds = _seeds(items.withColumn("required", required), rule)
+    seeds = seeds.where((_length(rule) >= rule.min_tokens) | (F.col("seed") == _whole_seed(rule)))
+    return _with_surroundings(seeds, rule, "expected").drop("start").distinct()
 
 
 def _padded_tokens(rule: OverlapRule, pad: int) -> Column:
@@ -132,15 +140,25 @@ def _padded_tokens(rule: OverlapRule, pad: int) -> Column:
     return F.concat(F.array_repeat(filler, rule.reach), hashes, F.array_repeat(filler, rule.window)).alias("tokens")
 
 
+def _length(rule: OverlapRule) -> Column:
+    return F.size("tokens") - (rule.reach + rule.window)
+
+
+def _whole_seed(rule: OverlapRule) -> Column:
+    """The hash of all tokens at the start of a short text, and null anywhere else."""
+    unpadded = F.slice("tokens", rule.reach + 1, _length(rule))
+    return F.when((F.col("start") == 0) & _length(rule).between(1, rule.min_tokens - 1), F.xxhash64(unpadded))
+
+
 def _seeds(texts: DataFrame, rule: OverlapRule) -> DataFrame:
     """A row for each ``start`` token and mask. Generated code passes ``tokens`` along without copying them."""
-    last = F.greatest(F.size("tokens") - rule.reach - rule.window - 1, F.lit(0))
+    last = F.greatest(_length(rule) - 1, F.lit(0))
     starts = texts.withColumn("start", F.explode(F.sequence(F.lit(0), last)))
     seeds = [
         F.xxhash64(F.lit(number), *(F.get("tokens", F.col("start") + (rule.reach + place)) for place in _ones(mask)))
         for number, mask in enumerate(rule.masks)
     ]
-    return starts.withColumn("seed", F.array(*seeds)).withColumn("seed", F.explode_outer("seed"))
+    return starts.withColumn("seed", F.array(*seeds, _whole_seed(rule))).withColumn("seed", F.explode_outer("seed"))
 
 
 def _with_surroundings(seeds: DataFrame, rule: OverlapRule, name: str) -> DataFrame:

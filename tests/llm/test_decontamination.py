@@ -30,7 +30,8 @@ def by_sliding(corpus, items):
                 agreeing = alignments[item, at - place]
                 agreeing.append(at)
                 best[doc, item] = max(best[doc, item], sum(at - earlier < 13 for earlier in agreeing[-13:]))
-    return sorted((*pair, n) for pair, n in best.items() if n >= max(8, min(11, len(items[pair[1]]))))
+    enough = [max(8, min(11, len(tokens))) for tokens in items]
+    return sorted((doc, item, n) for (doc, item), n in best.items() if n >= enough[item] or corpus[doc] == items[item])
 
 
 def test_any_two_substitutions_are_tolerated_and_no_three(spark):
@@ -63,7 +64,27 @@ def test_case_and_punctuation_hide_nothing_and_odd_rows_are_judged_by_their_text
 
     kept = drop_contaminated(table(spark, records, "doc_id long, text string"), benchmark)
 
-    assert rows(kept) == [(None, "clean"), (1, "clean"), *records[4:]]
+    assert rows(kept) == [(None, "clean"), (1, "clean"), *records[4:6]]
+
+
+def test_a_short_item_flags_the_documents_that_equal_it(spark):
+    items = [prose(size, size, "south") for size in range(1, 8)]
+    copies = [f"{item.upper().replace(' ', ', ')}?" for item in items]
+    others = [*(f"{item} too" for item in items), "?!", "", None]
+
+    overlaps = benchmark_overlaps(texts(spark, copies + others), texts(spark, [*items, "?!", "", None], "item_id"))
+
+    assert rows(overlaps, "doc_id", "item_id", "first_token", "agreeing_tokens") == [(n, n, 0, n + 1) for n in range(7)]
+
+
+def test_items_in_scripts_without_spaces_are_found_amid_other_text(spark):
+    # The questions and their altered copies are made up for the test.
+    items = ["小明有三个苹果又买了五个现在一共有几个", "りんごをみっつかったらスーパーでいくらですか", "แมวสามตัวกับนกสองตัวมีขารวมกันกี่ขา"]
+    leaks = [f"abc{item[0] * 3}{item[:2]}{item[0]}{item[3:]}{item[0] * 3}" for item in items]
+
+    overlaps = benchmark_overlaps(texts(spark, leaks + [item[:9] for item in items]), texts(spark, items, "item_id"))
+
+    assert rows(overlaps, "doc_id", "item_id") == [(0, 0), (1, 1), (2, 2)]
 
 
 def test_repetition_in_the_benchmark_does_not_multiply_the_hits(spark):
