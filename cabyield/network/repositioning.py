@@ -5,34 +5,33 @@ reach before the shift ends. Riders come at the zone's rate of pickups, thinned
 than leave. A fare takes the cab where that zone's fares go, for as long as they take, and counts for the
 part that lies within the shift. From a place that is not on the map, the cab drives back empty.
 
-Spark reduces the trips to routes by hour and finds the quickest drives. The 24 hours at which a shift
-can end are then solved side by side, each from those tables, whose size the map bounds.
+Spark reduces the trips to routes by hour and finds the quickest drives. The values are a table keyed by the
+hour at which the shift ends, the steps left and the zone. Each step joins the moves to the values that they
+lead to and groups them by origin, so no task holds the whole map.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabyield.functions.exact import sums
 from cabyield.functions.wall_clock import HOURS_PER_DAY, hour_of
 from cabyield.network.travel_times import travel_times
 from cabyield.operators.enrichment import EARNINGS_TOTALS, earnings_by
-from cabyield.operators.joins import broadcast_if_small
+from cabyield.operators.joins import broadcast_if_small, broadcast_within
 from cabyield.operators.spreading import rows_per_day, typical_day
-from cabyield.session import checkpoint, run_together
+from cabyield.session import checkpoint, core_count, run_together
 from cabyield.sources.schemas import ROUTE
 
 SHIFT_HOURS = 8
 STEPS_PER_HOUR = 12
 EMPTY_DOLLARS_PER_MINUTE = 0.15
 
-_ADVICE = """locationid long, hour_of_day long, hours_left long, target_location_id long, drive_seconds double,
-             expected_earnings double, earnings_if_waiting double"""
+_STATE = ["end_hour", "steps_left", "origin"]
 
 
 def repositioning_plan(
@@ -49,16 +48,9 @@ def repositioning_plan(
         lambda: checkpoint(earnings_by(trips, *ROUTE, "pickup_hour", hour_of("dropoff_at").alias("dropoff_hour"))),
         lambda: travel_times(trips).select("from_location_id", "to_location_id", "best_seconds"),
     )
-    # A zone's drive to itself stands for waiting, and so lists the zones.
-    drives = paths.union(zones.selectExpr("locationid", "locationid", "0D")).toDF("origin", "destination", "seconds")
-    drives = drives.withColumn("end_hour", F.expr(f"explode(sequence(0L, {HOURS_PER_DAY - 1}))"))
-    hours_ahead = F.expr(f"explode(sequence(1, {min(shift_hours, HOURS_PER_DAY)}))")
-    fares = _fares(flows, days).withColumn("hours_ahead", hours_ahead)
-    fares = fares.withColumn("end_hour", F.expr(f"(hour + hours_ahead) % {HOURS_PER_DAY}"))
-
-    shift = _Shift(shift_hours, steps_per_hour, empty_dollars_per_minute)
-    drives, fares = (side.repartition(HOURS_PER_DAY, "end_hour").groupBy("end_hour") for side in (drives, fares))
-    advice = drives.cogroup(fares).applyInPandas(lambda left, right: shift.solve(left, right), _ADVICE)
+    places = checkpoint(zones.selectExpr("CAST(locationid AS BIGINT) AS origin").dropna().distinct())
+    shift = _Shift(shift_hours, steps_per_hour, empty_dollars_per_minute, places.count())
+    advice = shift.solve(shift.moves(places, paths.toDF("origin", "destination", "seconds"), _fares(flows, days)))
     targets = zones.selectExpr("locationid AS target_location_id", "zone AS target_zone")
     return (
         advice.join(broadcast_if_small(zones), "locationid")
@@ -113,46 +105,105 @@ class _Shift:
     hours: int
     steps_per_hour: int
     empty_dollars_per_minute: float
+    zone_count: int
+
+    def moves(self, places: DataFrame, drives: DataFrame, fares: DataFrame) -> DataFrame:
+        """All that can follow in a zone and hour, with the ``delay`` until the cab is free at its ``destination``.
+
+        A drive has a ``cost``. The outcomes of waiting, which are each fare and no rider at all, have a ``chance``.
+        """
+        origins = broadcast_within(places, self.zone_count)
+        ends = origins.selectExpr("origin AS destination", "true AS on_map")
+        drives = drives.join(origins, "origin").join(ends, "destination", "left_semi")
+        cost = F.col("seconds") / 60 * self.empty_dollars_per_minute
+        drives = drives.withColumns({"delay": self._steps(), "cost": cost})
+
+        fares = fares.join(origins, "origin").join(ends, "destination", "left").withColumn("steps", self._steps())
+        fares = fares.selectExpr(
+            "origin",
+            "hour",
+            "IF(on_map, destination, origin) AS destination",
+            "1 + steps * IF(on_map, 1, 2) AS delay",
+            f"share * -expm1(-riders_per_hour / {self.steps_per_hour}) AS chance",
+            "dollars",
+            "steps",
+        )
+        every_hour = F.explode(F.lit(list(range(HOURS_PER_DAY))))
+        hired = fares.groupBy("origin", "hour").agg(F.sum("chance").alias("hired"))
+        idle = places.withColumn("hour", every_hour).join(hired, ["origin", "hour"], "left")
+        idle = idle.selectExpr("origin", "hour", "origin AS destination", "1L AS delay", "1 - nvl(hired, 0) AS chance")
+
+        # With one origin's moves in one task, their offers collapse before they are shuffled.
+        cores = core_count(places.sparkSession)
+        moves = fares.unionByName(idle, allowMissingColumns=True).unionByName(drives, allowMissingColumns=True)
+        moves = checkpoint(moves.repartition(cores, "origin").sortWithinPartitions("origin", "hour", "destination"))
+        return moves.withColumn("hour", F.expr(f"explode(sequence(nvl(hour, 0), nvl(hour, {HOURS_PER_DAY - 1})))"))
+
+    def solve(self, moves: DataFrame) -> DataFrame:
+        """The advice at every full hour. Of equally good moves, waiting comes first and then the smallest zone id."""
+        values = self._values(moves)
+        last = self.hours * self.steps_per_hour
+        states = values.where(F.col("steps_left") % self.steps_per_hour == 0)
+        leaving = states.where("value > waiting").select(*_STATE, F.col("value").alias("driving"))
+        drives = self._at(moves.where("cost IS NOT NULL"), range(self.steps_per_hour, last + 1, self.steps_per_hour))
+        best = self._offers(drives, values, last).join(self._shared(leaving, self.hours), [*_STATE, "driving"])
+        best = best.groupBy(*_STATE).agg(F.min(F.struct("destination", "seconds")).alias("drive"))
+        return states.join(best, _STATE, "left").selectExpr(
+            "origin AS locationid",
+            f"pmod(end_hour - steps_left DIV {self.steps_per_hour}, {HOURS_PER_DAY}) AS hour_of_day",
+            f"steps_left DIV {self.steps_per_hour} AS hours_left",
+            "nvl(drive.destination, origin) AS target_location_id",
+            "nvl(drive.seconds, 0) AS drive_seconds",
+            "value AS expected_earnings",
+            "waiting AS earnings_if_waiting",
+        )
 
-    def solve(self, drives: pd.DataFrame, fares: pd.DataFrame) -> pd.DataFrame:
-        """The advice at every full hour of the shifts that end at one hour of the day."""
-        if drives.empty:
-            return pd.DataFrame()
-        zones = pd.Index(np.unique(drives.origin[drives.origin == drives.destination]))
-        here = np.arange(len(zones))
-        origins, destinations = zones.get_indexer(drives.origin), zones.get_indexer(drives.destination)
-        on_map = (origins >= 0) & (destinations >= 0)
-        seconds = np.full((len(zones), len(zones)), np.inf)
-        seconds[origins[on_map], destinations[on_map]] = drives.seconds[on_map]
-        drive_steps = self._steps(np.minimum(seconds, 3600 * (self.hours + 1)))
-        drive_costs = np.nan_to_num(seconds, posinf=0) / 60 * self.empty_dollars_per_minute
-
-        # What an empty cab can expect with so many steps left in each zone: at best, and if it waits first.
-        value, waiting = np.zeros((2, self.hours * self.steps_per_hour + 1, len(zones)))
-        advice = []
-        for hours_left in range(1, self.hours + 1):
-            hour = (drives.end_hour.iat[0] - hours_left) % HOURS_PER_DAY
-            offered = fares[(fares.hour == hour) & fares.origin.isin(zones)]
-            for left in range((hours_left - 1) * self.steps_per_hour + 1, hours_left * self.steps_per_hour + 1):
-                waiting[left] = self._value_of_waiting(offered, zones, value[:left])
-                # Drives are already the quickest, so each one ends with waiting.
-                options = waiting[np.maximum(left - drive_steps, 0), here] - drive_costs
-                value[left] = options.max(axis=1)
-            target = np.where(value[left] > waiting[left], options.argmax(axis=1), here)
-            columns = (zones, hour, hours_left, zones[target], seconds[here, target], value[left], waiting[left])
-            advice.append(pd.DataFrame(dict(enumerate(columns))))
-        return pd.concat(advice)
-
-    def _value_of_waiting(self, fares: pd.DataFrame, zones: pd.Index, later: np.ndarray) -> np.ndarray:
-        """What waiting one step is worth in each zone, given the values with fewer steps left."""
-        left, steps = len(later) - 1, self._steps(fares.seconds.to_numpy())
-        origins, destinations = zones.get_indexer(fares.origin), zones.get_indexer(fares.destination)
-        off_map = destinations < 0
-        afterwards = later[np.maximum(left - steps * (1 + off_map), 0), np.where(off_map, origins, destinations)]
-        gain = fares.dollars.to_numpy() * np.minimum(left / steps, 1) + afterwards - later[left, origins]
-        chance = fares.share.to_numpy() * -np.expm1(-fares.riders_per_hour.to_numpy() / self.steps_per_hour)
-        return later[left] + np.bincount(origins, chance * gain, len(zones))
-
-    def _steps(self, seconds: np.ndarray) -> np.ndarray:
+    def _values(self, moves: DataFrame) -> DataFrame:
+        """What an empty cab can expect in every state: ``value`` at best, and ``waiting`` if it waits first."""
+        paid = F.expr("chance * dollars * least((steps_left - 1) / steps, 1)").alias("waiting")
+        hours: list[DataFrame] = []
+        for solved in range(0, self.hours * self.steps_per_hour, self.steps_per_hour):
+            # Pay, and the moves that end in a later hour, are known for all steps of this hour at once.
+            begun = self._at(moves, range(solved + 1, solved + self.steps_per_hour + 1))
+            later = [self._offers(begun, _union(hours), solved)] if hours else []
+            known = _best_of(begun.where("chance IS NOT NULL").select(*_STATE, paid, F.expr("0D AS driving")), *later)
+            steps = [known.where(F.col("steps_left") == solved + 1)]
+            for left in range(solved + 2, solved + self.steps_per_hour + 1):
+                short = self._at(moves.where(F.col("delay") <= len(steps)), range(left, left + 1))
+                offers = self._offers(short, _union(steps), len(steps))
+                steps.append(_best_of(known.where(F.col("steps_left") == left), offers))
+            hours.append(checkpoint(_union(steps).coalesce(core_count(moves.sparkSession))))
+        return _union(hours)
+
+    def _at(self, moves: DataFrame, steps_left: range) -> DataFrame:
+        """Each move with each of these numbers of steps left, and the hour at which that shift ends."""
+        end_hour = F.expr(f"(hour + (steps_left - 1) DIV {self.steps_per_hour} + 1) % {HOURS_PER_DAY}")
+        return moves.withColumn("steps_left", F.explode(F.lit(list(steps_left)))).withColumn("end_hour", end_hour)
+
+    def _offers(self, moves: DataFrame, values: DataFrame, steps: int) -> DataFrame:
+        """What each move gets from the state that it leads to, if that is among the ``values`` of so many steps."""
+        reached = values.selectExpr("end_hour", "steps_left AS arrival", "origin AS destination", "value", "waiting")
+        moves = moves.withColumn("arrival", F.expr("steps_left - delay"))
+        offers = moves.join(self._shared(reached, steps), ["end_hour", "arrival", "destination"])
+        # Drives are already the quickest, so each one ends with waiting.
+        worth = ("chance * value AS waiting", "waiting - cost AS driving")
+        return offers.selectExpr(*_STATE, "destination", "seconds", *worth)
+
+    def _shared(self, values: DataFrame, steps: int) -> DataFrame:
+        return broadcast_within(values, steps * HOURS_PER_DAY * self.zone_count)
+
+    def _steps(self) -> Column:
         """The nearest number of steps, and one at least. Rounding up would count against short fares."""
-        return np.maximum(np.rint(seconds * self.steps_per_hour / 3600), seconds > 0).astype(np.int64)
+        return F.expr(f"greatest(CAST(rint(seconds * {self.steps_per_hour} / 3600) AS BIGINT), 1)")
+
+
+def _best_of(*offers: DataFrame) -> DataFrame:
+    """For each state, the outcomes of waiting summed up, the best drive, and the better of the two."""
+    offered = _union([part.select(*_STATE, "waiting", "driving") for part in offers])
+    best = offered.groupBy(*_STATE).agg(F.expr("nvl(sum(waiting), 0) AS waiting"), F.expr("max(driving) AS driving"))
+    best = best.withColumn("value", F.greatest("waiting", "driving"))
+    return checkpoint(best.coalesce(core_count(best.sparkSession)))
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)

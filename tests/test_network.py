@@ -15,6 +15,8 @@ from cabyield.network.chains import chain_value, long_run_share
 from cabyield.network.communities import working_areas
 from cabyield.network.repositioning import repositioning_plan
 from cabyield.network.travel_times import travel_times
+from cabyield.operators import joins
+from cabyield.session import changed_settings
 from tests.builders import measured, trip, zone_rows
 from tests.comparing import rows, select
 
@@ -159,6 +161,18 @@ def test_the_plan_equals_trying_every_move_in_a_small_city(spark):
     assert (states[50, 2].action, states[50, 2].target_location_id, states[50, 2].drive_minutes) == ("drive", 132, 75)
 
 
+def test_the_plan_needs_no_task_that_holds_the_whole_map(spark, monkeypatch):
+    trips = measured(spark, [ride(10, 132, total_amount=1.0), ride(132, 10, total_amount=90.0)] * 3)
+    columns = ("locationid", "hour_of_day", "hours_left", "target_location_id", "round(expected_earnings, 9)")
+    expected = rows(repositioning_plan(trips, zone_rows(spark), shift_hours=2, steps_per_hour=2), *columns)
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = repositioning_plan(trips, zone_rows(spark), shift_hours=2, steps_per_hour=2)
+        assert "InPandas" not in plan._jdf.queryExecution().executedPlan().toString()
+        assert rows(plan, *columns) == expected and any(row[0] != row[3] for row in expected)
+
+
 def test_the_plan_covers_every_zone_and_never_advises_a_loss(spark, extract):
     plan = queries.shift_repositioning_plan(spark, extract).toPandas()
 
