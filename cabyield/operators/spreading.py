@@ -23,9 +23,10 @@ from cabyield.sources.tables import values
 # The rows of each pickup day, where None stands for an unknown day.
 DaySizes = Mapping[date | None, int]
 
-# From a few MB to about 100 MB of Parquet. In between, there are as many tasks as cores.
+# A task sorts all its rows before it writes them, at up to 300 bytes each, and whole days can double
+# its share. Between these bounds, there are as many tasks as cores.
 MIN_ROWS_PER_TASK = 100_000
-MAX_ROWS_PER_TASK = 4_000_000
+MAX_ROWS_PER_TASK = 500_000
 
 # Creating a file takes about as long as writing this many rows.
 _FILE_COST_IN_ROWS = 10_000

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,6 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
+# Rows that wait in a sort take over ten times the room that they have in Parquet. Both limits are
+# an eighth of Spark's defaults, so a task still takes as many tiny files.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 16 * 2**20, "spark.sql.files.openCostInBytes": 2**19}
+
+# For each changed setting: its first value, then that of every open block.
+_held_settings: dict[tuple[SparkSession, str], dict[object, str]] = {}
+_settings_lock = Lock()
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -48,15 +58,29 @@ def local_settings(cores: int) -> dict[str, str]:
 
 @contextmanager
 def changed_settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block."""
-    earlier = {name: spark.conf.get(name) for name in changed}
+    """Apply SQL settings for the length of a block. Blocks of several threads may end in any order."""
+    block, entered = object(), []
     try:
-        for name, value in changed.items():
-            spark.conf.set(name, value)
+        with _settings_lock:
+            for name, value in changed.items():
+                _held_settings.setdefault((spark, name), {None: spark.conf.get(name)})[block] = value
+                entered.append(name)
+                spark.conf.set(name, value)
         yield
     finally:
-        for name, value in earlier.items():
-            spark.conf.set(name, value)
+        with _settings_lock:
+            for name in entered:
+                held = _held_settings.pop((spark, name))
+                del held[block]
+                if len(held) > 1:
+                    _held_settings[spark, name] = held
+                spark.conf.set(name, next(reversed(held.values())))
+
+
+def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, read files in pieces that a task can sort in memory. Lower settings are kept."""
+    lowered = {name: str(min(_in_bytes(spark.conf.get(name)), limit)) for name, limit in _SMALL_SPLITS.items()}
+    return changed_settings(spark, lowered)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -104,3 +128,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def _in_bytes(size: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)i?b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")

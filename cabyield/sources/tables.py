@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 from secrets import randbelow
@@ -21,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cabyield.functions.names import quoted
-from cabyield.session import run_together
+from cabyield.session import run_together, small_splits
 from cabyield.sources import storage
 
 # The values of a table's first partition columns, as they are spelled in folder names.
@@ -48,7 +49,7 @@ class Table:
 
     A write does not shuffle: each task stores the rows that it holds (``operators.spreading`` lays
     them out beforehand). ``cluster_by`` orders the rows within each file, which lets scans skip row
-    groups and pages.
+    groups and pages. A task holds all its rows for that, so such a write reads its input in small splits.
     """
 
     spark: SparkSession
@@ -126,7 +127,7 @@ class Table:
         """Add rows beside the stored ones."""
         # In the default staging folder, the commit would also pick up the files of an append that was killed.
         writer = self._writer(rows, self.partition_by).option(_STAGING_NUMBER, randbelow(2**31))
-        writer.mode("append").parquet(self.path)
+        self._save(writer.mode("append"), self.path)
 
     def append_values(self, rows: Sequence[tuple]) -> None:
         """Add a few rows of bookkeeping. They make up one file, so all of them appear or none."""
@@ -138,7 +139,7 @@ class Table:
             raise ValueError(f"{partition!r} does not name one partition of {self.path}")
         fixed, free = self.partition_by[: len(partition)], self.partition_by[len(partition) :]
         writer = self._writer(rows.drop(*fixed), free).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self.folder(partition))
+        self._save(writer.mode("overwrite"), self.folder(partition))
 
     def overwrite_partitions(self, rows: DataFrame, covering: Iterable[Partition] = ()) -> None:
         """Replace the partitions that ``rows`` fall into and leave the others alone.
@@ -148,7 +149,7 @@ class Table:
         """
         earlier = storage.look_up_all(self.version, covering)
         writer = self._writer(rows, self.partition_by).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
+        self._save(writer.mode("overwrite"), self.path)
         present = storage.look_up_all(self.version, filter(earlier.get, earlier))
         self.truncate(partition for partition, version in present.items() if version == earlier[partition])
 
@@ -162,6 +163,10 @@ class Table:
             rows = rows.sortWithinPartitions(*partition_by, *self.cluster_by)
         return rows.write.partitionBy(*partition_by).option(_MARK_SUCCESS, "true")
 
+    def _save(self, writer: DataFrameWriter, folder: str) -> None:
+        with small_splits(self.spark) if self.cluster_by else nullcontext():
+            writer.parquet(folder)
+
     def _claim_folder(self) -> None:
         # The mark lies beside the folder, since an overwrite replaces everything inside it.
         parent, _, name = self.path.rpartition("/")
