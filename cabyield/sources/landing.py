@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cabyield.session import run_together
 from cabyield.sources.manifests import Manifests, read_manifests
-from cabyield.sources.tables import Partition, Table
+from cabyield.sources.tables import Partition, Table, unsorted_writes
 from cabyield.sources.trip_files import conform, files_of, months_in
 from cabyield.sources.warehouse import Warehouse
 
@@ -36,7 +36,7 @@ def land_files(warehouse: Warehouse, files: DataFrame) -> None:
     if warehouse.landed_trips.exists():
         land_months(warehouse, files, months_in(files))
     else:
-        warehouse.landed_trips.overwrite_partitions(_with_folder(files))
+        _land(warehouse.landed_trips, _with_folder(files))
 
 
 def land_months(warehouse: Warehouse, files: DataFrame, months: Sequence[str]) -> Manifests:
@@ -48,7 +48,7 @@ def land_months(warehouse: Warehouse, files: DataFrame, months: Sequence[str]) -
     earlier = {month: _last_delivery(warehouse, month) for month in months}
     actions = [partial(read_manifests, files_of(files, *months))]
     if new := [month for month in months if earlier[month] is None]:
-        actions.append(partial(warehouse.landed_trips.overwrite_partitions, _with_folder(files_of(files, *new))))
+        actions.append(partial(_land, warehouse.landed_trips, _with_folder(files_of(files, *new))))
     manifests = run_together(warehouse.spark, *actions)[0]
 
     for month, manifest in manifests.items():
@@ -56,7 +56,7 @@ def land_months(warehouse: Warehouse, files: DataFrame, months: Sequence[str]) -
         if earlier[month] and manifest.issue not in _issues_of(last, like=files):
             last = _delivery(warehouse, month, last.number + 1)
             reissue = _with_folder(files_of(files, month)).withColumn("reissue", F.lit(last.number))
-            last.table.overwrite_partitions(reissue)
+            _land(last.table, reissue)
         last.table.mark(last.partition, manifest.issue)
     return manifests
 
@@ -88,6 +88,11 @@ def landing_inventory(warehouse: Warehouse, months: Sequence[str]) -> DataFrame:
     )
 
 
+def _land(table: Table, rows: DataFrame) -> None:
+    with unsorted_writes(rows.sparkSession):
+        table.overwrite_partitions(rows)
+
+
 def _with_folder(files: DataFrame) -> DataFrame:
     return conform(files).selectExpr("*", *_FOLDER_NAMES)
 

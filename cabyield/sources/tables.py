@@ -8,8 +8,8 @@ A table is marked as this library's own before its first write; a filled folder
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
-from contextlib import nullcontext
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import partial
 from secrets import randbelow
@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cabyield.functions.names import quoted
-from cabyield.session import run_together, small_splits
+from cabyield.session import changed_settings, run_together, small_splits
 from cabyield.sources import storage
 
 # The values of a table's first partition columns, as they are spelled in folder names.
@@ -30,6 +30,7 @@ Partition = tuple[str, ...]
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _STAGING_NUMBER = "mapreduce.job.application.attempt.id"
+_OPEN_FILES_PER_TASK = {"spark.sql.maxConcurrentOutputFileWriters": "12"}
 _COPY, _CURRENT = "table_copy", "current"
 _GLOB_CHARACTER = re.compile(r"[*?\[\]{}]")
 _PLAIN_VALUE = re.compile(r"[A-Za-z0-9_-]+")
@@ -220,6 +221,16 @@ class WholeTable(Table):
             super().overwrite(self.empty(), partition)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Within a block, a task keeps a file open for each of a few partitions instead of sorting its rows by them.
+
+    A task that meets more partitions sorts the rest of its rows, so the input is read in small splits.
+    """
+    with changed_settings(spark, _OPEN_FILES_PER_TASK), small_splits(spark):
+        yield
+
+
 def values(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
     """A DataFrame of a few given rows. Passing them as Arrow spares starting a Python worker."""
     records = [dict(zip(schema.names, row)) for row in rows]
