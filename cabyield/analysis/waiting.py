@@ -13,7 +13,7 @@ from cabyield.functions.exact import hourly_rate, sums
 from cabyield.functions.wall_clock import DAY, HOUR, MINUTE, SECOND, date_of, floor_micros, from_micros, to_micros
 from cabyield.marts.definitions import MIN_TRIPS
 from cabyield.operators.enrichment import EARNINGS_TOTALS, trip_ends
-from cabyield.operators.timeline import before, block_of, block_width, so_far, with_next_marker
+from cabyield.operators.timeline import before, block_of, block_width, so_far, task_count, with_next_marker
 
 # A cab that has seen no pickup for this long is taken to have left.
 PATIENCE_SECONDS = 3600
@@ -150,7 +150,7 @@ def _dropoff_waits(trips: DataFrame, width: int | None, *keys: str) -> DataFrame
     )
     horizon = (PATIENCE_SECONDS + 1) * SECOND
     # In blocks as long as the horizon, a pickup has a single copy.
-    waiting = with_next_marker(timeline, "location_id", horizon, width or horizon, EARNINGS_TOTALS)
+    waiting = with_next_marker(timeline, "location_id", horizon, width or horizon, EARNINGS_TOTALS, task_count(trips))
     return waiting.withColumn("wait", F.expr(f"(next_at - at) DIV {SECOND}"))
 
 

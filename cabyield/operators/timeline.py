@@ -8,17 +8,24 @@ instant first, so repeated rows cannot swell a block.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cabyield.functions.exact import sums
 from cabyield.functions.wall_clock import DAY, HOUR, MINUTE, floor_micros
-from cabyield.session import estimated_bytes
+from cabyield.session import core_count, estimated_bytes
 
 # The block width for inputs up to a size in bytes. Larger inputs get blocks of a minute.
 _WIDTH_UP_TO_BYTES = {32 * 2**20: DAY, 32 * 2**30: HOUR}
 
+# About 200,000 stored trips, whose events take some forty times that room while they are merged.
+_BYTES_PER_TASK = 4 * 2**20
+_MAX_TASKS = 2**15
+# An estimate beyond this only says that Spark does not know the size.
+_UNKNOWN_BYTES = 2**50
+
 
 def block_width(trips: DataFrame) -> int:
     """A width that keeps blocks small, yet far fewer than the events. No result depends on it."""
@@ -26,6 +33,14 @@ def block_width(trips: DataFrame) -> int:
     return next((width for limit, width in _WIDTH_UP_TO_BYTES.items() if size <= limit), MINUTE)
 
 
+def task_count(trips: DataFrame) -> int:
+    """Enough tasks for each to merge and sort its share of the events in memory. No result depends on it."""
+    spark, size = trips.sparkSession, estimated_bytes(trips)
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = ceil(size / _BYTES_PER_TASK) if size < _UNKNOWN_BYTES else configured
+    return max(core_count(spark), min(wanted, max(configured, _MAX_TASKS)))
+
+
 def block_of(width: int) -> Column:
     """The start of the block that holds ``at``.
 
@@ -45,23 +60,34 @@ def before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def with_next_marker(timeline: DataFrame, key: str, horizon: int, width: int, totals: Sequence[str]) -> DataFrame:
+def with_next_marker(
+    timeline: DataFrame, key: str, horizon: int, width: int, totals: Sequence[str], tasks: int | None = None
+) -> DataFrame:
     """A forward as-of join in one pass: give events ``next_at``, the first strictly later marker of their key.
 
     ``timeline`` holds events and markers, told apart by ``is_marker``. Events that differ only in the
     columns ``totals`` are added up. ``next_at`` is null unless it comes less than ``horizon`` microseconds
     after the event. Events and markers are sorted together and never paired up. To let an event see past
     the end of its block, markers are copied into the blocks that they are in reach of, where all but the
-    first collapse before the shuffle.
+    first collapse before the sort.
+
+    Few events are alike, so merging them where they are read would hold a whole split in memory. They are
+    dealt out to ``tasks`` tasks first, apart by the task that read them. Copies of one row thus collapse in
+    many tasks before their block is brought together.
     """
+    tasks = tasks or task_count(timeline)
     in_reach = F.when(F.col("is_marker"), floor_micros(f"at - {horizon}", width)).otherwise(floor_micros("at", width))
     copies = timeline.where(~F.col("is_marker") | F.col(key).isNotNull()).withColumn(
         "block", F.explode(F.sequence(in_reach, floor_micros("at", width), F.lit(width)))
     )
     alike = [name for name in timeline.columns if name not in ("at", *totals)]
-    merged = copies.groupBy(*alike, "block", F.expr(f"least(at, block + {width}) AS place")).agg(
-        F.expr("min(at) AS at"), *sums(*totals)
-    )
+
+    def merge(events: DataFrame, *apart: str) -> DataFrame:
+        place = F.expr(f"least(at, block + {width}) AS place")
+        groups = events.repartition(tasks, key, "block", *apart).groupBy(*alike, "block", place, *apart)
+        return groups.agg(F.expr("min(at) AS at"), *sums(*totals)).drop("place")
+
+    merged = merge(merge(copies.withColumn("reader", F.spark_partition_id()), "reader"))
     # Going backwards, an event is met before a marker of its own instant and so does not see it.
     backwards = Window.partitionBy(key, "block").orderBy(F.desc("at"), "is_marker")
     return (

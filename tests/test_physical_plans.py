@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from cabyield.analysis import queries as analysis
 from cabyield.catalog import queries_of
 from cabyield.marts import queries as marts
-from cabyield.operators import joins
+from cabyield.operators import joins, timeline
 from cabyield.operators.queries import enriched_trips
 from cabyield.plans import building, loading, runs
 from cabyield.session import changed_settings
@@ -84,6 +84,17 @@ def test_analyses_of_waiting_scan_the_trips_once(spark, odd_extract, name):
     assert plan(result).split("== Initial Plan ==")[0].count("FileScan") == 1
 
 
+@pytest.mark.parametrize("name", ["next_pickup_wait", "wait_adjusted_earnings"])
+def test_waits_are_merged_in_tasks_whose_number_follows_the_input(spark, odd_extract, monkeypatch, name):
+    def tasks_for(size):
+        monkeypatch.setattr(timeline, "estimated_bytes", lambda _: size)
+        text = plan(getattr(analysis, name)(spark, odd_extract))
+        assert not re.search("Aggregate|Sort", text.rpartition("Exchange")[2])
+        return [int(count) for count in re.findall(r"hashpartitioning\(.*block.*, (\d+)\)", text)]
+
+    assert (tasks_for(2**31), tasks_for(6 * 2**31)) == ([512, 512], [3072, 3072])
+
+
 def test_the_clean_table_is_built_from_the_raw_table_without_a_shuffle(spark, warehouse, written):
     loading.replace_files(warehouse, raw_rows(spark, [trip()]))
     building.replace_clean(warehouse)
