@@ -89,8 +89,8 @@ def landing_inventory(warehouse: Warehouse, months: Sequence[str]) -> DataFrame:
 
 
 def _land(table: Table, rows: DataFrame) -> None:
-    with unsorted_writes(rows.sparkSession):
-        table.overwrite_partitions(rows)
+    with unsorted_writes(rows) as unsorted:
+        table.overwrite_partitions(unsorted)
 
 
 def _with_folder(files: DataFrame) -> DataFrame:

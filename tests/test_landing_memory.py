@@ -9,7 +9,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabyield.session import changed_settings
 from cabyield.sources import landing
+from cabyield.sources.tables import unsorted_writes
 from tests.builders import raw_rows, trip
 from tests.comparing import assert_same_rows
 
@@ -43,3 +45,11 @@ def test_a_task_with_more_months_than_open_files_lands_them_all(spark, warehouse
     files = raw_rows(spark, [trip(f"{month}-10") for month in months] * 2).coalesce(1)
     landing.land_files(warehouse, files)
     assert_same_rows(landing.read_landed(warehouse, months).select(*files.columns), files)
+
+
+def test_an_unsorted_write_keeps_the_settings_and_leaves_other_writes_their_sort(spark):
+    writers, zone = "spark.sql.maxConcurrentOutputFileWriters", "spark.sql.session.timeZone"
+    with changed_settings(spark, {zone: "Asia/Kathmandu"}), unsorted_writes(spark.range(3)) as unsorted:
+        assert spark.conf.get(writers) == "0"
+        assert [unsorted.sparkSession.conf.get(name) for name in (writers, zone)] == ["12", "Asia/Kathmandu"]
+    assert not spark.catalog.listTables("global_temp", "unsorted_*")
