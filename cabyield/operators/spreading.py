@@ -12,7 +12,7 @@ from datetime import date
 from itertools import accumulate
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabyield.operators.joins import broadcast_within, join_null_safe
@@ -44,6 +44,12 @@ def typical_day(sizes: Collection[int]) -> int:
     return next((size for size, so_far in zip(ordered, accumulate(ordered)) if 2 * so_far >= total), 0)
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """The number of tasks for rows that each task has to hold in memory."""
+    usable_cores = min(core_count(spark), 1 + row_count // MIN_ROWS_PER_TASK)
+    return max(usable_cores, ceil(row_count / MAX_ROWS_PER_TASK))
+
+
 def spread_days(rows: DataFrame, sizes: DaySizes, pickup_time: str) -> DataFrame:
     """Shuffle ``rows`` into evenly filled tasks that hold whole days or parts of one crowded day.
 
@@ -53,8 +59,7 @@ def spread_days(rows: DataFrame, sizes: DaySizes, pickup_time: str) -> DataFrame
     """
     costs = {day: sizes[day] + _FILE_COST_IN_ROWS for day in sorted(sizes, key=str)}
     total = sum(costs.values())
-    usable_cores = min(core_count(rows.sparkSession), 1 + total // MIN_ROWS_PER_TASK)
-    tasks = max(usable_cores, ceil(total / MAX_ROWS_PER_TASK))
+    tasks = tasks_for(rows.sparkSession, total)
     places = [
         (day, start * tasks // total, ceil(cost * tasks / total))
         for (day, cost), start in zip(costs.items(), accumulate(costs.values(), initial=0))

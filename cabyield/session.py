@@ -7,14 +7,18 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, contextmanager, suppress
 from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from cabyield.functions.names import quoted
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_ACTIONS = 8
 
 # Rows that wait in a sort take over ten times the room that they have in Parquet. Both limits are
@@ -79,8 +83,46 @@ def changed_settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterato
 
 def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
     """Within a block, read files in pieces that a task can sort in memory. Lower settings are kept."""
-    lowered = {name: str(min(_in_bytes(spark.conf.get(name)), limit)) for name, limit in _SMALL_SPLITS.items()}
-    return changed_settings(spark, lowered)
+    return changed_settings(spark, _lowered_splits(spark))
+
+
+def read_in_small_splits(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """Like :func:`small_splits`, for rows that outlive any block, as those of a stream do.
+
+    Files are split by the settings of the session that opened them, so ``read`` is given one of its own.
+    """
+    with moved_to(spark, read(own_session(spark, _lowered_splits(spark))), "split") as rows:
+        return rows
+
+
+def shuffles_into(spark: SparkSession, tasks: int) -> AbstractContextManager[None]:
+    """Within a block, shuffle into exactly ``tasks`` partitions.
+
+    Adaptive execution would merge them by their compressed size, which says little of their size in memory.
+    """
+    settings = {SHUFFLE_PARTITIONS: str(tasks), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    return changed_settings(spark, settings)
+
+
+def own_session(spark: SparkSession, changed: Mapping[str, str]) -> SparkSession:
+    """A new session with the settings of ``spark`` and the ``changed`` ones, which no other thread sees."""
+    own = spark.newSession()
+    for name, value in {**spark.conf.getAll, **changed}.items() - own.conf.getAll.items():
+        # A session may list settings of the cluster, which Spark refuses to set on another.
+        with suppress(AnalysisException):
+            own.conf.set(name, value)
+    return own
+
+
+@contextmanager
+def moved_to(spark: SparkSession, rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """The ``rows`` of another session as a DataFrame of ``spark``, by way of a view that ends with the block."""
+    view = f"{purpose}_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        yield spark.table(f"{quoted(spark.conf.get('spark.sql.globalTempDatabase'))}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -130,6 +172,10 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [action.result() for action in running]
 
 
+def _lowered_splits(spark: SparkSession) -> dict[str, str]:
+    return {name: str(min(_in_bytes(spark.conf.get(name)), limit)) for name, limit in _SMALL_SPLITS.items()}
+
+
 def _in_bytes(size: str) -> int:
     number, unit = re.fullmatch(r"(\d+)([kmgtp]?)i?b?", size.strip().lower()).groups()
     return int(number) * 1024 ** "bkmgtp".index(unit or "b")

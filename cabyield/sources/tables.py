@@ -9,21 +9,20 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager, nullcontext, suppress
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import partial
-from secrets import randbelow, token_hex
+from secrets import randbelow
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cabyield.functions.names import quoted
-from cabyield.session import run_together, small_splits
+from cabyield.session import moved_to, own_session, run_together, small_splits
 from cabyield.sources import storage
 
 # The values of a table's first partition columns, as they are spelled in folder names.
@@ -230,18 +229,9 @@ def unsorted_writes(rows: DataFrame) -> Iterator[DataFrame]:
     The rows move to a session of their own: Spark reads the setting both when it plans a write and when
     it starts it, and another thread's write would fail if it changed in between.
     """
-    spark, view = rows.sparkSession, f"unsorted_{token_hex(16)}"
-    own = spark.newSession()
-    for name, value in (spark.conf.getAll | _OPEN_FILES_PER_TASK).items() - own.conf.getAll.items():
-        # A session may list settings of the cluster, which Spark refuses to set on another.
-        with suppress(AnalysisException):
-            own.conf.set(name, value)
-    rows.createGlobalTempView(view)
-    try:
-        with small_splits(spark):
-            yield own.table(f"{quoted(spark.conf.get('spark.sql.globalTempDatabase'))}.{view}")
-    finally:
-        spark.catalog.dropGlobalTempView(view)
+    spark = rows.sparkSession
+    with moved_to(own_session(spark, _OPEN_FILES_PER_TASK), rows, "unsorted") as moved, small_splits(spark):
+        yield moved
 
 
 def values(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:

@@ -77,8 +77,12 @@ class Days:
         folders = ((str(day), str(self._slot(entry))) for day, entry in entries)
         return self.state.table.read_partitions(folders).where("entry IS NULL").select(*self.state.schema.names)
 
+    def size(self) -> int:
+        """Roughly how many rows the days hold."""
+        return sum(head.day_size for head in self.heads.values())
+
     def add(self, rows: DataFrame, sizes: DaySizes, batch_id: int) -> None:
-        """Add ``rows`` to the days in ``sizes``."""
+        """Add ``rows`` to the days in ``sizes``. The write runs in the session of ``rows``."""
         heads = {day: self.heads.get(day, _Head()) for day in sizes}
         full = {day for day, head in heads.items() if head.entry - head.snapshot + 1 >= self.state.max_entries}
         written = {day: size + (heads[day].day_size if day in full else 0) for day, size in sizes.items()}
@@ -86,7 +90,7 @@ class Days:
             day: _Head(head.entry + 1, head.entry + 1 if day in full else head.snapshot, head.day_size + sizes[day])
             for day, head in heads.items()
         }
-        self._write(self.read(full).union(rows.select(*self.state.schema.names)), written, following, batch_id)
+        self._write(rows.select(*self.state.schema.names).union(self.read(full)), written, following, batch_id)
 
     def replace(self, rows: DataFrame, added: DaySizes, batch_id: int) -> None:
         """Make ``rows`` the whole content of these days and of those in ``added``, to which they have added so many."""

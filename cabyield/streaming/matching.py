@@ -2,10 +2,13 @@
 
 Matching rows share their pickup time, so a batch is compared only with the stored rows of its own
 pickup days. The comparison is an aggregation, in which any number of copies collapse map-side.
+Most rows have no copy and stay in a task's memory, so the number of tasks follows the counted rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,8 +19,8 @@ from cabyield.audits.money import ledger_entries
 from cabyield.functions.wall_clock import date_of
 from cabyield.operators.cleaning import clean, is_one_of
 from cabyield.operators.joins import MAX_BROADCAST_ROWS, broadcast_within
-from cabyield.operators.spreading import DaySizes, rows_per_day
-from cabyield.session import checkpoint, run_together
+from cabyield.operators.spreading import DaySizes, rows_per_day, tasks_for
+from cabyield.session import checkpoint, run_together, shuffles_into, small_splits
 from cabyield.sources.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, TRIP_KEY, columns
 from cabyield.sources.warehouse import Warehouse
 from cabyield.streaming.day_state import Days, DayState
@@ -41,7 +44,8 @@ def start_deduplication(warehouse: Warehouse, raw: DataFrame, interval: str | No
         sizes = rows_per_day(reports)
         stored = state.before(batch_id, sizes)
         sightings = _with_earlier(reports, sizes, stored).groupBy(*reports.columns)
-        stored.add(sightings.agg(F.expr("bool_or(is_earlier) AS seen")).where("NOT seen"), sizes, batch_id)
+        with _small_tasks(reports, sizes, stored):
+            stored.add(sightings.agg(F.expr("bool_or(is_earlier) AS seen")).where("NOT seen"), sizes, batch_id)
 
     stream = clean(raw, keep=["vendorid"]).select(*state.schema.names)
     return start_batches(stream, add_new_reports, warehouse, state.name, interval)
@@ -87,14 +91,25 @@ def start_refund_alerts(warehouse: Warehouse, raw: DataFrame, interval: str | No
     return start_batches(stream, match, warehouse, alerts.name, interval)
 
 
+@contextmanager
+def _small_tasks(batch: DataFrame, sizes: DaySizes, stored: Days) -> Iterator[None]:
+    """Within a block, group a batch and its stored days in tasks of bounded size, on both sides of the shuffle.
+
+    The shuffle is set in the batch's session, which belongs to its stream alone.
+    """
+    tasks = tasks_for(batch.sparkSession, sum(sizes.values()) + stored.size())
+    with small_splits(stored.state.warehouse.spark), shuffles_into(batch.sparkSession, tasks):
+        yield
+
+
 def _with_earlier(batch: DataFrame, sizes: DaySizes, stored: Days) -> DataFrame:
     """The rows of a batch together with the stored rows that could match them, told apart by ``is_earlier``.
 
     A few late trips can touch many full days. Of those days, only rows with one of their pickup
-    times go on to the shuffle.
+    times go on to the shuffle. The result belongs to the batch's session.
     """
     grazed = {day: sizes[day] for day in stored.heads if sizes[day] * len(sizes) <= MAX_BROADCAST_ROWS}
     pickup_times = broadcast_within(batch.where(is_one_of(grazed)).select("pickup_at"), sum(grazed.values()))
     possible_matches = stored.read(grazed).join(pickup_times, "pickup_at", "semi")
     earlier = stored.read(sizes.keys() - grazed).unionByName(possible_matches)
-    return earlier.withColumn("is_earlier", F.lit(True)).unionByName(batch.withColumn("is_earlier", F.lit(False)))
+    return batch.withColumn("is_earlier", F.lit(False)).unionByName(earlier.withColumn("is_earlier", F.lit(True)))

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from cabyield.session import changed_settings, core_count
+from cabyield.session import SHUFFLE_PARTITIONS, changed_settings, core_count, read_in_small_splits
 from cabyield.sources.schemas import BIGINT, columns
 from cabyield.sources.tables import Table
 from cabyield.sources.warehouse import Warehouse
@@ -18,18 +18,22 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 _MIN_STATE_STORES = 8
 _POLL_SECONDS = 5
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def file_stream(table: Table, files_per_batch: int | None = None) -> DataFrame:
     """The rows of a table, in its declared schema, as its files appear.
 
     Every new file counts as new rows. Re-issues are therefore landed in an area of their own.
+    A batch comes in small splits, since a task that groups its rows may have to hold all of them.
     """
-    reader = table.spark.readStream.schema(table.schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(table.path).drop("year", "month")
+
+    def read(spark: SparkSession) -> DataFrame:
+        reader = spark.readStream.schema(table.schema)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(table.path)
+
+    return read_in_small_splits(table.spark, read).drop("year", "month")
 
 
 def start_batches(
@@ -51,8 +55,8 @@ def start_running_totals(
     every batch. A few thousand groups need no more than one for each core.
     """
     spark = totals.sparkSession
-    stores = min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), max(core_count(spark), _MIN_STATE_STORES))
-    with changed_settings(spark, {_SHUFFLE_PARTITIONS: str(stores)}):
+    stores = min(int(spark.conf.get(SHUFFLE_PARTITIONS)), max(core_count(spark), _MIN_STATE_STORES))
+    with changed_settings(spark, {SHUFFLE_PARTITIONS: str(stores)}):
         return _start(totals.writeStream.outputMode("complete").foreachBatch(publish), warehouse, job, interval)
 
 
