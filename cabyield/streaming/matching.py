@@ -79,7 +79,8 @@ def start_refund_alerts(warehouse: Warehouse, raw: DataFrame, interval: str | No
                 F.expr("bool_or(is_earlier AND refunded) AS was_refunded"),
             )
         )
-        changes = checkpoint(states.where("charged != was_charged OR refunded != was_refunded"))
+        with _small_tasks(entries, sizes, stored):
+            changes = checkpoint(states.where("charged != was_charged OR refunded != was_refunded"))
         run_together(
             warehouse.spark,
             partial(stored.add, changes, sizes, batch_id),

@@ -73,3 +73,8 @@ def test_a_batch_reads_a_large_file_in_pieces(spark, warehouse, tmp_path):
 def test_more_reports_are_compared_in_more_tasks(warehouse, distinct_trips, matched_shares):
     finish(matching.start_deduplication(warehouse, file_stream(distinct_trips)))
     assert sum(matched_shares) == TRIPS and max(matched_shares) <= 800_000
+
+
+def test_more_charges_are_matched_in_more_tasks(warehouse, distinct_trips, matched_shares):
+    finish(matching.start_refund_alerts(warehouse, file_stream(distinct_trips)))
+    assert sum(matched_shares) == TRIPS and max(matched_shares) <= 800_000
