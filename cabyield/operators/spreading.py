@@ -12,7 +12,7 @@ from datetime import date
 from itertools import accumulate
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabyield.operators.joins import broadcast_within, join_null_safe
@@ -38,6 +38,12 @@ def rows_per_day(rows: DataFrame) -> DaySizes:
     return dict(rows.groupBy("pickup_date").count().collect())
 
 
+def day_counts(most_days: int) -> Column:
+    """Aggregate: pairs of a ``pickup_date`` and its rows. Exact for up to ``most_days`` days, as each has a counter."""
+    counters = max(most_days, 1)
+    return F.expr(f"approx_top_k(pickup_date, {counters}, {counters})")
+
+
 def typical_day(sizes: Collection[int]) -> int:
     """The size of the day that holds the middle row. Neither many stray days nor one crowded day move it far."""
     ordered, total = sorted(sizes), sum(sizes)

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabyield.operators.cleaning import clean, with_pickup_date
-from cabyield.operators.spreading import rows_per_day, spread_days
+from cabyield.operators.spreading import DaySizes, day_counts, rows_per_day, spread_days
+from cabyield.session import observed_write
 from cabyield.sources.schemas import BIGINT, CLEAN_TRIPS, DOUBLE, ROUTE, TRIP_KEY, columns
 from cabyield.sources.tables import Table
 from cabyield.sources.warehouse import Warehouse
@@ -43,9 +44,10 @@ def merge_corrections(warehouse: Warehouse, raw_corrections: DataFrame) -> None:
     """Update or insert the valid trips of ``raw_corrections``. Only their days are read or written."""
     _apply_staged_days(warehouse)
     corrections = clean(raw_corrections, ["vendorid"])
-    stored = keyed_trips(warehouse).read_partitions((str(day),) for day in rows_per_day(corrections))
-    _staged_days(warehouse).overwrite(_merged(stored, corrections))
-    _apply_staged_days(warehouse)
+    days = rows_per_day(corrections)
+    merged = _merged(keyed_trips(warehouse).read_partitions((str(day),) for day in days), corrections)
+    written = observed_write(_staged_days(warehouse).overwrite, merged, sizes=day_counts(len(days)))
+    _apply_staged_days(warehouse, dict(written["sizes"]))
 
 
 def merge_outcome(warehouse: Warehouse) -> DataFrame:
@@ -75,12 +77,14 @@ def _best_report(*first_by: str) -> Column:
     return F.max(F.struct(*first_by, "total_amount", *_DETAILS)).alias("best")
 
 
-def _apply_staged_days(warehouse: Warehouse) -> None:
+def _apply_staged_days(warehouse: Warehouse, sizes: DaySizes | None = None) -> None:
+    """Replace stored days with the staged ones. Those that a stopped merge left have no ``sizes`` and are counted."""
     staging = _staged_days(warehouse)
     if not staging.is_committed():
         return
     staged = staging.read()
-    if sizes := rows_per_day(staged):
+    sizes = rows_per_day(staged) if sizes is None else sizes
+    if sizes:
         keyed_trips(warehouse).overwrite_partitions(spread_days(staged, sizes, "pickup_at"))
         staging.truncate()
 

@@ -13,7 +13,7 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from cabyield.functions.names import quoted
 
@@ -152,6 +152,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def observed_write(write: Callable[[DataFrame], None], rows: DataFrame, **aggregates: Column) -> dict[str, Any]:
+    """Hand ``rows`` to ``write`` and return the named aggregates over them, which cost no scan of their own."""
+    observation = Observation()
+    write(rows.observe(observation, *(aggregate.alias(name) for name, aggregate in aggregates.items())))
+    return observation.get
+
+
 def core_count(spark: SparkSession) -> int:
     """The number of tasks that the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
 from cabyield.sources import storage
 
@@ -44,6 +44,22 @@ def storage_accesses(job: Callable[[], object]) -> list[str]:
     return paths
 
 
+def scanned_files(spark: SparkSession, job: Callable[[], object]) -> Counter[str]:
+    """Run a job and count for each data file the results and writes that were computed from it."""
+    files, frame = [], type(spark.range(0))
+    collect, write = frame.collect, DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, *args: object, **options: object) -> None:
+        files.extend(writer._df.inputFiles())
+        write(writer, *args, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "collect", lambda rows: files.extend(rows.inputFiles()) or collect(rows))
+        patch.setattr(DataFrameWriter, "parquet", note_and_write)
+        job()
+    return Counter(files)
+
+
 def crashes_before_write(job: Callable[[], object], is_fatal: Callable[[int, str], bool]) -> bool:
     """Run a job, but stop it at the first write whose number and path are fatal. False if there is none."""
     write, numbers = DataFrameWriter.parquet, count()
