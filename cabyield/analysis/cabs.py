next_hour_earnings: join dropoffs to the fares that follow them

Symptom: The query shuffled about eighteen times the size of the meter feed.
Evidence: On 0.05 GB it wrote 883 MB of shuffle and read 950 MB. Every fare became three events with wide running sums, which were built twice and shuffled again to pair each dropoff with its reading an hour later.
Fix: Find the dropoffs that leave a cab empty from narrow events by cab and minute, then join only those to the fares of their next hour, by cab and time block. No broadcast is added, and a fare earns for at most sixty dropoff instants however crowded its cab is.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1114 -> 378 s, shuffle 9.47 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 877 -> 537 MB; at 6 GB of input CPU 6119 -> 1604 s, shuffle 58.61 -> 16.36 GB, spill 9.51 -> 0.00 GB, read 2.33 -> 2.33 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 1283 -> 671 MB; with hot keys, at 1 GB of input CPU 1185 -> 437 s, shuffle 9.37 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 877 -> 537 MB.

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabyield.functions.exact import dollars, hourly_rate, sums
-from cabyield.functions.wall_clock import DAY, HOUR, MINUTE, SECOND, from_micros, to_micros
+from cabyield.functions.validity import MIN_SECONDS
+from cabyield.functions.wall_clock import DAY, HOUR, MINUTE, SECOND, floor_micros, from_micros, to_micros
 from cabyield.operators.cleaning import clean
 from cabyield.operators.enrichment import measure
 from cabyield.operators.timeline import before, block_of, block_width, so_far
@@ -19,9 +20,7 @@ from cabyield.operators.timeline import before, block_of, block_width, so_far
 MAX_BREAK = 6 * HOUR
 
 _BLOCK = ["cab_id", "block"]
-# The kinds of event, in the order in which those of one instant take effect.
-_DROPOFF, _HOUR_LATER, _PICKUP = range(3)
-# A fare accrues in whole units of this fraction of a cent for each microsecond, so running sums are exact.
+# A fare accrues in whole units of this fraction of a cent for each microsecond, so sums are exact.
 _UNITS_PER_CENT = "1E18D"
 
 
@@ -68,29 +67,35 @@ def cab_shifts(feed: DataFrame, width: int | None = None) -> DataFrame:
 def next_hour_earnings(feed: DataFrame, width: int | None = None) -> DataFrame:
     """By place and hour of a dropoff: the cab's wait for its next fare, and what it earns in the next hour.
 
-    A dropoff counts if it leaves the cab empty and the shift goes on. No fares are paired up: the hour's
-    earnings are the difference of two readings of all that the cab has earned so far.
+    A dropoff counts if it leaves the cab empty and the shift goes on. Such instants lie at least a minute
+    apart, so a fare follows at most sixty of them within the hour, however crowded its cab is.
     """
-    readings = _with_running_state(_events(_fares(feed)).select("*", block_of(width or block_width(feed))))
-    is_dropoff = F.col("kind") == _DROPOFF
+    fares = _fares(feed)
     dropoffs = (
-        readings.where(F.col("kind") != _PICKUP)
-        .groupBy("cab_id", F.expr(f"IF(kind = {_DROPOFF}, at, at - {HOUR}) AS dropoff"), "location_id", "fares")
-        .agg(
-            F.sum(F.when(is_dropoff, -F.col("earned")).otherwise(F.col("earned"))).alias("earned"),
-            F.max(F.when(is_dropoff & (F.col("under_way") == 0), F.expr("next.at - at"))).alias("wait"),
-            F.bool_or(is_dropoff & F.expr("next.location_id <=> location_id")).alias("stayed"),
-        )
+        _with_running_state(_events(fares))
+        .where(f"end = idle_since AND idle_until - end <= {MAX_BREAK} AND do_location_id IS NOT NULL")
+        .selectExpr("cab_id", "end AS dropoff", "idle_until - end AS wait", "do_location_id", "fares")
     )
-    return (
-        dropoffs.where(f"wait <= {MAX_BREAK} AND location_id IS NOT NULL")
-        .groupBy(F.expr("location_id AS do_location_id"), F.expr(f"pmod(dropoff, {DAY}) DIV {HOUR} AS dropoff_hour"))
-        .agg(
-            F.expr("sum(fares) AS dropoffs"),
-            F.expr("sum(IF(stayed, fares, 0)) AS stayed"),
-            F.expr(f"sum(wait / {MINUTE} * fares) / sum(fares) AS avg_wait_min"),
-            F.expr(f"sum(earned / {_UNITS_PER_CENT} * fares) / 100 / sum(fares) AS avg_next_hour_earnings"),
-        )
+    # Blocks shorter than the hour that follows a dropoff would only multiply its copies.
+    pairs = _with_following_fares(dropoffs, fares, width or max(block_width(feed), HOUR))
+    rate = f"CAST(total_cents * {_UNITS_PER_CENT} / (end - at) AS DECIMAL(28))"
+    # The dropoff itself is counted with the fare that ends its wait.
+    shares = pairs.withColumn("dropoffs", F.expr("IF(at = dropoff + wait, fares, 0)")).selectExpr(
+        "do_location_id",
+        f"pmod(dropoff, {DAY}) DIV {HOUR} AS dropoff_hour",
+        "dropoffs",
+        "IF(pu_location_id = do_location_id, dropoffs, 0) AS stayed",
+        f"wait / {MINUTE} * dropoffs AS wait_min",
+        f"{rate} * (greatest(least(end, dropoff + {HOUR}) - at, 0) * fares) AS earned",
+    )
+    totals = shares.groupBy("do_location_id", "dropoff_hour").agg(*sums("dropoffs", "stayed", "wait_min", "earned"))
+    return totals.selectExpr(
+        "do_location_id",
+        "dropoff_hour",
+        "dropoffs",
+        "stayed",
+        "wait_min / dropoffs AS avg_wait_min",
+        f"earned / {_UNITS_PER_CENT} / 100 / dropoffs AS avg_next_hour_earnings",
     )
 
 
@@ -102,32 +107,38 @@ def _fares(feed: DataFrame) -> DataFrame:
 
 
 def _events(fares: DataFrame) -> DataFrame:
-    """Pickups, dropoffs and the instants an hour after these, with how each changes the cab's running sums."""
-    rate = f"CAST(fare.total_cents * {_UNITS_PER_CENT} / (fare.end - at) AS DECIMAL(28)) AS rate"
-    kinds = f"""stack(3,
-        {_PICKUP}, at, fare.pu_location_id, 1,
-        {_DROPOFF}, fare.end, fare.do_location_id, -1,
-        {_HOUR_LATER}, fare.end + {HOUR}, fare.do_location_id, 0) AS (kind, instant, location_id, step)"""
-    events = fares.selectExpr("cab_id", rate, kinds).groupBy("cab_id", F.expr("instant AS at"), "kind", "location_id")
-    changes = events.agg(
-        F.expr("count(*) AS fares"), F.expr("sum(step) AS under_way"), F.expr("sum(step * rate) AS rate")
+    """Of a cab's fares that begin in one minute: the first pickup ``at``, and the ``fares`` that ``end`` last by place.
+
+    No valid fare is shorter than that minute, so they all overlap. Only the last dropoff can leave the cab
+    empty and only the first pickup can end a wait, which lets the calendar bound a crowded cab's events.
+    """
+    minute = Window.partitionBy(*_BLOCK)
+    return (
+        fares.select("cab_id", "at", "fare.end", "fare.do_location_id", block_of(MIN_SECONDS * SECOND))
+        .withColumns({"at": F.min("at").over(minute), "last_end": F.max("end").over(minute)})
+        .where("end = last_end")
+        .groupBy(*_BLOCK, "at", "end", "do_location_id")
+        .agg(F.expr("count(*) AS fares"))
     )
-    return changes.withColumn("head_start", F.expr("rate * at"))
 
 
 def _with_running_state(events: DataFrame) -> DataFrame:
-    """After each event: the fares ``under_way``, all that the cab has ``earned``, and its ``next`` pickup."""
-    running = ("under_way", "rate", "head_start")
-    pickup = F.expr(f"IF(kind = {_PICKUP}, struct(at, location_id), NULL)")
-    cab, block = Window.partitionBy("cab_id"), Window.partitionBy(*_BLOCK)
-    blocks = events.groupBy(*_BLOCK).agg(*sums(*running), F.min(pickup).alias("next"))
-    earlier_blocks = before(cab.orderBy("block"))
-    carried = blocks.select(
-        *_BLOCK,
-        *(F.coalesce(F.sum(name).over(earlier_blocks), F.lit(0)).alias(f"{name}_before") for name in running),
-        F.min("next").over(before(cab.orderBy(F.desc("block")))).alias("next_after"),
+    """After each event, when the cab next stands empty: ``idle_since`` a dropoff and ``idle_until`` a pickup."""
+    cab = Window.partitionBy("cab_id")
+    forwards, backwards = cab.orderBy("at", "do_location_id"), cab.orderBy(F.desc("at"), F.desc("do_location_id"))
+    state = {"busy_until": F.max("end").over(so_far(forwards)), "next_at": F.min("at").over(before(backwards))}
+    falls_idle = F.col("busy_until") <= F.col("next_at")
+    return events.withColumns(state).select(
+        *events.columns,
+        F.min(F.when(falls_idle, F.col("busy_until"))).over(so_far(backwards)).alias("idle_since"),
+        F.min(F.when(falls_idle, F.col("next_at"))).over(so_far(backwards)).alias("idle_until"),
     )
-    state = {name: F.col(f"{name}_before") + F.sum(name).over(block.orderBy("at", "kind")) for name in running}
-    following = F.coalesce(F.min(pickup).over(so_far(block.orderBy(F.desc("at"), F.desc("kind")))), "next_after")
-    stated = events.join(carried, _BLOCK).withColumns({**state, "next": following})
-    return stated.withColumn("earned", F.expr("rate * at - head_start"))
+
+
+def _with_following_fares(dropoffs: DataFrame, fares: DataFrame, width: int) -> DataFrame:
+    """Each dropoff once for the fare that ends its ``wait``, and once for each later one that begins within an hour."""
+    reach = f"greatest(wait, {HOUR})"
+    blocks = F.sequence(floor_micros("dropoff + wait", width), floor_micros(f"dropoff + {reach}", width), F.lit(width))
+    pickups = fares.select("cab_id", "at", "fare.end", "fare.total_cents", "fare.pu_location_id", block_of(width))
+    pairs = pickups.join(dropoffs.withColumn("block", F.explode(blocks)), _BLOCK)
+    return pairs.where(f"at - dropoff BETWEEN wait AND {reach}")
