@@ -34,8 +34,17 @@ def fingerprints(rows: DataFrame, *keys: str) -> DataFrame:
     ``weight`` counts every copy, in few enough bits that the sum over trillions of rows still fits.
     """
     hashed = rows.select(*keys, row_hash(rows.columns).alias("hash"))
-    return hashed.groupBy(*keys).agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("bit_xor(hash) AS parity"),
-        F.expr("sum(shiftright(hash, 44)) AS weight"),
-    )
+    return hashed.groupBy(*keys).agg(*_checksums(F.col("hash")))
+
+
+def fingerprint_where(condition: Column, names: Sequence[str]) -> Column:
+    """Aggregate: the one row that :func:`fingerprints` gives for the named columns where ``condition`` holds."""
+    return F.struct(*_checksums(F.when(condition, row_hash(names))))
+
+
+def _checksums(hashes: Column) -> list[Column]:
+    return [
+        F.count(hashes).alias("row_count"),
+        F.bit_xor(hashes).alias("parity"),
+        F.sum(F.shiftright(hashes, 44)).alias("weight"),
+    ]

@@ -59,9 +59,17 @@ def accepted_values(column: str, values: Iterable[object]) -> Check:
     return Check("accepted_values", column, ~F.col(column).isin(list(values)))
 
 
-def run_checks(table_name: str, rows: DataFrame, checks: Sequence[Check]) -> list[CheckResult]:
-    """Count the rows that fail each test."""
-    (counts,) = rows.agg(*(F.count_if(check.violation) for check in checks)).collect()
+def failure_counts(checks: Sequence[Check]) -> Column:
+    """Aggregate: for each test, the number of rows that fail it."""
+    return F.array(*(F.count_if(check.violation) for check in checks))
+
+
+def run_checks(
+    table_name: str, rows: DataFrame, checks: Sequence[Check], counts: Sequence[int] | None = None
+) -> list[CheckResult]:
+    """Count the rows that fail each test. ``counts`` spares the scan if a write took their :func:`failure_counts`."""
+    if counts is None:
+        ((counts,),) = rows.agg(failure_counts(checks)).collect()
     log.info("%s passed %d of %d tests", table_name, counts.count(0), len(checks))
     return [CheckResult(table_name, check.column_name, check.test, count) for check, count in zip(checks, counts)]
 

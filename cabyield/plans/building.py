@@ -11,10 +11,12 @@ alone could not do that, because a partly written set of days already moves it.
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
+from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from cabyield.functions.labels import ACCEPTED_PAYMENT_CODES
 from cabyield.functions.months import month_of
@@ -25,6 +27,7 @@ from cabyield.operators.enrichment import enrich
 from cabyield.operators.quality import Check, CheckResult, accepted_values, not_null, require, run_checks, skip_checks
 from cabyield.operators.spreading import rows_per_day, spread_days
 from cabyield.plans.loading import read_raw_days
+from cabyield.session import observed_write
 from cabyield.sources.raw_index import RawIndex
 from cabyield.sources.schemas import CLEAN_TRIPS, DATE, columns
 from cabyield.sources.tables import Table
@@ -78,13 +81,15 @@ def note_up_to_date(warehouse: Warehouse) -> None:
         note.write(versions)
 
 
-def replace_clean(warehouse: Warehouse, raw: DataFrame | None = None, skip_rules: Collection[str] = ()) -> None:
-    """Make all valid raw rows the clean table. Totals of its old content become void."""
+def replace_clean(
+    warehouse: Warehouse, raw: DataFrame | None = None, skip_rules: Collection[str] = (), **aggregates: Column
+) -> dict[str, Any]:
+    """Make all valid raw rows the clean table and return their ``aggregates``. Earlier totals become void."""
     trips = trips_by_day(warehouse, raw, skip_rules=skip_rules)
     totals = publishing.totals_table(warehouse)
     if totals.exists():
         totals.truncate()
-    warehouse.clean_trips.overwrite(trips)
+    return observed_write(warehouse.clean_trips.overwrite, trips, **aggregates)
 
 
 def extend_clean(warehouse: Warehouse, raw: DataFrame | None = None) -> None:
@@ -101,37 +106,44 @@ def extend_clean(warehouse: Warehouse, raw: DataFrame | None = None) -> None:
     rebuild_pending_days(warehouse, raw)
 
 
-def rebuild_pending_days(warehouse: Warehouse, raw: DataFrame | None = None) -> None:
-    """Replace the pending days of the clean table. A day without valid trips ends up empty."""
+def rebuild_pending_days(warehouse: Warehouse, raw: DataFrame | None = None, **aggregates: Column) -> dict[str, Any]:
+    """Replace the pending days of the clean table. A day without valid trips ends up empty.
+
+    Returns the ``aggregates`` of the written trips, or none if there was no day to write.
+    """
     if not warehouse.clean_trips.is_committed():
-        replace_clean(warehouse, raw)
-    elif days := pending_days(warehouse):
-        log.info("rebuilding %d days of the clean table", len(days))
-        warehouse.clean_trips.overwrite_partitions(trips_by_day(warehouse, raw, days), [(str(day),) for day in days])
+        return replace_clean(warehouse, raw, **aggregates)
+    days = pending_days(warehouse)
+    if not days:
+        return {}
+    log.info("rebuilding %d days of the clean table", len(days))
+    write = partial(warehouse.clean_trips.overwrite_partitions, covering=[(str(day),) for day in days])
+    return observed_write(write, trips_by_day(warehouse, raw, days), **aggregates)
 
 
-def build_marts(warehouse: Warehouse) -> list[CheckResult]:
+def build_marts(warehouse: Warehouse, failures: Sequence[int] | None = None) -> list[CheckResult]:
     """Test and total the clean trips that the marts do not show yet, then publish the marts.
 
     Raises ``QualityError`` before any mart or total is touched if those trips fail a test.
+    ``failures`` spares the tests their scan if they were counted while all those trips were written.
     """
     if publishing.has_totals(warehouse):
         months = {month_of(day) for day in pending_days(warehouse)}
         trips = warehouse.clean_trips.read_partitions((f"{month}-*",) for month in months)
-        results = require_clean(trips)
+        results = require_clean(trips, failures)
         publishing.replace_month_totals(warehouse, trips, months)
     else:
         trips = warehouse.clean_trips.read()
-        results = require_clean(trips)
+        results = require_clean(trips, failures)
         publishing.replace_all_totals(warehouse, trips)
     results += publishing.publish_marts(warehouse)
     clear_pending(warehouse)
     return results
 
 
-def require_clean(trips: DataFrame) -> list[CheckResult]:
-    """Run the clean table's tests. A failure reports the mart's tests as skipped."""
-    results = run_checks("clean_trips", trips, clean_checks())
+def require_clean(trips: DataFrame, failures: Sequence[int] | None = None) -> list[CheckResult]:
+    """Run the clean table's tests, or judge their known ``failures``. A failure reports the mart's tests as skipped."""
+    results = run_checks("clean_trips", trips, clean_checks(), failures)
     require(results + skip_checks(publishing.TESTED_MART, publishing.mart_checks()))
     return results
 

@@ -1,24 +1,25 @@
 """Carrying new files, re-issued files and added rows through to the marts, wherever their days lie.
 
 Unlike the watermark, this misses neither late rows nor older months, and a trip with a wrong
-future clock blocks nothing.
+future clock blocks nothing. Trips are tested while they are written to the clean table, not by reading them again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from cabyield.functions.fingerprints import fingerprints
+from cabyield.functions.fingerprints import fingerprint_where, fingerprints
 from cabyield.marts import publishing
 from cabyield.operators.cleaning import clean
-from cabyield.operators.quality import CheckResult
+from cabyield.operators.quality import CheckResult, failure_counts
 from cabyield.plans import building, loading
-from cabyield.session import run_together
+from cabyield.session import observed_write, run_together
 from cabyield.sources.manifests import Manifests, read_manifests
 from cabyield.sources.raw_index import RawIndex
 from cabyield.sources.warehouse import Warehouse
@@ -48,8 +49,10 @@ def add_rows(warehouse: Warehouse, rows: DataFrame) -> list[CheckResult]:
 def _carry_through(warehouse: Warehouse, rows: DataFrame, manifests: Manifests, change: RawChange) -> list[CheckResult]:
     """Unless an earlier job is unfinished, the marts are refreshed from the changed files alone."""
     days = _affected_days(warehouse, manifests)
-    complete = warehouse.clean_trips.is_committed() and publishing.has_totals(warehouse)
-    if not complete or building.pending_days(warehouse):
+    if not warehouse.clean_trips.is_committed():
+        written = _rebuild(warehouse, rows, manifests, days, change, failures=_failures())
+        return building.build_marts(warehouse, written["failures"])
+    if not publishing.has_totals(warehouse) or building.pending_days(warehouse):
         _rebuild(warehouse, rows, manifests, days, change)
         return building.build_marts(warehouse)
 
@@ -66,30 +69,23 @@ def _carry_through(warehouse: Warehouse, rows: DataFrame, manifests: Manifests,
 def _append_trips(warehouse: Warehouse, months: Collection[str]) -> list[CheckResult]:
     """Add files of which the clean table has no trip yet. No stored trip is read, even on the days of their strays."""
     trips = _file_trips(warehouse, months)
-    append, refresh = partial(warehouse.clean_trips.append, trips), partial(_refresh_marts, warehouse, trips, months)
-    _, results = run_together(warehouse.spark, append, refresh)
-    return results
+    written = observed_write(warehouse.clean_trips.append, trips, failures=_failures())
+    return _refresh_marts(warehouse, trips, months, written["failures"])
 
 
 def _replace_trips(
     warehouse: Warehouse, months: Collection[str], days: set[date], change_raw: Callable[[], int]
 ) -> list[CheckResult]:
-    """Rebuild the clean days of known files beside the refresh of the marts.
+    """Rebuild the clean days of known files, then refresh the marts.
 
     Rebuilding a day also brings in the trips of other files that a watermark had skipped, and
     then its whole month is totalled again.
     """
-    other_files = partial(_other_files, warehouse, days, months)
-
-    def rebuild_days() -> Row:
-        building.rebuild_pending_days(warehouse)
-        return other_files()
-
-    others, _ = run_together(warehouse.spark, other_files, change_raw)
-    others_now, results = run_together(
-        warehouse.spark, rebuild_days, lambda: _refresh_marts(warehouse, _file_trips(warehouse, months), months)
-    )
-    return results if others_now == others else building.build_marts(warehouse)
+    others, _ = run_together(warehouse.spark, partial(_other_files, warehouse, days, months), change_raw)
+    others_now = fingerprint_where(_is_of_other_file(months), warehouse.clean_trips.schema.names)
+    written = building.rebuild_pending_days(warehouse, failures=_failures(), others=others_now)
+    results = _refresh_marts(warehouse, _file_trips(warehouse, months), months, written.get("failures"))
+    return results if written.get("others", others) == others else building.build_marts(warehouse)
 
 
 def _file_trips(warehouse: Warehouse, months: Collection[str]) -> DataFrame:
@@ -97,17 +93,30 @@ def _file_trips(warehouse: Warehouse, months: Collection[str]) -> DataFrame:
     return clean(warehouse.raw_trips.read_partitions((month,) for month in months), keep=["source_month"])
 
 
-def _refresh_marts(warehouse: Warehouse, trips: DataFrame, months: Collection[str]) -> list[CheckResult]:
+def _failures() -> Column:
+    return failure_counts(building.clean_checks())
+
+
+def _refresh_marts(
+    warehouse: Warehouse, trips: DataFrame, months: Collection[str], failures: Sequence[int] | None
+) -> list[CheckResult]:
     """Test and total the ``trips`` of some files and publish the marts."""
-    results = building.require_clean(trips)
+    results = building.require_clean(trips, failures)
     publishing.replace_file_totals(warehouse, trips, months)
     return results + publishing.publish_marts(warehouse)
 
 
-def _rebuild(warehouse: Warehouse, rows: DataFrame, manifests: Manifests, days: set[date], change: RawChange) -> None:
+def _rebuild(
+    warehouse: Warehouse,
+    rows: DataFrame,
+    manifests: Manifests,
+    days: set[date],
+    change: RawChange,
+    **aggregates: Column,
+) -> dict[str, Any]:
     building.mark_pending(warehouse, days)
     change(warehouse, rows, manifests)
-    building.rebuild_pending_days(warehouse)
+    return building.rebuild_pending_days(warehouse, **aggregates)
 
 
 def _affected_days(warehouse: Warehouse, manifests: Manifests) -> set[date]:
@@ -117,4 +126,8 @@ def _affected_days(warehouse: Warehouse, manifests: Manifests) -> set[date]:
 
 def _other_files(warehouse: Warehouse, days: Collection[date], months: Collection[str]) -> Row:
     trips = building.read_clean_days(warehouse, days)
-    return fingerprints(trips.where(~F.col("source_month").isin(list(months)))).first()
+    return fingerprints(trips.where(_is_of_other_file(months))).first()
+
+
+def _is_of_other_file(months: Collection[str]) -> Column:
+    return ~F.col("source_month").isin(list(months))

@@ -154,6 +154,9 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 def observed_write(write: Callable[[DataFrame], None], rows: DataFrame, **aggregates: Column) -> dict[str, Any]:
     """Hand ``rows`` to ``write`` and return the named aggregates over them, which cost no scan of their own."""
+    if not aggregates:
+        write(rows)
+        return {}
     observation = Observation()
     write(rows.observe(observation, *(aggregate.alias(name) for name, aggregate in aggregates.items())))
     return observation.get
